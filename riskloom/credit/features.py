@@ -14,7 +14,7 @@ from riskloom.credit.applications import ADULT_AGE, latest_submissions, plausibl
 from riskloom.credit.rules import is_over_indebted
 from riskloom.functions.numbers import clamp, finite, flag
 from riskloom.operators.columns import normalize_labels, parse_dates
-from riskloom.operators.joins import balanced_join
+from riskloom.operators.joins import balanced_join, prune_to_keys
 from riskloom.sources.schemas import APPLICANT, FEATURES, GAP_FLAG_COLUMNS, LABEL, LENDER, MERGED, REQUEST
 from riskloom.sources.tables import Sources
 
@@ -26,7 +26,8 @@ def merge_sources(sources: Sources) -> DataFrame:
     """Every submission with its applicant's prior credits, last lender and mobile-money account."""
     submissions = parse_dates(sources.applicants, "date_demande").withColumnRenamed("pays", "pays_x")
     summary = history.summarize_prior_credits(submissions, sources.credit_history, sources.partners_metadata)
-    merged = balanced_join(submissions, summary, sources.mobile_money_transactions, on=[APPLICANT], spread_by=["source_seq"])
+    accounts = sources.mobile_money_transactions
+    merged = balanced_join(submissions, summary, accounts, on=[APPLICANT], spread_by=["source_seq"])
     return merged.select(*MERGED.names)
 
 
@@ -75,7 +76,7 @@ def derive_features(cleaned: DataFrame) -> DataFrame:
 
 
 def cleaned_table(sources: Sources) -> DataFrame:
-    """The result of ``clean(merge_sources(sources))``, with resubmissions dropped before the joins rather than after."""
+    """The result of ``clean(merge_sources(sources))``, with resubmissions dropped before the joins, not after."""
     latest = latest_submissions(sources.applicants).withColumnRenamed("pays", "pays_x")
     summary = history.summarize_prior_credits(sources.applicants, sources.credit_history, sources.partners_metadata)
     merged = latest.join(summary, APPLICANT, "left").join(sources.mobile_money_transactions, APPLICANT, "left")
@@ -90,7 +91,7 @@ def feature_table(sources: Sources) -> DataFrame:
 def request_features(requests: DataFrame, credits: DataFrame, accounts: DataFrame, lenders: DataFrame) -> DataFrame:
     """The features of each of the distinct requests, as of the request's own date."""
     forms = requests.drop("sent_at", LENDER).withColumnRenamed("pays", "pays_x")
-    hot = history.busy_applicants(forms, credits)
-    with_history = history.with_history_at_own_date(forms, credits, lenders, hot)
-    merged = balanced_join(with_history, accounts, on=[APPLICANT], hot=hot, spread_by=[REQUEST])
+    asking, hot = forms.select(APPLICANT), history.busy_applicants(forms, credits)
+    with_history = history.with_history_at_own_date(forms, prune_to_keys(credits, asking), lenders, hot)
+    merged = balanced_join(with_history, prune_to_keys(accounts, asking), on=[APPLICANT], hot=hot, spread_by=[REQUEST])
     return derive_features(repair(merged)).select(REQUEST, *(name for name in FEATURES.names if name != LABEL))

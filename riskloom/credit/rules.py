@@ -51,7 +51,8 @@ def decide_on_model(requests: DataFrame, scores: DataFrame, lenders: DataFrame)
     """Decide distinct requests by the points that their ``probability`` in ``scores`` is worth."""
     asked = with_lender(requests, lenders.select(LENDER, "seuil_score"))
     conditions = asked.select(REQUEST, "seuil_score", knock_out().alias("knock_out"))
-    rated = scores.select(REQUEST, "probability", points(F.col("probability")).alias("points")).join(conditions, REQUEST)
+    ratings = scores.select(REQUEST, "probability", points(F.col("probability")).alias("points"))
+    rated = ratings.join(conditions, REQUEST)
     decided = rated.withColumn("reason", reason(F.col("knock_out"), F.col("points"), F.col("seuil_score")))
     return decided.withColumn("eligible", F.col("reason") == "accepted")
 

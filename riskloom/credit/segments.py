@@ -25,7 +25,9 @@ def outcome_shares(submissions: DataFrame, group: str) -> DataFrame:
     """Per non-null group: its labelled ``applications`` and the percentages that were repaid and that defaulted."""
     repaid, defaulted = (100 * F.count_if(F.col(LABEL) == outcome) / F.count("*") for outcome in (0, 1))
     known = labelled(submissions).where(F.isnotnull(group))
-    return known.groupBy(group).agg(F.count("*").alias("applications"), repaid.alias("repaid_pct"), defaulted.alias("default_pct"))
+    return known.groupBy(group).agg(
+        F.count("*").alias("applications"), repaid.alias("repaid_pct"), defaulted.alias("default_pct")
+    )
 
 
 def monthly_default_rates(submissions: DataFrame, *groups: str) -> DataFrame:
@@ -73,6 +75,7 @@ def refusals(applicants: DataFrame) -> DataFrame:
         {"breakdown": F.lit(breakdown), **{name: F.when(F.lit(name in used), F.col(name)) for name in _SEGMENT}}
         for breakdown, used in _BREAKDOWNS.items()
     )
-    parts = union_all([cells.select(memberships, *counts), small_frame(cells.sparkSession, [("total",)], "breakdown string")])
+    empty_total = small_frame(cells.sparkSession, [("total",)], "breakdown string")
+    parts = union_all([cells.select(memberships, *counts), empty_total])
     groups = parts.groupBy("breakdown", *_SEGMENT).agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
     return groups.withColumn("defaulter_refusal_rate", F.try_divide("refused_defaulters", "defaulters"))

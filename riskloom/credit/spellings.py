@@ -12,10 +12,19 @@ from riskloom.sources.schemas import DATE_COLUMNS
 # Known aliases, stripped and in lower case, and the standard form of each.
 COUNTRY = Spelling({"cameroun": "CMR", "congo": "COG", "guinee eq.": "GNQ", "tchad": "TCD", "gabon": "GAB"}, F.upper)
 OPERATOR = Spelling(
-    {"orange money": "ORANGE", "orangemoney": "ORANGE", "multi-operateur": "Mixte", "mtn momo": "MTN", "mtmmomo": "MTN"},
+    {
+        "orange money": "ORANGE",
+        "orangemoney": "ORANGE",
+        "multi-operateur": "Mixte",
+        "mtn momo": "MTN",
+        "mtmmomo": "MTN",
+    },
     F.upper,
 )
-SECTOR = Spelling({"agri": "Agriculture", "artisan": "Artisanat", "services": "Service", "negoce": "Commerce"}, capitalize)
+SECTOR = Spelling(
+    {"agri": "Agriculture", "artisan": "Artisanat", "services": "Service", "negoce": "Commerce"},
+    capitalize,
+)
 ZONE = Spelling({"periurbain": "Peri-urbain", "urban": "Urbain"}, capitalize)
 STATUS = Spelling(
     {"encours": "En_cours", "actif": "En_cours", "en cours": "En_cours", "cloture": "Rembourse", "impaye": "Defaut"},

@@ -32,21 +32,38 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _midnight(year_month_day: Column) -> Column:
+    return year_month_day.try_cast("date").cast("timestamp_ntz")
+
+
+def _tidy_date(text: Column) -> Column:
+    """A shortcut for nine dates in ten: unpadded and with leading zeros, so that the parts lie at fixed places."""
+    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    year_first = F.when(text.rlike(r"\A[12]\d{3}-\d\d-\d\d\z"), text)
+    return _midnight(year_first.when(text.rlike(r"\A\d\d([/-])\d\d\1[12]\d{3}\z"), reordered))
+
+
+def _any_date(text: Column) -> Column:
+    rewritten = (
+        F.when(text.rlike(_whole_text(form)), F.regexp_replace(text, _whole_text(form), rewriting))
+        for form, rewriting in _DATE_FORMS
+    )
+    return _midnight(F.coalesce(*rewritten))
+
+
+def _epoch_instant(text: Column) -> Column:
+    seconds = strip(text).try_cast("long")
+    is_valid = text.rlike(_whole_text(_EPOCH_SECONDS_FORM)) & (seconds <= _LAST_SECOND_OF_9999)
+    return F.when(is_valid, F.timestamp_add("SECOND", seconds, _epoch()))
+
+
 def parse_date(text: Column) -> Column:
     """The timestamp that a text stands for, or null if it is in no accepted form or is no real date.
 
-    The form is recognised by pattern and then cast once. Trying format after format would be far
-    slower, because Spark raises and swallows an exception for every miss.
+    The form is recognised by pattern and then cast. Trying format after format would be far slower,
+    because Spark raises and swallows an exception for every miss.
     """
-    iso_text = F.coalesce(
-        *(
-            F.when(text.rlike(_whole_text(form)), F.regexp_replace(text, _whole_text(form), rewriting))
-            for form, rewriting in _DATE_FORMS
-        )
-    )
-    seconds = F.when(text.rlike(_whole_text(_EPOCH_SECONDS_FORM)), strip(text).try_cast("long"))
-    instant = F.when(seconds <= _LAST_SECOND_OF_9999, F.timestamp_add("SECOND", seconds, _epoch()))
-    return F.coalesce(iso_text.try_cast("date").cast("timestamp_ntz"), instant)
+    return F.coalesce(_tidy_date(text), _epoch_instant(text), _any_date(text))
 
 
 def epoch_seconds(timestamp: Column) -> Column:

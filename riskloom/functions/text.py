@@ -9,14 +9,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; plain ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most text starts and ends with a visible ASCII character.
+    is_unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column) -> Column:

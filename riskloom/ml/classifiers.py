@@ -1,4 +1,4 @@
-"""The three default classifiers: their settings, their class weights, and the MLlib estimators for them."""
+"""The three default classifiers: their settings, their class weights, and how MLlib fits them."""
 
 from __future__ import annotations
 
@@ -7,13 +7,21 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 
+from riskloom.concurrency import map_concurrently
+from riskloom.ml.preprocessing import nominal, vector_size
 from riskloom.settings import SEED
 
 EQUAL_WEIGHTS = (1.0, 1.0)
 
+# Merging one more partition's statistics costs about as much as scanning this many rows.
+_PARTITION_OVERHEAD_ROWS = 2_000
+_MAX_PARTITION_ROWS = 500_000
+
 
 class ClassSizes(NamedTuple):
     """How many training rows were repaid and how many defaulted."""
@@ -26,6 +34,15 @@ class ClassSizes(NamedTuple):
         """All training rows."""
         return self.negatives + self.positives
 
+    @property
+    def partitions(self) -> int:
+        """How many partitions suit an iterative fit, each step of which scans them all and merges their statistics.
+
+        The number depends on the rows alone, so that a seeded fit gives the same model on any cluster.
+        """
+        balanced = math.sqrt(self.rows / _PARTITION_OVERHEAD_ROWS)
+        return math.ceil(max(1, balanced, self.rows / _MAX_PARTITION_ROWS))
+
     @property
     def balanced_weights(self) -> tuple[float, float]:
         """Row weights that give each class half of the total weight."""
@@ -47,31 +64,61 @@ class Classifier(ABC):
         """The weight of a row with label 0 and of one with label 1."""
 
     @abstractmethod
-    def estimators(self, sizes: ClassSizes) -> list[Estimator]:
-        """The estimators whose mean probability is the model's."""
+    def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
+        """Learn from ``features``, ``label`` and ``weight``. The mean probability of the results is the model's."""
 
 
 @dataclass(frozen=True)
 class Logistic(Classifier):
-    """Minimises the weighted sum of log losses plus half the sum of the squared coefficients."""
+    """Minimises the weighted sum of log losses plus half the sum of the squared coefficients.
+
+    Newton's method gets there in about twenty passes over the data. L-BFGS needs hundreds, because
+    the features are collinear and heavy-tailed, so it only steps in where Newton's method cannot.
+    """
 
     name: ClassVar[str] = "logistic_regression"
+    # MLlib solves normal equations for at most this many features.
+    MAX_NEWTON_FEATURES: ClassVar[int] = 4096
+    MAX_NEWTON_STEPS: ClassVar[int] = 50
+    PENALTY_PRECISION: ClassVar[float] = 1e-3
 
     balanced: bool = True
     max_iterations: int = 1000
-    tolerance: float = 1e-6
 
     def class_weights(self, sizes: ClassSizes) -> tuple[float, float]:
         return sizes.balanced_weights if self.balanced else EQUAL_WEIGHTS
 
-    def estimators(self, sizes: ClassSizes) -> list[Estimator]:
-        # MLlib averages the losses over the total weight, which is the number of rows under either weighting.
-        penalty = 1 / sizes.rows
-        return [
-            LogisticRegression(
-                family="binomial", regParam=penalty, standardization=False, maxIter=self.max_iterations, tol=self.tolerance
-            )
-        ]
+    def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
+        suits_newton = all(sizes) and vector_size(examples) <= self.MAX_NEWTON_FEATURES
+        model = self._by_newton(examples, sizes) if suits_newton else None
+        return [model or self._by_lbfgs(examples, sizes)]
+
+    def _by_newton(self, examples: DataFrame, sizes: ClassSizes) -> Model | None:
+        # This solver multiplies its penalty by the sum of weight * p * (1 - p), which depends on the solution.
+        # It depends on it only weakly, so a first fit with a guess tells the second what to divide by.
+        curvature = sizes.rows / 8
+        for _ in range(self.max_iterations // self.MAX_NEWTON_STEPS):
+            model = GeneralizedLinearRegression(
+                family="binomial", weightCol="weight", regParam=1 / curvature, maxIter=self.MAX_NEWTON_STEPS
+            ).fit(examples)
+            if model.summary.numIterations >= self.MAX_NEWTON_STEPS:
+                return None
+            assumed = curvature
+            (curvature,) = model.transform(examples).selectExpr("sum(weight * prediction * (1 - prediction))").first()
+            if math.isclose(curvature, assumed, rel_tol=self.PENALTY_PRECISION):
+                return model
+        return None
+
+    def _by_lbfgs(self, examples: DataFrame, sizes: ClassSizes) -> Model:
+        # This solver averages the losses over the total weight, which is the number of rows under either weighting.
+        return LogisticRegression(
+            family="binomial",
+            weightCol="weight",
+            regParam=1 / sizes.rows,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=1e-10,
+        ).fit(examples)
 
 
 @dataclass(frozen=True)
@@ -99,22 +146,30 @@ class Forest(Classifier):
     def class_weights(self, sizes: ClassSizes) -> tuple[float, float]:
         return sizes.balanced_weights if self.balanced else EQUAL_WEIGHTS
 
-    def estimators(self, sizes: ClassSizes) -> list[Estimator]:
-        affordable = max(1, min(self.MAX_GROVES, self.MAX_CACHED_ROWS // sizes.rows))
-        groves = max(count for count in range(1, affordable + 1) if self.trees % count == 0)
+    def groves(self, rows: int) -> list[RandomForestClassifier]:
+        """Forests of equal size that together make up this one, for a training set of so many rows."""
+        affordable = max(1, min(self.MAX_GROVES, self.MAX_CACHED_ROWS // rows))
+        count = max(count for count in range(1, affordable + 1) if self.trees % count == 0)
         return [
             RandomForestClassifier(
-                numTrees=self.trees // groves,
+                weightCol="weight",
+                numTrees=self.trees // count,
                 maxDepth=self.max_depth,
-                minInstancesPerNode=max(self.min_leaf_rows, math.ceil(sizes.rows / self.max_leaves)),
+                minInstancesPerNode=max(self.min_leaf_rows, math.ceil(rows / self.max_leaves)),
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-                seed=self.seed + (grove << 32),
+                seed=self.seed + (number << 32),
             )
-            for grove in range(groves)
+            for number in range(count)
         ]
 
+    def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
+        groves = self.groves(sizes.rows)
+        # Groves that grow side by side share the cluster, so each takes its share of the tasks.
+        shared = examples.withMetadata("label", nominal(2)).coalesce(math.ceil(sizes.partitions / len(groves)))
+        return map_concurrently(examples.sparkSession, lambda grove: grove.fit(shared), groves)
+
 
 @dataclass(frozen=True)
 class Boosting(Classifier):
@@ -133,17 +188,17 @@ class Boosting(Classifier):
     def class_weights(self, sizes: ClassSizes) -> tuple[float, float]:
         return 1.0, self.positive_weight or sizes.imbalance
 
-    def estimators(self, sizes: ClassSizes) -> list[Estimator]:
-        return [
-            GBTClassifier(
-                maxIter=self.rounds,
-                maxDepth=self.max_depth,
-                stepSize=self.learning_rate,
-                subsamplingRate=self.row_share,
-                featureSubsetStrategy=str(float(self.column_share)),
-                seed=self.seed,
-            )
-        ]
+    def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
+        trees = GBTClassifier(
+            weightCol="weight",
+            maxIter=self.rounds,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.column_share)),
+            seed=self.seed,
+        )
+        return [trees.fit(examples)]
 
 
 CLASSIFIERS = {classifier.name: classifier for classifier in (Logistic(), Forest(), Boosting())}

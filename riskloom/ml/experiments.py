@@ -78,7 +78,11 @@ class Trial:
         }
         if isinstance(self.classifier, Boosting):
             parameters["positive_weight"] = self.classifier.class_weights(self.sizes)[1]
-        in_effect = {f"mllib.{param.name}": value for param, value in self.model.members[0].extractParamMap().items()}
+        in_effect = {"members": len(self.model.members)} | {
+            f"member.{param.name}": value
+            for param, value in self.model.members[0].extractParamMap().items()
+            if not param.name.endswith("Col")
+        }
         metrics = {
             f"{split}_{name}": value
             for split, row in self.metrics.items()
@@ -97,7 +101,11 @@ def run_trials(rows: DataFrame, classifiers: Iterable[Classifier], measured_on:
     """Fit each classifier on the ``fit`` rows and measure it on the named splits."""
     training = TrainingSet.prepare(side(rows, "fit"), full_preprocessor(rows))
     held_out = side(rows, *measured_on)
-    return map_concurrently(rows.sparkSession, lambda kind: Trial.fit(training, kind).measured_on(held_out), classifiers)
+
+    def run(classifier: Classifier) -> Trial:
+        return Trial.fit(training, classifier).measured_on(held_out)
+
+    return map_concurrently(rows.sparkSession, run, classifiers)
 
 
 def fit_on_training_side(rows: DataFrame, classifier: Classifier, preprocessor: Preprocessor) -> DefaultModel:
@@ -173,10 +181,10 @@ def learning_curve(rows: DataFrame, percents: Sequence[int] = LEARNING_CURVE_PER
     return small_frame(rows.sparkSession, map_concurrently(rows.sparkSession, point, percents), schema)
 
 
-def compare_imbalance_strategies(rows: DataFrame, preprocessor: Preprocessor, tolerance: float) -> DataFrame:
+def compare_imbalance_strategies(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Test-side metrics of a logistic model without correction, with class weights and with synthetic defaulters."""
     training, test = TrainingSet.prepare(side(rows, "train"), preprocessor), side(rows, "test")
-    unweighted, balanced = Logistic(balanced=False, tolerance=tolerance), Logistic(tolerance=tolerance)
+    unweighted, balanced = Logistic(balanced=False), Logistic()
     strategies = {
         "none": lambda: training.fit(unweighted),
         "balanced": lambda: training.fit(balanced),

@@ -6,19 +6,19 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from riskloom.concurrency import map_concurrently, run_concurrently
+from riskloom.concurrency import run_concurrently
 from riskloom.credit.applications import FORM_CATEGORIES, FORM_FLAGS, FORM_NUMBERS
 from riskloom.credit.features import FLAG_COLUMNS
 from riskloom.functions.numbers import flag
 from riskloom.ml.classifiers import Classifier, ClassSizes
-from riskloom.ml.preprocessing import FEATURES, Preprocessor, PreprocessorModel, Slot, nominal
+from riskloom.ml.preprocessing import FEATURES, Preprocessor, PreprocessorModel
 from riskloom.operators.columns import columns_of_type
 from riskloom.operators.metrics import probability_metrics
 from riskloom.sources import files
@@ -30,10 +30,7 @@ THRESHOLD = 0.5
 # Never model inputs: the identifier, the date, and the credit statuses that give the outcome away.
 LEAKY_COLUMNS = ("applicant_id", "date_demande", "statut_final", "dernier_statut_credit")
 _BOOKKEEPING_COLUMNS = (LABEL, "split", "fold", "size_pct")
-
-# Merging one more partition's statistics costs about as much as scanning this many rows.
-_PARTITION_OVERHEAD_ROWS = 2_000
-_MAX_PARTITION_ROWS = 500_000
+_MEMBER_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
 
 def full_preprocessor(features: DataFrame) -> Preprocessor:
@@ -53,14 +50,6 @@ def class_sizes(rows: DataFrame) -> ClassSizes:
     return ClassSizes(*rows.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first())
 
 
-def training_partitions(rows: int) -> int:
-    """How many partitions suit an iterative fit, each step of which scans a partition and then merges them all.
-
-    The number depends on the rows alone, so that a seeded fit gives the same model on any cluster.
-    """
-    return max(1, math.ceil(math.sqrt(rows / _PARTITION_OVERHEAD_ROWS)), math.ceil(rows / _MAX_PARTITION_ROWS))
-
-
 @dataclass(frozen=True)
 class DefaultModel:
     """A fitted classifier with its preprocessing. Its probability is the mean of its members'."""
@@ -71,9 +60,11 @@ class DefaultModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of default and the 0/1 ``prediction``."""
-        voted = PipelineModel([self.preprocessing, *self.members]).transform(rows)
-        votes = [vector_to_array(member.getProbabilityCol())[1] for member in self.members]
-        scored = voted.select(*rows.columns, (sum(votes) / len(votes)).alias("probability"))
+        tally = self.preprocessing.transform(rows).withColumn("_votes", F.lit(0.0))
+        for member in self.members:
+            vote = vector_to_array("probability")[1] if member.hasParam("probabilityCol") else F.col("prediction")
+            tally = member.transform(tally).withColumn("_votes", F.col("_votes") + vote).drop(*_MEMBER_OUTPUTS)
+        scored = tally.withColumn("probability", F.col("_votes") / len(self.members)).drop("_votes", FEATURES)
         return scored.withColumn("prediction", flag(F.col("probability") > THRESHOLD))
 
     def coefficients(self) -> dict[str, float]:
@@ -91,9 +82,9 @@ class DefaultModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the model in ``folder``. Its description is written last, so a half-saved model never loads."""
         files.write_note(spark, f"{folder}/model.json", {})
+        self.preprocessing.save(spark, f"{folder}/preprocessing.json")
         PipelineModel(self.members).write().overwrite().save(f"{folder}/classifier")
-        slots = [slot._asdict() for slot in self.preprocessing.slots]
-        files.write_note(spark, f"{folder}/model.json", {"name": self.name, "slots": slots})
+        files.write_note(spark, f"{folder}/model.json", {"name": self.name})
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -106,7 +97,7 @@ class DefaultModel:
         description = files.read_note(spark, f"{folder}/model.json")
         if not description:
             raise FileNotFoundError(f"{folder} holds no completely saved model.")
-        preprocessing = PreprocessorModel([Slot(**fields) for fields in description["slots"]])
+        preprocessing = PreprocessorModel.load(spark, f"{folder}/preprocessing.json")
         return cls(description["name"], preprocessing, PipelineModel.load(f"{folder}/classifier").stages)
 
 
@@ -141,28 +132,19 @@ class TrainingSet:
         MLlib draws its row samples by position. The vectors are therefore laid out by key and
         checkpointed, so neither the input's order nor a lost executor changes what a tree sees.
         """
-        preprocessing, sizes = run_concurrently(rows.sparkSession, lambda: preprocessor.fit(rows), lambda: class_sizes(rows))
-        ordered = rows.repartition(training_partitions(sizes.rows), APPLICANT).sortWithinPartitions(APPLICANT)
-        return cls(preprocessing, checkpoint(preprocessing.transform(ordered).select(APPLICANT, LABEL, FEATURES)), sizes)
+        preprocessing, sizes = run_concurrently(
+            rows.sparkSession, lambda: preprocessor.fit(rows), lambda: class_sizes(rows)
+        )
+        ordered = rows.repartition(sizes.partitions, APPLICANT).sortWithinPartitions(APPLICANT)
+        vectors = preprocessing.transform(ordered).select(APPLICANT, LABEL, FEATURES)
+        return cls(preprocessing, checkpoint(vectors), sizes)
 
     def fit(self, classifier: Classifier) -> DefaultModel:
         """Train a classifier."""
         self._require_rows()
-        estimators = classifier.estimators(self.sizes)
-        weighted = self.vectors.select(
-            FEATURES,
-            F.col(LABEL).cast("double").alias("label", metadata=nominal(2)),
-            F.lit(list(classifier.class_weights(self.sizes)))[F.col(LABEL)].alias("weight"),
-        )
-        # Estimators that run side by side share the cluster, so each takes its share of the tasks.
-        examples = weighted.coalesce(math.ceil(training_partitions(self.sizes.rows) / len(estimators)))
-
-        def fit_member(numbered: tuple[int, Estimator]) -> Model:
-            number, estimator = numbered
-            member = _without_summary(estimator.setWeightCol("weight").fit(examples), examples.sparkSession)
-            return member.setProbabilityCol(f"_vote_{number}").setPredictionCol("").setRawPredictionCol("")
-
-        members = map_concurrently(examples.sparkSession, fit_member, enumerate(estimators))
+        weight = F.lit(list(classifier.class_weights(self.sizes)))[F.col(LABEL)]
+        examples = self.vectors.select(FEATURES, F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
+        members = [_without_summary(member, examples.sparkSession) for member in classifier.fit(examples, self.sizes)]
         return DefaultModel(classifier.name, self.preprocessing, members)
 
     def fit_ridge(self, penalty: float = 1.0) -> PipelineModel:

@@ -34,14 +34,17 @@ def synthetic_defaulters(training: TrainingSet, seed: int = SEED) -> DataFrame:
     copies = nearest_neighbours(points, "base_id", "base", NEIGHBOURS).withColumn("copy_no", F.explode(copy_numbers))
 
     choice, gap = (seeded_draw(seed, F.lit(purpose), "base_id", "copy_no") for purpose in ("neighbour", "gap"))
-    drawn = copies.withColumns({"neighbour": F.col("neighbours")[(choice * F.size("neighbours")).cast("int")], "gap": gap})
+    neighbour = F.col("neighbours")[(choice * F.size("neighbours")).cast("int")]
+    drawn = copies.withColumns({"neighbour": neighbour, "gap": gap})
     between = F.zip_with("base", "neighbour.vector", lambda base, other: base + F.col("gap") * (other - base))
-    return drawn.select("base_id", "copy_no", F.col("neighbour.key").alias("neighbour_id"), "gap", between.alias(FEATURES))
+    neighbour_id = F.col("neighbour.key").alias("neighbour_id")
+    return drawn.select("base_id", "copy_no", neighbour_id, "gap", between.alias(FEATURES))
 
 
 def oversample(training: TrainingSet, seed: int = SEED) -> TrainingSet:
     """The training set with its synthetic defaulters added."""
-    synthetic = synthetic_defaulters(training, seed).select(F.lit(1).alias(LABEL), array_to_vector(FEATURES).alias(FEATURES))
+    arrays = synthetic_defaulters(training, seed)
+    synthetic = arrays.select(F.lit(1).alias(LABEL), array_to_vector(FEATURES).alias(FEATURES))
     negatives, positives = training.sizes
     sizes = ClassSizes(negatives, positives * (1 + copies_per_defaulter(training.sizes)))
     return replace(training, vectors=union_all([training.vectors, checkpoint(synthetic)]), sizes=sizes)

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
 from riskloom.operators.encoding import learn_levels
 from riskloom.operators.scaling import learn_robust_scales
+from riskloom.sources import files
 
 FEATURES = "features"
 
@@ -40,14 +37,21 @@ class Slot(NamedTuple):
 class Preprocessor(Estimator):
     """Learns from training rows how to build the ``features`` vector: numbers, then categories, then flags.
 
-    Numbers are filled with their median and scaled by median and interquartile range, so extreme
-    incomes do not dominate. Categories are filled with their most frequent value and one-hot
-    encoded. Flags pass through. MLlib's own imputer and scaler only approximate these statistics.
+    Numbers are filled with their exact median and scaled by median and interquartile range, so that
+    extreme incomes do not dominate; MLlib's own imputer and scaler only approximate these statistics.
+    Categories are filled with their most frequent value and one-hot encoded. Flags pass through.
+    ``zero_filled`` names further numbers in which a gap means "none"; they come first and keep their scale.
     """
 
-    def __init__(self, numbers: Sequence[str] = (), categories: Sequence[str] = (), flags: Sequence[str] = ()):
+    def __init__(
+        self,
+        numbers: Sequence[str] = (),
+        categories: Sequence[str] = (),
+        flags: Sequence[str] = (),
+        zero_filled: Sequence[str] = (),
+    ):
         super().__init__()
-        self.numbers, self.categories, self.flags = list(numbers), list(categories), list(flags)
+        self.numbers, self.categories, self.flags, self.zero_filled = numbers, categories, flags, zero_filled
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
         scales, levels = run_concurrently(
@@ -55,37 +59,43 @@ class Preprocessor(Estimator):
             lambda: learn_robust_scales(dataset, self.numbers),
             lambda: learn_levels(dataset, self.categories),
         )
-        slots = [Slot(name, "numeric", *scale) for name, scale in scales.items()]
+        slots = [Slot(name, "numeric", centre=0.0, spread=1.0) for name in self.zero_filled]
+        slots += [Slot(name, "numeric", *scale) for name, scale in scales.items()]
         for name, counts in levels.items():
             mode = max(counts, key=counts.get, default=None)
             slots += [Slot(name, "category", category=value, is_fill=value == mode) for value in counts]
         return PreprocessorModel([*slots, *(Slot(name, "flag") for name in self.flags)])
 
 
-class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``features`` to any rows with the source columns. An unseen category sets no slot."""
+class PreprocessorModel(Model):
+    """Adds ``features`` to any rows that have the source columns. An unseen category sets no slot."""
 
-    layout = Param(Params._dummy(), "layout", "the slots in vector order, as JSON", TypeConverters.toString)
-
-    def __init__(self, slots: Sequence[Slot] = ()):
+    def __init__(self, slots: Sequence[Slot]):
         super().__init__()
-        self._set(layout=json.dumps(slots))
+        self.slots = list(slots)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write everything that was learned to one readable JSON file."""
+        files.write_note(spark, path, {"slots": [slot._asdict() for slot in self.slots]})
 
-    @cached_property
-    def slots(self) -> list[Slot]:
-        """The entries of the vector, in order."""
-        return [Slot(*fields) for fields in json.loads(self.getOrDefault(self.layout))]
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PreprocessorModel:
+        """Read what :meth:`save` wrote."""
+        saved = files.read_note(spark, path)
+        if not saved:
+            raise FileNotFoundError(f"{path} holds no completely saved preprocessing.")
+        return cls([Slot(**fields) for fields in saved["slots"]])
 
     def _slots_of(self, kind: str) -> list[Slot]:
         return [slot for slot in self.slots if slot.kind == kind]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        # A gap takes the median, which is also the centre, so it scales to 0.
         numbers = {
             f"_number_{slot.name}": (F.col(slot.source_column) - slot.centre) / slot.spread
             for slot in self._slots_of("numeric")
         }
         flags = {f"_flag_{slot.name}": F.col(slot.source_column).cast("double") for slot in self._slots_of("flag")}
+        # A gap takes the value on which its column is centred, so it scales to 0.
         scalars = dataset.withColumns(numbers | flags).fillna(0.0, [*numbers, *flags])
         encoded, blocks = self._one_hot(scalars)
         assembler = VectorAssembler(inputCols=[*numbers, *blocks, *flags], outputCol=FEATURES)
@@ -103,16 +113,24 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         fills = {slot.source_column: F.lit(slot.category) for slot in self.slots if slot.is_fill}
         indexed = df.withColumns({f"_filled_{name}": F.coalesce(name, fill) for name, fill in fills.items()})
         for name, values in vocabularies.items():
-            indexed = StringIndexerModel.from_labels(values, f"_filled_{name}", f"_index_{name}", "keep").transform(indexed)
+            indexer = StringIndexerModel.from_labels(values, f"_filled_{name}", f"_index_{name}", handleInvalid="keep")
+            indexed = indexer.transform(indexed)
 
         # An unseen value gets the index after the last known one, and the encoder drops just that one.
         # With the sizes declared as metadata, the encoder is fitted without reading any data.
         sizes = {f"_index_{name}": len(values) + 1 for name, values in vocabularies.items()}
-        sized = indexed.select(*df.columns, *(F.col(index).alias(index, metadata=nominal(size)) for index, size in sizes.items()))
+        indexes = (F.col(index).alias(index, metadata=nominal(size)) for index, size in sizes.items())
+        sized = indexed.select(*df.columns, *indexes)
         blocks = [f"_block_{name}" for name in vocabularies]
-        return OneHotEncoder(inputCols=list(sizes), outputCols=blocks, dropLast=True).fit(sized).transform(sized), blocks
+        encoder = OneHotEncoder(inputCols=list(sizes), outputCols=blocks, dropLast=True)
+        return encoder.fit(sized).transform(sized), blocks
 
 
 def nominal(values: int) -> dict:
     """Column metadata that tells MLlib how many values an index or a label has."""
     return {"ml_attr": {"type": "nominal", "num_vals": values}}
+
+
+def vector_size(df: DataFrame) -> int:
+    """The length of the ``features`` that a :class:`PreprocessorModel` added."""
+    return df.schema[FEATURES].metadata["ml_attr"]["num_attrs"]

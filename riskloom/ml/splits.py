@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.credit.applications import labelled
@@ -21,11 +21,15 @@ def side(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(F.col("split").isin(*names))
 
 
+def split_of(applicants: DataFrame) -> Column:
+    """The ``split`` of each labelled applicant: ``test`` for a stratified fifth, else ``train``."""
+    is_test = stratified_part(labelled(applicants), APPLICANT, LABEL, TEST_SHARE)
+    return F.when(is_test, "test").otherwise("train").alias("split")
+
+
 def with_split(applicants: DataFrame) -> DataFrame:
-    """The labelled applicants with ``split``: ``test`` for a stratified fifth, else ``train``."""
-    rows = labelled(applicants)
-    is_test = stratified_part(rows, APPLICANT, LABEL, TEST_SHARE)
-    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    """The labelled applicants with their ``split``."""
+    return labelled(applicants).select("*", split_of(applicants))
 
 
 def with_validation(rows: DataFrame) -> DataFrame:
@@ -38,13 +42,3 @@ def with_validation(rows: DataFrame) -> DataFrame:
 def with_folds(applicants: DataFrame, folds: int = FOLDS) -> DataFrame:
     """The labelled applicants with their stratified ``fold``."""
     return stratified_folds(labelled(applicants), APPLICANT, LABEL, folds)
-
-
-def predictors(rows: DataFrame) -> DataFrame:
-    """Everything but the label, keyed by applicant."""
-    return rows.drop(LABEL, "split")
-
-
-def labels(rows: DataFrame) -> DataFrame:
-    """The label alone, keyed by applicant."""
-    return rows.select(APPLICANT, LABEL)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.columns import union_all
 from riskloom.operators.joins import HotKeys, balanced_join
+from riskloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -77,16 +78,14 @@ def _day_by_day(probes: DataFrame, facts: DataFrame, key: str, time: str, measur
     totals of all earlier days, so the days of a key can be worked on independently.
     """
     events = union_all([facts, probes.select(key, time, F.lit(True).alias("_asked"))])
-    instants = (
-        events.groupBy(key, time)
-        .agg(F.max("_asked").alias("_asked"), *measures.merged())
-        .withColumn("_day", F.col(time).cast("date"))
-        .where(F.col("_day").isNotNull())
-    )
+    merged = materialize(events.groupBy(key, time).agg(F.max("_asked").alias("_asked"), *measures.merged()))
+    instants = merged.where(F.isnotnull(time)).withColumn("_day", F.col(time).cast("date"))
+
     days = instants.groupBy(key, "_day").agg(F.max("_asked").alias("_asked"), *measures.merged())
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     openings = days.withColumns(measures.merged_over(earlier_days)).where("_asked").drop("_asked")
 
-    earlier = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first(time)).rowsBetween(Window.unboundedPreceding, -1)
+    in_day = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first(time))
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
     answers = union_all([instants, openings]).withColumns(measures.merged_over(earlier)).where("_asked")
     return balanced_join(probes, answers.select(key, time, *measures.names), on=[key, time])

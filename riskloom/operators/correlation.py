@@ -23,7 +23,7 @@ def _centred_ranks(numbers: DataFrame) -> DataFrame:
     partner in one go ranks each column once instead of once per pair.
     """
     partners = [f"with_{number}" for number in range(len(numbers.columns))]
-    marked = numbers.withColumns({mark: F.isnotnull(name) for mark, name in zip(partners, numbers.columns, strict=True)})
+    marked = numbers.withColumns(dict(zip(partners, map(F.isnotnull, numbers.columns), strict=True)))
     cells = unpivot_numbers(marked, numbers.columns, "column_name", keep=partners)
     counts = cells.groupBy("column_name", "value").agg(*(F.count_if(mark).alias(mark) for mark in partners))
     ranks = (F.col(f"{mark}_running") - (F.col(mark) + F.col(f"{mark}_total")) / 2 for mark in partners)

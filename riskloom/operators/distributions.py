@@ -148,7 +148,9 @@ def automatic_histograms(df: DataFrame, columns: Sequence[str], label: str) -> D
         low, high = ordered.extremes(name)
         bins = automatic_bin_count(ordered.count(name), high - low, q3 - q1)
         layouts.append((name, ordered.count(name), low, (high - low) / bins or 1.0, float(bins)))
-    layout = small_frame(df.sparkSession, layouts, "column_name string, size long, low double, bin_width double, bins double")
+    layout = small_frame(
+        df.sparkSession, layouts, "column_name string, size long, low double, bin_width double, bins double"
+    )
 
     width = F.col("bin_width")
     bin_no = _bin_no(F.col("value"), F.col("low"), width, F.floor("bins"))

@@ -28,6 +28,7 @@ class HotKeys:
     """The keys of a table that have too many rows for one task, looked up on first use.
 
     They are estimated from a sample. The estimate only steers how work is spread: no result depends on it.
+    A stream has none, since the size of its micro-batches already bounds every key.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
@@ -36,6 +37,8 @@ class HotKeys:
 
     @cached_property
     def _hashes(self) -> list[int]:
+        if self._df.isStreaming:
+            return []
         hot_rows = settings.HOT_KEY_ROWS.get(self._df.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         sample = self._df.select(*self._keys).sample(fraction=fraction, seed=0)
@@ -63,7 +66,9 @@ def prune_to_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     This spares a large table its shuffle when only a few of its keys are asked for. It is no
     substitute for the join itself: with many keys, ``df`` comes back whole.
     """
-    return df.join(F.broadcast(keys), keys.columns, "left_semi").select(*df.columns) if is_small(keys) else df
+    if not is_small(keys):
+        return df
+    return df.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(*df.columns)
 
 
 def balanced_join(

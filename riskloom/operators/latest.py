@@ -18,10 +18,12 @@ def latest_per_key(
     an extra column with the key's number of rows.
     """
     others = [name for name in df.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_winner")
-    counts = {count_as: F.count("*")} if count_as else {}
-    reduced = df.groupBy(*keys).agg(winner, *(count.alias(name) for name, count in counts.items()))
-    return reduced.select(*(name if name in keys else f"_winner.{name}" for name in df.columns), *counts)
+    winner = F.max_by(F.struct(*others), F.struct(*order_by))
+    reduced = df.groupBy(*keys).agg(winner.alias("_winner"), F.count("*").alias("_rows"))
+    columns = [name if name in keys else f"_winner.{name}" for name in df.columns]
+    if count_as:
+        columns.append(F.col("_rows").alias(count_as))
+    return reduced.select(*columns)
 
 
 def ranked_value(value: Column, *order_by: Column | str) -> Column:

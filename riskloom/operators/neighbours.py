@@ -85,6 +85,7 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, count: int) -> Data
     # Every point finds itself first, so one more is searched for.
     pairs = _candidates(points, count + 1).where(F.col("key") != F.col("other_key"))
     dimensions = F.size("position") - 1
-    neighbour = F.struct("distance", F.col("other_key").alias("key"), F.slice("other_position", 1, dimensions).alias("vector"))
+    other_vector = F.slice("other_position", 1, dimensions)
+    neighbour = F.struct("distance", F.col("other_key").alias("key"), other_vector.alias("vector"))
     by_point = pairs.groupBy(F.col("key").alias(key), F.slice("position", 1, dimensions).alias(vector))
     return by_point.agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, count).alias("neighbours"))

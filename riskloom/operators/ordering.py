@@ -27,7 +27,8 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> D
     slices = _sorted_slices(df, order_by)
     if slices.rdd.getNumPartitions() <= 1:
         return slices.select(*df.columns, (F.col("_position") + 1).alias(name))
-    extents = sorted(slices.groupBy("_slice").agg(F.min("_position").alias("first"), F.count("*").alias("rows")).collect())
+    per_slice = slices.groupBy("_slice").agg(F.min("_position").alias("first"), F.count("*").alias("rows"))
+    extents = sorted(per_slice.collect())
     starts = accumulate((extent.rows for extent in extents), initial=1)
     shifts = [(extent["_slice"], start - extent.first) for extent, start in zip(extents, starts)]
     # One row per partition, so the broadcast is bounded; it also leaves the sorted rows in place.

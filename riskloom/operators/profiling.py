@@ -20,6 +20,7 @@ from riskloom.functions.dates import epoch_seconds
 from riskloom.functions.numbers import or_zero
 from riskloom.operators.columns import as_rows, columns_of_type, union_all, union_named
 from riskloom.operators.quantiles import QUARTILES, SortedColumns
+from riskloom.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 Ranges = Mapping[str, tuple[float, float]]
@@ -65,7 +66,8 @@ def column_overview(tables: Tables) -> DataFrame:
 def describe(tables: Tables) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the numbers and, in epoch seconds, the timestamps."""
     spark = next(iter(tables.values())).sparkSession
-    return union_named(dict(zip(tables, map_concurrently(spark, _describe, tables.values()), strict=True)), "table_name")
+    descriptions = map_concurrently(spark, _describe, tables.values())
+    return union_named(dict(zip(tables, descriptions, strict=True)), "table_name")
 
 
 def _describe(df: DataFrame) -> DataFrame:
@@ -74,6 +76,9 @@ def _describe(df: DataFrame) -> DataFrame:
     numbers = df.select(
         *((epoch_seconds(F.col(name)) if name in dates else F.col(name)).cast("double").alias(name) for name in names)
     )
+    if dates:
+        # Timestamps usually come from parsed text, which is too costly to parse again in every scan.
+        numbers = materialize(numbers)
     quartiles = SortedColumns(numbers, names).quantiles(QUARTILES)
 
     def measure(name: str) -> dict[str, Column]:
@@ -94,7 +99,11 @@ def _describe(df: DataFrame) -> DataFrame:
 
 def cardinality(tables: Tables) -> DataFrame:
     """The exact number of distinct non-null values of each column."""
-    return _per_table(tables, lambda df: _per_column(df, df.columns, lambda name: {"distinct_count": F.count_distinct(name)}))
+
+    def measure(name: str) -> dict[str, Column]:
+        return {"distinct_count": F.count_distinct(name)}
+
+    return _per_table(tables, lambda df: _per_column(df, df.columns, measure))
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
@@ -103,7 +112,9 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     rows = or_zero(F.sum("_copies"))
     repeats = rows - F.count("*")
     return copies.agg(
-        rows.alias("row_count"), repeats.alias("duplicate_rows"), F.try_divide(100 * repeats, rows).alias("duplicate_pct")
+        rows.alias("row_count"),
+        repeats.alias("duplicate_rows"),
+        F.try_divide(100 * repeats, rows).alias("duplicate_pct"),
     )
 
 

@@ -38,7 +38,8 @@ def _part_number(
     """How many cuts lie at or before a row. ``cuts_for(class sizes)`` gives each cut's rank in both classes."""
     draw = seeded_draw(seed, key)
     classes = {"negative": F.col(label) == 0, "positive": F.col(label) == 1}
-    draws = SortedColumns(df.select(*(F.when(member, draw).alias(name) for name, member in classes.items())), [*classes])
+    draws_by_class = df.select(*(F.when(member, draw).alias(name) for name, member in classes.items()))
+    draws = SortedColumns(draws_by_class, list(classes))
     cuts = cuts_for((draws.count("negative"), draws.count("positive")))
     ranks = {name: [cut[no] for cut in cuts if cut[no] < draws.count(name)] for no, name in enumerate(classes)}
     bounds = draws.at_ranks(ranks)
@@ -54,7 +55,7 @@ def _proportional(sizes: ClassCounts, fraction: Fraction) -> ClassCounts:
 
 
 def stratified_part(df: DataFrame, key: str, label: str, fraction: Fraction, seed: int = SEED) -> Column:
-    """Whether a row of ``df`` belongs to a part of ``fraction`` of the rows, rounded up, that keeps the class shares."""
+    """Whether a row of ``df`` is in a part that keeps the class shares and has ``fraction`` of the rows, rounded up."""
     return _part_number(df, key, label, lambda sizes: [_proportional(sizes, fraction)], seed) == 0
 
 

@@ -57,7 +57,8 @@ class _FilledColumn(NamedTuple):
         return ranks_around([self.median_position, *around_quartiles])
 
     def scale(self, values: dict[int, float]) -> Scale:
-        filled = {rank: interpolate(values, self.unfilled_position(rank)) for rank in ranks_around(self.quartile_positions)}
+        ranks = ranks_around(self.quartile_positions)
+        filled = {rank: interpolate(values, self.unfilled_position(rank)) for rank in ranks}
         first, third = (interpolate(filled, position) for position in self.quartile_positions)
         return Scale(interpolate(values, self.median_position), (third - first) or 1.0)
 

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from riskloom.credit import rules, segments
 from riskloom.credit.applications import labelled
-from riskloom.credit.features import request_features
 from riskloom.ml.classifiers import Logistic
 from riskloom.ml.experiments import fit_on_training_side
 from riskloom.ml.models import DefaultModel, full_preprocessor
 from riskloom.ml.splits import with_split
-from riskloom.plans.inputs import labelled_features, read_latest
+from riskloom.plans.inputs import describe_requests, distinct_requests, labelled_features, read_latest
 from riskloom.sources.formats import write_parquet
 from riskloom.sources.schemas import LABEL, LENDER, REQUEST, SCORES
-from riskloom.sources.tables import read_requests, read_table, read_tables
+from riskloom.sources.tables import read_requests, read_table
 from riskloom.workspace import output_folder
 
 _RULE_INPUTS = ("age", "ratio_endettement", "historique_credit")
@@ -36,8 +35,7 @@ def scoring_model(spark: SparkSession, data_dir: str, folder: str, model_dir: st
 
 def score_requests(requests: DataFrame, data_dir: str, model: DefaultModel) -> DataFrame:
     """Score distinct requests, with the credits, accounts and lenders of the data folder as background."""
-    known = read_tables(requests.sparkSession, data_dir, "credit_history", "mobile_money_transactions", "partners_metadata")
-    scored = model.score(request_features(requests, *known.values()))
+    scored = model.score(describe_requests(requests, data_dir))
     return scored.withColumn("model", F.lit(model.name)).select(*SCORES.names)
 
 
@@ -47,26 +45,29 @@ def batch_score_requests(
     """Write and return every new application's probability of default under a saved model."""
     folder = output_folder(spark, out_dir)
     model = scoring_model(spark, data_dir, folder, model_dir)
-    return write_parquet(score_requests(read_requests(spark, data_dir), data_dir, model), f"{folder}/scores")
+    return write_parquet(score_requests(distinct_requests(spark, data_dir), data_dir, model), f"{folder}/scores")
 
 
 def score_and_decide_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write and return a decision for every new application: the model's points against the rules and the lender's threshold."""
+    """Write and return a decision for every new application, from the rules and the points that the model gives."""
     folder = output_folder(spark, out_dir)
-    requests = read_requests(spark, data_dir)
+    requests = distinct_requests(spark, data_dir)
     scores = score_requests(requests, data_dir, scoring_model(spark, data_dir, folder, model_dir))
     decisions = rules.decide_on_model(requests, scores, read_table(spark, data_dir, "partners_metadata"))
     return write_parquet(decisions, f"{folder}/decisions")
 
 
 def eligibility_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new application under the knock-out rules and its lender's threshold, and whether all rules could be checked."""
-    decided = rules.decide_on_form(read_requests(spark, data_dir), read_table(spark, data_dir, "partners_metadata"))
+    """Each new application under the knock-out rules and its lender's threshold, and whether all could be checked."""
+    requests = read_requests(spark, data_dir, LENDER, *_RULE_INPUTS)
+    decided = rules.decide_on_form(requests, read_table(spark, data_dir, "partners_metadata"))
     gaps = F.greatest(*(F.isnull(name) for name in (*_RULE_INPUTS, "seuil_score")))
     eligible = F.col("reason") == "accepted"
-    return decided.select(REQUEST, LENDER, "seuil_score", eligible.alias("eligible"), "reason", (~gaps).alias("fully_checked"))
+    return decided.select(
+        REQUEST, LENDER, "seuil_score", eligible.alias("eligible"), "reason", (~gaps).alias("fully_checked")
+    )
 
 
 def lender_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

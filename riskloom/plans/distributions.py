@@ -44,7 +44,8 @@ def income_box_statistics(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def debt_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debt ratios of defaulters and good payers in shared bins, scaled so that the classes can be compared."""
-    return class_histogram(labelled(read_table(spark, data_dir, "applicants")), "ratio_endettement", LABEL, HISTOGRAM_BINS)
+    submissions = labelled(read_table(spark, data_dir, "applicants"))
+    return class_histogram(submissions, "ratio_endettement", LABEL, HISTOGRAM_BINS)
 
 
 def debt_ratio_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +79,11 @@ def bivariate_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         _grid_point("tenure_mobile", "anciennete_emploi", "mobile_money_score", F.col("nb_credits_passes"), label),
         _grid_point("debt_borrowed", "ratio_endettement", "montant_total_emprunte", once, label),
     ]
-    account_view = _grid_point("inflow_outflow", "volume_entrant_xaf", "volume_sortant_xaf", once, F.lit(None).cast("int"))
+    no_label = F.lit(None).cast("int")
+    account_view = _grid_point("inflow_outflow", "volume_entrant_xaf", "volume_sortant_xaf", once, no_label)
 
-    submissions = with_lifetime_totals(read_table(spark, data_dir, "applicants"), read_table(spark, data_dir, "credit_history"))
+    credits = read_table(spark, data_dir, "credit_history")
+    submissions = with_lifetime_totals(read_table(spark, data_dir, "applicants"), credits)
     accounts = read_table(spark, data_dir, "mobile_money_transactions")
     points = submissions.select(as_rows(submission_views)).union(accounts.select(as_rows([account_view])))
     weight = F.col("weight")

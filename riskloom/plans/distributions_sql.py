@@ -8,13 +8,15 @@ from riskloom.plans.shared_sql import ACCOUNTS, APPLICANTS, FORM_DOUBLES, LATEST
 
 def _cells(columns: Iterable[str]) -> str:
     return stack(
-        f"SELECT source_seq, defaut_paiement, '{name}' AS column_name, {name}::DOUBLE AS v FROM {APPLICANTS}" for name in columns
+        f"SELECT source_seq, defaut_paiement, '{name}' AS column_name, {name}::DOUBLE AS v FROM {APPLICANTS}"
+        for name in columns
     )
 
 
 INCOME_BOX = f"""
 WITH incomes AS (
-    SELECT revenu_mensuel_xaf AS v, quantile_cont(v, 0.25) OVER () AS a, quantile_cont(v, 0.75) OVER () AS b FROM {APPLICANTS}
+    SELECT revenu_mensuel_xaf AS v, quantile_cont(v, 0.25) OVER () AS a, quantile_cont(v, 0.75) OVER () AS b
+    FROM {APPLICANTS}
 )
 SELECT count(v) AS value_count, max(a) AS q1, median(v) AS median, max(b) AS q3,
        min(v) FILTER (v >= a - 1.5 * (b - a)) AS whisker_low, max(v) FILTER (v <= b + 1.5 * (b - a)) AS whisker_high,
@@ -31,7 +33,8 @@ _DEBT_RATIOS = f"""(
 DEBT_RATIO_HISTOGRAM = f"""
 WITH spans AS (
     SELECT *, CASE WHEN least_value = greatest_value THEN 0.5 ELSE 0 END AS margin,
-           least_value - margin AS lo, (greatest_value + margin - lo) / 40 AS bin_width, unnest(range(40))::INTEGER AS bin_no
+           least_value - margin AS lo, (greatest_value + margin - lo) / 40 AS bin_width,
+           unnest(range(40))::INTEGER AS bin_no
     FROM {_DEBT_RATIOS}
 )
 SELECT defaut_paiement, bin_no, lo + bin_no * bin_width AS bin_low, bin_width,
@@ -63,7 +66,8 @@ NUMERIC_HISTOGRAMS = f"""
 WITH cells AS (
     SELECT * FROM ({_cells(FORM_DOUBLES)}) WHERE v IS NOT NULL AND defaut_paiement IN (0, 1)
 ), spreads AS (
-    SELECT column_name, count(*) AS n, min(v) AS lo, max(v) - min(v) AS r, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr
+    SELECT column_name, count(*) AS n, min(v) AS lo, max(v) - min(v) AS r,
+           quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr
     FROM cells
     GROUP BY column_name
 ), layouts AS (
@@ -110,7 +114,12 @@ RISK_GRID = stack(
     """
     for view, rows, x, y in [
         ("income_debt", APPLICANTS, "revenu_mensuel_xaf / 100000", "ratio_endettement / 0.125"),
-        ("tenure_mobile", f"{APPLICANTS} JOIN credit_history USING (applicant_id)", "anciennete_emploi / 6", "mobile_money_score / 5"),
+        (
+            "tenure_mobile",
+            f"{APPLICANTS} JOIN credit_history USING (applicant_id)",
+            "anciennete_emploi / 6",
+            "mobile_money_score / 5",
+        ),
         (
             "inflow_outflow",
             f"(SELECT *, NULL::INTEGER AS defaut_paiement FROM {ACCOUNTS})",
@@ -135,5 +144,7 @@ WITH ratios AS (
 ), quartiles AS (
     SELECT *, quantile_cont(ratio_volume_mm_revenu, [0.25, 0.75]) OVER () AS q FROM ratios
 )
-SELECT * EXCLUDE (q), q[2] + 1.5 * (q[2] - q[1]) AS upper_fence FROM quartiles WHERE ratio_volume_mm_revenu > upper_fence
+SELECT * EXCLUDE (q), q[2] + 1.5 * (q[2] - q[1]) AS upper_fence
+FROM quartiles
+WHERE ratio_volume_mm_revenu > upper_fence
 """

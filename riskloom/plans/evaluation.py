@@ -31,14 +31,16 @@ def _toward_risk(value: str) -> Column:
 
 def _risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions = labelled(read_table(spark, data_dir, "applicants"))
-    return unpivot_numbers(submissions, list(RISK_DIRECTIONS), "score_name", keep=[LABEL]).withColumn("risk", _toward_risk("value"))
+    scores = unpivot_numbers(submissions, list(RISK_DIRECTIONS), "score_name", keep=[LABEL])
+    return scores.withColumn("risk", _toward_risk("value"))
 
 
 def _ranking_of_each(scores: DataFrame, group: str, names: Iterable[str]) -> DataFrame:
     """The ranking metrics and ``row_count`` of every named score, also of one without rows."""
     everyone = small_frame(scores.sparkSession, [(name,) for name in names], f"{group} string")
     measured = everyone.join(metrics.ranking_metrics(scores, group, "risk", LABEL), group, "left")
-    return measured.fillna(0, ["positives", "negatives"]).withColumn("row_count", F.col("positives") + F.col("negatives"))
+    counted = measured.fillna(0, ["positives", "negatives"])
+    return counted.withColumn("row_count", F.col("positives") + F.col("negatives"))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under each risk score's precision-recall curve, beside the base rate that guessing would reach."""
     measured = _ranking_of_each(_risk_scores(spark, data_dir), "score_name", RISK_DIRECTIONS)
-    return measured.select("score_name", "row_count", F.try_divide("positives", "row_count").alias("base_rate"), "average_precision")
+    base_rate = F.try_divide("positives", "row_count")
+    return measured.select("score_name", "row_count", base_rate.alias("base_rate"), "average_precision")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve derived features ranked by how well each alone separates the classes, in either direction."""
-    values = unpivot_numbers(labelled(feature_table(read_sources(spark, data_dir))), DERIVED_COLUMNS, "feature_name", [LABEL])
+    applicants = labelled(feature_table(read_sources(spark, data_dir)))
+    values = unpivot_numbers(applicants, DERIVED_COLUMNS, "feature_name", keep=[LABEL])
     scores = values.withColumn("risk", floor_double(F.col("value") * _FEATURE_RESOLUTION + 0.5))
     separation = F.greatest("roc_auc", 1 - F.col("roc_auc"))
     among_features = Window.orderBy(separation.desc_nulls_last(), "feature_name")

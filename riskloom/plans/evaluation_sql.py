@@ -19,7 +19,8 @@ def _areas(names: str, scores: str) -> str:
         SELECT name, count(*) FILTER (y = 1) AS positives, count(*) FILTER (y = 0) AS negatives,
                (sum(y * place) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
         FROM {names} LEFT JOIN (
-            SELECT *, rank() OVER (PARTITION BY name ORDER BY risk) + (count(*) OVER (PARTITION BY name, risk) - 1) / 2 AS place
+            SELECT *, rank() OVER (PARTITION BY name ORDER BY risk)
+                          + (count(*) OVER (PARTITION BY name, risk) - 1) / 2 AS place
             FROM ({scores})
         ) USING (name)
         GROUP BY name
@@ -43,7 +44,8 @@ GROUP BY name
 """
 
 THRESHOLD_CURVES = f"""
-SELECT DISTINCT name AS score_name, threshold, hits::BIGINT AS tp, false_alarms::BIGINT AS fp, tp / (tp + fp) AS "precision",
+SELECT DISTINCT name AS score_name, threshold, hits::BIGINT AS tp, false_alarms::BIGINT AS fp,
+       tp / (tp + fp) AS "precision",
        coalesce(tp / nullif(positives, 0), 0) AS recall, coalesce(fp / nullif(negatives, 0), 0) AS false_positive_rate
 FROM {_FLAGGED}
 """
@@ -70,9 +72,11 @@ WITH classes AS (
 )
 SELECT rule_name, class_name, p AS "precision", r AS recall, f AS f1, support::BIGINT AS support, accuracy FROM classes
 UNION ALL
-SELECT rule_name, 'macro', avg(p), avg(r), avg(f), sum(support)::BIGINT, accuracy FROM classes GROUP BY rule_name, accuracy
+SELECT rule_name, 'macro', avg(p), avg(r), avg(f), sum(support)::BIGINT, accuracy
+FROM classes GROUP BY rule_name, accuracy
 UNION ALL
-SELECT rule_name, 'weighted', sum(p * support) / greatest(sum(support), 1), sum(r * support) / greatest(sum(support), 1),
+SELECT rule_name, 'weighted',
+       sum(p * support) / greatest(sum(support), 1), sum(r * support) / greatest(sum(support), 1),
        sum(f * support) / greatest(sum(support), 1), sum(support)::BIGINT, accuracy
 FROM classes GROUP BY rule_name, accuracy
 """

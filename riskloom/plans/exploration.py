@@ -53,6 +53,7 @@ def exploratory_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     with ExitStack() as stack:
         # Spark finds the cached plans inside the reports, so dates and categories are cleaned once for all.
-        map_concurrently(spark, stack.enter_context, [cached(read_readable(spark, data_dir, name)) for name in DATE_COLUMNS])
+        shared = [cached(read_readable(spark, data_dir, name)) for name in DATE_COLUMNS]
+        map_concurrently(spark, stack.enter_context, shared)
         sizes = map_concurrently(spark, write, reports)
     return union_named(dict(zip(reports, sizes, strict=True)), "report")

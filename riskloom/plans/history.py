@@ -14,11 +14,11 @@ from riskloom.credit.updates import CreditStore, refreshed_features
 from riskloom.functions.numbers import or_zero
 from riskloom.operators.joins import many_to_many_join
 from riskloom.operators.ordering import number_rows
-from riskloom.plans.inputs import read_readable
+from riskloom.plans.inputs import describe_requests, distinct_requests, read_readable
 from riskloom.sources.formats import write_parquet
 from riskloom.sources.schemas import APPLICANT, FEATURES, RAW_TABLES
 from riskloom.sources.stored import KeyedTable
-from riskloom.sources.tables import read_requests, read_sources, read_table, read_tables
+from riskloom.sources.tables import read_sources, read_table
 from riskloom.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -76,8 +76,9 @@ def applicant_credit_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_credit_lender_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit-level analysis table: every submission paired with each credit of its applicant and its lender."""
-    credits, lenders = read_readable(spark, data_dir, "credit_history"), read_table(spark, data_dir, "partners_metadata")
-    return _pair_with_submissions(spark, data_dir, history.with_lender(credits, lenders, "inner").select(*credits.columns, *_LENDER_COLUMNS))
+    credits = read_readable(spark, data_dir, "credit_history")
+    lent = history.with_lender(credits, read_table(spark, data_dir, "partners_metadata"), "inner")
+    return _pair_with_submissions(spark, data_dir, lent.select(*credits.columns, *_LENDER_COLUMNS))
 
 
 def _pair_with_submissions(spark: SparkSession, data_dir: str, credits: DataFrame) -> DataFrame:
@@ -88,8 +89,7 @@ def _pair_with_submissions(spark: SparkSession, data_dir: str, credits: DataFram
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features for every new application, as of its own date and by the same rules as for training."""
-    known = read_tables(spark, data_dir, "credit_history", "mobile_money_transactions", "partners_metadata")
-    return features.request_features(read_requests(spark, data_dir), *known.values())
+    return describe_requests(distinct_requests(spark, data_dir), data_dir)
 
 
 def credit_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,8 @@ def credit_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_credit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the lenders' later reports into the stored credits, and return the newest version of each credit."""
-    store = CreditStore(spark, f"{output_folder(spark, out_dir)}/credits", read_table(spark, data_dir, "credit_history"))
+    folder = output_folder(spark, out_dir)
+    store = CreditStore(spark, f"{folder}/credits", read_table(spark, data_dir, "credit_history"))
     store.merge(read_table(spark, data_dir, "credit_updates"))
     return store.read()
 
@@ -128,7 +129,8 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = output_folder(spark, out_dir)
     sources, reports = read_sources(spark, data_dir), read_table(spark, data_dir, "credit_updates")
     credits = CreditStore(spark, f"{folder}/credits", sources.credit_history)
-    table = KeyedTable(spark, f"{folder}/current_features", StructType(list(FEATURES)).add("refreshed", "boolean"), [APPLICANT])
+    schema = StructType(list(FEATURES)).add("refreshed", "boolean")
+    table = KeyedTable(spark, f"{folder}/current_features", schema, [APPLICANT])
     if not table.exists():
         opening = features.feature_table(sources._replace(credit_history=credits.read()))
         table.upsert(opening.withColumn("refreshed", F.lit(False)))

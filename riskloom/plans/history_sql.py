@@ -32,7 +32,8 @@ LEFT JOIN partners_metadata p ON p.partenaire_id = c.partenaire_id
 
 LIFETIME_MEASURES = """
     count(credit_id) AS nb_credits_passes, coalesce(sum(nb_retards), 0)::BIGINT AS total_retards_passes,
-    coalesce(max(jours_retard_max), 0) AS max_jours_retard_absolu, coalesce(sum(montant_xaf), 0) AS montant_total_emprunte
+    coalesce(max(jours_retard_max), 0) AS max_jours_retard_absolu,
+    coalesce(sum(montant_xaf), 0) AS montant_total_emprunte
 """
 
 LIFETIME_TOTALS = f"""
@@ -61,7 +62,8 @@ _DATED_REQUESTS = f"(SELECT * REPLACE ({parsed('date_demande')} AS date_demande)
 REQUEST_FEATURES = with_features(
     repaired(
         f"""
-        SELECT r.* EXCLUDE (sent_at, partenaire_id) RENAME (pays AS pays_x), h.* EXCLUDE (request_id), m.* EXCLUDE (applicant_id)
+        SELECT r.* EXCLUDE (sent_at, partenaire_id) RENAME (pays AS pays_x),
+               h.* EXCLUDE (request_id), m.* EXCLUDE (applicant_id)
         FROM {_DATED_REQUESTS} r
         LEFT JOIN ({history_before(_DATED_REQUESTS, "request_id")}) h ON h.request_id = r.request_id
         LEFT JOIN {ACCOUNTS} m ON m.applicant_id = r.applicant_id
@@ -76,7 +78,8 @@ SELECT CASE WHEN a.applicant_id IS NULL THEN 'unknown_applicant'
             WHEN date_credit < date_demande THEN 'prior'
             WHEN date_credit = date_demande THEN 'at_cutoff'
             ELSE 'after_cutoff' END AS outcome,
-       count(*) AS credit_rows, count(DISTINCT c.applicant_id) AS applicant_count, coalesce(sum(montant_xaf), 0) AS total_amount
+       count(*) AS credit_rows, count(DISTINCT c.applicant_id) AS applicant_count,
+       coalesce(sum(montant_xaf), 0) AS total_amount
 FROM {DATED_CREDITS} c LEFT JOIN {LATEST} a ON a.applicant_id = c.applicant_id
 GROUP BY 1
 """
@@ -87,7 +90,8 @@ SELECT * EXCLUDE (reported_at),
             WHEN bool_or(update_id IS NULL) OVER (PARTITION BY applicant_id, credit_id) THEN 'updated'
             ELSE 'inserted' END AS merge_action
 FROM (SELECT * FROM {CREDITS} UNION ALL BY NAME SELECT * FROM {CREDIT_REPORTS})
-QUALIFY row_number() OVER (PARTITION BY applicant_id, credit_id ORDER BY reported_at DESC NULLS LAST, update_id DESC) = 1
+WINDOW newest_first AS (PARTITION BY applicant_id, credit_id ORDER BY reported_at DESC NULLS LAST, update_id DESC)
+QUALIFY row_number() OVER newest_first = 1
 """
 
 REFRESHED_FEATURES = f"""

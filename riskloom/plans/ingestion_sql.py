@@ -26,7 +26,8 @@ def _value(field: str, sql_type: str) -> str:
 
 def _checked_lines(feed: str) -> str:
     types = LAYOUTS[feed].values()
-    valid = " AND ".join(_is_valid(f"fields[{at}]", kind) for at, kind in enumerate(types, start=1) if kind != "VARCHAR")
+    numbers = {f"fields[{at}]": kind for at, kind in enumerate(types, start=1) if kind != "VARCHAR"}
+    valid = " AND ".join(_is_valid(field, kind) for field, kind in numbers.items())
     return f"""(
         SELECT *, CASE WHEN len(fields) <> {len(types)} THEN 'wrong_field_count'
                        WHEN {valid} THEN 'accepted' ELSE 'bad_number' END AS outcome
@@ -37,7 +38,8 @@ def _checked_lines(feed: str) -> str:
 
 def accepted_rows(feed: str) -> str:
     """The typed rows of a feed's well-formed lines."""
-    values = (f'{_value(f"fields[{at}]", kind)} AS "{name}"' for at, (name, kind) in enumerate(LAYOUTS[feed].items(), start=1))
+    columns = enumerate(LAYOUTS[feed].items(), start=1)
+    values = (_value(f"fields[{at}]", kind) + f' AS "{name}"' for at, (name, kind) in columns)
     return f"SELECT file_id, {', '.join(values)} FROM {_checked_lines(feed)} WHERE outcome = 'accepted'"
 
 
@@ -57,7 +59,8 @@ LINE_ACCOUNTS = stack(
 
 INFERRED_TYPES = rf"""
 WITH header AS (
-    SELECT file_id, len(fields) AS width, unnest(fields) AS column_name, generate_subscripts(fields, 1)::INTEGER AS column_no
+    SELECT file_id, len(fields) AS width, unnest(fields) AS column_name,
+           generate_subscripts(fields, 1)::INTEGER AS column_no
     FROM {_LINES} WHERE line_no = 1
 ), cells AS (
     SELECT h.file_id, column_no, column_name, nullif(nullif(fields[column_no], ''), 'NaN') AS field

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.credit import spellings
 from riskloom.credit.applications import labelled, latest_submissions, quick_clean
-from riskloom.credit.features import feature_table
+from riskloom.credit.features import feature_table, request_features
 from riskloom.operators.columns import normalize_labels
 from riskloom.sources.schemas import APPLICANT, DATE_COLUMNS
-from riskloom.sources.tables import read_sources, read_table
+from riskloom.sources.tables import read_requests, read_sources, read_table, read_tables
 from riskloom.workspace import materialize
 
 
@@ -28,6 +28,17 @@ def read_latest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return latest_submissions(submissions).select(APPLICANT, *columns)
 
 
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scoring request once, materialized because building its features reads it several times."""
+    return materialize(read_requests(spark, data_dir))
+
+
+def describe_requests(requests: DataFrame, data_dir: str) -> DataFrame:
+    """The features of distinct requests, given the credits, accounts and lenders of the data folder."""
+    background = ("credit_history", "mobile_money_transactions", "partners_metadata")
+    return request_features(requests, *read_tables(requests.sparkSession, data_dir, *background).values())
+
+
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows of the feature table, materialized for the many passes of training."""
     return materialize(labelled(feature_table(read_sources(spark, data_dir))))

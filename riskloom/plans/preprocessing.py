@@ -30,7 +30,7 @@ def _filled(name: str, value: float) -> Column:
 
 
 def _cleaned_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    training, requests = read_table(spark, data_dir, "applicants"), read_requests(spark, data_dir)
+    training, requests = read_table(spark, data_dir, "applicants"), read_requests(spark, data_dir, *FORM_CATEGORIES)
     return normalize_labels(training, spellings.STANDARD), normalize_labels(requests, spellings.STANDARD)
 
 
@@ -42,20 +42,20 @@ def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, median in medians.items()
         for strategy, value in (("median", median), ("zero", 0.0))
     )
-    return read_requests(spark, data_dir).select(REQUEST, *filled)
+    return read_requests(spark, data_dir, *FORM_NUMBERS).select(REQUEST, *filled)
 
 
 def impute_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's categories with gaps filled with the most frequent training value."""
     training, requests = _cleaned_categories(spark, data_dir)
-    return encoding.fill_nulls(requests.select(REQUEST, *FORM_CATEGORIES), encoding.learn_modes(training, FORM_CATEGORIES))
+    return encoding.fill_nulls(requests, encoding.learn_modes(training, FORM_CATEGORIES))
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's numbers, filled and scaled by median and interquartile range so that extremes do not dominate."""
     scales = scaling.learn_robust_scales(read_table(spark, data_dir, "applicants"), FORM_NUMBERS)
     scaled = (scale.apply(_filled(name, scale.centre)).alias(name) for name, scale in scales.items())
-    return read_requests(spark, data_dir).select(REQUEST, *scaled)
+    return read_requests(spark, data_dir, *FORM_NUMBERS).select(REQUEST, *scaled)
 
 
 def standard_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def standard_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, (standard, unit) in scales.items()
         for kind, scale in (("z", standard), ("unit", unit))
     )
-    return read_requests(spark, data_dir).select(REQUEST, *scaled)
+    return read_requests(spark, data_dir, *FORM_NUMBERS).select(REQUEST, *scaled)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dummy_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned table with named 0/1 columns in place of five categories, and return which are set per applicant."""
+    """Write the cleaned table with named 0/1 columns in place of five categories, and return those that are set."""
     cleaned = materialize(features.cleaned_table(read_sources(spark, data_dir)))
     levels = encoding.dummy_levels(cleaned, DUMMY_CATEGORIES)
     write_parquet(encoding.with_dummy_columns(cleaned, levels), f"{output_folder(spark, out_dir)}/dummy_encoded")
@@ -105,10 +105,13 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Fit and save the full model's preprocessing, and return every slot of its vector with what was learned."""
     rows = labelled_features(spark, data_dir)
     model = full_preprocessor(rows).fit(rows)
-    model.write().overwrite().save(f"{output_folder(spark, out_dir)}/preprocessor")
+    model.save(spark, f"{output_folder(spark, out_dir)}/preprocessing.json")
     slots = [
         (number, slot.name, slot.source_column, slot.kind, slot.centre, slot.spread, slot.is_fill)
         for number, slot in enumerate(model.slots)
     ]
-    schema = "slot_no int, slot_name string, source_column string, slot_kind string, centre double, spread double, is_fill boolean"
+    schema = (
+        "slot_no int, slot_name string, source_column string, slot_kind string, "
+        "centre double, spread double, is_fill boolean"
+    )
     return small_frame(spark, slots, schema)

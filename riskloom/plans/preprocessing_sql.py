@@ -6,7 +6,9 @@ from riskloom.plans.quality_sql import QUICKLY_CLEANED_APPLICANTS
 from riskloom.plans.shared_sql import APPLICANTS, CLEANED_FORM_CATEGORIES, REQUESTS, stack
 from riskloom.plans.stages_sql import CLEANED_APPLICATIONS, FEATURE_TABLE
 
-_NUMBERS = "revenu_mensuel_xaf ratio_endettement anciennete_emploi historique_credit nb_credits_actifs mobile_money_score".split()
+_NUMBERS = """
+    revenu_mensuel_xaf ratio_endettement anciennete_emploi historique_credit nb_credits_actifs mobile_money_score
+""".split()
 _CATEGORIES = ["pays", "secteur_activite", "zone"]
 
 
@@ -69,7 +71,8 @@ IMPUTED_CATEGORIES = _for_requests(_each(lambda c: f'{c}_filled AS "{c}"', _CATE
 ROBUSTLY_SCALED = _for_requests(_each(lambda c: f"{_robust(c)} AS {c}", _NUMBERS))
 STANDARD_AND_UNIT_SCALED = _for_requests(_each(_standard_and_unit, _NUMBERS))
 ONE_HOT_INDICATORS = _for_requests(
-    f"{_each(_block, _CATEGORIES, ' || ')} AS indicators, (3 - coalesce(list_sum(indicators), 0))::INTEGER AS unseen_count"
+    f"{_each(_block, _CATEGORIES, ' || ')} AS indicators, "
+    "(3 - coalesce(list_sum(indicators), 0))::INTEGER AS unseen_count"
 )
 CATEGORY_CODES = _for_requests(_each(lambda c: f"list_position({c}_values, {c}) - 1 AS {c}_code", _CATEGORIES))
 

@@ -21,7 +21,8 @@ _WITH_TABLES = "WITH " + ", ".join(f"readable_{table} AS MATERIALIZED {rows}" fo
 
 COLUMN_OVERVIEW = _WITH_TABLES + stack(
     f"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type, {len(_TYPES[table])} AS column_count,
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type,
+           {len(_TYPES[table])} AS column_count,
            count(*) AS row_count, count({column}) AS present_count,
            100 * (row_count - present_count) / nullif(row_count, 0) AS missing_pct
     FROM readable_{table}
@@ -33,7 +34,8 @@ SUMMARY_STATISTICS = _WITH_TABLES + stack(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS value_count, avg(x) AS mean,
            {"NULL::DOUBLE" if kind == "timestamp" else "stddev_samp(x)"} AS std, min(x) AS min_value,
-           quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+           quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
+           max(x) AS max_value
     FROM (SELECT {f"epoch({column})" if kind == "timestamp" else column}::DOUBLE AS x FROM readable_{table})
     """
     for table, column, kind in _COLUMNS
@@ -41,7 +43,10 @@ SUMMARY_STATISTICS = _WITH_TABLES + stack(
 )
 
 DISTINCT_COUNTS = _WITH_TABLES + stack(
-    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(DISTINCT {column}) AS distinct_count FROM readable_{table}"
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(DISTINCT {column}) AS distinct_count
+    FROM readable_{table}
+    """
     for table, column, _ in _COLUMNS
 )
 
@@ -49,7 +54,8 @@ DUPLICATE_COUNTS = _WITH_TABLES + stack(
     f"""
     SELECT '{table}' AS table_name, row_count, row_count - distinct_rows AS duplicate_rows,
            100 * duplicate_rows / nullif(row_count, 0) AS duplicate_pct
-    FROM (SELECT count(*) AS row_count, (SELECT count(*) FROM (SELECT DISTINCT * FROM readable_{table})) AS distinct_rows
+    FROM (SELECT count(*) AS row_count,
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM readable_{table})) AS distinct_rows
           FROM readable_{table})
     """
     for table in _TABLES

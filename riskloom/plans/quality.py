@@ -55,15 +55,18 @@ def validate_value_ranges(spark: SparkSession, data_dir: str, out_dir: str | Non
         write_parquet(profiling.rows_out_of_range(tables[name], VALID_RANGES[name]), f"{quarantine}/{name}")
 
     map_concurrently(spark, set_aside, tables)
-    return union_named({name: profiling.range_counts(df, VALID_RANGES[name]) for name, df in tables.items()}, "table_name")
+    counts = {name: profiling.range_counts(df, VALID_RANGES[name]) for name, df in tables.items()}
+    return union_named(counts, "table_name")
 
 
 def key_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the sources link up: orphan credits and accounts, unknown lenders, and who has a history at all."""
     tables = read_sources(spark, data_dir)._asdict()
-    by_applicant = [("applicants", "credit_history"), ("applicants", "mobile_money_transactions")]
-    by_lender = [("credit_history", "partners_metadata")]
-    return profiling.key_coverage(tables, APPLICANT, by_applicant).union(profiling.key_coverage(tables, LENDER, by_lender))
+    links_by_key = {
+        APPLICANT: [("applicants", "credit_history"), ("applicants", "mobile_money_transactions")],
+        LENDER: [("credit_history", "partners_metadata")],
+    }
+    return union_all(profiling.key_coverage(tables, key, links) for key, links in links_by_key.items())
 
 
 def _parsed_dates(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -89,7 +92,8 @@ def date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("parsed_at").alias("earliest"),
         F.max("parsed_at").alias("latest"),
     )
-    return union_named({name: dates.agg(*audit) for name, dates in _parsed_dates(spark, data_dir).items()}, "table_name")
+    audits = {name: dates.agg(*audit) for name, dates in _parsed_dates(spark, data_dir).items()}
+    return union_named(audits, "table_name")
 
 
 def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +101,11 @@ def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "applicants", "credit_history", "mobile_money_transactions").values()
     counts = union_all(value_counts(df, [name for name in df.columns if name in spellings.STANDARD]) for df in tables)
     folded = fold(F.col("value"))
-    forms = (F.when(F.col("column_name") == name, rule.standard_form(folded)) for name, rule in spellings.STANDARD.items())
-    return counts.select("column_name", F.col("value").alias("raw_value"), F.coalesce(*forms).alias("clean_value"), "row_count")
+    forms = {name: spelling.standard_form(folded) for name, spelling in spellings.STANDARD.items()}
+    clean_value = F.coalesce(*(F.when(F.col("column_name") == name, form) for name, form in forms.items()))
+    return counts.select(
+        "column_name", F.col("value").alias("raw_value"), clean_value.alias("clean_value"), "row_count"
+    )
 
 
 def latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,16 @@ def default_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_first_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate of applicants without and with a credit score, beside the overall rate."""
-    rates = segments.default_rates(read_table(spark, data_dir, "applicants"), F.isnull("historique_credit").alias("first_time"))
-    both_groups = Window.partitionBy()
-    defaults = F.sum(F.round(F.col("applications") * F.col("default_rate"))).over(both_groups)
-    return rates.withColumn("overall_rate", F.try_divide(defaults, F.sum("applications").over(both_groups)))
+    submissions = read_table(spark, data_dir, "applicants")
+    groups = submissions.groupBy(F.isnull("historique_credit").alias("first_time"))
+    counts = groups.agg(F.count(LABEL).alias("applications"), F.sum(LABEL).alias("defaults"))
+    all_defaults, all_applications = (F.sum(name).over(Window.partitionBy()) for name in ("defaults", "applications"))
+    return counts.select(
+        "first_time",
+        "applications",
+        F.try_divide("defaults", "applications").alias("default_rate"),
+        F.try_divide(all_defaults, all_applications).alias("overall_rate"),
+    )
 
 
 def default_share_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +46,8 @@ def default_share_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_share_by_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentages of repaid and defaulted applications by the outcome of the applicant's most recent credit."""
-    submissions = with_last_status(read_table(spark, data_dir, "applicants"), read_table(spark, data_dir, "credit_history"))
+    credits = read_table(spark, data_dir, "credit_history")
+    submissions = with_last_status(read_table(spark, data_dir, "applicants"), credits)
     return segments.outcome_shares(submissions, "last_status")
 
 
@@ -51,7 +58,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sectors and credit statuses, ranked by frequency. Missing values are counted but not ranked."""
-    counts = union_all(value_counts(read_readable(spark, data_dir, table), [name]) for table, name in COUNTED_CATEGORIES.items())
+    counts = union_all(
+        value_counts(read_readable(spark, data_dir, table), [column]) for table, column in COUNTED_CATEGORIES.items()
+    )
     ranked = number_within(counts, "column_name", [F.isnull("value"), F.desc("row_count"), "value"], "place")
     count_rank = F.when(F.isnotnull("value"), F.col("place").cast("int"))
     return ranked.select("column_name", F.col("value").alias("category"), "row_count", count_rank.alias("count_rank"))
@@ -65,4 +74,5 @@ def monthly_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lender_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lender's credit book: size, borrowers, lateness and share of defaulted credits."""
-    return segments.lender_books(read_table(spark, data_dir, "credit_history"), read_table(spark, data_dir, "partners_metadata"))
+    lenders = read_table(spark, data_dir, "partners_metadata")
+    return segments.lender_books(read_table(spark, data_dir, "credit_history"), lenders)

@@ -11,7 +11,8 @@ GROUP BY pays
 """
 
 DEFAULT_RATE_FIRST_TIME = f"""
-SELECT historique_credit IS NULL AS first_time, count(defaut_paiement) AS applications, avg(defaut_paiement) AS default_rate,
+SELECT historique_credit IS NULL AS first_time, count(defaut_paiement) AS applications,
+       avg(defaut_paiement) AS default_rate,
        (SELECT avg(defaut_paiement) FROM applicants) AS overall_rate
 FROM {APPLICANTS}
 GROUP BY 1
@@ -20,7 +21,8 @@ GROUP BY 1
 
 def _outcome_shares(rows: str, group: str) -> str:
     return f"""
-    SELECT {group}, count(*) AS applications, 100 * avg(1 - defaut_paiement) AS repaid_pct, 100 * avg(defaut_paiement) AS default_pct
+    SELECT {group}, count(*) AS applications,
+           100 * avg(1 - defaut_paiement) AS repaid_pct, 100 * avg(defaut_paiement) AS default_pct
     FROM {rows}
     WHERE defaut_paiement IN (0, 1) AND {group} IS NOT NULL
     GROUP BY {group}
@@ -33,7 +35,8 @@ DEFAULT_SHARE_BY_LAST_STATUS = _outcome_shares(f"applicants JOIN ({LAST_STATUS})
 CLASS_BALANCE = """
 SELECT defaut_paiement, count(*) AS row_count, count(*) / (SELECT count(*) FROM applicants) AS share,
        CASE WHEN defaut_paiement IN (0, 1) THEN
-           (SELECT count(*) / count(DISTINCT defaut_paiement) FROM applicants WHERE defaut_paiement IN (0, 1)) / count(*)
+           (SELECT count(*) / count(DISTINCT defaut_paiement) FROM applicants WHERE defaut_paiement IN (0, 1))
+           / count(*)
        END AS balanced_weight,
        CASE WHEN defaut_paiement = 1 THEN (SELECT count(*) FROM applicants WHERE defaut_paiement = 0) / count(*) END
            AS positive_weight
@@ -44,7 +47,8 @@ GROUP BY defaut_paiement
 CATEGORY_COUNTS = stack(
     f"""
     SELECT '{column}' AS column_name, {column} AS category, count(*) AS row_count,
-           CASE WHEN {column} IS NOT NULL THEN row_number() OVER (ORDER BY {column} IS NULL, count(*) DESC, {column}) END::INTEGER
+           CASE WHEN {column} IS NOT NULL
+                THEN row_number() OVER (ORDER BY {column} IS NULL, count(*) DESC, {column}) END::INTEGER
                AS count_rank
     FROM {rows}
     GROUP BY {column}
@@ -54,7 +58,8 @@ CATEGORY_COUNTS = stack(
 
 MONTHLY_DEFAULT_RATE = f"""
 WITH calendar AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(date_demande)), max(date_demande), INTERVAL 1 MONTH)))
+    SELECT last_day(unnest(generate_series(
+               date_trunc('month', min(date_demande)), max(date_demande), INTERVAL 1 MONTH)))
                AS month_end
     FROM {DATED_APPLICANTS}
 )

@@ -53,7 +53,8 @@ def parsed(column: str) -> str:
             CASE WHEN try_cast({text} AS BIGINT) < 253402300800 THEN make_timestamp({text}::BIGINT * 1000000) END
         WHEN regexp_matches({text}, '^0000|0000$') THEN NULL
         WHEN regexp_full_match({text}, '\d{{4}}[-/]\d\d?[-/]\d\d?')
-            THEN coalesce(try_strptime({text}, '%Y-%m-%d'), try_strptime({text}, '%Y/%m/%d'), try_strptime({text}, '%Y/%d/%m'))
+            THEN coalesce(
+                try_strptime({text}, '%Y-%m-%d'), try_strptime({text}, '%Y/%m/%d'), try_strptime({text}, '%Y/%d/%m'))
         WHEN regexp_full_match({text}, '\d\d?[-/]\d\d?[-/]\d{{4}}')
             THEN coalesce(try_strptime({text}, '%d/%m/%Y'), try_strptime({text}, '%d-%m-%Y'))
     END"""
@@ -72,7 +73,7 @@ def _with_finite(table: str, *doubles: str) -> str:
     return f"(SELECT * REPLACE ({replacements}) FROM {table})"
 
 
-FORM_DOUBLES = ("revenu_mensuel_xaf", "anciennete_emploi", "ratio_endettement", "historique_credit", "mobile_money_score")
+FORM_DOUBLES = "revenu_mensuel_xaf anciennete_emploi ratio_endettement historique_credit mobile_money_score".split()
 
 APPLICANTS = _with_finite("applicants", *FORM_DOUBLES)
 REQUESTS = _with_finite("(SELECT DISTINCT * FROM scoring_requests)", *FORM_DOUBLES)

@@ -11,8 +11,9 @@ def history_before(applications: str, key: str, credits: str = CREDITS) -> str:
     """The history columns of each application, named by ``key``, that has an earlier credit."""
     return f"""
     SELECT a.{key}, coalesce(sum(montant_xaf), 0) AS total_montant_xaf, avg(montant_xaf) AS avg_credit_xaf,
-           coalesce(sum(nb_retards), 0)::BIGINT AS total_retards, max(jours_retard_max) AS max_retard, count(*) AS nb_credit,
-           {_last_known("c.statut_final")} AS statut_final, {_last_known("p.nom")} AS nom, {_last_known("p.type")} AS type,
+           coalesce(sum(nb_retards), 0)::BIGINT AS total_retards, max(jours_retard_max) AS max_retard,
+           count(*) AS nb_credit, {_last_known("c.statut_final")} AS statut_final,
+           {_last_known("p.nom")} AS nom, {_last_known("p.type")} AS type,
            {_last_known("p.pays")} AS pays_y, {_last_known("p.seuil_score")} AS seuil_score,
            {_last_known("p.volume_mensuel")} AS volume_mensuel,
            floor(min(epoch(date_demande) - epoch(date_credit)) / 86400)::BIGINT AS jours_depuis_dernier_credit

@@ -26,8 +26,6 @@ from riskloom.workspace import materialize, output_folder
 
 TOP_FEATURES = 15
 TUNING_TRIALS = 6
-# Published coefficients have to be those of the minimum, so the scorecard is solved more tightly than other models.
-SCORECARD_TOLERANCE = 1e-10
 # 7.3 is the documented number of good payers per defaulter.
 QUICK_START = Boosting(row_share=1.0, column_share=1.0, positive_weight=7.3)
 
@@ -62,11 +60,11 @@ def quick_start_model(spark: SparkSession, data_dir: str, classifier: Classifier
 
 
 def logistic_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """An explainable logistic model of the form alone. Its coefficients are written out and its probabilities returned."""
+    """An explainable logistic model of the form alone. Its coefficients are written, its probabilities returned."""
     rows = labelled(form_table(spark, data_dir))
     training = TrainingSet.prepare(rows, form_preprocessor())
     if all(training.sizes):
-        model = training.fit(Logistic(tolerance=SCORECARD_TOLERANCE))
+        model = training.fit(Logistic())
         terms, scored = model.coefficients(), model.score(rows)
     else:
         # With a single class the loss has no minimum, so there is nothing to publish.
@@ -150,6 +148,6 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_imbalance_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bad payers a logistic model catches uncorrected, with class weights and with synthetic defaulters."""
     rows = with_split(form_table(spark, data_dir))
-    metrics = experiments.compare_imbalance_strategies(rows, Preprocessor(FORM_NUMBERS), SCORECARD_TOLERANCE)
+    metrics = experiments.compare_imbalance_strategies(rows, Preprocessor(FORM_NUMBERS))
     test_rows = (F.col("positives") + F.col("negatives")).alias("test_rows")
     return metrics.select("strategy", test_rows, *CELLS, "precision", "recall", "f1", "roc_auc", "average_precision")

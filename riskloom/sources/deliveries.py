@@ -23,7 +23,7 @@ from riskloom.workspace import cached
 ACCEPTED, WRONG_FIELD_COUNT, BAD_NUMBER = OUTCOMES = ("accepted", "wrong_field_count", "bad_number")
 
 _LINES_PER_CHUNK = 1000
-_LEADING_BYTE_ORDER_MARK = r"\A﻿"
+_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 # From the narrowest to the widest; a column gets the widest type that one of its fields needs.
 _INFERRED_TYPES = ["empty", "bigint", "double", "string"]
 _ACCOUNTS = "file_id long, feed string, data_lines long, accepted long, wrong_field_count long, bad_number long"

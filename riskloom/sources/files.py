@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -41,12 +41,13 @@ def size(spark: SparkSession, path: str) -> int:
 
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """A table's size and the time it was written, to notice that it was replaced; ``None`` if it is absent."""
-    if not exists(spark, path):
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
         return None
     # Object stores keep no time for a folder, so a folder goes by the marker that Spark writes last.
-    file_system, location = _locate(spark, path if is_file(spark, path) else f"{path}/_SUCCESS")
-    written = file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else 0
-    return f"{size(spark, path)} bytes at {written}"
+    stamped = location if file_system.isFile(location) else location.suffix("/_SUCCESS")
+    written = file_system.getFileStatus(stamped).getModificationTime() if file_system.exists(stamped) else 0
+    return f"{file_system.getContentSummary(location).getLength()} bytes at {written}"
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:

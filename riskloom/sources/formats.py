@@ -5,17 +5,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# What other systems write for a missing number, in lower case.
+_MISSING_VALUE_MARKS = ("nan", "na", "n/a", "null", "none")
+
 # Text may hold line breaks, and a file with those cannot be split, so no file may grow large.
 _CSV_ROWS_PER_FILE = 500_000
 
@@ -34,9 +39,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_foreign_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV from another system: one record per line, empty fields null, types inferred if not declared."""
+    """Read CSV from another system: one record per line, empty fields null, types inferred unless declared.
+
+    With a schema, another header, a damaged line or an unreadable number is an error.
+    """
     reader = spark.read.options(**_CSV_DIALECT)
-    return reader.csv(path, schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST")
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    return reader.csv(path, as_text, enforceSchema=False, mode="FAILFAST").select(*map(_converted, schema))
+
+
+def _converted(field: StructField) -> Column:
+    text = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return text
+    # Tools that have no integer with gaps write 3 as 3.0.
+    spellings = (text, F.regexp_replace(text, r"\.0+$", ""))
+    unreadable = F.raise_error(F.concat(F.lit(f"Column {field.name} holds the unreadable value "), text))
+    value = F.coalesce(*(spelling.try_cast(field.dataType) for spelling in spellings), unreadable)
+    return F.when(~F.lower(text).isin(*_MISSING_VALUE_MARKS), value).alias(field.name)
 
 
 def csv_columns(spark: SparkSession, path: str) -> list[str]:

@@ -81,7 +81,8 @@ class KeyedTable:
             return base
         changes = change_sets[0]
         if len(change_sets) > 1:
-            changes = latest_per_key(union_named(dict(enumerate(change_sets)), "_age"), self._keys, ["_age"]).drop("_age")
+            in_order = union_named(dict(enumerate(change_sets)), "_change_no")
+            changes = latest_per_key(in_order, self._keys, ["_change_no"]).drop("_change_no")
         replaced = [base[key].eqNullSafe(changes[key]) for key in self._keys]
         return base.join(changes, replaced, "left_anti").unionByName(changes)
 

@@ -55,9 +55,10 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(**read_tables(spark, data_dir, *Sources._fields))
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the scoring requests, counting each retried request once."""
-    return read_table(spark, data_dir, "scoring_requests").dropDuplicates([REQUEST])
+def read_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Read each scoring request once; a retry is an exact copy. ``columns`` narrows it to those and ``request_id``."""
+    requests = read_table(spark, data_dir, "scoring_requests")
+    return (requests.select(REQUEST, *columns) if columns else requests).distinct()
 
 
 def absent_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:

@@ -69,7 +69,8 @@ def stream_lender_daily_decisions(spark: SparkSession, data_dir: str, out_dir: s
     decided = rules.decide_on_form(read_stream(spark, data_dir, "scoring_requests"), lenders)
     decisions = decided.select(REQUEST, F.col("sent_at").cast("date").alias("request_day"), LENDER, "reason")
     by_reason = (F.count_if(F.col("reason") == reason).alias(reason) for reason in rules.REASONS)
-    daily = first_arrivals(decisions, REQUEST).groupBy("request_day", LENDER).agg(F.count("*").alias("requests"), *by_reason)
+    lender_days = first_arrivals(decisions, REQUEST).groupBy("request_day", LENDER)
+    daily = lender_days.agg(F.count("*").alias("requests"), *by_reason)
     return keep_current(daily, f"{output_folder(spark, out_dir)}/daily_decisions", ["request_day", LENDER])
 
 

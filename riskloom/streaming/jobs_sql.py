@@ -11,7 +11,8 @@ FROM ({accepted_rows("credit_history")})
 """
 
 MONTHLY_RATES_BY_COUNTRY = f"""
-SELECT last_day(date_demande) AS month_end, pays, count(defaut_paiement) AS demandes, avg(defaut_paiement) AS taux_default
+SELECT last_day(date_demande) AS month_end, pays,
+       count(defaut_paiement) AS demandes, avg(defaut_paiement) AS taux_default
 FROM {READABLE_APPLICANTS}
 WHERE date_demande IS NOT NULL
 GROUP BY 1, 2
@@ -22,7 +23,8 @@ CURRENT_CREDIT_TOTALS = f"SELECT applicant_id, {LIFETIME_MEASURES} FROM ({CURREN
 DAILY_DECISIONS = f"""
 SELECT sent_at::DATE AS request_day, e.partenaire_id, count(*) AS requests,
        count(*) FILTER (reason = 'accepted') AS accepted, count(*) FILTER (reason = 'minor') AS minor,
-       count(*) FILTER (reason = 'over_indebted') AS over_indebted, count(*) FILTER (reason = 'below_threshold') AS below_threshold
+       count(*) FILTER (reason = 'over_indebted') AS over_indebted,
+       count(*) FILTER (reason = 'below_threshold') AS below_threshold
 FROM ({ELIGIBILITY}) e JOIN {REQUESTS} USING (request_id)
 GROUP BY 1, 2
 """

@@ -34,7 +34,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     # The file source watches folders and patterns, so a single file is named by a pattern that only it matches.
     watched = f"{data_dir}/{{{name}.parquet}}" if files.is_file(spark, path) else path
-    reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", settings.STREAM_BATCH_BYTES.get(spark))
+    batch_bytes = settings.STREAM_BATCH_BYTES.get(spark)
+    reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default a file is skipped if its timestamp is a week older than the newest one seen.
     return null_non_finite(reader.option("maxFileAge", "36500d").parquet(watched))
 

@@ -24,12 +24,14 @@ _DATES = [
     *(None, "", "  ", "inconnue", "31/02/2024", "2023-02-29", "03/25/2024", "20240305", "05/03/24", "2024-03"),
     *("1709596800.0", "1709596800000", "9" * 30, "2024-03-05 10:00:00", "0000-01-01", "2024-03/05", "+2024-03-05"),
 ]
-_FREE_TEXT = ['vente, "gros" et détail', "ligne 1\nligne 2", "a\r\nb", "x\ry", '"', "\\", "#tag", "a.b`c", "NaN", "null"]
+_FREE_TEXT = ['vente, "gros" et détail', "un\ndeux", "a\r\nb", "x\ry", '"', "\\", "#tag", "a.b`c", "NaN", "null"]
+# These two sort one way by code point and the other way in UTF-16.
+_HIGH_CHARACTERS = ["\N{SEEDLING}", "\N{FULLWIDTH TILDE}"]
 _CATEGORIES = {
-    "pays": ["CMR", "cmr", " Cameroun\t", "RCA", "rca", "caf", "Guinee Eq.", "GUINÉE ÉQ.", "gabon\xa0", "Tchad", "congo"],
-    "secteur_activite": ["AGRI", "agriculture", "services", "Negoce", "artisan", "élevage", "petit COMMERCE", *_FREE_TEXT],
-    "zone": ["urban", "URBAIN", "periurbain", "peri urbain", "rural", "\N{EM SPACE}rural", "\N{SEEDLING}", "\N{FULLWIDTH TILDE}"],
-    "statut_final": ["rembourse", "CLOTURE", "defaut", " impaye", "en cours", "EnCours", "actif", "en_cours", "remboursé"],
+    "pays": ["CMR", "cmr", " Cameroun\t", "RCA", "rca", "caf", "Guinee Eq.", "GUINÉE", "gabon\xa0", "Tchad", "congo"],
+    "secteur_activite": ["AGRI", "agriculture", "services", "Negoce", "artisan", "élevage", "petit TAXI", *_FREE_TEXT],
+    "zone": ["urban", "URBAIN", "periurbain", "peri urbain", "rural", "\N{EM SPACE}rural", *_HIGH_CHARACTERS],
+    "statut_final": ["rembourse", "CLOTURE", "defaut", " impaye", "en cours", "EnCours", "actif", "en_cours", "payé"],
     "operateur": ["MTN", "mtn momo", "MTNMoMo", "mtmmomo", "Orange Money", "mixte", "Multi-Operateur", "camtel\t"],
 }
 _NUMBERS = {
@@ -52,11 +54,13 @@ _NUMBERS = {
     "anciennete_compte_mois": [-2, -1, 0, 1, 84],
 }
 _LENDER_IDS = ["PTN-1", "PTN-1", "PTN-1", "PTN-2", "PTN-3", "ptn-1", "PTN-1 ", "PTN-404", "", None]
-_BAD_NUMBERS = ["12 500", '"1,5"', "n.c.", " 7", "1d", "Infinity", "0x10", "99999999999999999999", "1.0", "NaN", '""', "-"]
+_BAD_NUMBERS = ["12 500", '"1,5"', "n.c.", " 7", "1d", "Infinity", "0x10", "9" * 20, "1.0", "NaN", '""', "-"]
 
 
 def _applicant_id(rng):
-    return HOT_APPLICANT if rng.random() < 1 / 3 else rng.choice(["A-{}", "A-{}", "a-{}", "A-{} ", "É,{}"]).format(rng.randrange(90))
+    if rng.random() < 1 / 3:
+        return HOT_APPLICANT
+    return rng.choice(["A-{}", "A-{}", "a-{}", "A-{} ", "É,{}"]).format(rng.randrange(90))
 
 
 def _value(rng, name):
@@ -113,7 +117,8 @@ def awkward_tables(seed=7):
     def moment():
         return start + timedelta(hours=rng.randrange(6))
 
-    credits = {(row["applicant_id"], row["credit_id"]): row for row in (_row(rng, "credit_history") for _ in range(700))}
+    drawn = [_row(rng, "credit_history") for _ in range(700)]
+    credits = {(row["applicant_id"], row["credit_id"]): row for row in drawn}
     reported = [*rng.sample(sorted(credits), 60), *((_applicant_id(rng), f"N-{number}") for number in range(40))]
     reports = [
         _row(rng, "credit_updates", update_id=number, reported_at=moment(), applicant_id=applicant, credit_id=credit)
@@ -121,11 +126,14 @@ def awkward_tables(seed=7):
     ]
     account_holders = sorted({_applicant_id(rng) for _ in range(500)})
     files = [(feed, _csv_file(rng, feed, lines)) for lines in (0, 1, 3, 40, 200) for feed in FEEDS]
-    files += [("applicants", ""), ("applicants", "\nA-1,2"), ("Applicants", "a,b,c\n1,2.5,\n-3,4,NaN\n5,6"), ("other", '"a,b"\n1.')]
+    files += [("applicants", ""), ("applicants", "\nA-1,2")]
+    files += [("Applicants", "a,b,c\n1,2.5,\n-3,4,NaN\n5,6"), ("other", '"a,b"\n1.')]
     return {
         "applicants": [_row(rng, "applicants", source_seq=number) for number in rng.sample(range(-100, 10_000), 700)],
         "credit_history": _with_copies(rng, list(credits.values())),
-        "mobile_money_transactions": [_row(rng, "mobile_money_transactions", applicant_id=name) for name in account_holders],
+        "mobile_money_transactions": [
+            _row(rng, "mobile_money_transactions", applicant_id=name) for name in account_holders
+        ],
         "partners_metadata": [
             dict(zip(RAW_TABLES["partners_metadata"].names, lender, strict=True))
             for lender in [

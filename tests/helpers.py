@@ -1,13 +1,15 @@
-"""Comparing results, running DuckDB and changing Spark settings for the length of a test."""
+"""Comparing results, running DuckDB, changing Spark settings and interrupting jobs."""
 
 import math
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom import settings
+from riskloom.sources import files
 from riskloom.sources.schemas import RAW_TABLES
 
 LARGE_DATA_SETTINGS = {
@@ -35,11 +37,27 @@ def spark_settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stopping_before_note(path_part):
+    """Let a job write its data, and stop it just before it records that in a note whose path has this part."""
+    write_note = files.write_note
+
+    def write_or_stop(spark, path, note):
+        if note and path_part in path:
+            raise Stop
+        write_note(spark, path, note)
+
+    return mock.patch.object(files, "write_note", write_or_stop)
+
+
 def run_sql(sql, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for name in RAW_TABLES:
             connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def as_arrow(table) -> pa.Table:

@@ -105,7 +105,10 @@ SCENARIOS = {
     "ordinary": ("sample_dir", {}),
     "awkward": ("awkward_dir", {}),
     "skewed": ("awkward_dir", LARGE_DATA_SETTINGS),
-    "foreign_session": ("awkward_dir", {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": "false"}),
+    "foreign_session": (
+        "awkward_dir",
+        {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": "false"},
+    ),
     "bare": ("bare_dir", {}),
     "empty": ("empty_dir", {}),
 }
