@@ -128,18 +128,19 @@ class Forest(Classifier):
     A forest is held in memory whole and sent to every scoring task, so it must not grow with the
     data. ``max_leaves`` bounds each tree: with the defaults, leaves need more than ``min_leaf_rows``
     rows only above 100,000 training rows.
+
+    MLlib handles every new node of a forest on one thread, so deep trees grow about three times as
+    fast in several groves at once. Each grove caches its own copy of the rows, so large sets get fewer.
     """
 
     name: ClassVar[str] = "random_forest"
-    # MLlib handles every new node of a forest on one thread. Growing the trees as several groves at
-    # once is about three times as fast, but each grove caches its own copy of the rows.
-    MAX_GROVES: ClassVar[int] = 10
     MAX_CACHED_ROWS: ClassVar[int] = 2_000_000
 
     trees: int = 300
     max_depth: int = 30
     min_leaf_rows: int = 2
     max_leaves: int = 50_000
+    max_groves: int = 10
     balanced: bool = True
     seed: int = SEED
 
@@ -148,7 +149,7 @@ class Forest(Classifier):
 
     def groves(self, rows: int) -> list[RandomForestClassifier]:
         """Forests of equal size that together make up this one, for a training set of so many rows."""
-        affordable = max(1, min(self.MAX_GROVES, self.MAX_CACHED_ROWS // rows))
+        affordable = max(1, min(self.max_groves, self.MAX_CACHED_ROWS // rows))
         count = max(count for count in range(1, affordable + 1) if self.trees % count == 0)
         return [
             RandomForestClassifier(

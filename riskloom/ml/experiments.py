@@ -12,13 +12,14 @@ import random
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.ml.classifiers import Boosting, Classifier, ClassSizes, Forest, Logistic
-from riskloom.ml.models import LEAKY_COLUMNS, DefaultModel, TrainingSet, evaluate, full_preprocessor
+from riskloom.ml.models import LEAKY_COLUMNS, DefaultModel, TrainingSet, class_sizes, evaluate, full_preprocessor
 from riskloom.ml.oversampling import oversample
 from riskloom.ml.preprocessing import Preprocessor
 from riskloom.ml.run_log import Run
@@ -27,14 +28,14 @@ from riskloom.operators.columns import small_frame, union_all, union_named
 from riskloom.operators.sampling import nested_subsets
 from riskloom.settings import SEED
 from riskloom.sources.schemas import APPLICANT, LABEL
+from riskloom.workspace import checkpoint
 
 TARGET_AUC = 0.80
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 75, 100)
 BOOSTING_SEARCH_SPACE = {"rounds": (30, 60, 100), "max_depth": (2, 3, 4), "learning_rate": (0.05, 0.1, 0.2)}
 
-# Impurity importance credits any column with many values for the noise it fits near the leaves.
-# Trees of limited depth rank by signal instead.
-IMPORTANCE_FOREST = Forest(trees=100, max_depth=10, min_leaf_rows=1, balanced=False)
+# A ranking needs no fully grown trees: the levels below the tenth cost the most and mostly fit noise.
+IMPORTANCE_FOREST = Forest(trees=100, max_depth=10, min_leaf_rows=1, max_groves=1, balanced=False)
 
 
 @dataclass(frozen=True)
@@ -120,9 +121,11 @@ def cross_validate(features: DataFrame, classifier: Classifier) -> DataFrame:
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         model = TrainingSet.prepare(rows.where(~held_out), full_preprocessor(rows)).fit(classifier)
-        return model.score(rows.where(held_out)).select("fold", LABEL, "probability")
+        return checkpoint(model.score(rows.where(held_out)).select("fold", LABEL, "probability"))
 
-    folds = evaluate(union_all(map_concurrently(rows.sparkSession, score_fold, range(FOLDS))), "fold")
+    # One deep forest keeps the cluster busy by itself, and five at once would need five times the memory.
+    for_each = map if isinstance(classifier, Forest) else partial(map_concurrently, rows.sparkSession)
+    folds = evaluate(union_all(for_each(score_fold, range(FOLDS))), "fold")
     all_folds = Window.partitionBy()
     fold_rows, mean_auc = F.col("positives") + F.col("negatives"), F.avg("roc_auc").over(all_folds)
     return folds.select(
@@ -166,16 +169,16 @@ def draw_boosting_settings(
 def learning_curve(rows: DataFrame, percents: Sequence[int] = LEARNING_CURVE_PERCENTS) -> DataFrame:
     """The logistic model's ROC AUC on its own rows and on the validation rows, for growing parts of the fit rows."""
     fit_rows, validation = nested_subsets(side(rows, "fit"), APPLICANT, LABEL, percents), side(rows, "validation")
-    validation_rows = validation.count()
+    validation_sizes = class_sizes(validation)
 
     def point(percent: int) -> tuple:
         subset = fit_rows.where(F.col("size_pct") <= percent)
         training = TrainingSet.prepare(subset, full_preprocessor(rows))
         areas = (None, None)
-        if all(training.sizes):
+        if all(training.sizes) and all(validation_sizes):
             trial = Trial.fit(training, Logistic()).measured_on(union_all([subset, validation]))
             areas = (trial.metric("fit", "roc_auc"), trial.metric("validation", "roc_auc"))
-        return percent, training.sizes.rows, validation_rows, *areas
+        return percent, training.sizes.rows, validation_sizes.rows, *areas
 
     schema = "size_pct int, train_rows long, validation_rows long, train_auc double, validation_auc double"
     return small_frame(rows.sparkSession, map_concurrently(rows.sparkSession, point, percents), schema)

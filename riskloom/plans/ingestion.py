@@ -16,11 +16,20 @@ def ingest_applicant_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.rows("applicants")
 
 
-def load_csv_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the new files of all feeds into one typed table each, and return what became of every file's lines."""
+def _load_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None) -> DeliveryStore:
     store = DeliveryStore(spark, f"{output_folder(spark, out_dir)}/deliveries")
     store.load(read_table(spark, data_dir, "csv_deliveries"))
-    return store.accounts()
+    return store
+
+
+def load_csv_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the new files of all feeds into one typed table each, and return what became of every file's lines."""
+    return _load_all_feeds(spark, data_dir, out_dir).accounts()
+
+
+def rejected_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the new files, and return every quarantined line with its place and reason, to send back for correction."""
+    return _load_all_feeds(spark, data_dir, out_dir).rejected()
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from riskloom.plans.shared_sql import LAYOUTS, stack
 
 _LINES = r"""(
-    SELECT file_id, feed, line_no,
+    SELECT file_id, feed, line_no, line,
            [CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM (SELECT file_id, feed, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
@@ -57,6 +57,15 @@ LINE_ACCOUNTS = stack(
     for feed in LAYOUTS
 )
 
+REJECTED_LINES = stack(
+    f"""
+    SELECT file_id, feed, line_no::INTEGER AS line_no, line AS raw_line, outcome AS reason
+    FROM {_checked_lines(feed)}
+    WHERE outcome <> 'accepted'
+    """
+    for feed in LAYOUTS
+)
+
 INFERRED_TYPES = rf"""
 WITH header AS (
     SELECT file_id, len(fields) AS width, unnest(fields) AS column_name,

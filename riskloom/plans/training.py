@@ -12,6 +12,7 @@ from riskloom.concurrency import run_concurrently
 from riskloom.credit.applications import FORM_NUMBERS, labelled
 from riskloom.ml import experiments
 from riskloom.ml.classifiers import CLASSIFIERS, Boosting, Classifier, Forest, Logistic
+from riskloom.ml.experiments import IMPORTANCE_FOREST
 from riskloom.ml.models import TrainingSet, form_preprocessor, full_preprocessor
 from riskloom.ml.oversampling import synthetic_defaulters
 from riskloom.ml.preprocessing import FEATURES, Preprocessor
@@ -59,8 +60,8 @@ def quick_start_model(spark: SparkSession, data_dir: str, classifier: Classifier
     return experiments.fit_on_training_side(rows, classifier, form_preprocessor()).score(rows).select(*_SCORED)
 
 
-def logistic_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """An explainable logistic model of the form alone. Its coefficients are written, its probabilities returned."""
+def _publish_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Fit the scorecard and write its coefficients. Returns those and the scored applicants."""
     rows = labelled(form_table(spark, data_dir))
     training = TrainingSet.prepare(rows, form_preprocessor())
     if all(training.sizes):
@@ -70,10 +71,21 @@ def logistic_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
         # With a single class the loss has no minimum, so there is nothing to publish.
         terms, scored = {}, rows.limit(0).withColumn("probability", F.lit(None).cast("double"))
     table = small_frame(spark, terms.items(), "term string, coefficient double")
-    write_parquet(table.coalesce(1), f"{output_folder(spark, out_dir)}/scorecard")
+    return write_parquet(table.coalesce(1), f"{output_folder(spark, out_dir)}/scorecard"), scored
+
+
+def logistic_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every labelled applicant scored by an explainable logistic model of the form, whose coefficients are written."""
+    _, scored = _publish_scorecard(spark, data_dir, out_dir)
     return scored.select(APPLICANT, LABEL, "probability")
 
 
+def scorecard_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The scorecard's intercept and named coefficients: how much each answer on the form moves the odds of default."""
+    coefficients, _ = _publish_scorecard(spark, data_dir, out_dir)
+    return coefficients
+
+
 def ridge_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision scores of a linear ridge classifier on the form: the baseline that other models have to beat."""
     forms = form_table(spark, data_dir)
@@ -91,19 +103,19 @@ def cross_validate_model(spark: SparkSession, data_dir: str, model: str = Logist
     return experiments.cross_validate(labelled_features(spark, data_dir), CLASSIFIERS[model])
 
 
-def cv_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_feature_importance(spark: SparkSession, data_dir: str, forest: Forest = IMPORTANCE_FOREST) -> DataFrame:
     """The fifteen model inputs that forests rely on most, averaged over five folds of the training side."""
-    ranking = experiments.rank_slots(side(with_split(labelled_features(spark, data_dir)), "train"))
+    ranking = experiments.rank_slots(side(with_split(labelled_features(spark, data_dir)), "train"), forest)
     top = [(rank, *slot) for rank, slot in enumerate(ranking[:TOP_FEATURES], start=1)]
     return small_frame(spark, top, "importance_rank int, slot_name string, mean_importance double")
 
 
-def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_features(spark: SparkSession, data_dir: str, forest: Forest = IMPORTANCE_FOREST) -> DataFrame:
     """Every labelled applicant reduced to the fifteen most important inputs, chosen and scaled on the training side."""
     rows = with_split(labelled_features(spark, data_dir))
     training = side(rows, "train")
     ranking, preprocessing = run_concurrently(
-        spark, lambda: experiments.rank_slots(training), lambda: full_preprocessor(rows).fit(training)
+        spark, lambda: experiments.rank_slots(training, forest), lambda: full_preprocessor(rows).fit(training)
     )
     chosen = [name for name, _ in ranking[:TOP_FEATURES]]
     positions = {slot.name: position for position, slot in enumerate(preprocessing.slots)}

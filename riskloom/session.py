@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,11 +16,24 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, Spark's 200 shuffle partitions are mostly overhead, and it leaves files under 4 MB unsplit.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("riskloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark):
+        for key, value in SINGLE_MACHINE_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -21,7 +21,7 @@ class Setting(NamedTuple):
 
 
 # A key with at least this many rows is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.riskloom.hotKeyRows", 100_000)
+HOT_KEY_ROWS = Setting("spark.riskloom.hotKeyRows", 30_000)
 # A join side up to this size is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = Setting("spark.riskloom.broadcastBytes", 10 * 1024 * 1024)
 # The neighbour search aims at cells of this many points.

@@ -56,10 +56,16 @@ def _outcome(layout: StructType) -> Column:
 
 
 def check_lines(deliveries: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    """The lines of the given feeds' files with their ``outcome``, which is null for a header."""
+    """The lines of the given feeds' files with their ``outcome``, which is null for a header.
+
+    An accepted line keeps only its ``fields`` and a rejected one only its ``raw_line``.
+    """
     outcome = F.coalesce(*(F.when(F.col("feed") == feed, _outcome(FEEDS[feed])) for feed in feeds))
     lines = _lines(deliveries.where(F.col("feed").isin(*feeds)), "feed")
-    return lines.withColumn("outcome", F.when(F.col("line_no") > 1, outcome))
+    is_accepted = F.col("outcome") == ACCEPTED
+    return lines.withColumn("outcome", F.when(F.col("line_no") > 1, outcome)).withColumns(
+        {"fields": F.when(is_accepted, F.col("fields")), "raw_line": F.when(~is_accepted, F.col("raw_line"))}
+    )
 
 
 def _typed_rows(checked: DataFrame, feed: str) -> DataFrame:

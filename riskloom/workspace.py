@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -11,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import is_single_machine
 from riskloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,13 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            context.setCheckpointDir(configured or _single_machine_folder(spark))
     return configured or context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} share.")
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
+        raise RuntimeError(f"On a cluster, set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return tempfile.mkdtemp(prefix="riskloom-")
 
 

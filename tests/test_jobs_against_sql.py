@@ -36,6 +36,7 @@ SQL_OF = {
     stages.build_feature_table: stages_sql.FEATURE_TABLE,
     ingestion.ingest_applicant_csv: ingestion_sql.DELIVERED_APPLICANTS,
     ingestion.load_csv_deliveries: ingestion_sql.LINE_ACCOUNTS,
+    ingestion.rejected_csv_lines: ingestion_sql.REJECTED_LINES,
     ingestion.infer_csv_schema: ingestion_sql.INFERRED_TYPES,
     quality.validate_value_ranges: quality_sql.VALUE_RANGE_COUNTS,
     quality.key_coverage_audit: quality_sql.KEY_COVERAGE,

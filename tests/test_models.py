@@ -96,9 +96,10 @@ class TestLinearModels:
         terms, probability = balanced_logistic_fit(with_intercept(forms.features), forms.defaut_paiement.to_numpy())
         assert len(scored) == len(forms)
         assert scored.probability[forms.index].to_numpy() == pytest.approx(probability, rel=0.01)
-        published = pq.read_table(tmp_path / "scorecard").to_pydict()
-        assert published["term"][:2] == ["intercept", "revenu_mensuel_xaf"]
-        assert published["coefficient"] == pytest.approx(terms, abs=0.01)
+        published = pq.read_table(tmp_path / "scorecard")
+        assert published["term"].to_pylist()[:2] == ["intercept", "revenu_mensuel_xaf"]
+        assert published["coefficient"].to_pylist() == pytest.approx(terms, abs=0.01)
+        assert_same_table(training.scorecard_coefficients(spark, data_dir), published, tolerance=1e-6)
 
     @pytest.mark.parametrize("limit", ["MAX_NEWTON_FEATURES", "MAX_NEWTON_STEPS"])
     def test_the_fallback_solver_finds_the_same_minimum(self, spark, tiny_dir, monkeypatch, limit):
@@ -229,6 +230,7 @@ class TestExperiments:
         # The awkward labels are random, and a deep forest would reach nearly 1 on rows it had learned.
         assert experiments.cross_validate(awkward_rows, Forest(trees=11)).first().mean_auc < 0.7
 
+    @pytest.mark.slow
     def test_the_planted_signals_rank_high_and_are_selected(self, spark, sample_dir):
         ranking = as_pandas(training.cv_feature_importance(spark, sample_dir))
         assert ranking.importance_rank.tolist() == list(range(1, 16))
@@ -244,6 +246,7 @@ class TestExperiments:
         values = np.stack(list(selected.slot_values))[:, list(ranking.slot_name).index("ratio_endettement")]
         assert values == pytest.approx((filled.to_numpy() - median) / (q3 - q1))
 
+    @pytest.mark.slow
     def test_tuning_saves_and_tests_only_the_best_trial(self, spark, sample_dir, tmp_path):
         trials = as_pandas(training.tune_boosting(spark, sample_dir, str(tmp_path)))
         assert trials.trial.tolist() == [1, 2, 3, 4, 5, 6]
