@@ -24,10 +24,11 @@ def default_rates(submissions: DataFrame, group: Column | str) -> DataFrame:
 def outcome_shares(submissions: DataFrame, group: str) -> DataFrame:
     """Per non-null group: its labelled ``applications`` and the percentages that were repaid and that defaulted."""
     repaid, defaulted = (100 * F.count_if(F.col(LABEL) == outcome) / F.count("*") for outcome in (0, 1))
-    known = labelled(submissions).where(F.isnotnull(group))
-    return known.groupBy(group).agg(
-        F.count("*").alias("applications"), repaid.alias("repaid_pct"), defaulted.alias("default_pct")
+    shares = labelled(submissions).groupBy(group).agg(
+        F.count(group).alias("applications"), repaid.alias("repaid_pct"), defaulted.alias("default_pct")
     )
+    # A filter on the group itself would be pushed below its cleaning, which would then run several times.
+    return shares.where(F.col("applications") > 0)
 
 
 def monthly_default_rates(submissions: DataFrame, *groups: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from riskloom.concurrency import map_concurrently
-from riskloom.ml.preprocessing import nominal, vector_size
+from riskloom.ml.preprocessing import vector_size
 from riskloom.settings import SEED
 
 EQUAL_WEIGHTS = (1.0, 1.0)
@@ -167,8 +167,9 @@ class Forest(Classifier):
 
     def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
         groves = self.groves(sizes.rows)
+        two_classes = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
         # Groves that grow side by side share the cluster, so each takes its share of the tasks.
-        shared = examples.withMetadata("label", nominal(2)).coalesce(math.ceil(sizes.partitions / len(groves)))
+        shared = two_classes.coalesce(math.ceil(sizes.partitions / len(groves)))
         return map_concurrently(examples.sparkSession, lambda grove: grove.fit(shared), groves)
 
 

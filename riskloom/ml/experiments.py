@@ -98,13 +98,12 @@ def best_of(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.metric("validation", "roc_auc") or 0.0)
 
 
-def run_trials(rows: DataFrame, classifiers: Iterable[Classifier], measured_on: Sequence[str]) -> list[Trial]:
-    """Fit each classifier on the ``fit`` rows and measure it on the named splits."""
+def run_trials(rows: DataFrame, classifiers: Iterable[Classifier]) -> list[Trial]:
+    """Fit each classifier on the ``fit`` rows and measure it on the ``validation`` rows."""
     training = TrainingSet.prepare(side(rows, "fit"), full_preprocessor(rows))
-    held_out = side(rows, *measured_on)
 
     def run(classifier: Classifier) -> Trial:
-        return Trial.fit(training, classifier).measured_on(held_out)
+        return Trial.fit(training, classifier).measured_on(side(rows, "validation"))
 
     return map_concurrently(rows.sparkSession, run, classifiers)
 

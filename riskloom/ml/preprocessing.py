@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
+from riskloom.functions.numbers import or_zero
 from riskloom.operators.encoding import learn_levels
 from riskloom.operators.scaling import learn_robust_scales
 from riskloom.sources import files
@@ -90,45 +92,37 @@ class PreprocessorModel(Model):
         return [slot for slot in self.slots if slot.kind == kind]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = {
-            f"_number_{slot.name}": (F.col(slot.source_column) - slot.centre) / slot.spread
-            for slot in self._slots_of("numeric")
+        numbers, categories, flags = map(self._slots_of, ("numeric", "category", "flag"))
+        encoded = _with_indicators(dataset, categories) if categories else dataset
+        blocks = {
+            "_numbers": (_scaled(numbers), len(numbers)),
+            "_categories": (F.col("_indicators"), len(categories)),
+            "_flags": (_scaled([slot._replace(centre=0.0, spread=1.0) for slot in flags]), len(flags)),
         }
-        flags = {f"_flag_{slot.name}": F.col(slot.source_column).cast("double") for slot in self._slots_of("flag")}
-        # A gap takes the value on which its column is centred, so it scales to 0.
-        scalars = dataset.withColumns(numbers | flags).fillna(0.0, [*numbers, *flags])
-        encoded, blocks = self._one_hot(scalars)
-        assembler = VectorAssembler(inputCols=[*numbers, *blocks, *flags], outputCol=FEATURES)
-        # Trees split a 0/1 slot the same way whether it is declared numeric or nominal, but numeric is faster.
-        vector = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.slots)}})
-        return assembler.transform(encoded).select(*dataset.columns, vector)
-
-    def _one_hot(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add a sparse indicator vector per category column, and name those vectors."""
-        vocabularies = {}
-        for slot in self._slots_of("category"):
-            vocabularies.setdefault(slot.source_column, []).append(slot.category)
-        if not vocabularies:
-            return df, []
-        fills = {slot.source_column: F.lit(slot.category) for slot in self.slots if slot.is_fill}
-        indexed = df.withColumns({f"_filled_{name}": F.coalesce(name, fill) for name, fill in fills.items()})
-        for name, values in vocabularies.items():
-            indexer = StringIndexerModel.from_labels(values, f"_filled_{name}", f"_index_{name}", handleInvalid="keep")
-            indexed = indexer.transform(indexed)
-
-        # An unseen value gets the index after the last known one, and the encoder drops just that one.
-        # With the sizes declared as metadata, the encoder is fitted without reading any data.
-        sizes = {f"_index_{name}": len(values) + 1 for name, values in vocabularies.items()}
-        indexes = (F.col(index).alias(index, metadata=nominal(size)) for index, size in sizes.items())
-        sized = indexed.select(*df.columns, *indexes)
-        blocks = [f"_block_{name}" for name in vocabularies]
-        encoder = OneHotEncoder(inputCols=list(sizes), outputCols=blocks, dropLast=True)
-        return encoder.fit(sized).transform(sized), blocks
-
-
-def nominal(values: int) -> dict:
-    """Column metadata that tells MLlib how many values an index or a label has."""
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+        present = {name: _sized(block, name, size) for name, (block, size) in blocks.items() if size}
+        assembler = VectorAssembler(inputCols=list(present), outputCol=FEATURES)
+        assembled = assembler.transform(encoded.select("*", *present.values()))
+        return assembled.select(*dataset.columns, _sized(F.col(FEATURES), FEATURES, len(self.slots)))
+
+
+def _scaled(slots: Sequence[Slot]) -> Column:
+    """The vector of the slots' scaled values. A gap takes the value on which its column is centred, which gives 0."""
+    values = F.array(*(F.col(slot.source_column).cast("double") for slot in slots))
+    centres, spreads = F.lit([slot.centre for slot in slots]), F.lit([slot.spread for slot in slots])
+    return array_to_vector(F.transform(values, lambda value, at: or_zero((value - centres[at]) / spreads[at])))
+
+
+def _with_indicators(df: DataFrame, slots: Sequence[Slot]) -> DataFrame:
+    """Add ``_indicators``, the sparse one-hot vector of all category columns, by looking up each row's slot names."""
+    fills = {slot.source_column: slot.category for slot in slots if slot.is_fill}
+    names = F.array(*(F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(fill))) for name, fill in fills.items()))
+    encoder = CountVectorizerModel.from_vocabulary([slot.name for slot in slots], "_slot_names", "_indicators")
+    return encoder.transform(df.withColumn("_slot_names", names))
+
+
+def _sized(vector: Column, name: str, size: int) -> Column:
+    """Declare a vector's length, which MLlib would otherwise run a job to find."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
 def vector_size(df: DataFrame) -> int:

@@ -17,7 +17,7 @@ from riskloom import settings
 
 # A key that is not among this many most frequent ones holds less than 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
-# The sample is as thin as still shows this many rows of a key that is just hot.
+# The sample is sized so that a key on the edge of being hot shows up in it this often.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 4096
@@ -96,7 +96,7 @@ def balanced_join(
     elif hot:
         partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(hot.matches(), min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
-        # The partition number parts even exact copies, and unlike rand() it is the same in a retried task.
+        # The partition number separates even exact copies, and unlike rand() it is the same in a retried task.
         left = left.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
         rights = [right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))) for right in rights]
         keys.append(_SALT)

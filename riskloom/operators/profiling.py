@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,11 @@ Tables = Mapping[str, DataFrame]
 Ranges = Mapping[str, tuple[float, float]]
 
 _TYPE_NAMES = {TimestampNTZType: "timestamp", StringType: "text", IntegralType: "integer", FractionalType: "float"}
-# The quantile sketch misplaces a value by at most one in this many ranks.
-_QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size misplaces a value by about 0.04% of the ranks, and takes 200 KB.
+_QUANTILE_SKETCH_SIZE = 8192
 # 2**15 registers give a standard error of 0.6% in 16 KB.
 _CARDINALITY_SKETCH_BITS = 15
+_SKETCH_MERGING_TASKS = 512
 
 
 def _per_table(tables: Tables, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -135,27 +137,48 @@ def missing_together(tables: Tables) -> DataFrame:
     return _per_table(tables, profile).withColumn("share", F.col("row_count") / table_rows)
 
 
+def _sketches(
+    df: DataFrame, columns: Sequence[str], sketch: Callable[[str], Column], merge: Callable[[str], Column]
+) -> DataFrame:
+    """Each column's ``value_count`` and ``sketch``.
+
+    Every input partition yields a sketch. They are merged in two steps, or one task would receive them all.
+    """
+    partials = (F.struct(F.count(name).alias("values"), sketch(name).alias("sketch")).alias(name) for name in columns)
+    shares = df.groupBy(F.spark_partition_id() % _SKETCH_MERGING_TASKS).agg(*partials)
+
+    def measure(name: str) -> dict[str, Column]:
+        return {"value_count": or_zero(F.sum(f"{name}.values")), "sketch": merge(f"{name}.sketch")}
+
+    return _per_column(shares, columns, measure)
+
+
 def estimate_quantiles(tables: Tables, percents: Sequence[int]) -> DataFrame:
     """Quantiles of the numeric columns from mergeable sketches, in one scan."""
 
-    def measure(name: str) -> dict[str, Column]:
-        sketch = F.percentile_approx(F.col(name).cast("double"), [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
-        return {"value_count": F.count(name), "estimates": sketch}
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(F.col(name).cast("double"), _QUANTILE_SKETCH_SIZE)
+
+    def profile(df: DataFrame) -> DataFrame:
+        merge = partial(F.kll_merge_agg_double, k=_QUANTILE_SKETCH_SIZE)
+        return _sketches(df, columns_of_type(df, NumericType), sketch, merge)
 
-    sketched = _per_table(tables, lambda df: _per_column(df, columns_of_type(df, NumericType), measure))
-    estimates = as_rows({"pct": F.lit(pct), "estimate": F.get("estimates", at)} for at, pct in enumerate(percents))
-    return sketched.select("*", estimates).select("table_name", "column_name", "pct", "value_count", "estimate")
+    def estimate(pct: int) -> dict[str, Column]:
+        quantile = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(pct / 100)))
+        return {"pct": F.lit(pct), "value_count": F.col("value_count"), "estimate": quantile}
+
+    return _per_table(tables, profile).select("table_name", "column_name", as_rows(map(estimate, percents)))
 
 
 def estimate_cardinality(tables: Tables) -> DataFrame:
     """The number of distinct values of each column from mergeable sketches, in one scan."""
 
-    def measure(name: str) -> dict[str, Column]:
+    def sketch(name: str) -> Column:
         # The sketch takes no doubles and skips empty text, so it is fed the values' hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _CARDINALITY_SKETCH_BITS)
-        return {"value_count": F.count(name), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _CARDINALITY_SKETCH_BITS)
 
-    return _per_table(tables, lambda df: _per_column(df, df.columns, measure))
+    sketched = _per_table(tables, lambda df: _sketches(df, df.columns, sketch, F.hll_union_agg))
+    return sketched.withColumn("distinct_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def range_counts(df: DataFrame, ranges: Ranges) -> DataFrame:

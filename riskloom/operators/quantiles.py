@@ -1,10 +1,10 @@
-"""Exact quantiles of columns of any size, without sorting or shuffling their values.
+"""Exact quantiles of columns of any size, without sorting them.
 
 Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here a first scan
 counts the values in logarithmic bins, which shows in which bin each wanted rank lies. Each further
-scan splits only those bins, until a bin holds one distinct value. A bin narrows by a factor of
-16,384 per scan, so five scans settle any double, and two or three are usual. Only bin counts leave
-the executors, and their number does not grow with the table.
+scan splits only those bins a thousandfold, until a bin is small enough to count its values one by
+one. A million rows take two scans and a trillion four. Only counts are shuffled and collected, and
+their number does not grow with the table.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 _BINS_PER_E_FOLD = 64
 # The natural logarithm of every positive double is above minus this number.
 _LOG_OFFSET = 746
-_REFINING_BINS = 16_384
+_REFINING_BINS = 1024
+_SMALL_BIN_ROWS = 16_384
 
 
 class _Bin(NamedTuple):
@@ -60,9 +61,9 @@ class SortedColumns:
     The table is scanned several times, so materialize it first if it is costly to compute.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], refining_bins: int = _REFINING_BINS):
+    def __init__(self, df: DataFrame, columns: Sequence[str], small_bin_rows: int = _SMALL_BIN_ROWS):
         self._df = df
-        self._refining_bins = refining_bins
+        self._small_bin_rows = small_bin_rows
         value = F.col("value")
         magnitude = F.ceil((F.log(F.abs(value)) + _LOG_OFFSET) * _BINS_PER_E_FOLD)
         signed = F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
@@ -111,8 +112,8 @@ class SortedColumns:
         value, start, end = F.col("value"), F.col("start"), F.col("end")
         # There is at most one range per wanted rank, so the broadcast is bounded.
         inside = self._values(columns).join(F.broadcast(ranges), "column_no").where(value.between(start, end))
-        equal_width = F.floor((value - start) / (end - start) * self._refining_bins)
-        finer = F.when(F.col("size") <= self._refining_bins, value).otherwise(equal_width)
+        equal_width = F.floor((value - start) / (end - start) * _REFINING_BINS)
+        finer = F.when(F.col("size") <= self._small_bin_rows, value).otherwise(equal_width)
         found = _histograms(inside, "range_no", finer)
         return [found[no] for no in range(len(bins))]
 

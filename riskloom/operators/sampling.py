@@ -24,12 +24,18 @@ from riskloom.settings import SEED
 
 ClassCounts = tuple[int, int]
 
+# With this margin, the chance of too few contenders for a sample is below 1e-30 at any size.
+_SPARE_CONTENDERS = 100
+
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of ``size`` rows, or all if there are fewer, numbered by ``draw_no`` from 1."""
-    order = (seeded_draw(seed, key), key)
-    drawn = df.orderBy(*order).limit(size)
-    return drawn.select(F.row_number().over(Window.orderBy(*order)).alias("draw_no"), "*")
+    draw = seeded_draw(seed, key)
+    # Every partition sends its best rows to one task. Draws that cannot be among the lowest are dropped
+    # first, so that task sees about twice the sample however many partitions there are.
+    contenders = df.where(draw < (2 * size + _SPARE_CONTENDERS) / max(df.count(), 1))
+    drawn = contenders.orderBy(draw, key).limit(size)
+    return drawn.select(F.row_number().over(Window.orderBy(draw, key)).alias("draw_no"), "*")
 
 
 def _part_number(

@@ -127,7 +127,7 @@ def select_features(spark: SparkSession, data_dir: str, forest: Forest = IMPORTA
 def tune_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A seeded random search over the boosted model's settings. Only the winner is saved and meets the test side."""
     rows = with_validation(with_split(labelled_features(spark, data_dir)))
-    trials = experiments.run_trials(rows, experiments.draw_boosting_settings(TUNING_TRIALS), measured_on=["validation"])
+    trials = experiments.run_trials(rows, experiments.draw_boosting_settings(TUNING_TRIALS))
     best = experiments.best_of(trials)
     test_auc = best.measured_on(side(rows, "test")).metric("test", "roc_auc")
     folder = f"{output_folder(spark, out_dir)}/tuned_model"

@@ -30,7 +30,7 @@ _ACCOUNTS = "file_id long, feed string, data_lines long, accepted long, wrong_fi
 _REJECTED = "file_id long, feed string, line_no int, raw_line string, reason string"
 
 
-def _lines(deliveries: DataFrame, *keep: Column | str) -> DataFrame:
+def _lines(deliveries: DataFrame, *keep: str) -> DataFrame:
     """The header (``line_no`` 1) and every further non-empty line, with its ``fields``.
 
     Lines are dealt out in chunks before they are taken apart, so one huge file keeps all executors busy.
@@ -134,7 +134,7 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
     columns = headed.select("file_id", F.posexplode(names).alias("position", "column_name"))
 
     is_data = (F.col("line_no") > 1) & (F.size("fields") == F.col("width"))
-    cells = _lines(headed, F.size(names).alias("width")).select(
+    cells = _lines(headed.withColumn("width", F.size(names)), "width").select(
         "file_id", F.posexplode(F.when(is_data, F.col("fields"))).alias("position", "field")
     )
     field = F.col("field")

@@ -50,6 +50,12 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return f"{file_system.getContentSummary(location).getLength()} bytes at {written}"
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this process has just made removed when the process ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Write a small JSON document, replacing an earlier one."""
     file_system, location = _locate(spark, path)

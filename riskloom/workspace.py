@@ -34,11 +34,13 @@ def _single_machine_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="riskloom-")
 
 
+def _new_folder(spark: SparkSession, kind: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/riskloom-{kind}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """Return ``out_dir``, or the path of a new folder on shared storage if the caller named none."""
-    if out_dir:
-        return str(out_dir).rstrip("/")
-    return f"{shared_folder(spark).rstrip('/')}/riskloom-{uuid.uuid4().hex}"
+    return str(out_dir).rstrip("/") if out_dir else _new_folder(spark, "output")
 
 
 @contextmanager
@@ -61,18 +63,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _write_scratch(df: DataFrame, partition_by: str | None = None) -> str:
+    """Write a table into a folder that did not exist before and that goes away when this process ends."""
+    path = _new_folder(df.sparkSession, "scratch")
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    files.remove_at_exit(df.sparkSession, path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table, so that later passes read only the columns they need."""
-    path = output_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_write_scratch(df))
 
 
 def materialize_parts(df: DataFrame, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
     """Compute ``df`` once into one table per value of ``column``, so that Spark knows the size of each."""
-    spark = df.sparkSession
-    path = output_folder(spark)
-    df.write.partitionBy(column).parquet(path)
+    spark, path = df.sparkSession, _write_scratch(df, partition_by=column)
     written = files.list_names(spark, path)
     nothing = df.drop(column).limit(0)
     reader = spark.read.schema(nothing.schema)

@@ -60,6 +60,10 @@ def run_sql(sql, data_dir) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def as_arrow(table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

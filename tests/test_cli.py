@@ -1,6 +1,8 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,11 @@ def test_the_help_lists_every_job_and_no_helper(capsys):
     assert not {"read_sources", "score_with_holdout", "scoring_model"} & set(listed)
 
 
+def test_the_documentation_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(cli.find_jobs())
+
+
 def test_a_result_is_shown_or_saved(tiny_dir, tmp_path, capsys):
     cli.main(["class_balance", "--data", tiny_dir])
     assert "balanced_weight" in capsys.readouterr().out

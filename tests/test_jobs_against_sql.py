@@ -1,5 +1,6 @@
 """Every job with an exact result against its DuckDB SQL, on ordinary, awkward, bare and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -28,7 +29,7 @@ from riskloom.plans import (
 )
 from riskloom.streaming import jobs as streams
 from riskloom.streaming import jobs_sql as streams_sql
-from tests.helpers import LARGE_DATA_SETTINGS, assert_same_table, run_sql
+from tests.helpers import LARGE_DATA_SETTINGS, assert_same_table, plan_of, run_sql
 
 SQL_OF = {
     stages.collect_applications: stages_sql.MERGED_APPLICATIONS,
@@ -125,7 +126,9 @@ def outcomes(request, spark):
         session = spark.newSession()
         for key, value in session_settings.items():
             session.conf.set(key, value)
-        return job(session, data_dir).toArrow(), run_sql(SQL_OF[job], data_dir)
+        result = job(session, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        return result.toArrow(), run_sql(SQL_OF[job], data_dir)
 
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_sql"]
     with ThreadPoolExecutor(5) as pool:

@@ -38,8 +38,8 @@ def labelled_keys(spark, negatives, positives):
 
 
 class TestQuantiles:
-    @pytest.mark.parametrize("refining_bins", [16, 16_384])
-    def test_any_distribution_gives_exact_quantiles(self, spark, refining_bins):
+    @pytest.mark.parametrize("small_bin_rows", [0, 16_384])
+    def test_any_distribution_gives_exact_quantiles(self, spark, small_bin_rows):
         rng, size = np.random.default_rng(1), 4001
         columns = {
             "normal": rng.normal(size=size),
@@ -49,7 +49,7 @@ class TestQuantiles:
             "adjacent": 1 + rng.integers(0, 3, size) * 2.0**-52,
         }
         probabilities = [0, 0.0001, 0.25, 0.5, 0.777, 1]
-        found = SortedColumns(frame_of(spark, **columns), list(columns), refining_bins).quantiles(probabilities)
+        found = SortedColumns(frame_of(spark, **columns), list(columns), small_bin_rows).quantiles(probabilities)
         for name, values in columns.items():
             assert found[name] == pytest.approx(np.quantile(values, probabilities), rel=1e-14, abs=0)
 
