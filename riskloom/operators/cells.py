@@ -9,10 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_BLOCK_ROWS = 192
-_PROBES_PER_STEP = 2048
-# Widens every radius just enough that rounding cannot exclude a point that lies on it.
-_SLACK = 1 + 1e-9
+_BLOCK_ROWS = 384
+_PROBES_PER_STEP = 1024
+# Far more than rounding can move a distance by, so that no point on the edge of a radius is lost.
+_ROUNDING_MARGIN = 1e-12
 
 
 class CellTree:
@@ -58,14 +58,18 @@ class CellTree:
 
 
 def _median_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
-    """A cut next to the median of the widest axis that leaves ``least`` points on either side."""
+    """A cut beside the median of the widest axis that leaves ``least`` points on either side.
+
+    It runs through the middle of a gap. If it touched a heap of equal values, the whole heap would reach across.
+    """
     for axis in np.argsort(-points.std(axis=0), kind="stable"):
-        values = points[:, axis]
-        median = np.partition(values, len(values) // 2)[len(values) // 2]
-        below, above = np.sum(values < median), np.sum(values > median)
-        smaller_side = min(max(below, above), len(values) - max(below, above))
-        if smaller_side >= least:
-            return axis, np.nextafter(median, -np.inf) if below > above else median
+        values = np.sort(points[:, axis])
+        middle = len(values) // 2
+        ends = (np.searchsorted(values, values[middle], side) for side in ("left", "right"))
+        at = min(ends, key=lambda end: abs(end - middle))
+        if least <= at <= len(values) - least:
+            below, above = values[at - 1], values[at]
+            return axis, min((below + above) / 2, np.nextafter(above, -np.inf))
     return None
 
 
@@ -77,17 +81,14 @@ def _blocks(points: np.ndarray, count: int) -> tuple[CellTree, dict[int, np.ndar
     return tree, dict(zip(cells, np.split(order, starts[1:]), strict=True))
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return sum(np.square(a[:, [axis]] - b[:, axis]) for axis in range(a.shape[1]))
-
-
 def enclosing_radii(points: np.ndarray, count: int) -> np.ndarray:
     """For each point, a radius that holds at least ``count`` of the points, or all if there are fewer."""
     radii = np.empty(len(points))
     for rows in _blocks(points, count)[1].values():
-        place = min(count, len(rows)) - 1
-        radii[rows] = np.partition(_distances(points[rows], points[rows]), place, axis=1)[:, place]
-    return radii * _SLACK
+        block = points[rows]
+        nearest = np.argpartition(_distance_floors(block, block), min(count, len(rows)) - 1, axis=1)[:, :count]
+        radii[rows] = np.square(block[nearest] - block[:, None]).sum(axis=2).max(axis=1)
+    return radii * (1 + _ROUNDING_MARGIN)
 
 
 def closest_within(probes: np.ndarray, radii: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
@@ -95,13 +96,21 @@ def closest_within(probes: np.ndarray, radii: np.ndarray, members: np.ndarray, c
     tree, blocks = _blocks(members, count)
     found = []
     for cell, reaching in tree.cells_within(probes, radii):
-        for rows in np.array_split(reaching, -(-len(reaching) // _PROBES_PER_STEP)):
-            distances = _distances(probes[rows], members[blocks[cell]])
-            probe, member = np.nonzero(distances <= radii[rows, None])
-            found.append(_closest(rows[probe], blocks[cell][member], distances[probe, member], count))
+        for start in range(0, len(reaching), _PROBES_PER_STEP):
+            rows, block = reaching[start : start + _PROBES_PER_STEP], blocks[cell]
+            near = np.flatnonzero(_distance_floors(probes[rows], members[block]) <= radii[rows, None])
+            probe, member = rows[near // len(block)], block[near % len(block)]
+            found.append(_closest(probe, member, np.square(probes[probe] - members[member]).sum(axis=1), count))
     return _closest(*map(np.concatenate, zip(*found, strict=True)), count)
 
 
+def _distance_floors(probes: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Close lower bounds of all distances from one matrix product, which is far faster than taking differences."""
+    a, b = probes - block[0], block - block[0]
+    a_norms, b_norms = (np.square(points).sum(axis=1) * (1 - _ROUNDING_MARGIN) for points in (a, b))
+    return np.column_stack([a, a_norms, np.ones(len(a))]) @ np.column_stack([-2 * b, np.ones(len(b)), b_norms]).T
+
+
 def _closest(probe: np.ndarray, member: np.ndarray, distance: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     order = np.lexsort((member, distance, probe))
     place = np.arange(len(order)) - np.searchsorted(probe[order], probe[order])

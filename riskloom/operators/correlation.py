@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
-from riskloom.operators.columns import small_frame, unpivot_numbers
+from riskloom.operators.columns import small_frame, union_named, unpivot_numbers
 from riskloom.operators.joins import HotKeys, balanced_join
 from riskloom.operators.ordering import running_totals
 from riskloom.workspace import materialize_parts
@@ -31,19 +31,20 @@ def _centred_ranks(numbers: DataFrame) -> DataFrame:
     return totals.select("column_name", "value", F.array(*partners).alias("counts"), F.array(*ranks).alias("ranks"))
 
 
-def _sums_of_squares(ranks: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], tuple[int, float]]:
+def _sums_of_squares(ranks: Mapping[str, DataFrame]) -> dict[tuple[str, str], tuple[int, float]]:
     """Per column and partner, the number of rows and the sum of the column's squared ranks."""
-    entries = ranks.select("column_name", "counts", F.posexplode("ranks").alias("partner", "rank"))
+    columns, stacked = list(ranks), union_named(ranks, "column_name")
+    entries = stacked.select("column_name", "counts", F.posexplode("ranks").alias("partner", "rank"))
     rows = F.col("counts")[F.col("partner")]
     sums = entries.groupBy("column_name", "partner").agg(F.sum(rows), F.sum(rows * F.col("rank") * F.col("rank")))
     return {(name, columns[partner]): (count, squares) for name, partner, count, squares in sums.collect()}
 
 
-def _sums_of_products(numbers: DataFrame, ranks: DataFrame) -> dict[tuple[str, str], float]:
+def _sums_of_products(numbers: DataFrame, ranks: Mapping[str, DataFrame]) -> dict[tuple[str, str], float]:
     """Per pair of different columns, the sum of the products of their ranks."""
     columns = numbers.columns
     ranked = numbers
-    for name, table in materialize_parts(ranks.drop("counts"), "column_name", columns).items():
+    for name, table in ranks.items():
         lookup = table.select(F.col("value").alias(name), F.col("ranks").alias(f"{name}_ranks"))
         ranked = balanced_join(ranked, lookup, on=[name], hot=HotKeys(numbers, [name]), spread_by=columns)
     pairs = list(combinations(columns, 2))
@@ -55,9 +56,9 @@ def _sums_of_products(numbers: DataFrame, ranks: DataFrame) -> dict[tuple[str, s
 def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pair_count`` and ``rho`` for every ordered pair of columns; ``rho`` is null if either is constant."""
     numbers = df.select(*(F.col(name).cast("double") for name in columns))
-    ranks = _centred_ranks(numbers)
+    ranks = materialize_parts(_centred_ranks(numbers), "column_name", columns)
     squares, products = run_concurrently(
-        df.sparkSession, lambda: _sums_of_squares(ranks, columns), lambda: _sums_of_products(numbers, ranks)
+        df.sparkSession, lambda: _sums_of_squares(ranks), lambda: _sums_of_products(numbers, ranks)
     )
 
     def cell(a: str, b: str) -> tuple[str, str, int, float | None]:

@@ -17,9 +17,11 @@ from riskloom.workspace import checkpoint
 
 
 def _sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    # The sort samples its slice bounds anew on every run, so the outcome is pinned before it is read twice.
+    # Equal rows are ordered by the partition they came from, so that a heap of copies can span slices.
+    ordered = df.orderBy(*order_by, F.spark_partition_id())
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return checkpoint(df.orderBy(*order_by).withColumns(marks))
+    # The sort samples its slice bounds anew on every run, so the outcome is pinned before it is read twice.
+    return checkpoint(ordered.withColumns(marks))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:

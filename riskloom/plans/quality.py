@@ -97,7 +97,7 @@ def date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of the five categories with its standard form and its frequency, to review the alias lists."""
+    """Every spelling of the five categories with its standard form and its frequency, to check the alias lists."""
     tables = read_tables(spark, data_dir, "applicants", "credit_history", "mobile_money_transactions").values()
     counts = union_all(value_counts(df, [name for name in df.columns if name in spellings.STANDARD]) for df in tables)
     folded = fold(F.col("value"))

@@ -18,7 +18,7 @@ from riskloom.functions.numbers import or_zero
 from riskloom.operators.columns import empty_frame
 from riskloom.sources.schemas import FEEDS
 from riskloom.sources.stored import AppendOnlyTables
-from riskloom.workspace import cached
+from riskloom.workspace import checkpoint
 
 ACCEPTED, WRONG_FIELD_COUNT, BAD_NUMBER = OUTCOMES = ("accepted", "wrong_field_count", "bad_number")
 
@@ -105,9 +105,9 @@ class DeliveryStore:
     def load(self, deliveries: DataFrame) -> None:
         """Load those files that have no account yet, so that loading a file again adds nothing."""
         new_files = deliveries.join(self.accounts(), "file_id", "left_anti")
-        with cached(check_lines(new_files, self._feeds)) as checked:
-            rows = {feed: self._prepare(_typed_rows(checked, feed)) for feed in self._feeds}
-            self._tables.append({**rows, "rejected": _rejected_lines(checked), "files": _line_accounts(checked)})
+        checked = checkpoint(check_lines(new_files, self._feeds))
+        rows = {feed: self._prepare(_typed_rows(checked, feed)) for feed in self._feeds}
+        self._tables.append({**rows, "rejected": _rejected_lines(checked), "files": _line_accounts(checked)})
 
     def rows(self, feed: str) -> DataFrame:
         """The accepted rows of a feed, each with its ``file_id``."""

@@ -145,16 +145,24 @@ class TestSkew:
             task_rows = Counter(rows_of(joined.select(F.spark_partition_id())))
         assert max(task_rows.values()) < 2 * 9000 / 16
 
+    def test_copies_are_numbered_by_many_tasks(self, spark, as_if_large):
+        copies = spark.range(0, 3000, numPartitions=12).select(F.lit("same").alias("key"))
+        numbered = as_pandas(number_rows(copies, ["key"], "row_no").withColumn("task", F.spark_partition_id()))
+        assert numbered.row_no.tolist() == list(range(1, 3001))
+        assert numbered.task.value_counts().max() <= 1500
+
     def test_a_join_that_would_show_the_salting_is_refused(self, spark):
         with pytest.raises(ValueError, match="full"):
             balanced_join(spark.range(1), spark.range(1), on=["id"], how="full")
 
-    def test_near_identical_points_are_cut_into_small_cells(self):
+    def test_near_identical_points_crowd_no_cell(self):
         rng = np.random.default_rng(5)
         points = np.column_stack([rng.normal(size=(6000, 3)), rng.random(6000) * 1e-12])
         points[:2000, :3] = 0
-        sizes = Counter(cells.CellTree(points, least=6, most=100).cell_of(points)).values()
-        assert 6 <= min(sizes) and max(sizes) <= 100
+        tree = cells.CellTree(points, least=6, most=100)
+        residents = Counter(tree.cell_of(points)).values()
+        assert 6 <= min(residents) and max(residents) <= 100
+        assert max(len(visitors) for _, visitors in tree.cells_within(points, cells.enclosing_radii(points, 6))) < 500
 
 
 class TestSampling:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -81,6 +83,27 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, awkw
     assert_same_table(job(spark, awkward_dir, str(tmp_path)), stored)
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    def deliver(number):
+        submission = {"source_seq": number, "applicant_id": "A", "date_demande": f"2024-01-0{number}"}
+        awkward_data.write_rows(tmp_path / "upload", "applicants", [submission])
+        os.renames(tmp_path / "upload", tmp_path / "applicants.parquet" / f"{number}.parquet")
+
+    deliver(1)
+    with spark_settings(spark, {settings.STREAM_POLL_SECONDS.key: "1"}), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_latest_submission, spark, str(tmp_path), str(tmp_path / "out"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert [(row.source_seq, row.submissions) for row in running.result().collect()] == [(2, 2)]
+
+
 def test_state_lives_in_rocksdb_and_the_session_is_left_alone(spark, bare_dir, tmp_path):
     jobs.stream_latest_submission(spark, bare_dir, str(tmp_path))
     assert "RocksDBStateStoreProvider" in Path(tmp_path, "current_applications/_progress/offsets/0").read_text()
