@@ -63,6 +63,23 @@ def test_a_request_like_the_latest_submission_gets_the_training_features(spark,
     assert_same_table(described.drop("request_id"), features.feature_table(sources).drop("defaut_paiement"))
 
 
+@pytest.mark.parametrize("job", [jobs.prior_credit_summary, jobs.point_in_time_history])
+def test_lost_shuffle_output_is_computed_again_with_the_same_salts(spark, awkward_dir, as_if_large, job):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = environment.mapOutputTracker()
+
+    def shuffle_ids():
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    result, earlier_shuffles = job(spark, awkward_dir), shuffle_ids()
+    undisturbed = result.toArrow()
+    own_shuffles = shuffle_ids() - earlier_shuffles
+    assert own_shuffles
+    for shuffle in own_shuffles:
+        tracker.unregisterMapOutput(int(shuffle), 0, environment.blockManager().blockManagerId())
+    assert_same_table(result, undisturbed)
+
+
 def test_prior_credits_are_written_in_order_and_previewed(spark, awkward_dir, tmp_path, as_if_large, caplog):
     with caplog.at_level(logging.INFO, logger="riskloom"):
         rows = jobs.sorted_prior_credits(spark, awkward_dir, str(tmp_path)).count()
