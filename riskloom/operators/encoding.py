@@ -97,8 +97,15 @@ def dummy_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
 
 def with_dummy_columns(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Replace each category column by 0/1 columns named ``<column>_<value>``."""
-    dummies = (flag(F.col(name) == value).alias(f"{name}_{value}") for name in levels for value in levels[name])
-    return df.select(*(name for name in df.columns if name not in levels), *dummies)
+    kept = [name for name in df.columns if name not in levels]
+    places = {name: F.array_position(F.lit(list(values)), F.col(name)) for name, values in levels.items() if values}
+    # There may be thousands of indicators, and as SQL text they reach Spark far faster than as Column objects.
+    dummies = {
+        f"{name}_{value}": f"int(`{name}` <=> {place}L)"
+        for name, values in levels.items()
+        for place, value in enumerate(values, start=1)
+    }
+    return df.withColumns(places).selectExpr(*(f"`{name}`" for name in kept), *dummies.values()).toDF(*kept, *dummies)
 
 
 def active_dummies(levels: Mapping[str, Sequence[str]]) -> Column:
