@@ -50,6 +50,12 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return f"{file_system.getContentSummary(location).getLength()} bytes at {written}"
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this process has just made removed when the process ends."""
     file_system, location = _locate(spark, path)

@@ -5,17 +5,23 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import is_single_machine
+from riskloom.session import is_single_machine, spark_settings
 from riskloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a finished query's shuffle files stay until the JVM happens to collect its garbage.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _setup_lock = threading.Lock()
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,22 +69,46 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _write_scratch(df: DataFrame, partition_by: str | None = None) -> str:
-    """Write a table into a folder that did not exist before and that goes away when this process ends."""
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that this thread wrote inside it."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
+def _write_scratch(df: DataFrame, scope: ExitStack | None, partition_by: str | None = None) -> str:
+    """Write a table into a folder that did not exist before and that goes away with ``scope`` or this process."""
     path = _new_folder(df.sparkSession, "scratch")
     df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    files.remove_at_exit(df.sparkSession, path)
+    if scope is None:
+        files.remove_at_exit(df.sparkSession, path)
+    else:
+        scope.callback(files.remove, df.sparkSession, path)
     return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table, so that later passes read only the columns they need."""
-    return df.sparkSession.read.schema(df.schema).parquet(_write_scratch(df))
+    return df.sparkSession.read.schema(df.schema).parquet(_write_scratch(df, _open_scope.get()))
+
+
+def materialized[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a step write its result as :func:`materialize` does, and then free the disk that it used on the way."""
+
+    @wraps(step)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_scope = _open_scope.get()
+        with scratch_scope(), spark_settings(SparkSession.active(), PROMPT_SHUFFLE_CLEANUP):
+            result = step(*args, **kwargs)
+            return result.sparkSession.read.schema(result.schema).parquet(_write_scratch(result, callers_scope))
+
+    return run
 
 
 def materialize_parts(df: DataFrame, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
     """Compute ``df`` once into one table per value of ``column``, so that Spark knows the size of each."""
-    spark, path = df.sparkSession, _write_scratch(df, partition_by=column)
+    spark, path = df.sparkSession, _write_scratch(df, _open_scope.get(), partition_by=column)
     written = files.list_names(spark, path)
     nothing = df.drop(column).limit(0)
     reader = spark.read.schema(nothing.schema)
