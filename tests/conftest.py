@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.session import build_session
+from riskloom.session import build_session, spark_settings
 from tests import awkward_data
-from tests.helpers import LARGE_DATA_SETTINGS, spark_settings
+from tests.helpers import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
-"""Comparing results, running DuckDB, changing Spark settings and interrupting jobs."""
+"""Comparing results, running DuckDB and interrupting jobs."""
 
 import math
-from contextlib import contextmanager
 from unittest import mock
 
 import duckdb
@@ -22,21 +21,6 @@ LARGE_DATA_SETTINGS = {
 }
 
 
-@contextmanager
-def spark_settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stop(Exception):
     """Stands in for a crash."""
 

@@ -18,7 +18,7 @@ from riskloom.functions.dates import elapsed_days, parse_date
 from riskloom.functions.numbers import clamp, finite, floor_double, seeded_draw
 from riskloom.functions.text import WHITE_SPACE, fold, strip
 from riskloom.operators.columns import parse_dates, small_frame
-from tests.helpers import spark_settings
+from riskloom.session import spark_settings
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 

@@ -18,7 +18,8 @@ from riskloom.operators.joins import HotKeys, balanced_join, many_to_many_join
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows, running_totals
 from riskloom.operators.quantiles import SortedColumns
-from tests.helpers import as_pandas, assert_same_rows, rows_of, spark_settings
+from riskloom.session import spark_settings
+from tests.helpers import as_pandas, assert_same_rows, rows_of
 
 
 def frame_of(spark, **columns):

@@ -10,8 +10,9 @@ from riskloom.credit.features import feature_table
 from riskloom.ml.splits import with_folds, with_split
 from riskloom.plans import evaluation, history, profiles, quality, segments
 from riskloom.plans.inputs import form_table
+from riskloom.session import spark_settings
 from riskloom.sources.tables import read_sources
-from tests.helpers import plan_of, spark_settings
+from tests.helpers import plan_of
 
 # The start of the first pattern that a date is tried against.
 DATE_PARSING = r"\A[12]\d{3}-"

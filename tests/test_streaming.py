@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom import settings
 from riskloom.plans import decisions, quality_sql
+from riskloom.session import spark_settings
 from riskloom.streaming import jobs, jobs_sql
 from tests import awkward_data
-from tests.helpers import assert_same_table, run_sql, spark_settings, stopping_before_note
+from tests.helpers import assert_same_table, run_sql, stopping_before_note
 
 
 def run_with_interruptions(spark, job, streamed, stop_at, folder):
