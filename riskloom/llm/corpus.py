@@ -1,23 +1,16 @@
-"""Corpus tables: reading them, making their ids unique, and cutting byte spans out of their texts.
+"""Corpus tables: reading them, joining results to them, and making their ids unique.
 
-A corpus has a whole-number ``doc_id`` and a ``text``. Operators keep any other column, but replace
-one that is named like a column they add.
+A corpus has a whole-number ``doc_id`` and a ``text``, and may have any other columns.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, offsets, ranges, sums
-from riskloom.llm.batches import computed_column
 from riskloom.operators.joins import is_small
 from riskloom.workspace import materialize
 
-SPANS = "array<struct<start: int, end: int>>"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages``."""
@@ -29,13 +22,6 @@ def attach(rows: DataFrame, table: DataFrame, on: str = "doc_id", how: str = "le
     return rows.join(F.broadcast(table) if is_small(table) else table, on, how)
 
 
-def add_columns(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Append the columns of a written table that has at most one row per ``doc_id``."""
-    added = [name for name in results.columns if name != "doc_id"]
-    docs = docs.drop(*added)
-    return attach(docs, results).select(docs["*"], *added)
-
-
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators that relate documents to each other.
 
@@ -51,49 +37,3 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     rivals = attach(docs, repeated, how="left_semi").select("doc_id", F.struct("*").alias("row"), rank.alias("rank"))
     chosen = rivals.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
     return chosen.unionByName(attach(docs, repeated, how="left_anti"))
-
-
-def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
-    """Merge the spans (``start``, ``end``) of each key that overlap or touch. A key lies within one document."""
-    in_order = Window.partitionBy(*keys).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
-    start = F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return marked.withColumn("start", start).groupBy(*keys, "start").agg(F.max("end").alias("end"))
-
-
-def spans_by_document(spans: DataFrame, name: str) -> DataFrame:
-    """One row per ``doc_id`` with its distinct spans as an ascending array."""
-    span = F.struct(F.col("start").cast("int"), F.col("end").cast("int"))
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias(name))
-
-
-def bytes_outside(text: Column | str, spans: Column | str) -> Column:
-    """The UTF-8 bytes of a text that lie in none of its spans; a null text has none."""
-    return computed_column([text, spans], lambda texts, lists: _cut(texts, lists, whole_characters=False), "binary")
-
-
-def text_outside(text: Column | str, spans: Column | str) -> Column:
-    """A text without its spans. A character that a span cuts through goes whole; a null text stays null."""
-    rest = computed_column([text, spans], lambda texts, lists: _cut(texts, lists, whole_characters=True), "binary")
-    return F.when(F.isnotnull(text), rest.cast("string"))
-
-
-def _cut(texts: pa.Array, span_lists: pa.ListArray, whole_characters: bool) -> pa.Array:
-    data, lengths = from_binaries(texts)
-    spans, counts = from_lists(span_lists)
-    starts, ends = (field.to_numpy() for field in spans.flatten())
-    stays = np.ones(len(data), bool)
-    stays[ranges(np.repeat(offsets(lengths)[:-1], counts) + starts, ends - starts)] = False
-    if whole_characters:
-        continued = np.flatnonzero(data[1:] & 0xC0 == 0x80)
-        # A character has at most three continuation bytes, so three steps carry a loss across it.
-        for _ in range(3):
-            broken = continued[stays[continued] != stays[continued + 1]]
-            stays[broken] = stays[broken + 1] = False
-    return as_binaries(data[stays], sums(stays, lengths))
-
-
-def span_bytes(spans: Column | str) -> Column:
-    """How many bytes an array of disjoint spans covers."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)

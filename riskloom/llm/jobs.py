@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import read_corpus_table
 from riskloom.llm.decontamination import mark_contaminated
+from riskloom.llm.language_model import score_documents, train_language_model
 from riskloom.llm.near_dedup import near_duplicate_groups
+from riskloom.llm.paragraph_dedup import mark_repeated_paragraphs
+from riskloom.llm.pieces import PieceModel
 from riskloom.llm.quality import apply_quality_rules, learn_quality_rules, text_statistics
+from riskloom.llm.repeat_dedup import mark_repeats
+from riskloom.llm.spans import REMOVED_SPANS, remaining_bytes, remaining_text, removed_bytes
+from riskloom.llm.token_store import TokenStore
+from riskloom.llm.toxicity import THRESHOLD, toxicity, train_toxicity_model
 from riskloom.llm.url_filter import hosts_with_words, judge_urls
 from riskloom.operators.columns import small_frame
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, output_folder
+
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 # The crawl's standing rules: host, path and verdict.
 URL_RULES = (
@@ -26,6 +39,23 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _held_out(one_in: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
+
+
+def _cut_summary() -> list[Column]:
+    return [
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        removed_bytes().alias("n_removed"),
+        F.size(REMOVED_SPANS).cast("long").alias("n_spans"),
+    ]
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Where a vocabulary file lies: in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles overlap by 75% or more, and keep the first of each group."""
     return near_duplicate_groups(_texts(spark, data_dir))
@@ -39,6 +69,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A fifth of the ids is held out of training, to measure the model on."""
+    docs = _texts(spark, data_dir)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out(5)))
+    scored = docs.select("doc_id", _held_out(5).alias("held_out"), toxicity(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def paragraph_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the paragraphs and pasted passages that nearly repeat an earlier one."""
+    marked = mark_repeated_paragraphs(_texts(spark, data_dir))
+    return marked.select("doc_id", *_cut_summary(), REMOVED_SPANS, remaining_text().alias("text"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the standing rules, or else by whether its host is named like a spam site."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
@@ -47,6 +91,26 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_host")
 
 
+def exact_repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of every document once all strings of 100 bytes that also start earlier are cut."""
+    marked = mark_repeats(_texts(spark, data_dir))
+    return marked.select("doc_id", *_cut_summary(), F.sha2(remaining_bytes(), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model and a unigram yardstick, both learned from nine tenths of the ids."""
+    docs = _texts(spark, data_dir)
+    model = train_language_model(docs.where(~_held_out(10)))
+    held_out, train_tokens = _held_out(10).alias("held_out"), F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document as its three best SentencePiece segmentations, and check that the best decodes to it."""
+    return PieceModel.load(tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)).encode_documents(_texts(spark, data_dir))
+
+
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every document the benchmark items of whose five-word shingles it has 75% or more."""
     marked = mark_contaminated(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -57,3 +121,12 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("matches.item_id").alias("item_ids"),
         F.zeroifnull(F.array_max("matches.containment")).alias("containment"),
     )
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as wavelet-matrix shards of token ids, and report from the files where each document lies."""
+    path, tokenizer = f"{output_folder(spark, out_dir)}/token_store", tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    store = TokenStore.write(_texts(spark, data_dir), path, tokenizer, END_ID)
+    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
