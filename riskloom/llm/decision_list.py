@@ -110,7 +110,7 @@ def learn_decision_list(
     with scratch_scope():
         uncovered = materialize(rows.where(target.isNotNull()).select(*features, role))
         while len(rules) < max_rules and (grown := list(_grow(uncovered, features, max_conditions))):
-            rule, covered = max(grown, key=lambda prefix: prefix[1].pruning_precision())
+            rule, covered = _prune(grown)
             if covered.pruning_precision() <= 0.5 or covered.hits + covered.pruning_hits < min_hits:
                 break
             rules.append(rule)
@@ -133,6 +133,14 @@ def _grow(rows: DataFrame, features: Sequence[str], max_conditions: int) -> Iter
             return
 
 
+def _prune(grown: list[tuple[Rule, _Coverage]]) -> tuple[Rule, _Coverage]:
+    """The shortest form of a rule whose precision on the pruning rows is within a standard error of the best."""
+    best = max((covered for _, covered in grown), key=_Coverage.pruning_precision)
+    precision = best.pruning_precision()
+    error = math.sqrt(precision * (1 - precision) / (best.pruning_hits + best.pruning_misses + 2))
+    return next(prefix for prefix in grown if prefix[1].pruning_precision() >= precision - error)
+
+
 def _number(feature: str) -> Column:
     value = F.col(feature).cast("double")
     return F.when(F.abs(value) < math.inf, value)
