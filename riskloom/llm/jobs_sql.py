@@ -50,3 +50,28 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM parts LEFT JOIN covered USING (doc_id)
 """
+
+UNIGRAM_SCORES = r"""
+WITH RECURSIVE checksum(doc_id, digits, bit, crc) AS (
+    SELECT doc_id, doc_id::VARCHAR, 0, 4294967295 FROM documents
+    UNION ALL
+    -- CRC-32, one bit at a time; 3988292384 is its reflected polynomial.
+    SELECT doc_id, digits, bit + 1,
+           xor(crc >> 1, 3988292384 * (xor(crc, ascii(digits[bit // 8 + 1]) >> (bit % 8)) & 1))
+    FROM checksum WHERE bit < 8 * length(digits)
+), tokens AS (
+    SELECT doc_id, xor(crc, 4294967295) % 10 = 0 AS held_out,
+           unnest(list_append(regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents JOIN checksum USING (doc_id) WHERE bit = 8 * length(digits)
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
+"""
