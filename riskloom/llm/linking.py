@@ -6,8 +6,10 @@ The outcome equals checking every two members of every bucket. To get there chea
 * A bucket's members are compared with a few pivots, which then leave the bucket.
 * Members that are already connected are never compared, and a bucket closes once all its members are.
 * Later pivots come from outside the bucket's largest group, and there are more of them in each pass.
+* Bitmaps rule out, inside the join and without loss, nearly all pairs that fall short of the threshold.
 
-So a bucket of a million near copies costs about a million comparisons, spread over many tasks.
+So a bucket of a million near copies costs about a million comparisons, spread over many tasks. Only
+members that stay unconnected have their bitmap held against all others of their bucket.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import map_portions
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import attach
-from riskloom.llm.minhash import BITMAP_WORDS
 from riskloom.llm.words import SHINGLE_WORDS, ShingleSets, lower_words, overlap, shingle_sets
 from riskloom.operators.joins import balanced_join
 from riskloom.workspace import materialize, materialized
@@ -111,11 +112,11 @@ def _members_of_open_buckets(members: DataFrame, groups: DataFrame, pivots_per_b
     return remaining.withColumn("pivot", pivot).select(*members.columns)
 
 
-def _may_be_similar(similarity: Similarity) -> Column:
+def _may_be_similar(similarity: Similarity, bitmap_words: int) -> Column:
     """A test that no similar pair fails: each bit in which two bitmaps differ proves an element that one set lacks."""
     size, other_size = F.col("size"), F.col("other_size")
-    words = (F.col("bitmap")[word].bitwiseXOR(F.col("other_bitmap")[word]) for word in range(BITMAP_WORDS))
-    unshared = F.greatest(sum(map(F.bit_count, words)), F.abs(size - other_size))
+    differing = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(bitmap_words))
+    unshared = F.greatest(F.expr(differing), F.abs(size - other_size))
     return similarity.is_reached(size + other_size - unshared, size + other_size + unshared)
 
 
@@ -125,7 +126,8 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     described = ("id", "size", "bitmap", "component")
     pivots = members.where("pivot").select("bucket", *(F.col(name).alias(f"other_{name}") for name in described))
     met = balanced_join(members, pivots, on=["bucket"], how="inner", spread_by=["id"])
-    met = met.where((F.col("component") != F.col("other_component")) & _may_be_similar(similarity))
+    (bitmap_words,) = members.select(F.size("bitmap")).first()
+    met = met.where((F.col("component") != F.col("other_component")) & _may_be_similar(similarity, bitmap_words))
     ends = F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id")
     pairs = materialize(met.select(*ends).distinct())
     pairs = balanced_join(pairs, texts.toDF("other_id", "other_text"), on=["other_id"], how="inner", spread_by=["id"])

@@ -10,10 +10,10 @@ import pyarrow as pa
 import xxhash
 
 from riskloom.llm.arrays import as_lists, offsets, owners, portions
+from riskloom.llm.batches import Arrays
 from riskloom.llm.hashing import mix, odd_multipliers
 from riskloom.llm.words import ShingleSets
 
-BITMAP_WORDS = 4
 SKETCH = "size long, fingerprint binary, bitmap array<long>, buckets array<long>"
 
 # This many permuted values stay in the processor's cache between being written and being reduced.
@@ -74,17 +74,21 @@ def min_max_signatures(sets: ShingleSets, length: int) -> np.ndarray:
     return _extremes(sets, math.ceil(length / 2), (np.minimum, np.maximum))[:length]
 
 
-def sketches(sets: ShingleSets, signatures: np.ndarray, banding: Banding) -> list[np.ndarray | pa.Array]:
-    """The ``SKETCH`` columns: each set's size, a 128-bit hash of it, a bitmap of its elements and its buckets."""
+def sketches(sets: ShingleSets, signatures: np.ndarray, banding: Banding, bitmap_words: int) -> Arrays:
+    """The ``SKETCH`` columns: each set's size, a 128-bit hash of it, a bitmap and its buckets.
+
+    Every element flips one bit of the bitmap. Between two sets the shared elements cancel, so their
+    bitmaps differ in no more bits than the sets do in elements (Sandes et al., 2020, "Bitmap Filter").
+    """
     count = len(sets.sizes)
     buckets = odd_multipliers(banding.bands)[:, None]
     for row in signatures.reshape(banding.bands, banding.rows, count).swapaxes(0, 1):
         buckets = mix(buckets + row)
-    bits = np.zeros((count, 64 * BITMAP_WORDS), bool)
-    bits[owners(sets.sizes), (sets.hashes >> 32) % bits.shape[1]] = True
+    bitmaps, (word, bit) = np.zeros(count * bitmap_words, np.uint64), np.divmod(sets.hashes >> 32, 64)
+    np.bitwise_xor.at(bitmaps, bitmap_words * owners(sets.sizes) + word.view(np.int64) % bitmap_words, 1 << bit)
     return [
         sets.sizes,
         pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary()),
-        as_lists(np.packbits(bits).view(np.int64), np.full(count, BITMAP_WORDS)),
+        as_lists(bitmaps.view(np.int64), np.full(count, bitmap_words)),
         as_lists(buckets.T.ravel().view(np.int64), np.full(count, banding.bands)),
     ]

@@ -15,6 +15,8 @@ from riskloom.workspace import materialize, materialized
 RECALL = 0.9999
 PERMUTATIONS = 144
 
+_BITMAP_WORDS = 32
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), recall: float = RECALL, permutations: int = PERMUTATIONS
@@ -47,7 +49,7 @@ def _groups(docs: DataFrame, similarity: Similarity, recall: float, permutations
 
     def sketch(texts: pa.Array, ids: pa.Array):
         sets = similarity.sets(texts)
-        return ids, *sketches(sets, min_max_signatures(sets, banding.bands * banding.rows), banding)
+        return ids, *sketches(sets, min_max_signatures(sets, banding.bands * banding.rows), banding, _BITMAP_WORDS)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     items = materialize(map_portions(texts.select("text", "id"), sketch, f"id long, {SKETCH}"))

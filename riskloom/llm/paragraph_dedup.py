@@ -35,6 +35,8 @@ PERMUTATIONS = 64
 # but for at most 15 words at either end, and always if it has ``MIN_WORDS`` + 30 words.
 LANDMARK_WORDS = 16
 
+_BITMAP_WORDS = 8
+
 
 def mark_repeated_paragraphs(
     docs: DataFrame,
@@ -114,7 +116,7 @@ def _sketched_paragraphs(texts: DataFrame, similarity: Similarity, min_words: in
         paragraphs = Words(words.vocabulary, words.codes[ranges(first, end - first)], end - first)
         sets = shingle_sets(paragraphs, similarity.shingle_words)
         signatures = min_signatures(sets, banding.bands * banding.rows)
-        return ids.take(owner[first]), starts[first], ends[end - 1], *sketches(sets, signatures, banding)
+        return ids.take(owner[first]), starts[first], ends[end - 1], *sketches(sets, signatures, banding, _BITMAP_WORDS)
 
     planned = attach(texts, _shared_stretches(texts, min_words)).select("text", "doc_id", "spans")
     paragraphs = map_portions(planned, sketch, f"doc_id long, start int, end int, {SKETCH}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import linking
 from riskloom.llm.components import connected_components
-from riskloom.llm.minhash import BITMAP_WORDS, Banding, min_max_signatures, min_signatures
+from riskloom.llm.minhash import Banding, min_max_signatures, min_signatures, sketches
 from riskloom.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from riskloom.llm.words import ShingleSets
 from riskloom.operators.columns import small_frame
@@ -45,6 +45,14 @@ def test_the_tuned_banding_is_the_most_selective_that_reaches_the_recall():
         Banding.tuned(0.1, 0.9999, 8)
 
 
+def test_bitmaps_never_overstate_and_barely_understate_a_difference():
+    elements = np.random.default_rng(0).integers(2**63, size=(200, 350)).astype(np.uint64)
+    sides = (ShingleSets(part.ravel(), np.full(200, 300)) for part in (elements[:, :300], elements[:, 50:]))
+    left, right = (sketches(sets, min_signatures(sets, 1), Banding(1, 1), 32)[2].flatten().to_numpy() for sets in sides)
+    differing = np.bitwise_count((left ^ right).view(np.uint64)).reshape(200, 32).sum(axis=1)
+    assert differing.max() <= 100 and differing.mean() > 93
+
+
 def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     rng = random.Random(1)
     path = rng.sample(range(-30, 30), 60)
@@ -73,8 +81,7 @@ def test_one_bucket_is_resolved_exactly_without_comparing_all_its_pairs(spark):
     crowd = [edited(prose("crowd", 200), 1, seed) for seed in range(300)]
     texts = [prose("stranger", 200), *crowd, prose("pair", 200), edited(prose("pair", 200), 1, 0)]
     table = corpus(spark, texts).toDF("id", "text")
-    bitmap = F.array_repeat(F.lit(0).cast("long"), BITMAP_WORDS)
-    items = table.withColumns({"size": F.lit(196), "fingerprint": F.md5("text"), "bitmap": bitmap})
+    items = table.withColumns({"size": F.lit(196), "fingerprint": F.md5("text"), "bitmap": F.lit([0])})
     compared, compare = [], linking.map_portions
 
     def counting(pairs, *arguments):
