@@ -34,23 +34,33 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _neighbours(items: Column, *names: str) -> list[Column]:
-    """Shifted copies of an array that line up each element with those after it."""
-    length = F.greatest(F.size(items) - (len(names) - 1), F.lit(0))
-    return [F.slice(items, shift + 1, length).alias(name) for shift, name in enumerate(names)]
+def _twins(keys: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The keys that are the ``same`` as another one. Sorting puts them side by side."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda key, at: same(key, F.get(ordered, at - 1)) | same(key, F.get(ordered, at + 1)))
+
+    return _let(F.sort_array(keys), with_equal_neighbour)
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting puts equal windows side by side."""
-    windows = F.transform(
-        F.arrays_zip(*_neighbours(words, "a", "b", "c")),
-        lambda three, at: F.struct(F.concat_ws(" ", three.a, three.b, three.c).alias("words"), at.alias("at")),
-    )
-    adjacent = _let(F.sort_array(windows), lambda ordered: F.arrays_zip(*_neighbours(ordered, "one", "next")))
-    twins = F.filter(adjacent, lambda pair: pair.one.words == pair.next.words)
-    covered = F.transform(
-        twins, lambda pair: F.array(*(window.at + shift for window in (pair.one, pair.next) for shift in range(3)))
-    )
+    """How many words lie in a three-word window that occurs twice.
+
+    Numbers sort far faster than texts, so each window is first a hash with its position in the low half.
+    Only the windows that share a hash are then compared by their words.
+    """
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at
+
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.slice(words, at + 1, 3).alias("words"), at.alias("at"))
+
+    keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+    suspects = _twins(keys, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    repeated = _twins(F.transform(suspects, spelled), lambda one, other: one.words == other.words)
+    covered = F.transform(repeated, lambda window: F.array(window.at, window.at + 1, window.at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
@@ -78,7 +88,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _let(F.col("words"), _repeated_words),
         "n_lines": F.size("lines"),
         "n_non_letters": F.regexp_count("text", F.lit(_NON_LETTER)),
     }
