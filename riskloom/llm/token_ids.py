@@ -3,79 +3,98 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import offsets, ranges, sums
 from riskloom.llm.words import split_words
 
-# A pattern that picks contractions, letters, single digits and other marks, and never white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACE_DROPPING_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_WORD_LOCAL_NORMALIZERS = (
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+# The steps after which the ids of a text are sure to be those of its words: normalizers that stay within
+# a word, and a split into contractions, letters, single digits and other marks that drops white space.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+_WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 128
 _REMEMBERED_WORDS = 600_000
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 def _works_word_by_word(description: dict) -> bool:
-    """Whether the ids of a text are sure to be those of its words, one after the other."""
-    normalizer, splitter = description["normalizer"] or {"normalizers": []}, description["pre_tokenizer"] or {}
+    splits = (description["pre_tokenizer"] or {}).get("pretokenizers", [])
     return (
-        all(step in _WORD_LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and splitter.get("pretokenizers", [splitter])[0] in _SPACE_DROPPING_SPLITS
-        and all(step["type"] == "ByteLevel" for step in splitter.get("pretokenizers", [])[1:])
-        and all(token["content"].split() == [token["content"]] for token in description["added_tokens"])
+        (description["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and splits[:1] == [_WORD_SPLIT]
+        and all(step["type"] == "ByteLevel" for step in splits[1:])
+        and not any(re.search(rf"\s|{_PLAIN_WORD}", token["content"]) for token in description["added_tokens"])
     )
 
 
+def _through_words(texts: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+    """Encode each distinct word once, and put the texts together from them."""
+    words = split_words(texts)
+    ids, per_word = encode(words.vocabulary)
+    used = per_word[words.codes]
+    return ids[ranges(offsets(per_word)[words.codes], used)], sums(used, words.counts)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower plain words and part them from a full stop or comma, as the tokenizer would, so that more are equal."""
+    parted = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+
+
 class TokenEncoder:
     """Gives the ids that the library gives without added special tokens, truncation or padding.
 
-    A tokenizer that drops white space is asked about each distinct word only once, which is many times faster.
+    A tokenizer that lowers case and drops white space is asked about each distinct word only once, which
+    is many times faster. ``remembered`` keeps a bounded number of its answers, and may outlive the encoder.
     """
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, remembered: dict[str, bytes] | None = None):
         self._tokenizer = Tokenizer.from_str(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _works_word_by_word(json.loads(description))
         self._separator = self._ids(_SEPARATOR)
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = {} if remembered is None else remembered
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, end to end, and how many each has; a null text has none."""
-        if not self._by_word:
-            encoded = [self._ids(text or "") for text in texts.to_pylist()]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-        words = split_words(texts)
-        packed = self._packed_ids(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        per_word = np.fromiter(map(len, packed), np.int64) // 4
-        used = per_word[words.codes]
-        ids = np.frombuffer(b"".join(packed), np.uint32)[ranges(offsets(per_word)[words.codes], used)]
-        return ids, sums(used, words.counts)
+        if self._by_word:
+            return _through_words(texts, lambda words: _through_words(_simplified(words), self._encode_words))
+        encoded = [self._ids(text or "") for text in texts.to_pylist()]
+        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        encoded = chain.from_iterable(map(self._encode_together, batched(new, _WORDS_PER_CALL)))
-        self._remembered.update(zip(new, encoded, strict=True))
-        return [self._remembered[word] for word in words]
+    def _encode_words(self, vocabulary: pa.Array) -> Encoded:
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._remembered.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(packed, None))
+        calls = map(self._encode_together, batched(words[new], _WORDS_PER_CALL))
+        packed[new] = np.fromiter(chain.from_iterable(calls), object, len(new))
+        # Frequent words turn up early, so the first ones are those worth keeping.
+        if len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered.update(zip(words[new], packed[new], strict=True))
+        return np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64) // 4
 
     def _encode_together(self, words: tuple[str, ...]) -> Iterator[bytes]:
         """Encode words in one call, with a separator after each; or singly, if its id also turns up elsewhere."""

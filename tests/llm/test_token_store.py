@@ -17,7 +17,7 @@ from riskloom.llm.wavelet_matrix import WaveletMatrix
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, corpus, corpus_with_odd_ids, prose
 
-FRAGMENTS = ["a", "Σ", "İ", "é", "́", "'s", "'", "7", "~", "#", " ", "\n", " ", "\x1c", "<|endoftext|>"]
+FRAGMENTS = [*"aJÉß.,", "Σ", "İ", "é", "́", "'s", "'", "7", "~", "#", " ", "\n", " ", "\x1c", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize(("length", "ids_below"), [(0, 1), (1, 1), (512, 2), (1025, 50), (5000, 70_000)])
