@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, index_in, offsets, owners, ranges, sums
+from riskloom.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, index_in, offsets, ranges, sums
 from riskloom.llm.batches import map_portions
 from riskloom.llm.corpus import attach, unique_documents
 from riskloom.llm.frequency_filter import MAX_LEVEL, FrequencyFilter, block_of, build_block, typical_counts
@@ -92,9 +92,10 @@ def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     vocabulary = _vocabulary(texts)
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     blocks = tokens // _TOKENS_PER_BLOCK + 1
-    unigrams = vocabulary.mapInArrow(partial(_deal_vocabulary, blocks), _DEALT)
-    longer = [map_portions(texts, partial(_deal_ngrams, n, blocks), _DEALT, _PORTION_BYTES) for n in range(2, order + 1)]
-    filters = union_all(_filter_blocks(dealt, n) for n, dealt in enumerate([unigrams, *longer], 1))
+    dealt = {1: vocabulary.mapInArrow(partial(_deal_vocabulary, blocks), _DEALT)}
+    for n in range(2, order + 1):
+        dealt[n] = map_portions(texts, partial(_deal_ngrams, n, blocks), _DEALT, _PORTION_BYTES)
+    filters = union_all(_filter_blocks(rows, n) for n, rows in dealt.items())
     return LanguageModel(vocabulary, filters, order, blocks, tokens, distinct)
 
 
@@ -138,7 +139,8 @@ def _deal_vocabulary(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _words_of(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint8), *(from_binaries(chunk)[0] for chunk in column.chunks)]).view(np.uint64)
+    chunks = (from_binaries(chunk)[0] for chunk in column.chunks)
+    return np.concatenate([np.empty(0, np.uint8), *chunks]).view(np.uint64)
 
 
 @materialized
@@ -226,7 +228,8 @@ def _distinct_levels(levels_of: LevelSource, n: int, keys: np.ndarray, ceilings:
 def _score_with_broadcast(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
     filters = {}
     for n in range(1, model.order + 1):
-        blocks, sizes = model.filters.where(F.col("n") == n).toArrow().sort_by("block"), np.zeros(model.blocks, np.int64)
+        blocks = model.filters.where(F.col("n") == n).toArrow().sort_by("block")
+        sizes = np.zeros(model.blocks, np.int64)
         sizes[blocks["block"].to_numpy()] = pc.binary_length(blocks["words"]).to_numpy() // 8
         filters[n] = texts.sparkSession.sparkContext.broadcast((_words_of(blocks["words"]), sizes))
 
@@ -241,10 +244,9 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
 
     def ask(texts: pa.Array, ids: pa.Array):
         tokens = _Tokens.of(texts)
-        keys, owner = np.concatenate(list(islice(tokens.ngrams(), order))), owners(tokens.counts + 1)
-        lengths = np.repeat(np.arange(1, order + 1), len(owner))
-        real = np.flatnonzero(np.tile(tokens.places, order) >= lengths - 1)
-        return ids.take(owner[real % len(owner)]), lengths[real], block_of(keys[real], blocks), keys[real].view(np.int64)
+        lengths, at = np.nonzero(tokens.places >= np.arange(order)[:, None])
+        keys = np.stack(list(islice(tokens.ngrams(), order)))[lengths, at]
+        return np.repeat(ids, tokens.counts + 1)[at], lengths + 1, block_of(keys, blocks), keys.view(np.int64)
 
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
         words, keys = _words_of(block["words"]), questions["key"].to_numpy().view(np.uint64)
@@ -261,11 +263,12 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
         return score(texts, ids, look_up)
 
     asked = materialize(map_portions(texts, ask, "doc_id long, n long, block long, key long"))
-    questions = asked.drop("doc_id").distinct().groupBy("n", "block")
-    answers = questions.cogroup(model.filters.groupBy("n", "block")).applyInArrow(answer, "n long, key long, level long")
-    answered = balanced_join(asked, materialize(answers), on=["n", "key"], how="inner", spread_by=["doc_id"])
+    met = asked.drop("doc_id").distinct().groupBy("n", "block").cogroup(model.filters.groupBy("n", "block"))
+    answers = materialize(met.applyInArrow(answer, "n long, key long, level long"))
+    answered = balanced_join(asked, answers, on=["n", "key"], how="inner", spread_by=["doc_id"])
     per_text = answered.groupBy("doc_id").agg(F.collect_list(F.struct("n", "key", "level")).alias("answers"))
-    return map_portions(texts.join(per_text, "doc_id", "left").select("text", "doc_id", "answers"), score_answered, _SCORES)
+    informed = texts.join(per_text, "doc_id", "left")
+    return map_portions(informed.select("text", "doc_id", "answers"), score_answered, _SCORES)
 
 
 def _with_base_scores(scored: DataFrame, model: LanguageModel) -> DataFrame:

@@ -35,7 +35,8 @@ def test_the_n_best_are_the_top_of_all_segmentations(spark, model, library, n_be
     texts += [prose(seed, 5)[:18] for seed in range(25)]
     found = by_id(corpus(spark, texts).withColumn("ranked", model.encode("text", n_best)))
     for doc_id, text in enumerate(texts):
-        possible = {tuple(ids): model.log_probability(ids) for ids in all_segmentations(library, library.normalize(text))}
+        spellings = all_segmentations(library, library.normalize(text))
+        possible = {tuple(ids): model.log_probability(ids) for ids in spellings}
         ranked = {tuple(entry["ids"]): entry["score"] for entry in found[doc_id]["ranked"]}
         assert list(ranked.values()) == sorted(possible.values(), reverse=True)[:n_best]
         assert ranked.items() <= possible.items()
