@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,11 +19,11 @@ MAX_CONCURRENT_ACTIONS = 10
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to every item and return the results in order.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The threads inherit the caller's job group, tags and scratch scope, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Wrapping once per item gives each thread its own copy of the inherited properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

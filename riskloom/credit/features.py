@@ -14,7 +14,7 @@ from riskloom.credit.applications import ADULT_AGE, latest_submissions, plausibl
 from riskloom.credit.rules import is_over_indebted
 from riskloom.functions.numbers import clamp, finite, flag
 from riskloom.operators.columns import normalize_labels, parse_dates
-from riskloom.operators.joins import balanced_join, prune_to_keys
+from riskloom.operators.joins import HotKeys, balanced_join, prune_to_keys
 from riskloom.sources.schemas import APPLICANT, FEATURES, GAP_FLAG_COLUMNS, LABEL, LENDER, MERGED, REQUEST
 from riskloom.sources.tables import Sources
 
@@ -88,10 +88,16 @@ def feature_table(sources: Sources) -> DataFrame:
     return derive_features(cleaned_table(sources))
 
 
-def request_features(requests: DataFrame, credits: DataFrame, accounts: DataFrame, lenders: DataFrame) -> DataFrame:
-    """The features of each of the distinct requests, as of the request's own date."""
+def request_features(
+    requests: DataFrame, credits: DataFrame, accounts: DataFrame, lenders: DataFrame, busy: HotKeys | None = None
+) -> DataFrame:
+    """The features of each of the distinct requests, as of the request's own date.
+
+    ``busy`` are the hot applicants of ``credits``, for a caller that asks many times.
+    """
     forms = requests.drop("sent_at", LENDER).withColumnRenamed("pays", "pays_x")
-    asking, hot = forms.select(APPLICANT), history.busy_applicants(forms, credits)
+    asking = forms.select(APPLICANT)
+    hot = history.busy_applicants(forms, credits) if busy is None else HotKeys(asking, [APPLICANT], known=busy)
     with_history = history.with_history_at_own_date(forms, prune_to_keys(credits, asking), lenders, hot)
     merged = balanced_join(with_history, prune_to_keys(accounts, asking), on=[APPLICANT], hot=hot, spread_by=[REQUEST])
     return derive_features(repair(merged)).select(REQUEST, *(name for name in FEATURES.names if name != LABEL))

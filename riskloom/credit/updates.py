@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.credit import features, history
-from riskloom.operators.joins import balanced_join, prune_to_keys
+from riskloom.operators.joins import balanced_join, estimated_bytes, prune_to_keys
 from riskloom.operators.latest import latest_per_key
 from riskloom.sources.schemas import APPLICANT, RAW_TABLES
 from riskloom.sources.stored import KeyedTable
@@ -26,20 +26,36 @@ class CreditStore:
     whenever it arrives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, opening_history: DataFrame):
-        """Open the store, filling it from ``opening_history`` if it is new."""
+    def __init__(self, spark: SparkSession, folder: str, opening_history: DataFrame, fingerprint: list[str]):
+        """Open the store. Unless it has a history with this ``fingerprint``, lay its reports over this one."""
         self._table = KeyedTable(spark, folder, _STORED_CREDITS, CREDIT_KEY)
+        if self._table.basis() != fingerprint:
+            self._table.replace(self._rebased(opening_history), fingerprint, estimated_bytes(opening_history))
+
+    def _rebased(self, history: DataFrame) -> DataFrame:
+        unreported = {name: F.lit(None).cast(_STORED_CREDITS[name].dataType) for name in _VERSION}
+        kept = history.distinct().withColumns({**unreported, "merge_action": F.lit("kept")})
         if not self._table.exists():
-            unreported = {name: F.lit(None).cast(_STORED_CREDITS[name].dataType) for name in _VERSION}
-            self._table.upsert(opening_history.distinct().withColumns({**unreported, "merge_action": F.lit("kept")}))
+            return kept
+        reported = self._table.read().where(F.isnotnull("update_id")).drop("merge_action")
+        in_history = kept.select(*CREDIT_KEY, F.lit("updated").alias("merge_action"))
+        overlaid = reported.join(in_history, CREDIT_KEY, "left").fillna("inserted", "merge_action")
+        return kept.join(reported, CREDIT_KEY, "left_anti").unionByName(overlaid)
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._table.version()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The credits, each with its winning ``update_id`` and its ``merge_action``: kept, updated or inserted.
 
-    def read(self) -> DataFrame:
-        """The credits, each with its winning ``update_id`` and its ``merge_action``: kept, updated or inserted."""
-        return self._table.read().select(*RAW_TABLES["credit_history"].names, "update_id", "merge_action")
+        With ``near``, only the buckets that hold the applicants of that table are read.
+        """
+        return self._table.read(near).select(*RAW_TABLES["credit_history"].names, "update_id", "merge_action")
 
     def merge(self, reports: DataFrame) -> None:
         """Store each credit's newest report, unless the stored version is at least as new."""
-        stored = prune_to_keys(self._table.read(), reports.select(*CREDIT_KEY)).select(
+        stored = prune_to_keys(self._table.read(near=reports), reports.select(*CREDIT_KEY)).select(
             *CREDIT_KEY, F.struct(*_VERSION).alias("stored_version"), F.col("merge_action").alias("stored_action")
         )
         candidates = latest_per_key(reports, CREDIT_KEY, _VERSION).join(stored, CREDIT_KEY, "left")

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from riskloom import settings
 
@@ -28,36 +29,47 @@ class HotKeys:
     """The keys of a table that have too many rows for one task, looked up on first use.
 
     They are estimated from a sample. The estimate only steers how work is spread: no result depends on it.
-    A stream has none, since the size of its micro-batches already bounds every key.
+    A stream has none, since the size of its micro-batches already bounds every key. ``known`` adds the
+    hot keys of another table, which are looked up only once however often they are added.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str]):
-        self._df = df
-        self._keys = list(keys)
+    def __init__(self, df: DataFrame, keys: Sequence[str], known: HotKeys | None = None):
+        self._df, self._keys, self._known = df, list(keys), known
 
     @cached_property
-    def _hashes(self) -> list[int]:
+    def _identity(self) -> Column:
+        """A single text key stands for itself, so that a filter on it reaches the scan. Others are hashed."""
+        is_text = [self._df.schema[key].dataType for key in self._keys] == [StringType()]
+        return F.col(self._keys[0]) if is_text else F.xxhash64(*self._keys)
+
+    @cached_property
+    def _identities(self) -> list[str | int | None]:
+        known = self._known._identities if self._known is not None else []
         if self._df.isStreaming:
-            return []
+            return known
         hot_rows = settings.HOT_KEY_ROWS.get(self._df.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        sample = self._df.select(*self._keys).sample(fraction=fraction, seed=0)
-        counts = sample.groupBy(F.xxhash64(*self._keys).alias("hash")).count()
+        counts = self._df.select(*self._keys).sample(fraction=fraction, seed=0).groupBy(self._identity).count()
         hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-        return [row.hash for row in hottest.collect()]
+        return known + [row[0] for row in hottest.collect()]
 
     def __bool__(self) -> bool:
-        return bool(self._hashes)
+        return bool(self._identities)
 
     def matches(self) -> Column:
         """Whether a row, of any table with the same key columns, has a hot key. Never null."""
-        return F.xxhash64(*self._keys).isin(self._hashes)
+        listed = self._identity.isin([value for value in self._identities if value is not None])
+        return listed | self._identity.isNull() if None in self._identities else listed & self._identity.isNotNull()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The table's size as Spark derives it from the files behind it. For a join this is a very loose upper bound."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the table's size, as Spark derives it from the files behind it, allows a broadcast."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= settings.BROADCAST_BYTES.get(df.sparkSession)
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the table's size allows a broadcast, by the library's setting or by ``limit``."""
+    return estimated_bytes(df) <= (settings.BROADCAST_BYTES.get(df.sparkSession) if limit is None else limit)
 
 
 def prune_to_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
@@ -78,6 +90,7 @@ def balanced_join(
     how: str = "left",
     hot: HotKeys | None = None,
     spread_by: Sequence[str] = (),
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``left``, whose keys may be hot, with each of ``rights`` in turn (``left`` or ``inner``).
 
@@ -86,12 +99,13 @@ def balanced_join(
 
     ``hot`` saves a pass over ``left`` when the hot keys can be had from a cheaper table.
     ``spread_by`` names left columns that vary within a key, for a more even spread.
+    ``broadcast_bytes`` says what is small, in place of the library's setting.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A {how} join would return the repeated right rows.")
     keys = list(on)
     hot = HotKeys(left, keys) if hot is None else hot
-    if all(is_small(right) for right in rights):
+    if all(is_small(right, broadcast_bytes) for right in rights):
         rights = [F.broadcast(right) for right in rights]
     elif hot:
         partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

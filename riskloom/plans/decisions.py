@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +19,30 @@ from riskloom.sources.schemas import LABEL, LENDER, REQUEST, SCORES
 from riskloom.sources.tables import read_requests, read_table
 from riskloom.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 _RULE_INPUTS = ("age", "ratio_endettement", "historique_credit")
 
 
 def scoring_model(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> DefaultModel:
     """Load the model to score with: the one in ``model_dir``, or else the best one that training left in ``folder``.
 
-    If neither exists, a logistic regression is trained on the data folder and saved there first.
+    If neither exists, a logistic regression stands in. It is trained once and kept in ``fallback_model``,
+    apart from what training chose.
     """
-    if model_dir is None:
-        model_dir = f"{folder}/best_model"
-        if not DefaultModel.is_saved(spark, model_dir):
-            rows = with_split(labelled_features(spark, data_dir))
-            fit_on_training_side(rows, Logistic(), full_preprocessor(rows)).save(spark, model_dir)
-    return DefaultModel.load(spark, model_dir)
+    best, fallback = f"{folder}/best_model", f"{folder}/fallback_model"
+    if model_dir or DefaultModel.is_saved(spark, best):
+        return DefaultModel.load(spark, model_dir or best)
+    log.warning("%s holds no trained model; scoring with the logistic regression in %s.", best, fallback)
+    if not DefaultModel.is_saved(spark, fallback):
+        rows = with_split(labelled_features(spark, data_dir))
+        fit_on_training_side(rows, Logistic(), full_preprocessor(rows)).save(spark, fallback)
+    return DefaultModel.load(spark, fallback)
 
 
-def score_requests(requests: DataFrame, data_dir: str, model: DefaultModel) -> DataFrame:
-    """Score distinct requests, with the credits, accounts and lenders of the data folder as background."""
-    scored = model.score(describe_requests(requests, data_dir))
-    return scored.withColumn("model", F.lit(model.name)).select(*SCORES.names)
+def score_requests(described: DataFrame, model: DefaultModel) -> DataFrame:
+    """The score table of requests that have their features."""
+    return model.score(described).withColumn("model", F.lit(model.name)).select(*SCORES.names)
 
 
 def batch_score_requests(
@@ -45,7 +51,8 @@ def batch_score_requests(
     """Write and return every new application's probability of default under a saved model."""
     folder = output_folder(spark, out_dir)
     model = scoring_model(spark, data_dir, folder, model_dir)
-    return write_parquet(score_requests(distinct_requests(spark, data_dir), data_dir, model), f"{folder}/scores")
+    described = describe_requests(distinct_requests(spark, data_dir), data_dir)
+    return write_parquet(score_requests(described, model), f"{folder}/scores")
 
 
 def score_and_decide_requests(
@@ -54,7 +61,7 @@ def score_and_decide_requests(
     """Write and return a decision for every new application, from the rules and the points that the model gives."""
     folder = output_folder(spark, out_dir)
     requests = distinct_requests(spark, data_dir)
-    scores = score_requests(requests, data_dir, scoring_model(spark, data_dir, folder, model_dir))
+    scores = score_requests(describe_requests(requests, data_dir), scoring_model(spark, data_dir, folder, model_dir))
     decisions = rules.decide_on_model(requests, scores, read_table(spark, data_dir, "partners_metadata"))
     return write_parquet(decisions, f"{folder}/decisions")
 

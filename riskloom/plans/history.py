@@ -10,15 +10,15 @@ from pyspark.sql.types import StructType
 
 from riskloom.credit import features, history
 from riskloom.credit.applications import application_cutoffs
-from riskloom.credit.updates import CreditStore, refreshed_features
+from riskloom.credit.updates import refreshed_features
 from riskloom.functions.numbers import or_zero
 from riskloom.operators.joins import many_to_many_join
 from riskloom.operators.ordering import number_rows
-from riskloom.plans.inputs import describe_requests, distinct_requests, read_readable
+from riskloom.plans.inputs import credit_store, describe_requests, distinct_requests, read_readable
 from riskloom.sources.formats import write_parquet
 from riskloom.sources.schemas import APPLICANT, FEATURES, RAW_TABLES
 from riskloom.sources.stored import KeyedTable
-from riskloom.sources.tables import read_sources, read_table
+from riskloom.sources.tables import Sources, fingerprints, read_sources, read_table
 from riskloom.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -118,23 +118,28 @@ def credit_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_credit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the lenders' later reports into the stored credits, and return the newest version of each credit."""
-    folder = output_folder(spark, out_dir)
-    store = CreditStore(spark, f"{folder}/credits", read_table(spark, data_dir, "credit_history"))
+    store = credit_store(spark, data_dir, f"{output_folder(spark, out_dir)}/credits")
     store.merge(read_table(spark, data_dir, "credit_updates"))
     return store.read()
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the lenders' reports to a stored feature table, computing anew only the applicants whom they name."""
+    """Apply the lenders' reports to a stored feature table, computing anew only the applicants whom they name.
+
+    The table is rebuilt first if a source, or the stored credits, changed after it was last written.
+    """
     folder = output_folder(spark, out_dir)
     sources, reports = read_sources(spark, data_dir), read_table(spark, data_dir, "credit_updates")
-    credits = CreditStore(spark, f"{folder}/credits", sources.credit_history)
+    credits = credit_store(spark, data_dir, f"{folder}/credits")
     schema = StructType(list(FEATURES)).add("refreshed", "boolean")
     table = KeyedTable(spark, f"{folder}/current_features", schema, [APPLICANT])
-    if not table.exists():
+    raw_tables = fingerprints(spark, data_dir, *Sources._fields)
+    if table.basis() != [*raw_tables, credits.version()]:
+        reported = credits.read().where(F.isnotnull("update_id")).select(APPLICANT, F.lit(True).alias("refreshed"))
         opening = features.feature_table(sources._replace(credit_history=credits.read()))
-        table.upsert(opening.withColumn("refreshed", F.lit(False)))
+        marked = opening.join(reported.distinct(), APPLICANT, "left").fillna(False, "refreshed")
+        table.replace(marked, [*raw_tables, credits.version()])
     credits.merge(reports)
-    changed = refreshed_features(sources._replace(credit_history=credits.read()), reports)
-    table.upsert(changed.withColumn("refreshed", F.lit(True)))
+    changed = refreshed_features(sources._replace(credit_history=credits.read(near=reports)), reports)
+    table.upsert(changed.withColumn("refreshed", F.lit(True)), [*raw_tables, credits.version()])
     return table.read()

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.credit import spellings
 from riskloom.credit.applications import labelled, latest_submissions, quick_clean
 from riskloom.credit.features import feature_table, request_features
+from riskloom.credit.updates import CreditStore
 from riskloom.operators.columns import normalize_labels
+from riskloom.operators.joins import estimated_bytes
 from riskloom.sources.schemas import APPLICANT, DATE_COLUMNS
-from riskloom.sources.tables import read_requests, read_sources, read_table, read_tables
+from riskloom.sources.stored import KeyedTable
+from riskloom.sources.tables import fingerprints, read_requests, read_sources, read_table, read_tables
 from riskloom.workspace import materialize
 
 
@@ -47,3 +50,18 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickly cleaned applicants with standard spellings, materialized for the many passes of training."""
     return materialize(normalize_labels(quick_clean(read_table(spark, data_dir, "applicants")), spellings.STANDARD))
+
+
+def credit_store(spark: SparkSession, data_dir: str, folder: str) -> CreditStore:
+    """The stored credits in ``folder``, caught up with the data folder's history."""
+    history = read_table(spark, data_dir, "credit_history")
+    return CreditStore(spark, folder, history, fingerprints(spark, data_dir, "credit_history"))
+
+
+def copy_by_applicant(spark: SparkSession, data_dir: str, name: str, folder: str) -> KeyedTable:
+    """A copy of a raw table in buckets, for looking up a few applicants. It is renewed when the table changes."""
+    rows, fingerprint = read_table(spark, data_dir, name), fingerprints(spark, data_dir, name)
+    copy = KeyedTable(spark, f"{folder}/{name}", rows.schema, [APPLICANT])
+    if copy.basis() != fingerprint:
+        copy.replace(rows, fingerprint, estimated_bytes(rows))
+    return copy

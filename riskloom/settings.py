@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the Spark session. They steer how work is done, never what it returns."""
+"""Tuning knobs, read from the Spark session. They steer how work is done, not what is computed."""
 
 from __future__ import annotations
 
@@ -26,6 +26,10 @@ HOT_KEY_ROWS = Setting("spark.riskloom.hotKeyRows", 30_000)
 BROADCAST_BYTES = Setting("spark.riskloom.broadcastBytes", 10 * 1024 * 1024)
 # The neighbour search aims at cells of this many points.
 NEIGHBOUR_CELL_ROWS = Setting("spark.riskloom.neighbourCellRows", 8_000)
+# A table that is looked up by applicant is stored in buckets of about this size.
+BUCKET_BYTES = Setting("spark.riskloom.bucketBytes", 32 * 1024 * 1024)
+# A task of a model fit gets at most this many rows. Trees sample per task, so on them this acts like a seed.
+FIT_PARTITION_ROWS = Setting("spark.riskloom.fitPartitionRows", 50_000)
 # A stream reads at most this much new input per micro-batch, but always at least one file.
 STREAM_BATCH_BYTES = Setting("spark.riskloom.streamBatchBytes", 64 * 1024**3)
 # How often a stream looks for new files. At 0 it works off the files that are there and ends.

@@ -44,10 +44,10 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    # Object stores keep no time for a folder, so a folder goes by the marker that Spark writes last.
-    stamped = location if file_system.isFile(location) else location.suffix("/_SUCCESS")
-    written = file_system.getFileStatus(stamped).getModificationTime() if file_system.exists(stamped) else 0
-    return f"{file_system.getContentSummary(location).getLength()} bytes at {written}"
+    # Object stores keep no time for a folder, so a folder goes by its newest file.
+    times = (status.getModificationTime() for status in file_system.listStatus(location) if status.isFile())
+    summary = file_system.getContentSummary(location)
+    return f"{summary.getLength()} bytes in {summary.getFileCount()} files at {max(times, default=0)}"
 
 
 def remove(spark: SparkSession, path: str) -> None:

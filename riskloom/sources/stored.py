@@ -8,37 +8,67 @@ storage's retention rules, since a reader may still be using them.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom import settings
 from riskloom.concurrency import map_concurrently
 from riskloom.operators.columns import empty_frame, union_named
 from riskloom.operators.latest import latest_per_key
 from riskloom.sources import files
 
+_BUCKET = "bucket"
 
-def _last_commit(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any] | None]:
-    """The number and content of the last complete note; -1 and ``None`` before the first."""
-    for name in reversed(files.list_names(spark, f"{folder}/_commits")):
-        note = files.read_note(spark, f"{folder}/_commits/{name}")
-        if note is not None:
-            return int(name.removesuffix(".json")), note
-    return -1, None
 
+class Commit(NamedTuple):
+    """A complete note and its number; -1 and an empty note before the first."""
 
-def _commit(spark: SparkSession, folder: str, number: int, note: dict[str, Any]) -> None:
-    files.write_note(spark, f"{folder}/_commits/{number:012}.json", note)
+    number: int
+    note: dict[str, Any]
+
+
+class CommitLog:
+    """The numbered notes of a folder. None is ever rewritten, so an interrupted writer cannot damage the last."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def last(self) -> Commit:
+        """The newest commit. The search starts at a hint, so its cost does not grow with the log."""
+        hint = files.read_note(self._spark, f"{self._folder}/_newest.json") or {"number": 0}
+        newest, number = Commit(-1, {}), hint["number"]
+        while note := files.read_note(self._spark, self._path(number)):
+            newest, number = Commit(number, note), number + 1
+        return newest
+
+    def append(self, note: dict[str, Any]) -> None:
+        """Commit a note."""
+        number = self.last().number + 1
+        files.write_note(self._spark, self._path(number), note)
+        files.write_note(self._spark, f"{self._folder}/_newest.json", {"number": number})
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/_commits/{number:012}.json"
+
+
+class _State(NamedTuple):
+    parts: Sequence[str] = ()
+    buckets: int = 1
+    basis: Any = None
 
 
 class KeyedTable:
     """A table with one row per key, kept as a base and the sets of rows that changed since.
 
     An upsert writes only its own rows, so its cost does not grow with the table. A key may be null.
+    The rows can be stored in buckets by a hash of the first key column, so that a few keys can be
+    looked up without reading the rest.
     """
 
     MAX_CHANGE_SETS = 16
@@ -47,36 +77,64 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
         self._spark, self._folder, self._schema, self._keys = spark, folder, schema, list(keys)
+        self._log = CommitLog(spark, folder)
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
-        return bool(self._state()[1])
+        return bool(self._state().parts)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later upserts do not affect the returned DataFrame."""
-        return self._merge(self._state()[1])
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._log.last().number
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store rows with distinct keys, each replacing the row that had its key. Repeating this is harmless."""
-        number, parts = self._state()
-        parts = [*parts, self._write(rows)]
-        if len(parts) > 1 + self.MAX_CHANGE_SETS:
-            parts = self._compact(parts)
-        _commit(self._spark, self._folder, number + 1, {"parts": parts})
+    def basis(self) -> Any:
+        """What the writer said that the rows were derived from, to notice that it has changed since."""
+        return self._state().basis
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now. Later upserts do not affect the returned DataFrame.
 
-    def _state(self) -> tuple[int, list[str]]:
-        number, note = _last_commit(self._spark, self._folder)
-        return number, note["parts"] if note else []
+        With ``near``, a table that has the first key column, only the buckets of its values are read.
+        """
+        state = self._state()
+        if near is None or state.buckets == 1:
+            return self._merge(state.parts)
+        wanted = [bucket for (bucket,) in near.select(self._bucket(state.buckets)).distinct().collect()]
+        return self._merge(state.parts, F.col(_BUCKET).isin(wanted))
 
-    def _write(self, rows: DataFrame) -> str:
-        part = f"rows-{uuid.uuid4().hex}"
-        rows.select(*self._schema.names).write.parquet(f"{self._folder}/{part}")
+    def replace(self, rows: DataFrame, basis: Any, size: int = 0) -> None:
+        """Store these rows in place of all others. Their expected ``size`` in bytes sets the number of buckets."""
+        buckets = max(1, math.ceil(size / settings.BUCKET_BYTES.get(self._spark)))
+        self._log.append(_State([self._write(rows, buckets)], buckets, basis)._asdict())
+
+    def upsert(self, rows: DataFrame, basis: Any = None) -> None:
+        """Store rows with distinct keys, each replacing the row that had its key. Repeating this is harmless."""
+        state = self._state()
+        parts = [*state.parts, self._write(rows, state.buckets)]
+        if len(parts) > 1 + self.MAX_CHANGE_SETS:
+            parts = self._compact(parts, state.buckets)
+        self._log.append(_State(parts, state.buckets, basis or state.basis)._asdict())
+
+    def _state(self) -> _State:
+        return _State(**self._log.last().note)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets)).alias(_BUCKET)
+
+    def _write(self, rows: DataFrame, buckets: int) -> str:
+        part, rows = f"rows-{uuid.uuid4().hex}", rows.select(*self._schema.names)
+        if buckets > 1:
+            # A rebalance gathers each bucket in one task, but splits one that a hot key has swollen.
+            gathered = rows.select("*", self._bucket(buckets)).hint("rebalance", _BUCKET)
+            rows = gathered.sortWithinPartitions(_BUCKET, *self._keys)
+        rows.write.parquet(f"{self._folder}/{part}", partitionBy=_BUCKET if buckets > 1 else None)
         return part
 
-    def _merge(self, parts: Sequence[str]) -> DataFrame:
+    def _merge(self, parts: Sequence[str], wanted: Column | str = "true") -> DataFrame:
         if not parts:
             return empty_frame(self._spark, self._schema)
-        base, *change_sets = (self._spark.read.schema(self._schema).parquet(f"{self._folder}/{part}") for part in parts)
+        reader = self._spark.read.schema(StructType(list(self._schema)).add(_BUCKET, "long"))
+        base, *change_sets = (reader.parquet(f"{self._folder}/{part}").where(wanted).drop(_BUCKET) for part in parts)
         if not change_sets:
             return base
         changes = change_sets[0]
@@ -86,21 +144,21 @@ class KeyedTable:
         replaced = [base[key].eqNullSafe(changes[key]) for key in self._keys]
         return base.join(changes, replaced, "left_anti").unionByName(changes)
 
-    def _compact(self, parts: list[str]) -> list[str]:
+    def _compact(self, parts: list[str], buckets: int) -> list[str]:
         base_bytes, *change_bytes = (files.size(self._spark, f"{self._folder}/{part}") for part in parts)
         untouched = parts[:1] if sum(change_bytes) < self.REWRITE_SHARE * base_bytes else []
-        return [*untouched, self._write(self._merge(parts[len(untouched) :]))]
+        return [*untouched, self._write(self._merge(parts[len(untouched) :]), buckets)]
 
 
 class AppendOnlyTables:
     """Tables that grow together in numbered batches. A batch shows in all of them or in none."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder, self._log = spark, folder, CommitLog(spark, folder)
 
     def batches(self) -> int:
         """How many batches are complete."""
-        return _last_commit(self._spark, self._folder)[0] + 1
+        return self._log.last().number + 1
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add the next batch, in place of whatever an interrupted attempt at it left behind."""
@@ -110,7 +168,7 @@ class AppendOnlyTables:
             tables[name].write.parquet(f"{self._folder}/{name}/batch={number}", mode="overwrite")
 
         map_concurrently(self._spark, write, tables)
-        _commit(self._spark, self._folder, number, {"tables": list(tables)})
+        self._log.append({"tables": list(tables)})
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The rows of one table's complete batches."""

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from riskloom.credit import rules, spellings
 from riskloom.credit.applications import latest_submissions
+from riskloom.credit.features import request_features
 from riskloom.credit.history import lifetime_totals
 from riskloom.credit.segments import monthly_default_rates
-from riskloom.credit.updates import CreditStore, refreshed_totals
+from riskloom.credit.updates import refreshed_totals
 from riskloom.operators.columns import normalize_labels
+from riskloom.operators.joins import HotKeys
 from riskloom.plans.decisions import score_requests, scoring_model
+from riskloom.plans.inputs import copy_by_applicant, credit_store
 from riskloom.sources.deliveries import DeliveryStore
 from riskloom.sources.schemas import APPLICANT, LENDER, REQUEST, SCORES
 from riskloom.sources.stored import AppendOnlyTables, KeyedTable
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import fingerprints, read_table
 from riskloom.streaming.runner import first_arrivals, keep_current, read_stream, run_stream
 from riskloom.workspace import cached, output_folder
 
@@ -48,16 +51,16 @@ def stream_monthly_default_rate(spark: SparkSession, data_dir: str, out_dir: str
 def stream_credit_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each borrower's lifetime totals current as lenders add and correct credits."""
     folder = f"{output_folder(spark, out_dir)}/credit_totals"
-    credits = CreditStore(spark, f"{folder}/credits", read_table(spark, data_dir, "credit_history"))
-    opening = lifetime_totals(credits.read())
+    credits = credit_store(spark, data_dir, f"{folder}/credits")
+    opening, history = lifetime_totals(credits.read()), fingerprints(spark, data_dir, "credit_history")
     totals = KeyedTable(spark, f"{folder}/totals", opening.schema, [APPLICANT])
-    if not totals.exists():
-        totals.upsert(opening)
+    if totals.basis() != history:
+        totals.replace(opening, history)
 
     def apply_reports(batch: DataFrame, _: int) -> None:
         with cached(batch) as reports:
             credits.merge(reports)
-            totals.upsert(refreshed_totals(credits.read(), reports))
+            totals.upsert(refreshed_totals(credits.read(near=reports), reports))
 
     run_stream(read_stream(spark, data_dir, "credit_updates"), folder, apply_reports)
     return totals.read()
@@ -77,17 +80,24 @@ def stream_lender_daily_decisions(spark: SparkSession, data_dir: str, out_dir: s
 def stream_score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score each request once as it arrives, with the same features and saved model as the batch job."""
+    """Score each request once as it arrives, with the same features and saved model as the batch job.
+
+    Credits and accounts are copied into buckets once, so that a batch reads only those of its own applicants.
+    """
     base = output_folder(spark, out_dir)
     model = scoring_model(spark, data_dir, base, model_dir)
     folder = f"{base}/live_scores"
-    tables = AppendOnlyTables(spark, folder)
+    tables, lenders = AppendOnlyTables(spark, folder), read_table(spark, data_dir, "partners_metadata")
+    credits = copy_by_applicant(spark, data_dir, "credit_history", folder)
+    accounts = copy_by_applicant(spark, data_dir, "mobile_money_transactions", folder)
+    busy = HotKeys(credits.read(), [APPLICANT])
 
     def score(batch: DataFrame, number: int) -> None:
         # A repeated batch is still read to its end, which is what stores its keys as seen.
         with cached(batch) as requests:
             if number >= tables.batches():
-                tables.append({"scores": score_requests(requests, data_dir, model)})
+                background = credits.read(near=requests), accounts.read(near=requests), lenders
+                tables.append({"scores": score_requests(request_features(requests, *background, busy), model)})
 
     run_stream(first_arrivals(read_stream(spark, data_dir, "scoring_requests"), REQUEST), folder, score)
     return tables.read("scores", SCORES)

@@ -18,6 +18,7 @@ from riskloom.operators.columns import null_non_finite
 from riskloom.sources import files
 from riskloom.sources.schemas import RAW_TABLES
 from riskloom.sources.stored import KeyedTable
+from riskloom.workspace import scratch_scope
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,6 +69,7 @@ def run_stream(stream: DataFrame, folder: str, handle_batch: Callable[[DataFrame
     """Hand every micro-batch to ``handle_batch``, resuming where the last run in ``folder`` stopped.
 
     After a stop the last batch may be handed over again, so ``handle_batch`` must be safe to repeat.
+    The scratch tables of a batch go when it has been handled.
     The run ends once all files are worked off, unless the session sets a polling interval.
     """
     spark = stream.sparkSession
@@ -75,7 +77,7 @@ def run_stream(stream: DataFrame, folder: str, handle_batch: Callable[[DataFrame
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_progress")
     writer = writer.trigger(processingTime=f"{seconds} seconds") if seconds else writer.trigger(availableNow=True)
     with _state_defaults(spark):
-        query = writer.foreachBatch(handle_batch).start()
+        query = writer.foreachBatch(scratch_scope()(handle_batch)).start()
     try:
         query.awaitTermination()
     finally:

@@ -12,6 +12,8 @@ from riskloom.credit.applications import latest_submissions
 from riskloom.plans import history as jobs
 from riskloom.plans import history_sql
 from riskloom.sources.tables import read_sources
+from riskloom.streaming import jobs as streams
+from riskloom.streaming import jobs_sql as streams_sql
 from tests import awkward_data
 from tests.helpers import Stop, assert_same_table, run_sql, stopping_before_note
 
@@ -113,3 +115,22 @@ def test_reports_may_come_in_any_order_twice_and_interrupted(spark, awkward_dir,
     expected = run_sql(sql, awkward_dir)
     assert_same_table(job(spark, second, out_dir), expected)
     assert_same_table(job(spark, first, out_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (jobs.upsert_credit_history, history_sql.CURRENT_CREDITS),
+        (jobs.refresh_feature_table, history_sql.REFRESHED_FEATURES),
+        (streams.stream_credit_totals, streams_sql.CURRENT_CREDIT_TOTALS),
+    ],
+    ids=["credits", "features", "totals"],
+)
+def test_a_stored_table_catches_up_with_sources_that_have_grown(spark, awkward_dir, tmp_path, job, sql):
+    tables = awkward_data.awkward_tables()
+    halves = {name: tables[name][::2] for name in ("applicants", "credit_history")}
+    data_dir, out_dir = awkward_data.write_tables(tmp_path / "data", tables | halves), str(tmp_path / "out")
+    job(spark, data_dir, out_dir)
+    for name in halves:
+        awkward_data.write_rows(f"{data_dir}/{name}.parquet", name, tables[name])
+    assert_same_table(job(spark, data_dir, out_dir), run_sql(sql, awkward_dir))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom import settings
 from riskloom.credit.features import feature_table
 from riskloom.ml.splits import with_folds, with_split
+from riskloom.operators import asof
 from riskloom.plans import evaluation, history, profiles, quality, segments
 from riskloom.plans.inputs import form_table
 from riskloom.session import spark_settings
@@ -64,6 +66,17 @@ def test_one_partitioning_serves_all_steps_of_a_job(spark, sample_dir, only_lend
     assert shuffles(job(spark, sample_dir)) == expected
 
 
+@pytest.mark.parametrize(("job", "most"), [(history.point_in_time_history, 6), (history.request_features, 8)])
+def test_a_hot_key_adds_few_shuffles_and_only_a_filtered_scan(spark, sample_dir, only_lenders_are_small, job, most):
+    with spark_settings(spark, {settings.HOT_KEY_ROWS.key: "1000", "spark.sql.maxMetadataStringLength": "1000"}):
+        with mock.patch.object(asof, "materialize", wraps=asof.materialize) as hot_part:
+            result = job(spark, sample_dir)
+        (hot_scan,) = re.findall("FileScan.*credit_history.*", plan_of(*hot_part.call_args.args))
+    assert "EqualTo(applicant_id,FIN-0000-0000)" in hot_scan
+    assert sum("montant_xaf" in scan for scan in columns_read(result)) == 1
+    assert shuffles(result) <= most
+
+
 def test_the_feature_table_shuffles_each_input_once(spark, sample_dir, only_lenders_are_small):
     # The inputs are the submissions, their cutoffs, the credits and the accounts.
     assert shuffles(feature_table(read_sources(spark, sample_dir))) == 4

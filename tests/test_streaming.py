@@ -2,9 +2,12 @@
 
 import os
 import random
+import re
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +17,13 @@ from riskloom.plans import decisions, quality_sql
 from riskloom.session import spark_settings
 from riskloom.streaming import jobs, jobs_sql
 from tests import awkward_data
-from tests.helpers import assert_same_table, run_sql, stopping_before_note
+from tests.helpers import assert_same_table, plan_of, run_sql, stopping_before_note
+
+SMALL_BATCHES_AND_BUCKETS = {
+    settings.STREAM_BATCH_BYTES.key: "1",
+    settings.BUCKET_BYTES.key: "3000",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
 def run_with_interruptions(spark, job, streamed, stop_at, folder):
@@ -31,7 +40,7 @@ def run_with_interruptions(spark, job, streamed, stop_at, folder):
         awkward_data.write_rows(path, streamed, rows[number::4])
         return path
 
-    with spark_settings(spark, {settings.STREAM_BATCH_BYTES.key: "1", "spark.sql.shuffle.partitions": "3"}):
+    with spark_settings(spark, SMALL_BATCHES_AND_BUCKETS):
         deliver(0)
         after_first = job(spark, data_dir, out_dir).toArrow()
         deliver(1)
@@ -62,10 +71,33 @@ def test_an_interrupted_stream_ends_with_the_batch_result(spark, awkward_dir, tm
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
     streamed = run_with_interruptions(spark, jobs.stream_score_requests, "scoring_requests", "_commits", tmp_path)
-    batch = decisions.batch_score_requests(spark, awkward_dir, model_dir=f"{tmp_path}/out/best_model")
+    batch = decisions.batch_score_requests(spark, awkward_dir, model_dir=f"{tmp_path}/out/fallback_model")
     assert_same_table(streamed, batch)
 
 
+def test_a_small_batch_reads_only_its_buckets_and_leaves_no_scratch_tables(spark, tmp_path, as_if_large):
+    tables = awkward_data.awkward_tables()
+    (busiest, _), *_ = Counter(credit["applicant_id"] for credit in tables["credit_history"]).most_common()
+    for number, request in enumerate(tables.pop("scoring_requests")[:2]):
+        request = request | {"request_id": number, "applicant_id": busiest}
+        awkward_data.write_rows(f"{tmp_path}/scoring_requests.parquet/{number}.parquet", "scoring_requests", [request])
+    for name, rows in tables.items():
+        awkward_data.write_rows(f"{tmp_path}/{name}.parquet", name, rows)
+    decisions.scoring_model(spark, str(tmp_path), f"{tmp_path}/out", None)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.glob("*scratch*"))
+
+    with spark_settings(spark, SMALL_BATCHES_AND_BUCKETS):
+        with mock.patch.object(jobs, "request_features", wraps=jobs.request_features) as described:
+            assert jobs.stream_score_requests(spark, str(tmp_path), f"{tmp_path}/out").count() == 2
+    (_, credits, accounts, _, busy), (*_, busy_again) = (call.args for call in described.call_args_list)
+    assert busy and busy is busy_again
+    for looked_up in (credits, accounts):
+        assert re.search(r"PartitionFilters: \[.*bucket#\w+ = \d+", plan_of(looked_up))
+    assert credits.count() < len(tables["credit_history"])
+    assert set(shared.glob("*scratch*")) == scratch_before
+
+
 @pytest.mark.parametrize(
     "job",
     [
