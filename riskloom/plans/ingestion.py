@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
+from riskloom.credit.features import feature_table
+from riskloom.operators.columns import union_all
+from riskloom.operators.latest import latest_per_key
 from riskloom.sources.deliveries import DeliveryStore, infer_column_types
-from riskloom.sources.tables import read_table
+from riskloom.sources.formats import write_parquet
+from riskloom.sources.schemas import APPLICANT, FEATURES, FEEDS
+from riskloom.sources.tables import read_sources, read_table
 from riskloom.workspace import output_folder
 
+# A stored row has neither, and since null sorts first, it precedes all delivered rows.
+_PLACE = ("file_id", "line_no")
+
 
 def ingest_applicant_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered application files into a typed table, quarantine malformed lines, and return the rows."""
@@ -35,3 +45,26 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each delivered file's content implies, to spot files that depart from their layout."""
     return infer_column_types(read_table(spark, data_dir, "csv_deliveries"))
+
+
+def csv_deliveries_to_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the new files, read by column name, to a stored copy of the sources, and write the feature table over that.
+
+    Delivered rows follow the stored ones by file and line. Submissions and credits are appended, while an
+    applicant's last mobile-money row replaces the earlier ones. Each result row names its submission's place.
+    """
+    folder, sources = output_folder(spark, out_dir), read_sources(spark, data_dir)
+    store = DeliveryStore(spark, f"{folder}/named_deliveries", by_name=True)
+    store.load(read_table(spark, data_dir, "csv_deliveries"))
+
+    def combine(feed: str) -> tuple[str, DataFrame]:
+        rows = union_all([getattr(sources, feed), store.rows(feed)])
+        if feed == "mobile_money_transactions":
+            rows = latest_per_key(rows, [APPLICANT], _PLACE)
+        return feed, write_parquet(rows if feed == "applicants" else rows.drop(*_PLACE), f"{folder}/sources/{feed}")
+
+    combined = sources._replace(**dict(map_concurrently(spark, combine, FEEDS)))
+    in_order = combined.applicants.withColumn("source_seq", F.struct(*_PLACE, "source_seq"))
+    table = feature_table(combined._replace(applicants=in_order))
+    placed = table.select(*FEATURES.names, *(F.col(name).cast("long") for name in _PLACE))
+    return write_parquet(placed, f"{folder}/delivered_features")

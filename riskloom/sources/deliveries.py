@@ -11,16 +11,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from riskloom.functions import csv_text
 from riskloom.functions.numbers import or_zero
 from riskloom.operators.columns import empty_frame
-from riskloom.sources.schemas import FEEDS
+from riskloom.sources.schemas import APPLICANT, FEEDS
 from riskloom.sources.stored import AppendOnlyTables
 from riskloom.workspace import checkpoint
 
 ACCEPTED, WRONG_FIELD_COUNT, BAD_NUMBER = OUTCOMES = ("accepted", "wrong_field_count", "bad_number")
+BAD_HEADER, EMPTY_ID = "bad_header", "empty_id"
 
 _LINES_PER_CHUNK = 1000
 _LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -45,6 +46,14 @@ def _lines(deliveries: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _header() -> Column:
+    return F.regexp_replace(csv_text.first_line(F.col("csv_text")), _LEADING_BYTE_ORDER_MARK, "")
+
+
+def _by_feed(feeds: Sequence[str], value_for: Callable[[StructType], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == feed, value_for(FEEDS[feed])) for feed in feeds))
+
+
 def _outcome(layout: StructType) -> Column:
     readable = [
         csv_text.is_number_or_missing(F.get("fields", position), field.dataType)
@@ -55,25 +64,58 @@ def _outcome(layout: StructType) -> Column:
     return wrong_count.when(reduce(operator.and_, readable), ACCEPTED).otherwise(BAD_NUMBER)
 
 
+def _with_outcome(lines: DataFrame, outcome: Column) -> DataFrame:
+    """An accepted line keeps only its ``fields`` and a rejected one only its ``raw_line``."""
+    is_accepted = F.col("outcome") == ACCEPTED
+    fields, raw_line = F.when(is_accepted, F.col("fields")), F.when(~is_accepted, F.col("raw_line"))
+    judged = lines.withColumn("outcome", outcome)
+    return judged.select("file_id", "feed", "line_no", raw_line.alias("raw_line"), fields.alias("fields"), "outcome")
+
+
 def check_lines(deliveries: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    """The lines of the given feeds' files with their ``outcome``, which is null for a header.
+    """The lines of the given feeds' files, read by position, with their ``outcome``, which is null for a header."""
+    lines = _lines(deliveries.where(F.col("feed").isin(*feeds)), "feed")
+    return _with_outcome(lines, F.when(F.col("line_no") > 1, _by_feed(feeds, _outcome)))
+
+
+def check_lines_by_name(deliveries: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """As :func:`check_lines`, but each field is found by its exact name in the header, and others are ignored.
 
-    An accepted line keeps only its ``fields`` and a rejected one only its ``raw_line``.
+    A file that lacks or repeats a needed name is rejected with all its lines, and so is a line with an empty id.
     """
-    outcome = F.coalesce(*(F.when(F.col("feed") == feed, _outcome(FEEDS[feed])) for feed in feeds))
-    lines = _lines(deliveries.where(F.col("feed").isin(*feeds)), "feed")
-    is_accepted = F.col("outcome") == ACCEPTED
-    return lines.withColumn("outcome", F.when(F.col("line_no") > 1, outcome)).withColumns(
-        {"fields": F.when(is_accepted, F.col("fields")), "raw_line": F.when(~is_accepted, F.col("raw_line"))}
+
+    def places(layout: StructType) -> Column:
+        def only_place(name: Column) -> Column:
+            is_unique = F.size(F.array_remove("names", name)) == F.size("names") - 1
+            return F.when(is_unique, F.array_position("names", name).cast("int") - 1)
+
+        return F.transform(F.lit(layout.names), only_place)
+
+    def lacks_an_id(layout: StructType) -> Column:
+        ids = (F.get("fields", at) for at, name in enumerate(layout.names) if name in (APPLICANT, "credit_id"))
+        return F.array_contains(F.array(*ids), "")
+
+    headed = deliveries.where(F.col("feed").isin(*feeds)).withColumn("names", csv_text.split_fields(_header()))
+    mapped = headed.withColumns({"places": _by_feed(feeds, places), "width": F.size("names")})
+    in_feed_order = F.transform("places", lambda place: F.get("fields", place))
+    lines = _lines(mapped, "feed", "places", "width")
+    lines = lines.withColumns({"fields": in_feed_order, "fits": F.size("fields") == F.col("width")})
+    outcome = (
+        F.when(F.exists("places", F.isnull), BAD_HEADER)
+        .when(F.col("line_no") == 1, None)
+        .when(~F.col("fits"), WRONG_FIELD_COUNT)
+        .when(_by_feed(feeds, lacks_an_id), EMPTY_ID)
+        .otherwise(_by_feed(feeds, _outcome))
     )
+    return _with_outcome(lines, outcome)
 
 
-def _typed_rows(checked: DataFrame, feed: str) -> DataFrame:
+def _typed_rows(checked: DataFrame, feed: str, place: Sequence[str]) -> DataFrame:
     values = (
         csv_text.read_field(F.get("fields", position), field.dataType).alias(field.name)
         for position, field in enumerate(FEEDS[feed])
     )
-    return checked.where((F.col("feed") == feed) & (F.col("outcome") == ACCEPTED)).select("file_id", *values)
+    return checked.where((F.col("feed") == feed) & (F.col("outcome") == ACCEPTED)).select(*place, *values)
 
 
 def _rejected_lines(checked: DataFrame) -> DataFrame:
@@ -89,7 +131,8 @@ def _line_accounts(checked: DataFrame) -> DataFrame:
 class DeliveryStore:
     """One typed table per feed, a quarantine of rejected lines, and an account of every loaded file.
 
-    ``prepare`` is applied to the accepted rows before they are stored.
+    ``prepare`` is applied to the accepted rows before they are stored. With ``by_name``, fields are
+    matched by their header instead of their position, and the rows also keep their ``line_no``.
     """
 
     def __init__(
@@ -98,20 +141,23 @@ class DeliveryStore:
         folder: str,
         feeds: Sequence[str] = tuple(FEEDS),
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        by_name: bool = False,
     ):
         self._spark, self._feeds, self._prepare = spark, feeds, prepare
+        self._check = check_lines_by_name if by_name else check_lines
+        self._place = StructType.fromDDL("file_id long, line_no int" if by_name else "file_id long")
         self._tables = AppendOnlyTables(spark, folder)
 
     def load(self, deliveries: DataFrame) -> None:
         """Load those files that have no account yet, so that loading a file again adds nothing."""
         new_files = deliveries.join(self.accounts(), "file_id", "left_anti")
-        checked = checkpoint(check_lines(new_files, self._feeds))
-        rows = {feed: self._prepare(_typed_rows(checked, feed)) for feed in self._feeds}
+        checked = checkpoint(self._check(new_files, self._feeds))
+        rows = {feed: self._prepare(_typed_rows(checked, feed, self._place.names)) for feed in self._feeds}
         self._tables.append({**rows, "rejected": _rejected_lines(checked), "files": _line_accounts(checked)})
 
     def rows(self, feed: str) -> DataFrame:
         """The accepted rows of a feed, each with its ``file_id``."""
-        as_read = empty_frame(self._spark, StructType([StructField("file_id", LongType()), *FEEDS[feed]]))
+        as_read = empty_frame(self._spark, StructType([*self._place, *FEEDS[feed]]))
         return self._tables.read(feed, self._prepare(as_read).schema)
 
     def rejected(self) -> DataFrame:
@@ -128,8 +174,7 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
 
     Only lines with as many fields as the header count, since the fields of others cannot be placed.
     """
-    header = F.regexp_replace(csv_text.first_line(F.col("csv_text")), _LEADING_BYTE_ORDER_MARK, "")
-    headed = deliveries.withColumn("header", header).where(F.col("header") != "")
+    headed = deliveries.withColumn("header", _header()).where(F.col("header") != "")
     names = csv_text.split_fields(F.col("header"))
     columns = headed.select("file_id", F.posexplode(names).alias("position", "column_name"))
 

@@ -38,16 +38,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
 
-def read_foreign_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_foreign_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, place_as: str | None = None
+) -> DataFrame:
     """Read CSV from another system: one record per line, empty fields null, types inferred unless declared.
 
-    With a schema, another header, a damaged line or an unreadable number is an error.
+    Declared columns are found by their names, and others are ignored. An absent or repeated name, part
+    files with different headers, a damaged line or an unreadable number is an error. ``place_as`` names
+    an extra column by which the records sort into the order of their file names and lines.
     """
     reader = spark.read.options(**_CSV_DIALECT)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    extra = [place.alias(place_as)] if place_as else []
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    return reader.csv(path, as_text, enforceSchema=False, mode="FAILFAST").select(*map(_converted, schema))
+        return reader.csv(path, inferSchema=True).select("*", *extra)
+    header = csv_columns(spark, path) or schema.names
+    if absent := [name for name in schema.names if name not in header]:
+        raise ValueError(f"The header of {path} lacks or repeats {', '.join(absent)}.")
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    return reader.csv(path, as_text, enforceSchema=False, mode="FAILFAST").select(*map(_converted, schema), *extra)
 
 
 def _converted(field: StructField) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import null_non_finite
+from riskloom.operators.ordering import number_rows
 from riskloom.sources import files, formats
 from riskloom.sources.schemas import FEEDS, RAW_TABLES, REQUEST
 
@@ -39,10 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(spark, data_dir, name)
     if path.endswith(".parquet"):
         return null_non_finite(spark.read.schema(RAW_TABLES[name]).parquet(path))
-    rows = formats.read_foreign_csv(spark, path, FEEDS.get(name, RAW_TABLES[name]))
-    if name == "applicants":
-        rows = rows.select(F.monotonically_increasing_id().alias("source_seq"), "*")
-    return null_non_finite(rows)
+    if name != "applicants":
+        return null_non_finite(formats.read_foreign_csv(spark, path, RAW_TABLES[name]))
+    # Submissions arrive in the order of their file names and lines, however Spark splits the files.
+    placed = formats.read_foreign_csv(spark, path, FEEDS[name], place_as="_place")
+    return null_non_finite(number_rows(placed, ["_place"], "source_seq").select(*RAW_TABLES[name].names))
+
+
+def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """What changes whenever one of these raw tables is replaced or added to."""
+    return [files.fingerprint(spark, table_path(spark, data_dir, name)) for name in names]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from riskloom import workspace
 from riskloom.operators.columns import small_frame
-from riskloom.plans import ingestion_sql, stages, stages_sql
+from riskloom.plans import distributions, ingestion, ingestion_sql, quality, stages, stages_sql
+from riskloom.session import spark_settings
 from riskloom.sources import files, formats
 from riskloom.sources.deliveries import DeliveryStore
 from riskloom.sources.schemas import FEEDS
 from riskloom.sources.stored import AppendOnlyTables, KeyedTable
 from riskloom.sources.tables import Sources, read_table
+from tests import awkward_data
 from tests.helpers import Stop, assert_same_rows, assert_same_table, rows_of, run_sql, stopping_before_note
 
 PAIRS = "key string, value long"
@@ -63,6 +65,29 @@ class TestCsvFiles:
                 connection.execute(f"COPY ({rows}) TO '{tmp_path}/{name}.csv'")
         assert_same_table(stages.build_feature_table(spark, str(tmp_path)), run_sql(stages_sql.FEATURE_TABLE, tiny_dir))
 
+    def test_declared_columns_are_found_by_name(self, spark, tmp_path):
+        path, schema = tmp_path / "t.csv", StructType.fromDDL("n long, text string")
+        path.write_text("text,extra,n\na,b,1\n")
+        assert rows_of(formats.read_foreign_csv(spark, str(path), schema)) == [(1, "a")]
+        path.write_text("text,extra\na,b\n")
+        with pytest.raises(ValueError, match="lacks or repeats n"):
+            formats.read_foreign_csv(spark, str(path), schema)
+
+    def test_submissions_are_numbered_alike_in_any_layout_of_files_and_splits(self, spark, tmp_path):
+        header = ",".join(FEEDS["applicants"].names)
+        lines = [f"A{number % 250},{number},,,,,,,,,,2024-01-01," for number in range(400)]
+        layouts = {"whole": [lines], "parts": [lines[:20], lines[20:30], lines[30:]]}
+        results = []
+        for (name, parts), split_bytes in product(layouts.items(), ("128m", "3000")):
+            (tmp_path / name / "applicants.csv").mkdir(parents=True, exist_ok=True)
+            for number, part in enumerate(parts):
+                (tmp_path / name / "applicants.csv" / f"{number}.csv").write_text("\n".join([header, *part]))
+            with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+                jobs = (quality.latest_submission, distributions.sample_applications)
+                results.append([set(job(spark, str(tmp_path / name)).collect()) for job in jobs])
+        assert all(result == results[0] for result in results)
+        assert sorted((row.age, row.source_seq) for row in results[0][0]) == [(n, n + 1) for n in range(150, 400)]
+
 
 class TestKeyedTable:
     @pytest.fixture
@@ -93,6 +118,14 @@ class TestKeyedTable:
         table.upsert(small_frame(spark, [("a", 3)], PAIRS))
         assert rows_of(table.read()) == [("a", 3)]
 
+    def test_a_lookup_reads_only_the_buckets_of_its_keys(self, spark, table):
+        table.replace(spark.range(400).selectExpr("string(id) AS key", "id AS value"), "first", size=2**28)
+        table.upsert(small_frame(spark, [("7", -1), ("8", -1)], PAIRS))
+        table.upsert(small_frame(spark, [], PAIRS))
+        nearby = dict(rows_of(table.read(near=small_frame(spark, [("7", 0)], PAIRS))))
+        assert nearby["7"] == -1 and len(nearby) < 400 / 5
+        assert (table.read().count(), table.basis()) == (400, "first")
+
     @pytest.mark.parametrize(("rewrite_share", "folders_read"), [(0.0, 1), (1e9, 2)])
     def test_compaction_keeps_the_rows(self, spark, table, monkeypatch, rewrite_share, folders_read):
         monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SETS", 2)
@@ -144,8 +177,57 @@ class TestDeliveries:
             assert_same_table(store.rows(feed), run_sql(ingestion_sql.accepted_rows(feed), awkward_dir))
         assert store.rejected().count() == sum(row.data_lines - row.accepted for row in store.accounts().collect())
 
+    def test_files_read_by_name_extend_the_feature_table_in_any_order_of_loading(self, spark, tmp_path):
+        def delivery(file_id, feed, *records, names=None):
+            names = names or ["note", *reversed(FEEDS[feed].names)]
+            lines = [",".join(str(record.get(name, "")) for name in names) for record in records]
+            text = "\n".join(["\N{ZERO WIDTH NO-BREAK SPACE}" + ",".join(names), *lines])
+            return {"file_id": file_id, "feed": feed, "file_name": "made-up.csv", "csv_text": text}
+
+        def form(applicant, age, **others):
+            return {"applicant_id": applicant, "age": age, "date_demande": "2024-05-01", **others}
+
+        credit = {"applicant_id": "A", "credit_id": "C", "montant_xaf": 5.0, "date_credit": "2023-01-01"}
+        account = {"applicant_id": "A", "anciennete_compte_mois": 1}
+        stored = {
+            "applicants": [form("A", 20, source_seq=99), form("S", 21, source_seq=100)],
+            "credit_history": [credit],
+            "mobile_money_transactions": [account],
+        }
+        deliveries = [
+            delivery(5, "applicants", form("A", 30), form("A", 31), form("", 40), form("B", 40, note="a,b")),
+            delivery(6, "mobile_money_transactions", account, account | {"anciennete_compte_mois": 9}),
+            delivery(1, "applicants", form("N", 50), form("N", "old"), form("A", 60), form("A", 61)),
+            delivery(2, "applicants", form("R", 40), names=["age", *FEEDS["applicants"].names]),
+            delivery(3, "credit_history", credit, credit, credit | {"credit_id": ""}),
+            delivery(4, "credit_history", credit, names=["applicant_id", "credit_id"]),
+        ]
+        for run, delivered in enumerate([deliveries[:2], deliveries]):
+            data_dir = awkward_data.write_tables(tmp_path / f"data{run}", stored | {"csv_deliveries": delivered})
+            table = ingestion.csv_deliveries_to_features(spark, data_dir, f"{tmp_path}/out")
+        shown = table.select("applicant_id", "age", "total_montant_xaf", "anciennete_compte_mois", "file_id", "line_no")
+        expected = [("A", 31, 15.0, 9, 5, 3), ("N", 50, None, None, 1, 2), ("S", 21, None, None, None, None)]
+        assert sorted(rows_of(shown)) == expected
+        rejected = DeliveryStore(spark, f"{tmp_path}/out/named_deliveries").rejected()
+        assert sorted(rows_of(rejected.select("file_id", "line_no", "reason"))) == [
+            (1, 3, "bad_number"),
+            *product([2], [1, 2], ["bad_header"]),
+            (3, 4, "empty_id"),
+            *product([4], [1, 2], ["bad_header"]),
+            (5, 4, "empty_id"),
+            (5, 5, "wrong_field_count"),
+        ]
+
 
 class TestWorkspace:
+    def test_a_step_keeps_its_result_and_frees_what_it_wrote_on_the_way(self, spark):
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        before = set(shared.glob("*scratch*"))
+        with workspace.scratch_scope():
+            result = workspace.materialized(lambda: workspace.materialize(spark.range(3)).where("id > 0"))()
+            assert result.count() == 2 and len(set(shared.glob("*scratch*")) - before) == 1
+        assert set(shared.glob("*scratch*")) == before
+
     def test_intermediate_results_go_to_the_shared_folder(self, spark):
         shared = spark.conf.get("spark.checkpoint.dir")
         assert workspace.output_folder(spark).startswith(shared)
