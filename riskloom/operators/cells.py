@@ -1,13 +1,14 @@
 """The geometry that one task of the neighbour search needs: boxes of points and distances within them.
 
-Distances are squared throughout. This module depends on NumPy alone, so that it can travel with the tasks.
+Distances are squared throughout. This module imports no other of the library, so it can travel with the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 
 _BLOCK_ROWS = 384
 _PROBES_PER_STEP = 1024
@@ -15,6 +16,11 @@ _PROBES_PER_STEP = 1024
 _ROUNDING_MARGIN = 1e-12
 
 
+def coordinates(rows: pa.Table) -> np.ndarray:
+    """The ``position`` of every row as one matrix."""
+    return rows["position"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
 class CellTree:
     """A k-d partition of all space. Each cell holds from ``least`` to about ``most`` of the given points."""
 
@@ -36,6 +42,24 @@ class CellTree:
         # A node's two children follow each other; child 0 marks a cell.
         self._axis, self._threshold, self._child = map(np.array, zip(*splits, strict=True))
 
+    def nodes(self) -> np.ndarray:
+        """One row per node: its axis, threshold and first child, then the two corners of its box."""
+        return np.column_stack([self._axis, self._threshold, self._child, self._boxes.reshape(len(self._boxes), -1)])
+
+    def graft(self, subtrees: Mapping[int, np.ndarray]) -> None:
+        """Divide cells further, each by the :meth:`nodes` of a tree over points that lie in it."""
+        own = self.nodes()
+        parts, size = [own], len(own)
+        for cell, nodes in sorted(subtrees.items()):
+            nodes = nodes.reshape(-1, own.shape[1]).copy()
+            nodes[nodes[:, 2] > 0, 2] += size - 1
+            nodes[:, 3:] = np.clip(nodes[:, 3:], *np.tile(self._boxes[cell], 2))
+            own[cell], size = nodes[0], size + len(nodes) - 1
+            parts.append(nodes[1:])
+        grown = np.concatenate(parts)
+        self._axis, self._threshold, self._child = grown[:, 0].astype(int), grown[:, 1], grown[:, 2].astype(int)
+        self._boxes = grown[:, 3:].reshape(len(grown), 2, -1)
+
     def cell_of(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
         node = np.zeros(len(points), dtype=np.int64)

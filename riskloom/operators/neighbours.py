@@ -1,6 +1,7 @@
 """Exact nearest neighbours of all points of a table, for vectors of few dimensions.
 
-1. Space is cut into cells of similar population, learned from a bounded sample.
+1. Space is cut into cells of similar population. Tasks divide each cell further from a bounded sample
+   of its points, until the cells have the wanted size.
 2. Within its cell each point finds a radius that is sure to hold enough neighbours.
 3. The point visits every cell that this radius reaches and keeps the closest members of each.
 4. The closest of those are its neighbours.
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom import settings
 from riskloom.functions.numbers import seeded_draw
@@ -26,30 +28,42 @@ from riskloom.operators import cells
 cloudpickle.register_pickle_by_value(cells)
 
 _SAMPLED_POINTS_PER_CELL = 64
-_MAX_SAMPLED_POINTS = 1_000_000
+_MAX_CELLS_PER_DIVISION = 4096
 # Every point gets an extra coordinate below this size, along which even identical points can be cut apart.
 _TIE_BREAKER = 1e-12
 
 
-def _learn_cells(points: DataFrame, count: int) -> cells.CellTree:
+def with_homes(points: DataFrame, tree: cells.CellTree) -> DataFrame:
+    """Add ``home``, the cell in which each ``position`` lies."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.append_column("home", pa.array(tree.cell_of(cells.coordinates(pa.table(batch)))))
+
+    return points.mapInArrow(place, StructType(list(points.schema)).add("home", "long"))
+
+
+def learn_cells(points: DataFrame, least: int) -> cells.CellTree:
+    """Cells of about the configured population, and of ``least`` points or more, however many points there are."""
     rows, dimensions = points.agg(F.count("*"), F.max(F.size("position"))).first()
-    cell_rows = settings.NEIGHBOUR_CELL_ROWS.get(points.sparkSession)
-    fraction = min(_SAMPLED_POINTS_PER_CELL / cell_rows, _MAX_SAMPLED_POINTS / max(rows, 1))
-    sample = points.where(seeded_draw(0, "key") < fraction).select("position").toArrow()
-    coordinates = sample["position"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions or 1)
-    return cells.CellTree(coordinates, count, _SAMPLED_POINTS_PER_CELL)
+    wanted_rows = settings.NEIGHBOUR_CELL_ROWS.get(points.sparkSession)
 
+    def divide(sample: pa.Table) -> pa.Table:
+        subtree = cells.CellTree(cells.coordinates(sample), least, _SAMPLED_POINTS_PER_CELL)
+        return pa.table({"home": sample["home"][:1], "nodes": [subtree.nodes().tobytes()]})
 
-def _candidates(points: DataFrame, count: int) -> DataFrame:
-    """Each point with up to ``count`` members of every cell near it, its own closest ``count`` among them."""
-    tree = _learn_cells(points, count)
+    tree = cells.CellTree(np.empty((0, dimensions or 1)), least, _SAMPLED_POINTS_PER_CELL)
+    while rows > wanted_rows:
+        rows = max(wanted_rows, rows / _MAX_CELLS_PER_DIVISION)
+        sample = with_homes(points.where(seeded_draw(0, "key") < _SAMPLED_POINTS_PER_CELL / rows), tree)
+        divisions = sample.groupBy("home").applyInArrow(divide, "home long, nodes binary").collect()
+        tree.graft({home: np.frombuffer(nodes) for home, nodes in divisions})
+    return tree
 
-    def coordinates(rows: pa.Table) -> np.ndarray:
-        return rows["position"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield batch.append_column("home", pa.array(tree.cell_of(coordinates(pa.table(batch)))))
+def _candidates(points: DataFrame, count: int) -> DataFrame:
+    """Each point with up to ``count`` members of every cell near it, its own closest ``count`` among them."""
+    tree, coordinates = learn_cells(points, count), cells.coordinates
 
     def plan_visits(residents: pa.Table) -> pa.Table:
         radii = cells.enclosing_radii(coordinates(residents), count)
@@ -68,7 +82,7 @@ def _candidates(points: DataFrame, count: int) -> DataFrame:
 
     key_type = points.schema["key"].dataType.simpleString()
     point = f"key {key_type}, position array<double>"
-    placed = points.mapInArrow(place, f"{point}, home long")
+    placed = with_homes(points, tree)
     visits = placed.groupBy("home").applyInArrow(plan_visits, f"{point}, home long, radius double, cell long")
     pair = f"{point}, distance double, other_key {key_type}, other_position array<double>"
     return visits.groupBy("cell").applyInArrow(search, pair)
