@@ -8,9 +8,9 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.ml.classifiers import CLASSIFIERS
+from riskloom.ml.classifiers import CANDIDATES, CLASSIFIERS, Classifier, with_settings
 from riskloom.plans import (
     decisions,
     distributions,
@@ -18,6 +18,7 @@ from riskloom.plans import (
     exploration,
     history,
     ingestion,
+    monitoring,
     preprocessing,
     profiles,
     quality,
@@ -26,6 +27,7 @@ from riskloom.plans import (
     training,
 )
 from riskloom.session import build_session
+from riskloom.sources import files
 from riskloom.sources.formats import write_parquet
 from riskloom.streaming import jobs as streams
 
@@ -42,6 +44,7 @@ _JOB_MODULES = (
     training,
     evaluation,
     decisions,
+    monitoring,
     streams,
 )
 
@@ -72,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     staged = commands.add_parser("stages", parents=[common], help="Take the raw tables to a saved model, restartably.")
     staged.add_argument("--out", dest="out_dir", required=True, help="the folder for the stages' outputs")
     staged.add_argument("--only", choices=stages.STAGES, help="run just this stage, even if it is finished")
-    staged.add_argument("--models", nargs="+", choices=CLASSIFIERS, default=[*CLASSIFIERS], help="which to compare")
+    _add_model_options(staged, CANDIDATES)
     staged.set_defaults(action=_run_stages)
 
     for name, job in find_jobs().items():
@@ -85,22 +88,41 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--model-dir", help="the saved model to score with; by default OUT_DIR/best_model")
         if "model" in parameters:
             command.add_argument("--model", choices=CLASSIFIERS, default=parameters["model"].default)
+        if "classifiers" in parameters:
+            _add_model_options(command, parameters["classifiers"].default)
+        if "zero_filled" in parameters:
+            command.add_argument("--zero-filled", nargs="+", default=(), help="the numbers whose gaps count as 0")
         command.add_argument("--save", metavar="DIR", help=f"write the result to DIR/{name} instead of showing it")
         command.set_defaults(action=_run_job, job=job)
     return parser
 
 
+def _add_model_options(command: argparse.ArgumentParser, defaults: Sequence[Classifier]) -> None:
+    names = [classifier.name for classifier in defaults]
+    command.add_argument("--models", nargs="+", choices=CLASSIFIERS, default=names, help="which to compare")
+    command.add_argument("--model-settings", metavar="FILE", help="settings by model as JSON, as tuning writes them")
+
+
+def _classifiers(spark: SparkSession, arguments: argparse.Namespace) -> list[Classifier]:
+    settings = files.read_note(spark, arguments.model_settings) if arguments.model_settings else {}
+    if settings is None:
+        raise FileNotFoundError(f"{arguments.model_settings} is absent or holds no JSON.")
+    return with_settings([CLASSIFIERS[name] for name in arguments.models], settings)
+
+
 def _run_stages(arguments: argparse.Namespace) -> None:
-    classifiers = [CLASSIFIERS[name] for name in arguments.models]
-    run = stages.StagedRun(build_session(arguments.master), arguments.data_dir, arguments.out_dir, classifiers)
+    spark = build_session(arguments.master)
+    run = stages.StagedRun(spark, arguments.data_dir, arguments.out_dir, _classifiers(spark, arguments))
     reports = {arguments.only: run.run(arguments.only)} if arguments.only else run.resume()
     print(json.dumps(reports, indent=2))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = arguments.job
+    job, spark = arguments.job, build_session(arguments.master)
     given = {name: value for name, value in vars(arguments).items() if name in inspect.signature(job).parameters}
-    result = job(build_session(arguments.master), **given)
+    if "models" in arguments:
+        given["classifiers"] = _classifiers(spark, arguments)
+    result = job(spark, **given)
     if arguments.save:
         write_parquet(result, f"{arguments.save}/{job.__name__}")
     else:

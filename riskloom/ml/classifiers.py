@@ -1,26 +1,35 @@
-"""The three default classifiers: their settings, their class weights, and how MLlib fits them."""
+"""The default classifiers: their settings, their class weights, and how MLlib fits them."""
 
 from __future__ import annotations
 
 import math
+import warnings
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
-from riskloom.ml.preprocessing import vector_size
+from riskloom.ml.preprocessing import FEATURES, vector_size
 from riskloom.settings import SEED
 
 EQUAL_WEIGHTS = (1.0, 1.0)
 
 # Merging one more partition's statistics costs about as much as scanning this many rows.
 _PARTITION_OVERHEAD_ROWS = 2_000
-_MAX_PARTITION_ROWS = 500_000
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit ended before it reached the minimum of its loss."""
 
 
 class ClassSizes(NamedTuple):
@@ -34,14 +43,13 @@ class ClassSizes(NamedTuple):
         """All training rows."""
         return self.negatives + self.positives
 
-    @property
-    def partitions(self) -> int:
+    def partitions(self, max_rows: int) -> int:
         """How many partitions suit an iterative fit, each step of which scans them all and merges their statistics.
 
         The number depends on the rows alone, so that a seeded fit gives the same model on any cluster.
         """
         balanced = math.sqrt(self.rows / _PARTITION_OVERHEAD_ROWS)
-        return math.ceil(max(1, balanced, self.rows / _MAX_PARTITION_ROWS))
+        return math.ceil(max(1, balanced, self.rows / max_rows))
 
     @property
     def balanced_weights(self) -> tuple[float, float]:
@@ -54,10 +62,28 @@ class ClassSizes(NamedTuple):
         return self.negatives / self.positives if all(self) else 1.0
 
 
+def default_probability(model: Model) -> Column:
+    """The chance of default, from the columns that a fitted model adds. A ridge score of 0 maps to one half."""
+    if isinstance(model, LinearRegressionModel):
+        return 0.5 + F.atan("prediction") / math.pi
+    return vector_to_array("probability")[1] if model.hasParam("probabilityCol") else F.col("prediction")
+
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Detach a model's training summary.
+
+    The summary holds the session and would be sent to every scoring task. In Spark 4.1 that fails
+    once the session has run an ``Observation``.
+    """
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 class Classifier(ABC):
-    """The settings of one kind of model."""
+    """The settings of one kind of model. One that sets ``max_fit_rows`` is fitted on no more rows than that."""
 
     name: ClassVar[str]
+    max_fit_rows: int | None = None
 
     @abstractmethod
     def class_weights(self, sizes: ClassSizes) -> tuple[float, float]:
@@ -74,6 +100,8 @@ class Logistic(Classifier):
 
     Newton's method gets there in about twenty passes over the data. L-BFGS needs hundreds, because
     the features are collinear and heavy-tailed, so it only steps in where Newton's method cannot.
+    Both draw on one budget of ``max_iterations``. Either result is checked on the gradient of the loss,
+    and one that is not at the minimum raises a :class:`ConvergenceWarning`.
     """
 
     name: ClassVar[str] = "logistic_regression"
@@ -81,6 +109,7 @@ class Logistic(Classifier):
     MAX_NEWTON_FEATURES: ClassVar[int] = 4096
     MAX_NEWTON_STEPS: ClassVar[int] = 50
     PENALTY_PRECISION: ClassVar[float] = 1e-3
+    GRADIENT_TOLERANCE: ClassVar[float] = 5e-3
 
     balanced: bool = True
     max_iterations: int = 1000
@@ -89,57 +118,100 @@ class Logistic(Classifier):
         return sizes.balanced_weights if self.balanced else EQUAL_WEIGHTS
 
     def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
-        suits_newton = all(sizes) and vector_size(examples) <= self.MAX_NEWTON_FEATURES
-        model = self._by_newton(examples, sizes) if suits_newton else None
-        return [model or self._by_lbfgs(examples, sizes)]
-
-    def _by_newton(self, examples: DataFrame, sizes: ClassSizes) -> Model | None:
+        model, iterations = None, 0
+        if all(sizes) and vector_size(examples) <= self.MAX_NEWTON_FEATURES:
+            model, iterations = self._by_newton(examples, sizes)
+        model = model or self._by_lbfgs(examples, sizes, self.max_iterations - iterations)
+        if all(sizes) and not (gradient := _relative_gradient(model, examples)) <= self.GRADIENT_TOLERANCE:
+            message = f"The fit did not converge in {self.max_iterations} iterations (gradient {gradient:.2g})."
+            warnings.warn(message, ConvergenceWarning, stacklevel=2)
+        return [model]
+
+    def _by_newton(self, examples: DataFrame, sizes: ClassSizes) -> tuple[Model | None, int]:
+        """The model, or ``None`` if it does not settle within half of the budget, and the iterations used."""
         # This solver multiplies its penalty by the sum of weight * p * (1 - p), which depends on the solution.
         # It depends on it only weakly, so a first fit with a guess tells the second what to divide by.
-        curvature = sizes.rows / 8
-        for _ in range(self.max_iterations // self.MAX_NEWTON_STEPS):
+        curvature, used = sizes.rows / 8, 0
+        while (steps := min(self.MAX_NEWTON_STEPS, self.max_iterations // 2 - used)) > 0:
             model = GeneralizedLinearRegression(
-                family="binomial", weightCol="weight", regParam=1 / curvature, maxIter=self.MAX_NEWTON_STEPS
+                family="binomial", weightCol="weight", regParam=1 / curvature, maxIter=steps
             ).fit(examples)
-            if model.summary.numIterations >= self.MAX_NEWTON_STEPS:
-                return None
-            assumed = curvature
-            (curvature,) = model.transform(examples).selectExpr("sum(weight * prediction * (1 - prediction))").first()
+            taken = model.summary.numIterations
+            used += taken
+            if taken >= steps:
+                break
+            scored, assumed = _without_summary(model, examples.sparkSession).transform(examples), curvature
+            (curvature,) = scored.selectExpr("sum(weight * prediction * (1 - prediction))").first()
             if math.isclose(curvature, assumed, rel_tol=self.PENALTY_PRECISION):
-                return model
-        return None
+                return model, used
+        return None, used
 
-    def _by_lbfgs(self, examples: DataFrame, sizes: ClassSizes) -> Model:
+    def _by_lbfgs(self, examples: DataFrame, sizes: ClassSizes, iterations: int) -> Model:
         # This solver averages the losses over the total weight, which is the number of rows under either weighting.
-        return LogisticRegression(
+        solver = LogisticRegression(
             family="binomial",
             weightCol="weight",
             regParam=1 / sizes.rows,
             standardization=False,
-            maxIter=self.max_iterations,
+            maxIter=iterations,
             tol=1e-10,
-        ).fit(examples)
+        )
+        return _without_summary(solver.fit(examples), examples.sparkSession)
+
+
+def _relative_gradient(model: Model, examples: DataFrame) -> float:
+    """The largest entry of the logistic loss's gradient, relative to the terms that have to cancel in it."""
+    error = F.col("weight") * F.abs(default_probability(model) - F.col("label"))
+    erring = model.transform(examples).select("label", FEATURES, error.alias("error")).where(F.col("error") > 0)
+    totals = Summarizer.metrics("sum", "normL1").summary(F.col(FEATURES), F.col("error"))
+    gradient = np.append(model.coefficients.toArray(), 0.0)
+    scale = np.abs(gradient) + 1
+    for label, by_slot, errors in erring.groupBy("label").agg(totals, F.sum("error")).collect():
+        gradient += (1 - 2 * label) * np.append(by_slot["sum"].toArray(), errors)
+        scale += np.append(by_slot["normL1"].toArray(), errors)
+    return float(np.max(np.abs(gradient) / scale))
+
+
+@dataclass(frozen=True)
+class Ridge(Classifier):
+    """Minimises the squared errors against labels of +1 and -1 plus ``penalty`` times the squared coefficients."""
+
+    name: ClassVar[str] = "ridge"
+
+    penalty: float = 1.0
+
+    def class_weights(self, sizes: ClassSizes) -> tuple[float, float]:
+        return EQUAL_WEIGHTS
+
+    def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
+        # MLlib averages the errors and divides its penalty by the deviation of the target.
+        deviation = 2 * math.sqrt(sizes.negatives * sizes.positives) / sizes.rows
+        penalty = self.penalty * deviation / sizes.rows
+        solver = LinearRegression(regParam=penalty, standardization=False, maxIter=1000, tol=1e-12)
+        model = solver.fit(examples.withColumn("label", 2 * F.col("label") - 1))
+        if model.summary.totalIterations >= solver.getMaxIter():
+            warnings.warn("The ridge fit did not converge.", ConvergenceWarning, stacklevel=2)
+        return [_without_summary(model, examples.sparkSession)]
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """A random forest. Depth 30 is the most that MLlib allows.
+    """A random forest, with the same settings at every size of data. Depth 30 is the most that MLlib allows.
 
-    A forest is held in memory whole and sent to every scoring task, so it must not grow with the
-    data. ``max_leaves`` bounds each tree: with the defaults, leaves need more than ``min_leaf_rows``
-    rows only above 100,000 training rows.
+    Fully grown trees get larger with every row, and a forest is held in memory whole and sent to every
+    scoring task. ``max_fit_rows`` bounds it: a larger training set is represented by a seeded, stratified
+    subset of so many rows. Preprocessing and class weights still come from all rows. ``None`` lifts the bound.
 
     MLlib handles every new node of a forest on one thread, so deep trees grow about three times as
-    fast in several groves at once. Each grove caches its own copy of the rows, so large sets get fewer.
+    fast in several groves at once.
     """
 
     name: ClassVar[str] = "random_forest"
-    MAX_CACHED_ROWS: ClassVar[int] = 2_000_000
 
     trees: int = 300
     max_depth: int = 30
     min_leaf_rows: int = 2
-    max_leaves: int = 50_000
+    max_fit_rows: int | None = 250_000
     max_groves: int = 10
     balanced: bool = True
     seed: int = SEED
@@ -147,16 +219,15 @@ class Forest(Classifier):
     def class_weights(self, sizes: ClassSizes) -> tuple[float, float]:
         return sizes.balanced_weights if self.balanced else EQUAL_WEIGHTS
 
-    def groves(self, rows: int) -> list[RandomForestClassifier]:
-        """Forests of equal size that together make up this one, for a training set of so many rows."""
-        affordable = max(1, min(self.max_groves, self.MAX_CACHED_ROWS // rows))
-        count = max(count for count in range(1, affordable + 1) if self.trees % count == 0)
+    def groves(self) -> list[RandomForestClassifier]:
+        """Forests of equal size that together make up this one."""
+        count = math.gcd(self.trees, self.max_groves)
         return [
             RandomForestClassifier(
                 weightCol="weight",
                 numTrees=self.trees // count,
                 maxDepth=self.max_depth,
-                minInstancesPerNode=max(self.min_leaf_rows, math.ceil(rows / self.max_leaves)),
+                minInstancesPerNode=self.min_leaf_rows,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
@@ -166,11 +237,8 @@ class Forest(Classifier):
         ]
 
     def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
-        groves = self.groves(sizes.rows)
         two_classes = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        # Groves that grow side by side share the cluster, so each takes its share of the tasks.
-        shared = two_classes.coalesce(math.ceil(sizes.partitions / len(groves)))
-        return map_concurrently(examples.sparkSession, lambda grove: grove.fit(shared), groves)
+        return map_concurrently(examples.sparkSession, lambda grove: grove.fit(two_classes), self.groves())
 
 
 @dataclass(frozen=True)
@@ -190,8 +258,9 @@ class Boosting(Classifier):
     def class_weights(self, sizes: ClassSizes) -> tuple[float, float]:
         return 1.0, self.positive_weight or sizes.imbalance
 
-    def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
-        trees = GBTClassifier(
+    def estimator(self) -> GBTClassifier:
+        """These settings in MLlib's terms."""
+        return GBTClassifier(
             weightCol="weight",
             maxIter=self.rounds,
             maxDepth=self.max_depth,
@@ -200,7 +269,18 @@ class Boosting(Classifier):
             featureSubsetStrategy=str(float(self.column_share)),
             seed=self.seed,
         )
-        return [trees.fit(examples)]
+
+    def fit(self, examples: DataFrame, sizes: ClassSizes) -> list[Model]:
+        return [self.estimator().fit(examples)]
+
+
+# What the training stage compares unless it is told otherwise.
+CANDIDATES = (Logistic(), Forest(), Boosting())
+CLASSIFIERS = {classifier.name: classifier for classifier in (*CANDIDATES, Ridge())}
 
 
-CLASSIFIERS = {classifier.name: classifier for classifier in (Logistic(), Forest(), Boosting())}
+def with_settings(classifiers: Sequence[Classifier], settings: Mapping[str, Mapping[str, object]]) -> list[Classifier]:
+    """Apply settings of the form ``{"gradient_boosting": {"max_depth": 4}}`` to the classifiers that they name."""
+    if unknown := sorted(set(settings) - set(CLASSIFIERS)):
+        raise ValueError(f"There are settings for {', '.join(unknown)}, but the models are {', '.join(CLASSIFIERS)}.")
+    return [replace(classifier, **settings.get(classifier.name, {})) for classifier in classifiers]

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import Counter
+import threading
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -34,8 +34,7 @@ TARGET_AUC = 0.80
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 75, 100)
 BOOSTING_SEARCH_SPACE = {"rounds": (30, 60, 100), "max_depth": (2, 3, 4), "learning_rate": (0.05, 0.1, 0.2)}
 
-# A ranking needs no fully grown trees: the levels below the tenth cost the most and mostly fit noise.
-IMPORTANCE_FOREST = Forest(trees=100, max_depth=10, min_leaf_rows=1, max_groves=1, balanced=False)
+IMPORTANCE_FOREST = Forest(trees=100, min_leaf_rows=1, max_groves=2, balanced=False)
 
 
 @dataclass(frozen=True)
@@ -66,15 +65,16 @@ class Trial:
 
     def as_run(self, table_columns: Sequence[str]) -> Run:
         """The entry for the run log, given the columns of the table that the model was trained from."""
-        kinds = Counter({slot.source_column: slot.kind for slot in self.model.preprocessing.slots}.values())
+        preprocessing = self.model.preprocessing
         parameters = {
             "model_name": self.model.name,
             "seed": SEED,
             "validation_size": float(VALIDATION_SHARE),
             "fit_rows": self.sizes.rows,
-            "numeric_features": kinds["numeric"],
-            "categorical_features": kinds["category"],
-            "flag_features": kinds["flag"],
+            "classifier_rows": min(self.sizes.rows, self.classifier.max_fit_rows or self.sizes.rows),
+            "numeric_features": len(preprocessing.numbers),
+            "categorical_features": len(preprocessing.vocabulary.shapes),
+            "flag_features": len(preprocessing.flags),
             "dropped_columns": ",".join(name for name in LEAKY_COLUMNS if name in table_columns),
         }
         if isinstance(self.classifier, Boosting):
@@ -113,23 +113,36 @@ def fit_on_training_side(rows: DataFrame, classifier: Classifier, preprocessor:
     return TrainingSet.prepare(side(rows, "train"), preprocessor).fit(classifier)
 
 
-def cross_validate(features: DataFrame, classifier: Classifier) -> DataFrame:
-    """Each fold's metrics under a model of the other folds, and whether their mean ROC AUC meets the target."""
-    rows = with_folds(features)
+def fold_metrics(features: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """Per named ``model`` and ``fold``, its metrics when preprocessing and model learn from the other folds only."""
+    rows, spark = with_folds(features), features.sparkSession
+    # One deep forest keeps the cluster busy by itself, and five at once would need five times the memory.
+    one_forest = threading.Lock()
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        model = TrainingSet.prepare(rows.where(~held_out), full_preprocessor(rows)).fit(classifier)
-        return checkpoint(model.score(rows.where(held_out)).select("fold", LABEL, "probability"))
+        training = TrainingSet.prepare(rows.where(~held_out), full_preprocessor(rows))
 
-    # One deep forest keeps the cluster busy by itself, and five at once would need five times the memory.
-    for_each = map if isinstance(classifier, Forest) else partial(map_concurrently, rows.sparkSession)
-    folds = evaluate(union_all(for_each(score_fold, range(FOLDS))), "fold")
+        def score_with(name: str) -> DataFrame:
+            with one_forest if isinstance(classifiers[name], Forest) else nullcontext():
+                scored = training.fit(classifiers[name]).score(rows.where(held_out))
+                run = F.struct(F.lit(name).alias("model"), "fold").alias("run")
+                return checkpoint(scored.select(run, LABEL, "probability"))
+
+        return union_all(map_concurrently(spark, score_with, classifiers))
+
+    metrics = evaluate(union_all(map_concurrently(spark, score_fold, range(FOLDS))), "run")
+    return metrics.select("run.*", "*").drop("run")
+
+
+def cross_validate(features: DataFrame, classifier: Classifier) -> DataFrame:
+    """Each fold's metrics under a model of the other folds, and whether their mean ROC AUC meets the target."""
+    folds = fold_metrics(features, {classifier.name: classifier})
     all_folds = Window.partitionBy()
     fold_rows, mean_auc = F.col("positives") + F.col("negatives"), F.avg("roc_auc").over(all_folds)
     return folds.select(
         "fold",
-        F.lit(classifier.name).alias("model"),
+        "model",
         fold_rows.alias("fold_rows"),
         F.col("positives").alias("fold_defaults"),
         F.sum(fold_rows).over(all_folds).alias("total_rows"),
@@ -141,20 +154,33 @@ def cross_validate(features: DataFrame, classifier: Classifier) -> DataFrame:
     )
 
 
-def rank_slots(training_rows: DataFrame, forest: Forest = IMPORTANCE_FOREST) -> list[tuple[str, float]]:
-    """All slots with their forest importance averaged over the folds, the most important first.
+def leaderboard(folds: DataFrame) -> DataFrame:
+    """From :func:`fold_metrics`: one row per model, ranked by its mean ROC AUC."""
+    summary = folds.groupBy("model").agg(
+        F.sum(F.col("positives") + F.col("negatives")).alias("total_rows"),
+        F.sort_array(F.collect_list(F.struct("fold", "roc_auc"))).roc_auc.alias("fold_aucs"),
+        F.avg("roc_auc").alias("mean_auc"),
+        F.stddev_pop("roc_auc").alias("std_auc"),
+        F.avg("f1").alias("mean_f1"),
+    )
+    meets_target = F.coalesce(F.col("mean_auc") >= TARGET_AUC, F.lit(False))
+    rank = F.row_number().over(Window.orderBy(F.desc("mean_auc"), "model"))
+    return summary.withColumns({"meets_target": meets_target, "model_rank": rank})
+
+
+def top_slots(training_rows: DataFrame, count: int, forest: Forest = IMPORTANCE_FOREST) -> list[Row]:
+    """The ``count`` slots with the highest forest importance averaged over the folds, as name and importance.
 
     Vocabularies differ between folds, so slots are matched by name and an absent one counts 0.
     """
     rows = with_folds(training_rows)
 
-    def importances_without(fold: int) -> dict[str, float]:
+    def importances_without(fold: int) -> DataFrame:
         return TrainingSet.prepare(rows.where(F.col("fold") != fold), full_preprocessor(rows)).fit(forest).importances()
 
-    totals = Counter()
-    for importances in map_concurrently(rows.sparkSession, importances_without, range(FOLDS)):
-        totals.update(importances)
-    return sorted(((name, total / FOLDS) for name, total in totals.items()), key=lambda slot: (-slot[1], slot[0]))
+    importances = union_all(map_concurrently(rows.sparkSession, importances_without, range(FOLDS)))
+    means = importances.groupBy("slot_name").agg((F.sum("value") / FOLDS).alias("mean_importance"))
+    return means.orderBy(F.desc("mean_importance"), "slot_name").limit(count).collect()
 
 
 def draw_boosting_settings(
@@ -194,3 +220,26 @@ def compare_imbalance_strategies(rows: DataFrame, preprocessor: Preprocessor) ->
     }
     scores = map_concurrently(rows.sparkSession, lambda fit: fit().score(test), strategies.values())
     return evaluate(union_named(dict(zip(strategies, scores, strict=True)), "strategy"), "strategy")
+
+
+def compare_gap_strategies(rows: DataFrame) -> DataFrame:
+    """Test-side metrics of the logistic model with missing numbers set to the median, set to zero, or left out."""
+    training_rows, numbers = side(rows, "train"), full_preprocessor(rows).numbers
+    test_rows, measured = side(rows, "test").count(), ("roc_auc", "average_precision", "precision", "recall", "f1")
+    strategies = {
+        "median": (training_rows, full_preprocessor(rows)),
+        "zero": (training_rows, full_preprocessor(rows, zero_filled=numbers)),
+        "drop": (training_rows.dropna(subset=numbers), full_preprocessor(rows)),
+    }
+
+    def line(strategy: str) -> tuple:
+        training, metrics = TrainingSet.prepare(*strategies[strategy]), [None] * len(measured)
+        if all(training.sizes):
+            trial = Trial.fit(training, Logistic()).measured_on(side(rows, "test"))
+            metrics = [trial.metric("test", name) for name in measured]
+        fills = [slot.fill for slot in training.preprocessing.numbers]
+        return strategy, training.sizes.rows, test_rows, fills, *metrics
+
+    schema = "strategy string, train_rows long, test_rows long, fill_values array<double>"
+    schema += "".join(f", {name} double" for name in measured)
+    return small_frame(rows.sparkSession, map_concurrently(rows.sparkSession, line, strategies), schema)

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-import math
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from riskloom import settings
 from riskloom.concurrency import run_concurrently
 from riskloom.credit.applications import FORM_CATEGORIES, FORM_FLAGS, FORM_NUMBERS
 from riskloom.credit.features import FLAG_COLUMNS
 from riskloom.functions.numbers import flag
-from riskloom.ml.classifiers import Classifier, ClassSizes
+from riskloom.ml.classifiers import Classifier, ClassSizes, default_probability
 from riskloom.ml.preprocessing import FEATURES, Preprocessor, PreprocessorModel
 from riskloom.operators.columns import columns_of_type
 from riskloom.operators.metrics import probability_metrics
-from riskloom.sources import files
+from riskloom.operators.sampling import stratified_part
 from riskloom.sources.schemas import APPLICANT, LABEL
+from riskloom.sources.stored import CommitLog
 from riskloom.workspace import checkpoint
 
 THRESHOLD = 0.5
@@ -33,11 +35,11 @@ _BOOKKEEPING_COLUMNS = (LABEL, "split", "fold", "size_pct")
 _MEMBER_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
 
-def full_preprocessor(features: DataFrame) -> Preprocessor:
+def full_preprocessor(features: DataFrame, zero_filled: Sequence[str] = ()) -> Preprocessor:
     """The preprocessing of all usable columns of a feature table, each in the role that its type implies."""
     inputs = features.drop(*LEAKY_COLUMNS, *_BOOKKEEPING_COLUMNS, *FLAG_COLUMNS)
     flags = [name for name in features.columns if name in FLAG_COLUMNS]
-    return Preprocessor(columns_of_type(inputs, NumericType), columns_of_type(inputs, StringType), flags)
+    return Preprocessor(columns_of_type(inputs, NumericType), columns_of_type(inputs, StringType), flags, zero_filled)
 
 
 def form_preprocessor() -> Preprocessor:
@@ -62,43 +64,52 @@ class DefaultModel:
         """Add the ``probability`` of default and the 0/1 ``prediction``."""
         tally = self.preprocessing.transform(rows).withColumn("_votes", F.lit(0.0))
         for member in self.members:
-            vote = vector_to_array("probability")[1] if member.hasParam("probabilityCol") else F.col("prediction")
-            tally = member.transform(tally).withColumn("_votes", F.col("_votes") + vote).drop(*_MEMBER_OUTPUTS)
+            votes = F.col("_votes") + default_probability(member)
+            tally = member.transform(tally).withColumn("_votes", votes).drop(*_MEMBER_OUTPUTS)
         scored = tally.withColumn("probability", F.col("_votes") / len(self.members)).drop("_votes", FEATURES)
         return scored.withColumn("prediction", flag(F.col("probability") > THRESHOLD))
 
-    def coefficients(self) -> dict[str, float]:
-        """A logistic model's intercept and its coefficient for each named slot."""
+    def decision_scores(self, rows: DataFrame) -> DataFrame:
+        """Add a ridge model's ``decision_score``, which is positive where it predicts a default."""
         (member,) = self.members
-        return {"intercept": member.intercept, **self._by_slot(member.coefficients.toArray())}
+        return member.transform(self.preprocessing.transform(rows)).withColumnRenamed("prediction", "decision_score")
 
-    def importances(self) -> dict[str, float]:
-        """Each named slot's share of a tree model's impurity decrease."""
-        return self._by_slot(np.mean([member.featureImportances.toArray() for member in self.members], axis=0))
+    def coefficients(self) -> DataFrame:
+        """A linear model's ``coefficient`` for each ``term``: the intercept, then the slots in their order."""
+        (member,) = self.members
+        slots = self.preprocessing.named(member.coefficients.toArray())
+        intercept = slots.sparkSession.range(1).select(F.lit(-1), F.lit("intercept"), F.lit(member.intercept))
+        return slots.union(intercept).orderBy("slot_no").drop("slot_no").toDF("term", "coefficient")
 
-    def _by_slot(self, values: np.ndarray) -> dict[str, float]:
-        return {slot.name: float(value) for slot, value in zip(self.preprocessing.slots, values, strict=True)}
+    def importances(self) -> DataFrame:
+        """Per ``slot_name``, as ``value``, its share of a tree model's impurity decrease."""
+        return self.preprocessing.named(np.mean([member.featureImportances.toArray() for member in self.members], 0))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in ``folder``. Its description is written last, so a half-saved model never loads."""
-        files.write_note(spark, f"{folder}/model.json", {})
-        self.preprocessing.save(spark, f"{folder}/preprocessing.json")
-        PipelineModel(self.members).write().overwrite().save(f"{folder}/classifier")
-        files.write_note(spark, f"{folder}/model.json", {"name": self.name})
+        """Make this the model of ``folder``.
+
+        It is written to a new subfolder and only then named as the current one. So the earlier model
+        stays in service if the save is interrupted, and jobs that have loaded it are not disturbed.
+        """
+        version = f"model-{uuid.uuid4().hex}"
+        self.preprocessing.save(spark, f"{folder}/{version}/preprocessing")
+        PipelineModel(self.members).save(f"{folder}/{version}/classifier")
+        CommitLog(spark, folder).append({"name": self.name, "version": version})
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether ``folder`` holds a complete model."""
-        return bool(files.read_note(spark, f"{folder}/model.json"))
+        return bool(CommitLog(spark, folder).last().note)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DefaultModel:
-        """Load what :meth:`save` wrote."""
-        description = files.read_note(spark, f"{folder}/model.json")
-        if not description:
+        """Load the model that was last saved completely."""
+        current = CommitLog(spark, folder).last().note
+        if not current:
             raise FileNotFoundError(f"{folder} holds no completely saved model.")
-        preprocessing = PreprocessorModel.load(spark, f"{folder}/preprocessing.json")
-        return cls(description["name"], preprocessing, PipelineModel.load(f"{folder}/classifier").stages)
+        path = f"{folder}/{current['version']}"
+        preprocessing = PreprocessorModel.load(spark, f"{path}/preprocessing")
+        return cls(current["name"], preprocessing, PipelineModel.load(f"{path}/classifier").stages)
 
 
 def evaluate(scored: DataFrame, group: str) -> DataFrame:
@@ -106,15 +117,13 @@ def evaluate(scored: DataFrame, group: str) -> DataFrame:
     return probability_metrics(scored, group, "probability", LABEL, THRESHOLD)
 
 
-def _without_summary(model: Model, spark: SparkSession) -> Model:
-    """Detach a model's training summary.
+def _laid_out(vectors: DataFrame, sizes: ClassSizes) -> DataFrame:
+    """MLlib draws its row samples by position, so the rows are ordered by key and pinned.
 
-    The summary holds the session and would be sent to every scoring task. In Spark 4.1 that fails
-    once the session has run an ``Observation``.
+    Neither the input's order nor a lost executor then changes what a tree sees.
     """
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
+    partitions = sizes.partitions(settings.FIT_PARTITION_ROWS.get(vectors.sparkSession))
+    return checkpoint(vectors.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))
 
 
 @dataclass(frozen=True)
@@ -127,44 +136,26 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, rows: DataFrame, preprocessor: Preprocessor) -> TrainingSet:
-        """Fit the preprocessing and apply it, once for any number of classifiers.
-
-        MLlib draws its row samples by position. The vectors are therefore laid out by key and
-        checkpointed, so neither the input's order nor a lost executor changes what a tree sees.
-        """
+        """Fit the preprocessing and apply it, once for any number of classifiers."""
         preprocessing, sizes = run_concurrently(
             rows.sparkSession, lambda: preprocessor.fit(rows), lambda: class_sizes(rows)
         )
-        ordered = rows.repartition(sizes.partitions, APPLICANT).sortWithinPartitions(APPLICANT)
-        vectors = preprocessing.transform(ordered).select(APPLICANT, LABEL, FEATURES)
-        return cls(preprocessing, checkpoint(vectors), sizes)
+        vectors = preprocessing.transform(rows).select(APPLICANT, LABEL, FEATURES)
+        return cls(preprocessing, _laid_out(vectors, sizes), sizes)
+
+    def at_most(self, rows: int | None) -> TrainingSet:
+        """A seeded subset of so many rows with the same class shares, or this set if it has no more."""
+        if rows is None or self.sizes.rows <= rows:
+            return self
+        subset = self.vectors.where(stratified_part(self.vectors, APPLICANT, LABEL, Fraction(rows, self.sizes.rows)))
+        sizes = class_sizes(subset)
+        return TrainingSet(self.preprocessing, _laid_out(subset, sizes), sizes)
 
     def fit(self, classifier: Classifier) -> DefaultModel:
         """Train a classifier."""
-        self._require_rows()
-        weight = F.lit(list(classifier.class_weights(self.sizes)))[F.col(LABEL)]
-        examples = self.vectors.select(FEATURES, F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
-        members = [_without_summary(member, examples.sparkSession) for member in classifier.fit(examples, self.sizes)]
-        return DefaultModel(classifier.name, self.preprocessing, members)
-
-    def fit_ridge(self, penalty: float = 1.0) -> PipelineModel:
-        """Minimise the squared errors against labels of +1 and -1 plus ``penalty`` times the squared coefficients.
-
-        The model adds ``decision_score``, which is positive where it predicts a default.
-        """
-        self._require_rows()
-        # MLlib averages the errors and divides its penalty by the deviation of the target.
-        deviation = 2 * math.sqrt(self.sizes.negatives * self.sizes.positives) / self.sizes.rows
-        ridge = LinearRegression(
-            regParam=penalty * deviation / self.sizes.rows,
-            standardization=False,
-            maxIter=1000,
-            tol=1e-12,
-            predictionCol="decision_score",
-        )
-        model = ridge.fit(self.vectors.withColumn("label", 2.0 * F.col(LABEL) - 1))
-        return PipelineModel([self.preprocessing, _without_summary(model, self.vectors.sparkSession)])
-
-    def _require_rows(self) -> None:
         if not self.sizes.rows:
             raise ValueError("There are no labelled rows to train on.")
+        used = self.at_most(classifier.max_fit_rows)
+        weight = F.lit(list(classifier.class_weights(self.sizes)))[F.col(LABEL)]
+        examples = used.vectors.select(FEATURES, F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
+        return DefaultModel(classifier.name, self.preprocessing, classifier.fit(examples, used.sizes))

@@ -5,44 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
 from riskloom.functions.numbers import or_zero
-from riskloom.operators.encoding import learn_levels
+from riskloom.operators.columns import small_frame
+from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.scaling import learn_robust_scales
 from riskloom.sources import files
 
 FEATURES = "features"
 
+_SLOTS = (
+    "slot_no int, slot_name string, source_column string, slot_kind string, "
+    "centre double, spread double, is_fill boolean"
+)
 
-class Slot(NamedTuple):
-    """One entry of the input vector and what was learned for it."""
 
-    source_column: str
-    kind: str
-    centre: float | None = None
-    spread: float | None = None
-    category: str | None = None
-    is_fill: bool | None = None
+class NumberSlot(NamedTuple):
+    """An entry of the vector that holds ``(value - centre) / spread``, with ``fill`` standing in for a gap."""
 
-    @property
-    def name(self) -> str:
-        """The source column, followed for a category by ``=`` and its value."""
-        return self.source_column if self.category is None else f"{self.source_column}={self.category}"
+    column: str
+    fill: float = 0.0
+    centre: float = 0.0
+    spread: float = 1.0
 
 
 class Preprocessor(Estimator):
     """Learns from training rows how to build the ``features`` vector: numbers, then categories, then flags.
 
-    Numbers are filled with their exact median and scaled by median and interquartile range, so that
-    extreme incomes do not dominate; MLlib's own imputer and scaler only approximate these statistics.
-    Categories are filled with their most frequent value and one-hot encoded. Flags pass through.
-    ``zero_filled`` names further numbers in which a gap means "none"; they come first and keep their scale.
+    Numbers are filled with their exact median, or with 0 if ``zero_filled`` names them. They are then
+    scaled by median and interquartile range, so that extreme incomes do not dominate; MLlib's own imputer
+    and scaler only approximate these statistics. Categories are filled with their most frequent value and
+    one-hot encoded. Flags pass through.
     """
 
     def __init__(
@@ -53,71 +54,108 @@ class Preprocessor(Estimator):
         zero_filled: Sequence[str] = (),
     ):
         super().__init__()
+        if unknown := [name for name in zero_filled if name not in numbers]:
+            raise ValueError(f"Only numeric inputs can be filled with zero, not {', '.join(unknown)}.")
         self.numbers, self.categories, self.flags, self.zero_filled = numbers, categories, flags, zero_filled
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
-        scales, levels = run_concurrently(
+        zeroed = dataset.withColumns({name: or_zero(F.col(name)) for name in self.zero_filled})
+        scales, vocabulary = run_concurrently(
             dataset.sparkSession,
-            lambda: learn_robust_scales(dataset, self.numbers),
-            lambda: learn_levels(dataset, self.categories),
+            lambda: learn_robust_scales(zeroed, self.numbers),
+            lambda: Vocabulary.learn(dataset, self.categories),
         )
-        slots = [Slot(name, "numeric", centre=0.0, spread=1.0) for name in self.zero_filled]
-        slots += [Slot(name, "numeric", *scale) for name, scale in scales.items()]
-        for name, counts in levels.items():
-            mode = max(counts, key=counts.get, default=None)
-            slots += [Slot(name, "category", category=value, is_fill=value == mode) for value in counts]
-        return PreprocessorModel([*slots, *(Slot(name, "flag") for name in self.flags)])
+        numbers = [
+            NumberSlot(name, 0.0 if name in self.zero_filled else scale.centre, *scale)
+            for name, scale in scales.items()
+        ]
+        return PreprocessorModel(numbers, vocabulary, self.flags)
 
 
 class PreprocessorModel(Model):
-    """Adds ``features`` to any rows that have the source columns. An unseen category sets no slot."""
+    """Adds ``features`` to any rows that have the source columns. An unseen category sets no slot.
+
+    The categories' values stay in a table and are looked up by joining, so there may be any number of them.
+    """
 
-    def __init__(self, slots: Sequence[Slot]):
+    def __init__(self, numbers: Sequence[NumberSlot], vocabulary: Vocabulary, flags: Sequence[str]):
         super().__init__()
-        self.slots = list(slots)
+        self.numbers, self.vocabulary, self.flags = list(numbers), vocabulary, list(flags)
+
+    @property
+    def size(self) -> int:
+        """The length of the vector."""
+        return len(self.numbers) + sum(shape.size for shape in self.vocabulary.shapes.values()) + len(self.flags)
+
+    def slots(self) -> DataFrame:
+        """One row per entry of the vector, with what was learned for it."""
+        listed = [(no, slot.column, slot.column, "numeric", *slot[2:], None) for no, slot in enumerate(self.numbers)]
+        first_flag = self.size - len(self.flags)
+        listed += [(no, name, name, "flag", None, None, None) for no, name in enumerate(self.flags, first_flag)]
+        categories = self.vocabulary.entries().select(
+            (F.col("position") + len(self.numbers)).alias("slot_no"),
+            F.concat_ws("=", "column_name", "value").alias("slot_name"),
+            F.col("column_name").alias("source_column"),
+            F.lit("category").alias("slot_kind"),
+            F.col("is_mode").alias("is_fill"),
+        )
+        return small_frame(categories.sparkSession, listed, _SLOTS).unionByName(categories, allowMissingColumns=True)
+
+    def named(self, values: np.ndarray) -> DataFrame:
+        """``slot_no``, ``slot_name`` and ``value`` for an array with one number per slot."""
+        slots = self.slots().select("slot_no", "slot_name")
+        numbered = pa.table({"slot_no": np.arange(len(values), dtype=np.int32), "value": values})
+        return slots.join(slots.sparkSession.createDataFrame(numbered), "slot_no")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write everything that was learned to one readable JSON file."""
-        files.write_note(spark, path, {"slots": [slot._asdict() for slot in self.slots]})
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write everything that was learned. The description comes last, so a half-saved state never loads."""
+        files.write_note(spark, f"{folder}/description.json", {})
+        self.vocabulary.save(f"{folder}/categories")
+        description = {"numbers": self.numbers, "categories": self.vocabulary.shapes, "flags": self.flags}
+        files.write_note(spark, f"{folder}/description.json", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> PreprocessorModel:
+    def load(cls, spark: SparkSession, folder: str) -> PreprocessorModel:
         """Read what :meth:`save` wrote."""
-        saved = files.read_note(spark, path)
+        saved = files.read_note(spark, f"{folder}/description.json")
         if not saved:
-            raise FileNotFoundError(f"{path} holds no completely saved preprocessing.")
-        return cls([Slot(**fields) for fields in saved["slots"]])
-
-    def _slots_of(self, kind: str) -> list[Slot]:
-        return [slot for slot in self.slots if slot.kind == kind]
+            raise FileNotFoundError(f"{folder} holds no completely saved preprocessing.")
+        vocabulary = Vocabulary.load(spark, f"{folder}/categories", saved["categories"])
+        return cls([NumberSlot(*fields) for fields in saved["numbers"]], vocabulary, saved["flags"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers, categories, flags = map(self._slots_of, ("numeric", "category", "flag"))
-        encoded = _with_indicators(dataset, categories) if categories else dataset
-        blocks = {
-            "_numbers": (_scaled(numbers), len(numbers)),
-            "_categories": (F.col("_indicators"), len(categories)),
-            "_flags": (_scaled([slot._replace(centre=0.0, spread=1.0) for slot in flags]), len(flags)),
-        }
-        present = {name: _sized(block, name, size) for name, (block, size) in blocks.items() if size}
+        encoded, indicators = self._with_indicators(dataset)
+        flags = [NumberSlot(name) for name in self.flags]
+        blocks = [(_scaled(self.numbers), len(self.numbers)), *indicators, (_scaled(flags), len(flags))]
+        present = {f"_block{no}": _sized(block, f"_block{no}", size) for no, (block, size) in enumerate(blocks) if size}
         assembler = VectorAssembler(inputCols=list(present), outputCol=FEATURES)
-        assembled = assembler.transform(encoded.select("*", *present.values()))
-        return assembled.select(*dataset.columns, _sized(F.col(FEATURES), FEATURES, len(self.slots)))
-
-
-def _scaled(slots: Sequence[Slot]) -> Column:
-    """The vector of the slots' scaled values. A gap takes the value on which its column is centred, which gives 0."""
-    values = F.array(*(F.col(slot.source_column).cast("double") for slot in slots))
-    centres, spreads = F.lit([slot.centre for slot in slots]), F.lit([slot.spread for slot in slots])
-    return array_to_vector(F.transform(values, lambda value, at: or_zero((value - centres[at]) / spreads[at])))
-
-
-def _with_indicators(df: DataFrame, slots: Sequence[Slot]) -> DataFrame:
-    """Add ``_indicators``, the sparse one-hot vector of all category columns, by looking up each row's slot names."""
-    fills = {slot.source_column: slot.category for slot in slots if slot.is_fill}
-    names = F.array(*(F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(fill))) for name, fill in fills.items()))
-    encoder = CountVectorizerModel.from_vocabulary([slot.name for slot in slots], "_slot_names", "_indicators")
-    return encoder.transform(df.withColumn("_slot_names", names))
+        assembled = assembler.transform(encoded.select(*dataset.columns, *present.values()))
+        return assembled.select(*dataset.columns, _sized(F.col(FEATURES), FEATURES, self.size))
+
+    def _with_indicators(self, df: DataFrame) -> tuple[DataFrame, list[tuple[Column, int]]]:
+        """Add one sparse one-hot vector per category column, and return these with their sizes."""
+        sizes = {name: shape.size for name, shape in self.vocabulary.shapes.items() if shape.size}
+        if not sizes:
+            return df, []
+        # An unseen value takes a last, extra code, which the encoder drops. Told the sizes, it needs no pass to fit.
+        codes = {
+            f"_{name}_slot": F.coalesce(self.vocabulary.filled_code(name), F.lit(size)).alias(
+                f"_{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            )
+            for name, size in sizes.items()
+        }
+        coded = self.vocabulary.with_codes(df).select(*df.columns, *codes.values())
+        vectors = [f"_{name}_indicators" for name in sizes]
+        encoded = OneHotEncoder(inputCols=list(codes), outputCols=vectors).fit(coded).transform(coded)
+        return encoded, list(zip(map(F.col, vectors), sizes.values(), strict=True))
+
+
+def _scaled(slots: Sequence[NumberSlot]) -> Column:
+    """The vector of the slots' filled and scaled values."""
+    values = F.array(*(F.col(slot.column).cast("double") for slot in slots))
+    fills, centres, spreads = (F.lit([slot[field] for slot in slots]) for field in (1, 2, 3))
+    scaled = F.transform(values, lambda value, at: (F.coalesce(value, fills[at]) - centres[at]) / spreads[at])
+    return array_to_vector(scaled)
 
 
 def _sized(vector: Column, name: str, size: int) -> Column:

@@ -1,23 +1,29 @@
 """Learning vocabularies of category columns, and turning categories into numbers.
 
 A free-text column can have as many values as rows, so a vocabulary is a table and is applied by
-joining. It is brought into memory only where each value becomes a column or a model input.
+joining. It is brought into memory only where each value becomes a column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import flag
-from riskloom.operators.joins import balanced_join
+from riskloom.operators.columns import small_frame
+from riskloom.operators.joins import HotKeys, balanced_join
 from riskloom.operators.ordering import number_within
-from riskloom.workspace import materialize_parts
+from riskloom.sources.formats import write_parquet
+from riskloom.workspace import materialize
 
-# More indicators than this fit neither a table's schema nor a model's coefficient vector.
-MAX_INDICATORS = 250_000
+# No table format holds more columns than this in practice.
+MAX_DUMMY_COLUMNS = 250_000
+
+_ENTRIES = "value string, row_count long, code int, column_name string"
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,50 +42,75 @@ def learn_modes(training: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(_present_counts(training, columns).groupBy("column_name").agg(first).collect())
 
 
-def learn_levels(training: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    """Each column's values in code-point order, with their frequencies. Too many values are an error."""
-    levels = {name: {} for name in columns}
-    found = _present_counts(training, columns).limit(MAX_INDICATORS + 1).collect() if columns else []
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(columns)} hold over {MAX_INDICATORS:,} values, too many for one indicator each.")
-    for name, value, row_count in sorted(found):
-        levels[name][value] = row_count
-    return levels
-
-
 def fill_nulls(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Replace the nulls of the named columns."""
     return df.fillna(dict(values)) if values else df
 
 
+class Shape(NamedTuple):
+    """How many values a column has, and the code of the most frequent one; ties go to the smallest."""
+
+    size: int = 0
+    mode_code: int | None = None
+
+
 class Vocabulary:
     """The distinct training values of text columns, each numbered from 0 in code-point order."""
 
-    def __init__(self, training: DataFrame, columns: Sequence[str]):
-        self._columns = list(columns)
+    def __init__(self, table: DataFrame, shapes: Mapping[str, Shape]):
+        self._table, self.shapes = table, dict(shapes)
+
+    @classmethod
+    def learn(cls, training: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        """Number the values of the columns. Only one row per column is collected."""
+        if not columns:
+            return cls(small_frame(training.sparkSession, [], _ENTRIES), {})
         numbered = number_within(_present_counts(training, columns), "column_name", ["value"], "code")
-        self._table = numbered.withColumn("code", (F.col("code") - 1).cast("int"))
+        table = materialize(numbered.withColumn("code", (F.col("code") - 1).cast("int")))
+        mode = F.min_by("code", F.struct(-F.col("row_count"), "code"))
+        found = {row[0]: Shape(*row[1:]) for row in table.groupBy("column_name").agg(F.count("*"), mode).collect()}
+        return cls(table, {name: found.get(name, Shape()) for name in columns})
+
+    def save(self, path: str) -> None:
+        """Write the table of values; ``shapes`` is for the caller to keep."""
+        write_parquet(self._table, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, shapes: Mapping[str, Sequence[int]]) -> Vocabulary:
+        """Open what :meth:`save` wrote."""
+        return cls(spark.read.schema(_ENTRIES).parquet(path), {name: Shape(*shape) for name, shape in shapes.items()})
+
+    def entries(self) -> DataFrame:
+        """Per ``column_name`` and ``value``: its ``position`` among the values of all columns, and ``is_mode``."""
+        starts = accumulate((shape.size for shape in self.shapes.values()), initial=0)
+        blocks = [(name, start, shape.mode_code) for (name, shape), start in zip(self.shapes.items(), starts)]
+        blocks = small_frame(self._table.sparkSession, blocks, "column_name string, start int, mode_code int")
+        return self._table.join(F.broadcast(blocks), "column_name").selectExpr(
+            "column_name", "value", "start + code AS position", "code = mode_code AS is_mode"
+        )
 
     def with_codes(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for each column; it is null for a null or unseen value."""
-        for name, entries in materialize_parts(self._table, "column_name", self._columns).items():
-            codes = entries.select(F.col("value").alias(name), F.col("code").alias(f"{name}_code"))
-            df = balanced_join(df, codes, on=[name])
-        return df
+        # All columns look their values up in the same table, so that Spark broadcasts or shuffles it only once.
+        codes = self._table.select(F.concat_ws("=", "column_name", "value"), "code")
+        coded = df
+        for name in self.shapes:
+            entry = F.concat(F.lit(f"{name}="), name).alias("_entry")
+            lookup, hot = codes.toDF("_entry", f"{name}_code"), HotKeys(df.select(entry), ["_entry"])
+            coded = balanced_join(coded.select("*", entry), lookup, on=["_entry"], hot=hot).drop("_entry")
+        return coded
+
+    def filled_code(self, column: str) -> Column:
+        """After :meth:`with_codes`: a column's code, with that of its most frequent value for a null."""
+        return F.when(F.isnull(column), self.shapes[column].mode_code).otherwise(F.col(f"{column}_code"))
 
     def with_indicators(self, df: DataFrame) -> DataFrame:
         """Add ``indicators``, one 0/1 entry per value of each column, and ``unseen_count``, the columns without a 1.
 
         A null counts as the column's most frequent value.
         """
-        mode = F.min_by("code", F.struct(-F.col("row_count"), "code"))
-        shapes = {row[0]: row[1:] for row in self._table.groupBy("column_name").agg(F.count("*"), mode).collect()}
-        blocks, unseen = [], F.lit(0)
-        for name in self._columns:
-            size, mode_code = shapes.get(name, (0, None))
-            code = F.when(F.isnull(name), mode_code).otherwise(F.col(f"{name}_code"))
-            blocks.append(_indicator_block(code, size))
-            unseen += flag(code.isNull())
+        blocks = (_indicator_block(self.filled_code(name), shape.size) for name, shape in self.shapes.items())
+        unseen = sum((flag(self.filled_code(name).isNull()) for name in self.shapes), F.lit(0))
         return self.with_codes(df).withColumns({"indicators": F.concat(*blocks), "unseen_count": unseen})
 
 
@@ -91,12 +122,18 @@ def _indicator_block(code: Column, size: int) -> Column:
 
 
 def dummy_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The values that get an indicator: all but each column's first, which the others imply."""
-    return {name: list(counts)[1:] for name, counts in learn_levels(df, columns).items()}
+    """The values that get a column, in code-point order: all but each column's first, which the others imply."""
+    found = sorted(_present_counts(df, columns).limit(MAX_DUMMY_COLUMNS + 1).collect())
+    if len(found) > MAX_DUMMY_COLUMNS:
+        raise ValueError(f"{', '.join(columns)} hold over {MAX_DUMMY_COLUMNS:,} values, too many for a column each.")
+    return {name: [row.value for row in found if row.column_name == name][1:] for name in columns}
 
 
 def with_dummy_columns(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace each category column by 0/1 columns named ``<column>_<value>``."""
+    """Replace each category column by 0/1 columns named ``<column>_<value>``.
+
+    Names may differ only in case; writing or reading such a table needs ``spark.sql.caseSensitive``.
+    """
     kept = [name for name in df.columns if name not in levels]
     places = {name: F.array_position(F.lit(list(values)), F.col(name)) for name, values in levels.items() if values}
     # There may be thousands of indicators, and as SQL text they reach Spark far faster than as Column objects.

@@ -18,6 +18,7 @@ from riskloom.operators.ordering import running_totals
 
 # The cells of a confusion matrix, each with its actual and its predicted label.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+SUMMARY_METRICS = ("precision", "recall", "f1", "roc_auc", "average_precision")
 
 
 def score_curve(df: DataFrame, group: str, score: str, label: str) -> DataFrame:

@@ -120,6 +120,18 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def count_repeats(df: DataFrame, key: str) -> tuple[int, int]:
+    """The two counts of :func:`repeated_rows` for a table whose key is never null and seldom repeats.
+
+    Only the keys are shuffled, and whole rows are compared just for the keys that repeat.
+    """
+    per_key = df.groupBy(key).count()
+    rows, keys = per_key.agg(or_zero(F.sum("count")), F.count("*")).first()
+    if rows == keys:
+        return rows, 0
+    return rows, repeated_rows(df.join(per_key.where(F.col("count") > 1), key, "left_semi")).first().duplicate_rows
+
+
 def duplicates(tables: Tables) -> DataFrame:
     """:func:`repeated_rows` of each table."""
     return _per_table(tables, repeated_rows)

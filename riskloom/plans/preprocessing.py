@@ -15,8 +15,9 @@ from riskloom.credit.applications import FORM_CATEGORIES, FORM_NUMBERS, labelled
 from riskloom.ml.models import form_preprocessor, full_preprocessor
 from riskloom.ml.preprocessing import FEATURES
 from riskloom.operators import encoding, scaling
-from riskloom.operators.columns import normalize_labels, small_frame
+from riskloom.operators.columns import normalize_labels
 from riskloom.plans.inputs import form_table, labelled_features
+from riskloom.session import spark_settings
 from riskloom.sources.formats import write_parquet
 from riskloom.sources.schemas import APPLICANT, LABEL, REQUEST
 from riskloom.sources.tables import read_requests, read_sources, read_table
@@ -72,14 +73,14 @@ def standard_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's categories as one vector of indicators over the training vocabulary."""
     training, requests = _cleaned_categories(spark, data_dir)
-    encoded = encoding.Vocabulary(training, FORM_CATEGORIES).with_indicators(requests)
+    encoded = encoding.Vocabulary.learn(training, FORM_CATEGORIES).with_indicators(requests)
     return encoded.select(REQUEST, "indicators", "unseen_count")
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's categories as their positions in the sorted training vocabulary."""
     training, requests = _cleaned_categories(spark, data_dir)
-    encoded = encoding.Vocabulary(training, FORM_CATEGORIES).with_codes(requests)
+    encoded = encoding.Vocabulary.learn(training, FORM_CATEGORIES).with_codes(requests)
     return encoded.select(REQUEST, *(f"{name}_code" for name in FORM_CATEGORIES))
 
 
@@ -87,7 +88,8 @@ def dummy_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the cleaned table with named 0/1 columns in place of five categories, and return those that are set."""
     cleaned = materialize(features.cleaned_table(read_sources(spark, data_dir)))
     levels = encoding.dummy_levels(cleaned, DUMMY_CATEGORIES)
-    write_parquet(encoding.with_dummy_columns(cleaned, levels), f"{output_folder(spark, out_dir)}/dummy_encoded")
+    with spark_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        write_parquet(encoding.with_dummy_columns(cleaned, levels), f"{output_folder(spark, out_dir)}/dummy_encoded")
     indicator_count = F.lit(sum(map(len, levels.values())))
     return cleaned.select(
         APPLICANT, encoding.active_dummies(levels).alias("active_indicators"), indicator_count.alias("indicator_count")
@@ -105,13 +107,5 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Fit and save the full model's preprocessing, and return every slot of its vector with what was learned."""
     rows = labelled_features(spark, data_dir)
     model = full_preprocessor(rows).fit(rows)
-    model.save(spark, f"{output_folder(spark, out_dir)}/preprocessing.json")
-    slots = [
-        (number, slot.name, slot.source_column, slot.kind, slot.centre, slot.spread, slot.is_fill)
-        for number, slot in enumerate(model.slots)
-    ]
-    schema = (
-        "slot_no int, slot_name string, source_column string, slot_kind string, "
-        "centre double, spread double, is_fill boolean"
-    )
-    return small_frame(spark, slots, schema)
+    model.save(spark, f"{output_folder(spark, out_dir)}/preprocessing")
+    return model.slots()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,53 +13,68 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import run_concurrently
 from riskloom.credit.applications import FORM_NUMBERS, labelled
 from riskloom.ml import experiments
-from riskloom.ml.classifiers import CLASSIFIERS, Boosting, Classifier, Forest, Logistic
+from riskloom.ml.classifiers import CLASSIFIERS, Boosting, Classifier, Forest, Logistic, Ridge
 from riskloom.ml.experiments import IMPORTANCE_FOREST
 from riskloom.ml.models import TrainingSet, form_preprocessor, full_preprocessor
 from riskloom.ml.oversampling import synthetic_defaulters
 from riskloom.ml.preprocessing import FEATURES, Preprocessor
-from riskloom.ml.splits import side, with_folds, with_split, with_validation
+from riskloom.ml.run_log import Run, log_runs
+from riskloom.ml.splits import FOLDS, side, with_folds, with_split, with_validation
 from riskloom.operators.columns import small_frame
-from riskloom.operators.metrics import CELLS
+from riskloom.operators.metrics import CELLS, SUMMARY_METRICS
 from riskloom.plans.inputs import form_table, labelled_features, read_latest
+from riskloom.settings import SEED
 from riskloom.sources import files
 from riskloom.sources.formats import write_parquet
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.workspace import materialize, output_folder
 
 TOP_FEATURES = 15
-TUNING_TRIALS = 6
+TUNING_TRIALS = tuple(experiments.draw_boosting_settings(6))
+LEADERBOARD = (Ridge(), Forest(), Boosting())
 # 7.3 is the documented number of good payers per defaulter.
 QUICK_START = Boosting(row_share=1.0, column_share=1.0, positive_weight=7.3)
 
 _SCORED = (APPLICANT, LABEL, "split", "probability", "prediction")
 
 
-def score_with_holdout(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
-    """Train a classifier on the training side of the feature table and score both sides."""
+def _score_both_sides(rows: DataFrame, classifier: Classifier, preprocessor: Preprocessor) -> DataFrame:
+    """Train on the training side and score all rows. Without training rows, either outcome counts as equally likely."""
+    training = TrainingSet.prepare(side(rows, "train"), preprocessor)
+    if not training.sizes.rows:
+        return rows.withColumns({"probability": F.lit(0.5), "prediction": F.lit(0)}).select(*_SCORED)
+    return training.fit(classifier).score(rows).select(*_SCORED)
+
+
+def score_with_holdout(
+    spark: SparkSession, data_dir: str, classifier: Classifier, zero_filled: Sequence[str] = ()
+) -> DataFrame:
+    """Train a classifier on the training side of the feature table and score both sides.
+
+    Gaps in the numbers that ``zero_filled`` names count as 0, and those in the others as the median.
+    """
     rows = with_split(labelled_features(spark, data_dir))
-    return experiments.fit_on_training_side(rows, classifier, full_preprocessor(rows)).score(rows).select(*_SCORED)
+    return _score_both_sides(rows, classifier, full_preprocessor(rows, zero_filled))
 
 
-def logistic_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_regression_holdout(spark: SparkSession, data_dir: str, zero_filled: Sequence[str] = ()) -> DataFrame:
     """Every labelled applicant scored by a class-balanced logistic regression that never saw the test side."""
-    return score_with_holdout(spark, data_dir, Logistic())
+    return score_with_holdout(spark, data_dir, Logistic(), zero_filled)
 
 
-def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_holdout(spark: SparkSession, data_dir: str, classifier: Forest = Forest()) -> DataFrame:
     """Every labelled applicant scored by a class-balanced random forest that never saw the test side."""
-    return score_with_holdout(spark, data_dir, Forest())
+    return score_with_holdout(spark, data_dir, classifier)
 
 
-def gradient_boosting_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_boosting_holdout(spark: SparkSession, data_dir: str, classifier: Boosting = Boosting()) -> DataFrame:
     """Every labelled applicant scored by boosted trees, with defaulters weighted up, that never saw the test side."""
-    return score_with_holdout(spark, data_dir, Boosting())
+    return score_with_holdout(spark, data_dir, classifier)
 
 
 def quick_start_model(spark: SparkSession, data_dir: str, classifier: Classifier = QUICK_START) -> DataFrame:
     """The shortest way to a model: boosted trees on eleven fields of the form, scored on both sides of a split."""
-    rows = with_split(form_table(spark, data_dir))
-    return experiments.fit_on_training_side(rows, classifier, form_preprocessor()).score(rows).select(*_SCORED)
+    return _score_both_sides(with_split(form_table(spark, data_dir)), classifier, form_preprocessor())
 
 
 def _publish_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
@@ -69,9 +86,9 @@ def _publish_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None)
         terms, scored = model.coefficients(), model.score(rows)
     else:
         # With a single class the loss has no minimum, so there is nothing to publish.
-        terms, scored = {}, rows.limit(0).withColumn("probability", F.lit(None).cast("double"))
-    table = small_frame(spark, terms.items(), "term string, coefficient double")
-    return write_parquet(table.coalesce(1), f"{output_folder(spark, out_dir)}/scorecard"), scored
+        terms = small_frame(spark, [], "term string, coefficient double")
+        scored = rows.limit(0).withColumn("probability", F.lit(None).cast("double"))
+    return write_parquet(terms, f"{output_folder(spark, out_dir)}/scorecard"), scored
 
 
 def logistic_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,8 +106,8 @@ def scorecard_coefficients(spark: SparkSession, data_dir: str, out_dir: str | No
 def ridge_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision scores of a linear ridge classifier on the form: the baseline that other models have to beat."""
     forms = form_table(spark, data_dir)
-    model = TrainingSet.prepare(labelled(forms), form_preprocessor()).fit_ridge()
-    return model.transform(forms).select(APPLICANT, LABEL, "decision_score")
+    model = TrainingSet.prepare(labelled(forms), form_preprocessor()).fit(Ridge())
+    return model.decision_scores(forms).select(APPLICANT, LABEL, "decision_score")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +116,14 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str, model: str = Logistic.name) -> DataFrame:
-    """Check one of the three models against the acceptance bar: a mean ROC AUC of 0.80 over five folds."""
+    """Check one of the models against the acceptance bar: a mean ROC AUC of 0.80 over five folds."""
     return experiments.cross_validate(labelled_features(spark, data_dir), CLASSIFIERS[model])
 
 
 def cv_feature_importance(spark: SparkSession, data_dir: str, forest: Forest = IMPORTANCE_FOREST) -> DataFrame:
     """The fifteen model inputs that forests rely on most, averaged over five folds of the training side."""
-    ranking = experiments.rank_slots(side(with_split(labelled_features(spark, data_dir)), "train"), forest)
-    top = [(rank, *slot) for rank, slot in enumerate(ranking[:TOP_FEATURES], start=1)]
+    ranking = experiments.top_slots(side(with_split(labelled_features(spark, data_dir)), "train"), TOP_FEATURES, forest)
+    top = [(rank, *slot) for rank, slot in enumerate(ranking, start=1)]
     return small_frame(spark, top, "importance_rank int, slot_name string, mean_importance double")
 
 
@@ -115,24 +132,35 @@ def select_features(spark: SparkSession, data_dir: str, forest: Forest = IMPORTA
     rows = with_split(labelled_features(spark, data_dir))
     training = side(rows, "train")
     ranking, preprocessing = run_concurrently(
-        spark, lambda: experiments.rank_slots(training, forest), lambda: full_preprocessor(rows).fit(training)
+        spark,
+        lambda: experiments.top_slots(training, TOP_FEATURES, forest),
+        lambda: full_preprocessor(rows).fit(training),
     )
-    chosen = [name for name, _ in ranking[:TOP_FEATURES]]
-    positions = {slot.name: position for position, slot in enumerate(preprocessing.slots)}
-    arrays = preprocessing.transform(rows).withColumn(FEATURES, vector_to_array(FEATURES))
-    values = F.array(*(F.col(FEATURES)[positions[name]] for name in chosen))
-    return arrays.select(APPLICANT, LABEL, "split", F.lit(chosen).alias("slot_names"), values.alias("slot_values"))
+    chosen = [name for name, _ in ranking]
+    positions = dict(preprocessing.slots().where(F.col("slot_name").isin(chosen))["slot_name", "slot_no"].collect())
+    slicer = VectorSlicer(inputCol=FEATURES, outputCol="chosen", indices=[positions[name] for name in chosen])
+    names, values = F.lit(chosen).alias("slot_names"), vector_to_array("chosen").alias("slot_values")
+    return slicer.transform(preprocessing.transform(rows)).select(APPLICANT, LABEL, "split", names, values)
+
 
+def _tune(rows: DataFrame, folder: str, candidates: Sequence[Boosting]) -> list[experiments.Trial]:
+    """Run and log the trials, and save the best settings in the form that the staged run accepts."""
+    trials = experiments.run_trials(rows, candidates)
+    log_runs(rows.sparkSession, f"{folder}/run_log", [trial.as_run(rows.columns) for trial in trials])
+    best = experiments.best_of(trials).classifier
+    files.write_note(rows.sparkSession, f"{folder}/best_settings.json", {best.name: asdict(best)})
+    return trials
 
-def tune_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def tune_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, candidates: Sequence[Boosting] = TUNING_TRIALS
+) -> DataFrame:
     """A seeded random search over the boosted model's settings. Only the winner is saved and meets the test side."""
-    rows = with_validation(with_split(labelled_features(spark, data_dir)))
-    trials = experiments.run_trials(rows, experiments.draw_boosting_settings(TUNING_TRIALS))
+    rows, folder = with_validation(with_split(labelled_features(spark, data_dir))), output_folder(spark, out_dir)
+    trials = _tune(rows, folder, candidates)
     best = experiments.best_of(trials)
     test_auc = best.measured_on(side(rows, "test")).metric("test", "roc_auc")
-    folder = f"{output_folder(spark, out_dir)}/tuned_model"
-    best.model.save(spark, folder)
-    files.write_note(spark, f"{folder}/settings.json", asdict(best.classifier))
+    best.model.save(spark, f"{folder}/tuned_model")
 
     def line(number: int, trial: experiments.Trial) -> tuple:
         settings = trial.classifier.rounds, trial.classifier.max_depth, trial.classifier.learning_rate
@@ -147,6 +175,34 @@ def tune_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def model_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    classifiers: Sequence[Classifier] = LEADERBOARD,
+    candidates: Sequence[Boosting] = TUNING_TRIALS,
+) -> DataFrame:
+    """Tune boosting, then rank ridge, forest, boosting and tuned boosting on the same five folds, logging every run."""
+    features, folder = labelled_features(spark, data_dir), output_folder(spark, out_dir)
+    tuned = experiments.best_of(_tune(with_validation(with_split(features)), folder, candidates)).classifier
+    compared = {classifier.name: classifier for classifier in classifiers} | {"tuned_boosting": tuned}
+    folds = materialize(experiments.fold_metrics(features, compared))
+    metrics = {name: {} for name in compared}
+    for row in folds.collect():
+        metrics[row.model] |= {f"fold_{row.fold}_{name}": row[name] for name in SUMMARY_METRICS}
+    runs = (
+        Run(name, {"model_name": name, "seed": SEED, "folds": FOLDS}, asdict(classifier), metrics[name])
+        for name, classifier in compared.items()
+    )
+    log_runs(spark, f"{folder}/run_log", runs)
+    return write_parquet(experiments.leaderboard(folds), f"{folder}/leaderboard")
+
+
+def compare_missing_value_handling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the logistic model does when missing numbers are filled with the median, filled with zero, or dropped."""
+    return experiments.compare_gap_strategies(with_split(labelled_features(spark, data_dir)))
+
+
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's ROC AUC as its training set grows, to see whether more data would help."""
     return experiments.learning_curve(with_validation(with_split(labelled_features(spark, data_dir))))
@@ -162,4 +218,4 @@ def compare_imbalance_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_split(form_table(spark, data_dir))
     metrics = experiments.compare_imbalance_strategies(rows, Preprocessor(FORM_NUMBERS))
     test_rows = (F.col("positives") + F.col("negatives")).alias("test_rows")
-    return metrics.select("strategy", test_rows, *CELLS, "precision", "recall", "f1", "roc_auc", "average_precision")
+    return metrics.select("strategy", test_rows, *CELLS, *SUMMARY_METRICS)

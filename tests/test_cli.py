@@ -3,11 +3,13 @@
 import json
 import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli
+from riskloom.ml.classifiers import Boosting, Ridge
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,3 +45,12 @@ def test_one_stage_runs_only_after_the_one_before(tiny_dir, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["collect"]["columns"] == 32
     cli.main([*command, "clean"])
     assert (tmp_path / "cleaned" / "_SUCCESS").exists()
+
+
+def test_model_settings_come_from_a_file(tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text('{"gradient_boosting": {"rounds": 60, "max_depth": 2}}')
+    options = ["--models", "gradient_boosting", "ridge", "--model-settings", str(settings)]
+    with mock.patch.object(cli.stages, "StagedRun") as staged:
+        cli.main(["run_all_stages", "--data", "in", "--out", "out", *options])
+    assert staged.call_args.args[1:] == ("in", "out", [Boosting(rounds=60, max_depth=2), Ridge()])

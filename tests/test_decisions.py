@@ -1,22 +1,27 @@
 """Scoring and deciding new applications with a saved model."""
 
+import math
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.ml.models import DefaultModel
-from riskloom.plans import decisions
+from riskloom.plans import decisions, monitoring
 from riskloom.plans.decisions_sql import ELIGIBILITY
 from riskloom.plans.history_sql import REQUEST_FEATURES
+from riskloom.plans.inputs import describe_requests, labelled_features
 from riskloom.sources.tables import read_requests
-from tests.helpers import as_pandas, assert_same_table, run_sql
+from tests.helpers import as_pandas, assert_same_table, rank_sum_auc, run_sql
 
 
 @pytest.fixture(scope="module")
 def model_dir(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("model")
     decisions.scoring_model(spark, sample_dir, str(folder), None)
-    return f"{folder}/best_model"
+    assert not (folder / "best_model").exists()
+    return f"{folder}/fallback_model"
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "bare_dir", "empty_dir"])
@@ -39,8 +44,8 @@ def test_risk_rises_with_debt_and_falls_with_the_credit_score(spark, sample_dir,
 def test_a_score_does_not_depend_on_other_requests(spark, awkward_dir, model_dir):
     model, requests = DefaultModel.load(spark, model_dir), read_requests(spark, awkward_dir)
     few = F.col("request_id") < 20
-    alone = decisions.score_requests(requests.where(few), awkward_dir, model)
-    assert_same_table(alone, decisions.score_requests(requests, awkward_dir, model).where(few))
+    alone = decisions.score_requests(describe_requests(requests.where(few), awkward_dir), model)
+    assert_same_table(alone, decisions.score_requests(describe_requests(requests, awkward_dir), model).where(few))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -62,3 +67,22 @@ def test_knock_outs_come_before_the_threshold(spark, model_dir, bare_dir, tmp_pa
 def test_a_named_model_has_to_exist(spark, bare_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no completely saved model"):
         decisions.batch_score_requests(spark, bare_dir, model_dir=str(tmp_path))
+
+
+def test_the_evaluation_follows_from_the_written_test_scores(spark, sample_dir, model_dir, tmp_path):
+    lines = monitoring.evaluate_saved_model(spark, sample_dir, str(tmp_path), model_dir).collect()
+    scores = pq.read_table(tmp_path / "test_scores").to_pandas().assign(total=None)
+    scores.flag_primo_demandeur = scores.flag_primo_demandeur.map({True: "true", False: "false"})
+    segments = {
+        (breakdown, segment if isinstance(segment, str) else None): rows
+        for breakdown, column in {"total": "total", **monitoring.BREAKDOWNS}.items()
+        for segment, rows in scores.groupby(column, dropna=False)
+    }
+    assert len(scores) == math.ceil(labelled_features(spark, sample_dir).count() / 5) and rank_sum_auc(scores) >= 0.80
+    assert len(lines) == len(segments)
+    for line in lines:
+        rows = segments[line.breakdown, line.segment]
+        flagged, bad = rows.probability > 0.5, rows.defaut_paiement == 1
+        cells = [(a & b).sum() for a in (flagged, ~flagged) for b in (bad, ~bad)]
+        assert [line.test_rows, line.tp, line.fp, line.fn, line.tn] == [len(rows), *cells]
+        assert line.roc_auc == (pytest.approx(rank_sum_auc(rows)) if bad.nunique() == 2 else None)

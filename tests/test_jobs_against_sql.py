@@ -16,6 +16,8 @@ from riskloom.plans import (
     history_sql,
     ingestion,
     ingestion_sql,
+    monitoring,
+    monitoring_sql,
     preprocessing,
     preprocessing_sql,
     profiles,
@@ -95,6 +97,7 @@ SQL_OF = {
     decisions.eligibility_decisions: decisions_sql.ELIGIBILITY,
     decisions.lender_threshold_backtest: decisions_sql.THRESHOLD_BACKTEST,
     decisions.refusal_rate_by_segment: decisions_sql.REFUSALS_BY_SEGMENT,
+    monitoring.monthly_input_drift: monitoring_sql.INPUT_DRIFT,
     streams.stream_ingest_credit_csv: streams_sql.DELIVERED_CREDITS,
     streams.stream_latest_submission: quality_sql.LATEST_SUBMISSIONS,
     streams.stream_monthly_default_rate: streams_sql.MONTHLY_RATES_BY_COUNTRY,

@@ -1,24 +1,37 @@
 """Models against direct solutions in NumPy, held-out accuracy, and the laws that keep test rows out of training."""
 
+import inspect
+import json
 import math
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from riskloom.ml import experiments
-from riskloom.ml.classifiers import Boosting, Forest, Logistic
+from riskloom.ml.classifiers import Boosting, ClassSizes, ConvergenceWarning, Forest, Logistic, Ridge, with_settings
 from riskloom.ml.models import DefaultModel, TrainingSet, form_preprocessor, full_preprocessor
 from riskloom.ml.preprocessing import Preprocessor, PreprocessorModel
+from riskloom.ml.run_log import read_run_log
 from riskloom.ml.splits import side, with_split, with_validation
 from riskloom.operators.columns import small_frame
-from riskloom.plans import preprocessing, training
+from riskloom.plans import preprocessing, stages, training
 from riskloom.plans.inputs import form_table, labelled_features
 from riskloom.plans.preprocessing_sql import FORM_VECTORS
 from riskloom.plans.shared_sql import LATEST
+from tests import awkward_data
 from tests.helpers import Stop, as_pandas, assert_same_table, rank_sum_auc, run_sql, stopping_before_note
 
+pytestmark = pytest.mark.filterwarnings("error::riskloom.ml.classifiers.ConvergenceWarning")
+
+SIZES = ["small", "full size"]
+SMALL_SPACE = {"rounds": (4, 8), "max_depth": (2, 3), "learning_rate": (0.3, 0.5)}
+SMALL_TRIALS = experiments.draw_boosting_settings(6, SMALL_SPACE)
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -62,20 +75,34 @@ class TestPreprocessing:
     @pytest.fixture
     def model(self, spark):
         rows = small_frame(spark, [*self.TRAINING, (10.0, 1.0, "b", None, True)], self.SCHEMA)
-        return Preprocessor(["amount"], ["colour", "shape"], ["flag"], zero_filled=["debts"]).fit(rows)
+        return Preprocessor(["amount", "debts"], ["colour", "shape"], ["flag"], zero_filled=["debts"]).fit(rows)
 
     def test_slots_are_named_in_vector_order(self, model):
-        names = ["debts", "amount", "colour=", "colour=a", "colour=b", "shape=x", "flag"]
-        assert [slot.name for slot in model.slots] == names
-        assert (model.slots[1].centre, model.slots[1].spread) == (2.5, 3.0)
+        names = ["amount", "debts", "colour=", "colour=a", "colour=b", "shape=x", "flag"]
+        assert [slot[:2] for slot in sorted(model.slots().collect())] == list(enumerate(names))
+        assert model.numbers == [("amount", 2.5, 2.5, 3.0), ("debts", 0.0, 3.0, 4.75)]
 
-    def test_gaps_are_filled_and_unseen_values_set_nothing(self, spark, model):
-        rows = small_frame(spark, [(None, None, None, None, None), (8.5, 4.0, "new", "new", True)], self.SCHEMA)
+    def test_gaps_are_filled_and_unseen_values_set_nothing(self, spark, model, either_size):
+        rows = small_frame(spark, [(None, None, None, None, None), (8.5, 12.5, "new", "new", True)], self.SCHEMA)
         vectors = [row.features.toArray().tolist() for row in model.transform(rows).collect()]
-        assert vectors == [[0, 0, 0, 0, 1, 1, 0], [4, 2, 0, 0, 0, 0, 1]]
+        assert sorted(vectors) == [[0, -3 / 4.75, 0, 0, 1, 1, 0], [2, 2, 0, 0, 0, 0, 1]]
+
+    def test_free_text_may_have_any_number_of_values(self, spark):
+        rows = spark.range(260_000).select("id", F.format_string("sector %06d", "id").alias("sector"))
+        model = Preprocessor(categories=["sector"]).fit(rows)
+        assert model.slots().where("slot_name = format_string('sector=sector %06d', slot_no)").count() == 260_000
+        vector = model.transform(rows.where("id = 259999")).first().features
+        assert (vector.size, vector.indices.tolist()) == (260_000, [259_999])
+
+    def test_dummy_columns_may_differ_only_in_case(self, spark, tmp_path):
+        sectors = ["Agriculture", "\N{LATIN SMALL LIGATURE FI}nance", "finance"]
+        forms = [{"source_seq": n, "applicant_id": str(n), "secteur_activite": name} for n, name in enumerate(sectors)]
+        preprocessing.dummy_encode(spark, awkward_data.write_tables(tmp_path, {"applicants": forms}), str(tmp_path))
+        written = pq.read_table(tmp_path / "dummy_encoded").sort_by("applicant_id").to_pydict()
+        assert (written["secteur_activite_FInance"], written["secteur_activite_Finance"]) == ([0, 1, 0], [0, 0, 1])
 
     def test_the_saved_preprocessing_builds_the_listed_slots(self, spark, awkward_dir, awkward_rows, tmp_path):
-        slots = preprocessing.fit_preprocessor(spark, awkward_dir, str(tmp_path)).collect()
+        slots = sorted(preprocessing.fit_preprocessor(spark, awkward_dir, str(tmp_path)).collect())
 
         def expected(row, slot):
             value = row[slot.source_column]
@@ -85,7 +112,7 @@ class TestPreprocessing:
                 return 0 if value is None else (value - slot.centre) / slot.spread
             return value
 
-        for row in PreprocessorModel.load(spark, f"{tmp_path}/preprocessing.json").transform(awkward_rows).collect():
+        for row in PreprocessorModel.load(spark, f"{tmp_path}/preprocessing").transform(awkward_rows).collect():
             assert row.features.toArray().tolist() == [expected(row, slot) for slot in slots]
 
 
@@ -107,6 +134,13 @@ class TestLinearModels:
         monkeypatch.setattr(Logistic, limit, 2)
         assert_same_table(training.logistic_scorecard(spark, tiny_dir), by_newton, tolerance=0.005)
 
+    def test_both_solvers_share_one_budget_and_an_unfinished_fit_is_reported(self, spark, tiny_dir):
+        prepared = TrainingSet.prepare(with_split(form_table(spark, tiny_dir)), form_preprocessor())
+        with mock.patch.object(Logistic, "_by_lbfgs", autospec=True, side_effect=Logistic._by_lbfgs) as second_solver:
+            with pytest.warns(ConvergenceWarning, match="did not converge in 5 iterations"):
+                prepared.fit(Logistic(max_iterations=5))
+        assert second_solver.call_args.args[-1] == 3
+
     def test_a_single_class_gives_no_scorecard(self, spark, bare_dir):
         scored = training.logistic_scorecard(spark, bare_dir)
         assert (scored.columns, scored.count()) == (["applicant_id", "defaut_paiement", "probability"], 0)
@@ -158,10 +192,11 @@ class TestEveryClassifier:
         assert_same_table(loaded.score(awkward_rows), model.score(awkward_rows), tolerance=0)
         assert as_pandas(loaded.score(awkward_rows)).probability.between(0, 1).all()
 
-        with stopping_before_note("model.json"), pytest.raises(Stop):
-            model.save(spark, str(tmp_path))
-        with pytest.raises(FileNotFoundError):
-            DefaultModel.load(spark, str(tmp_path))
+        with stopping_before_note("_commits"), pytest.raises(Stop):
+            replace(model, name="successor").save(spark, str(tmp_path))
+        survivor = DefaultModel.load(spark, str(tmp_path))
+        assert survivor.name == classifier.name
+        assert_same_table(survivor.score(awkward_rows), model.score(awkward_rows), tolerance=0)
 
     def test_one_class_can_be_learned_but_no_rows_cannot(self, spark, bare_dir, classifier):
         rows = form_table(spark, bare_dir)
@@ -171,12 +206,69 @@ class TestEveryClassifier:
             TrainingSet.prepare(rows.limit(0), form_preprocessor()).fit(classifier)
 
 
-@pytest.mark.parametrize(("rows", "leaf_rows"), [(1_000, 2), (100_000, 2), (800_000, 16), (10**11, 2_000_000)])
-def test_a_forest_keeps_its_trees_and_stays_bounded(spark, rows, leaf_rows):
-    groves = Forest().groves(rows)
-    assert sum(grove.getNumTrees() for grove in groves) == 300
-    assert len({grove.getSeed() for grove in groves}) == len(groves)
-    assert {(grove.getMaxDepth(), grove.getMinInstancesPerNode()) for grove in groves} == {(30, leaf_rows)}
+def default_of(job, parameter):
+    return inspect.signature(job).parameters[parameter].default
+
+
+class TestTreeModels:
+    @pytest.mark.parametrize("rows", [1_000, 10**9])
+    @pytest.mark.parametrize(
+        ("job", "parameter", "trees", "leaf_rows", "weights"),
+        [
+            (training.random_forest_holdout, "classifier", 300, 2, (0.625, 2.5)),
+            (training.cv_feature_importance, "forest", 100, 1, (1, 1)),
+            (training.select_features, "forest", 100, 1, (1, 1)),
+        ],
+    )
+    def test_a_forest_has_the_same_settings_at_every_size(self, spark, rows, job, parameter, trees, leaf_rows, weights):
+        forest, sizes = default_of(job, parameter), ClassSizes(4 * rows // 5, rows // 5)
+        with mock.patch.object(RandomForestClassifier, "fit", lambda grove, examples: grove):
+            groves = forest.fit(spark.range(1).toDF("label"), sizes)
+        assert sum(grove.getNumTrees() for grove in groves) == trees
+        assert [grove.getSeed() for grove in groves] == [42 + number * 2**32 for number in range(forest.max_groves)]
+        assert {(grove.getMaxDepth(), grove.getMinInstancesPerNode()) for grove in groves} == {(30, leaf_rows)}
+        assert {grove.getWeightCol() for grove in groves} == {"weight"} and forest.class_weights(sizes) == weights
+
+    @pytest.mark.parametrize(
+        ("job", "share", "weight"),
+        [(training.gradient_boosting_holdout, 0.8, 4), (training.quick_start_model, 1.0, 7.3)],
+    )
+    def test_the_settings_of_boosting(self, spark, job, share, weight):
+        boosting = default_of(job, "classifier")
+        expected = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.05, "seed": 42, "weightCol": "weight"}
+        expected |= {"subsamplingRate": share, "featureSubsetStrategy": str(share)}
+        assert {name: boosting.estimator().getOrDefault(name) for name in expected} == expected
+        assert boosting.class_weights(ClassSizes(80, 20)) == (1, weight)
+
+    def test_the_comparing_jobs_use_the_models_at_full_size(self):
+        for job in (stages.train_and_compare_models, stages.run_all_stages):
+            assert default_of(job, "classifiers") == (Logistic(), Forest(), Boosting())
+        assert default_of(training.model_leaderboard, "classifiers") == (Ridge(), Forest(), Boosting())
+
+    def test_a_bounded_fit_keeps_the_class_shares_and_weights_of_all_rows(self, awkward_rows):
+        prepared = TrainingSet.prepare(awkward_rows, Preprocessor(["age"]))
+        with mock.patch.object(Forest, "fit") as fit:
+            prepared.fit(Forest(max_fit_rows=50))
+        positives = round(50 * prepared.sizes.positives / prepared.sizes.rows)
+        low, high = prepared.sizes.balanced_weights
+        counts = fit.call_args.args[0].groupBy("label", "weight").count().collect()
+        assert sorted(map(tuple, counts)) == [(0, low, 50 - positives), (1, high, positives)]
+
+    @pytest.mark.parametrize(
+        ("job", "small"),
+        [
+            (training.random_forest_holdout, {"trees": 30, "max_depth": 8, "max_groves": 2, "max_fit_rows": 7000}),
+            (training.gradient_boosting_holdout, {"rounds": 10, "max_depth": 3, "learning_rate": 0.3}),
+            (training.quick_start_model, {"rounds": 10, "max_depth": 3, "learning_rate": 0.3}),
+        ],
+    )
+    def test_a_small_model_scores_every_labelled_row_and_generalizes(self, spark, sample_dir, empty_dir, job, small):
+        scored = as_pandas(job(spark, sample_dir, replace(default_of(job, "classifier"), **small)))
+        labelled = run_sql(f"SELECT applicant_id FROM {LATEST} WHERE defaut_paiement IN (0, 1)", sample_dir)
+        assert len(scored) == len(form_vectors(sample_dir)[1] if job is training.quick_start_model else labelled)
+        assert scored.probability.between(0, 1).all() and rank_sum_auc(scored[scored.split == "test"]) >= 0.80
+        nothing = job(spark, empty_dir)
+        assert nothing.columns == list(scored) and nothing.isEmpty()
 
 
 class TestOversampling:
@@ -230,14 +322,17 @@ class TestExperiments:
         # The awkward labels are random, and a deep forest would reach nearly 1 on rows it had learned.
         assert experiments.cross_validate(awkward_rows, Forest(trees=11)).first().mean_auc < 0.7
 
-    @pytest.mark.slow
-    def test_the_planted_signals_rank_high_and_are_selected(self, spark, sample_dir):
-        ranking = as_pandas(training.cv_feature_importance(spark, sample_dir))
+    @pytest.mark.parametrize(
+        "size", [{"trees": 9, "max_depth": 6}, pytest.param({}, marks=pytest.mark.slow)], ids=SIZES
+    )
+    def test_the_planted_signals_rank_high_and_are_selected(self, spark, sample_dir, size):
+        forest = replace(experiments.IMPORTANCE_FOREST, **size)
+        ranking = as_pandas(training.cv_feature_importance(spark, sample_dir, forest))
         assert ranking.importance_rank.tolist() == list(range(1, 16))
         assert ranking.mean_importance.is_monotonic_decreasing and 0 < ranking.mean_importance.sum() <= 1
         assert {"ratio_endettement", "historique_credit"} <= set(ranking.slot_name[:5])
 
-        selected = as_pandas(training.select_features(spark, sample_dir)).set_index("applicant_id")
+        selected = as_pandas(training.select_features(spark, sample_dir, forest)).set_index("applicant_id")
         assert set(map(tuple, selected.slot_names)) == {tuple(ranking.slot_name)}
         features = as_pandas(labelled_features(spark, sample_dir)).set_index("applicant_id")
         raw = features.ratio_endettement[selected.index]
@@ -246,9 +341,11 @@ class TestExperiments:
         values = np.stack(list(selected.slot_values))[:, list(ranking.slot_name).index("ratio_endettement")]
         assert values == pytest.approx((filled.to_numpy() - median) / (q3 - q1))
 
-    @pytest.mark.slow
-    def test_tuning_saves_and_tests_only_the_best_trial(self, spark, sample_dir, tmp_path):
-        trials = as_pandas(training.tune_boosting(spark, sample_dir, str(tmp_path)))
+    @pytest.mark.parametrize(
+        "candidates", [SMALL_TRIALS, pytest.param(training.TUNING_TRIALS, marks=pytest.mark.slow)], ids=SIZES
+    )
+    def test_tuning_saves_and_tests_only_the_best_trial(self, spark, sample_dir, tmp_path, candidates):
+        trials = as_pandas(training.tune_boosting(spark, sample_dir, str(tmp_path), candidates))
         assert trials.trial.tolist() == [1, 2, 3, 4, 5, 6]
         assert not trials.duplicated(["rounds", "max_depth", "learning_rate"]).any()
         (best,) = trials[trials.is_best].itertuples()
@@ -261,6 +358,35 @@ class TestExperiments:
         assert (scored.split == "fit").sum() == best.fit_rows
         assert rank_sum_auc(scored[scored.split == "test"]) == pytest.approx(best.test_auc)
 
+        (tuned,) = with_settings([Boosting()], json.loads((tmp_path / "best_settings.json").read_text()))
+        assert tuned == candidates[best.trial - 1]
+        logged = read_run_log(spark, f"{tmp_path}/run_log").where("name = 'validation_roc_auc'").collect()
+        assert sorted(float(entry.value) for entry in logged) == sorted(trials.validation_auc)
+
+    def test_the_leaderboard_ranks_and_logs_four_models_on_the_same_folds(self, spark, tiny_dir, tmp_path):
+        small = Ridge(), Forest(trees=3, max_depth=3), Boosting(rounds=1, max_depth=2)
+        board = as_pandas(training.model_leaderboard(spark, tiny_dir, str(tmp_path), small, SMALL_TRIALS[:2]))
+        assert sorted(board.model) == ["gradient_boosting", "random_forest", "ridge", "tuned_boosting"]
+        assert set(board.total_rows) == {labelled_features(spark, tiny_dir).count()}
+        assert board.sort_values("mean_auc").model_rank.tolist() == [4, 3, 2, 1] and board.mean_auc.min() > 0.6
+        log = as_pandas(read_run_log(spark, f"{tmp_path}/run_log"))
+        assert log.run_id.nunique() == 2 + 4
+        for line in board.itertuples():
+            assert (line.mean_auc, line.std_auc) == pytest.approx((line.fold_aucs.mean(), line.fold_aucs.std()))
+            assert line.meets_target == (line.mean_auc >= 0.80)
+            logged = log[log.model == line.model].set_index("name").value
+            assert [float(logged[f"fold_{fold}_roc_auc"]) for fold in range(5)] == line.fold_aucs.tolist()
+
+    def test_gaps_are_filled_from_the_rows_that_each_strategy_learns_from(self, spark, sample_dir):
+        table = as_pandas(training.compare_missing_value_handling(spark, sample_dir)).set_index("strategy")
+        rows = with_split(labelled_features(spark, sample_dir))
+        numbers = as_pandas(side(rows, "train").select(*full_preprocessor(rows).numbers))
+        assert table.train_rows[["median", "zero", "drop"]].tolist() == [*[len(numbers)] * 2, len(numbers.dropna())]
+        assert table.fill_values["median"] == pytest.approx(numbers.median().to_numpy())
+        assert table.fill_values["drop"] == pytest.approx(numbers.dropna().median().to_numpy())
+        assert table.fill_values["zero"].tolist() == [0] * 30
+        assert set(table.test_rows) == {side(rows, "test").count()} and table.roc_auc.min() >= 0.80
+
     def test_more_data_does_not_hurt(self, spark, sample_dir):
         curve = as_pandas(training.learning_curve(spark, sample_dir)).set_index("size_pct")
         fit_rows = curve.train_rows[100]

@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import cells, encoding, metrics, sampling, scaling
+from riskloom.operators import cells, encoding, metrics, neighbours, sampling, scaling
 from riskloom.operators.asof import Measures, totals_before
 from riskloom.operators.columns import small_frame
 from riskloom.operators.correlation import spearman
 from riskloom.operators.joins import HotKeys, balanced_join, many_to_many_join
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows, running_totals
+from riskloom.operators.profiling import count_repeats
 from riskloom.operators.quantiles import SortedColumns
 from riskloom.session import spark_settings
 from tests.helpers import as_pandas, assert_same_rows, rows_of
@@ -216,7 +217,23 @@ def test_each_pair_is_ranked_within_its_own_rows(spark):
     assert_same_rows(rows_of(matrix), [("x", "x", 4, 1.0), ("x", "y", 3, rho), ("y", "x", 3, rho), ("y", "y", 3, 1.0)])
 
 
-def test_a_vocabulary_too_large_for_indicators_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 10)
+def test_too_many_values_for_a_column_each_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_DUMMY_COLUMNS", 10)
     with pytest.raises(ValueError, match="too many"):
-        encoding.learn_levels(spark.range(11).select(F.col("id").cast("string")), ["id"])
+        encoding.dummy_levels(spark.range(11).select(F.col("id").cast("string")), ["id"])
+
+
+def test_cells_stay_small_and_neighbours_exact_when_one_division_is_not_enough(spark, as_if_large, monkeypatch):
+    points = np.random.default_rng(0).lognormal(size=(3000, 3))
+    rows = small_frame(spark, enumerate(points.tolist()), "key long, position array<double>")
+    monkeypatch.setattr(neighbours, "_MAX_CELLS_PER_DIVISION", 4)
+    populations = np.bincount(neighbours.learn_cells(rows, 4).cell_of(points))
+    assert 4 <= populations[populations > 0].min() and populations.max() < 150
+    for row in nearest_neighbours(rows.toDF("id", "point"), "id", "point", 3).collect():
+        nearest = np.argsort(np.square(points - points[row.id]).sum(axis=1))[1:4]
+        assert [neighbour.key for neighbour in row.neighbours] == nearest.tolist()
+
+
+def test_only_whole_rows_count_as_repeats(spark):
+    rows = small_frame(spark, [("a", None), ("a", None), ("a", 1), ("b", 1)], "key string, value int")
+    assert (count_repeats(rows, "key"), count_repeats(rows.where("value = 1"), "key")) == ((4, 1), (2, 0))
