@@ -1,4 +1,4 @@
-"""Corpus tables: reading them, joining results to them, and making their ids unique.
+"""Corpus tables: reading them, joining the large tables derived from them, and making their ids unique.
 
 A corpus has a whole-number ``doc_id`` and a ``text``, and may have any other columns.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import is_small
+from riskloom.operators.joins import balanced_join
 from riskloom.workspace import materialize
 
 
@@ -17,9 +17,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def attach(rows: DataFrame, table: DataFrame, on: str = "doc_id", how: str = "left") -> DataFrame:
-    """Join with a written table on a key that is unique in both. If its size allows, the texts stay in place."""
-    return rows.join(F.broadcast(table) if is_small(table) else table, on, how)
+def bulk_join(left: DataFrame, right: DataFrame, on: list[str], spread_by: list[str]) -> DataFrame:
+    """Inner join of two tables that both grow with the corpus, with the hot keys of ``left`` salted.
+
+    In memory ``right`` can take over ten times the room of its files, so it is broadcast only within the
+    limit that the cluster itself sets.
+    """
+    limit = left.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return balanced_join(left, right, on=on, how="inner", spread_by=spread_by, broadcast_bytes=limit)
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -34,6 +39,7 @@ def unique_documents(docs: DataFrame) -> DataFrame:
         return docs
     repeated = materialize(repeated)
     rank = F.struct("text", F.to_json(F.struct("*")))
-    rivals = attach(docs, repeated, how="left_semi").select("doc_id", F.struct("*").alias("row"), rank.alias("rank"))
+    rivals = docs.join(repeated, "doc_id", "left_semi")
+    rivals = rivals.select("doc_id", F.struct("*").alias("row"), rank.alias("rank"))
     chosen = rivals.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
-    return chosen.unionByName(attach(docs, repeated, how="left_anti"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs["*"]).unionByName(chosen)

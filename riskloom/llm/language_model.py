@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, index_in, offsets, ranges, sums
 from riskloom.llm.batches import map_portions
-from riskloom.llm.corpus import attach, unique_documents
+from riskloom.llm.corpus import bulk_join, unique_documents
 from riskloom.llm.frequency_filter import MAX_LEVEL, FrequencyFilter, block_of, build_block, typical_counts
 from riskloom.llm.hashing import mix
 from riskloom.llm.words import lower_words
 from riskloom.operators.columns import union_all
-from riskloom.operators.joins import balanced_join
 from riskloom.workspace import materialize, materialized
 
 ORDER = 3
@@ -265,7 +264,7 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
     asked = materialize(map_portions(texts, ask, "doc_id long, n long, block long, key long"))
     met = asked.drop("doc_id").distinct().groupBy("n", "block").cogroup(model.filters.groupBy("n", "block"))
     answers = materialize(met.applyInArrow(answer, "n long, key long, level long"))
-    answered = balanced_join(asked, answers, on=["n", "key"], how="inner", spread_by=["doc_id"])
+    answered = bulk_join(asked, answers, on=["n", "key"], spread_by=["doc_id"])
     per_text = answered.groupBy("doc_id").agg(F.collect_list(F.struct("n", "key", "level")).alias("answers"))
     informed = texts.join(per_text, "doc_id", "left")
     return map_portions(informed.select("text", "doc_id", "answers"), score_answered, _SCORES)
@@ -274,13 +273,14 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
 def _with_base_scores(scored: DataFrame, model: LanguageModel) -> DataFrame:
     """Complete the unigram sums with the exact counts of the tokens that were too rare to be broadcast."""
     others = scored.select("doc_id", F.explode("other_tokens").alias("token"))
-    counted = balanced_join(others, model.vocabulary, on=["token"], how="inner", spread_by=["doc_id"])
+    counted = bulk_join(others, model.vocabulary, on=["token"], spread_by=["doc_id"])
     logs = F.sum(F.log10(F.col("count") + BASE_SMOOTHING))
-    rare = materialize(counted.groupBy("doc_id").agg(F.count("*").alias("n_rare"), logs.alias("rare_sum")))
-    unknown = F.size("other_tokens") - F.zeroifnull("n_rare")
+    rare = counted.groupBy("doc_id").agg(F.count("*").alias("n_rare"), logs.alias("rare_sum"))
+    unknown = F.col("n_others") - F.zeroifnull("n_rare")
     numerators = F.col("frequent_sum") + F.zeroifnull("rare_sum") + unknown * math.log10(BASE_SMOOTHING)
     denominator = math.log10(model.tokens + BASE_SMOOTHING * (model.distinct_tokens + 1))
-    return attach(scored, rare).select(
+    sized = scored.withColumn("n_others", F.size("other_tokens"))
+    return sized.join(rare, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),

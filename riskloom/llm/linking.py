@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import map_portions
 from riskloom.llm.components import connected_components
-from riskloom.llm.corpus import attach
+from riskloom.llm.corpus import bulk_join
 from riskloom.llm.words import SHINGLE_WORDS, ShingleSets, lower_words, overlap, shingle_sets
 from riskloom.operators.joins import balanced_join
 from riskloom.workspace import materialize, materialized
@@ -60,7 +60,7 @@ def link_near_duplicates(
     """
     items = items.where(F.col("size") > 0)
     groups = _equal_sets(items)
-    members = _members_of_shared_buckets(attach(items, groups, "id", "left_anti"))
+    members = _members_of_shared_buckets(balanced_join(items, groups, on=["id"]).where(F.isnull("component")))
     if members.isEmpty():
         return groups
     texts = materialize(texts_of(materialize(members.select("id").distinct())))
@@ -89,7 +89,7 @@ def _members_of_shared_buckets(items: DataFrame) -> DataFrame:
     entries = items.select("id", F.explode("buckets").alias("bucket"))
     counted = entries.groupBy("bucket").agg(F.min("id").alias("smallest"), F.count("*").alias("members"))
     shared = materialize(counted.where(F.col("members") > 1).drop("members"))
-    members = balanced_join(entries, shared, on=["bucket"], how="inner", spread_by=["id"])
+    members = bulk_join(entries, shared, on=["bucket"], spread_by=["id"])
     pivot = (F.col("id") == F.col("smallest")).alias("pivot")
     described = members.join(items.select("id", "size", "bitmap"), "id")
     return described.select("bucket", "id", "size", "bitmap", F.col("id").alias("component"), pivot)
@@ -130,8 +130,8 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     met = met.where((F.col("component") != F.col("other_component")) & _may_be_similar(similarity, bitmap_words))
     ends = F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id")
     pairs = materialize(met.select(*ends).distinct())
-    pairs = balanced_join(pairs, texts.toDF("other_id", "other_text"), on=["other_id"], how="inner", spread_by=["id"])
-    pairs = balanced_join(pairs, texts, on=["id"], how="inner", spread_by=["other_id"])
+    pairs = bulk_join(pairs, texts.toDF("other_id", "other_text"), on=["other_id"], spread_by=["id"])
+    pairs = bulk_join(pairs, texts, on=["id"], spread_by=["other_id"])
 
     def confirm(left_texts: pa.Array, right_texts: pa.Array, left_ids: pa.Array, right_ids: pa.Array):
         left, right = similarity.sets(left_texts), similarity.sets(right_texts)

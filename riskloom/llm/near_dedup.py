@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import map_portions
-from riskloom.llm.corpus import attach, unique_documents
+from riskloom.llm.corpus import unique_documents
 from riskloom.llm.linking import Similarity, link_near_duplicates
 from riskloom.llm.minhash import SKETCH, Banding, min_max_signatures, sketches
 from riskloom.workspace import materialize, materialized
@@ -40,7 +40,7 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of every group of :func:`near_duplicate_groups`, with all its columns."""
     docs = unique_documents(docs)
     surplus = _groups(docs, similarity, recall, permutations).where(~F.col("kept")).select("doc_id")
-    return attach(docs, surplus, how="left_anti").select(docs["*"])
+    return docs.join(surplus, "doc_id", "left_anti").select(docs["*"])
 
 
 @materialized
@@ -53,8 +53,8 @@ def _groups(docs: DataFrame, similarity: Similarity, recall: float, permutations
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     items = materialize(map_portions(texts.select("text", "id"), sketch, f"id long, {SKETCH}"))
-    groups = link_near_duplicates(items, lambda ids: attach(texts, ids, "id", "left_semi"), similarity)
-    return attach(items.select("id", "size"), groups, "id").select(
+    groups = link_near_duplicates(items, lambda ids: texts.join(ids, "id", "left_semi"), similarity)
+    return items.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "id").alias("component_id"),

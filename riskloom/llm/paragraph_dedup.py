@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, offsets, owners, ranges, run_starts
 from riskloom.llm.batches import map_portions
-from riskloom.llm.corpus import attach, unique_documents
+from riskloom.llm.corpus import bulk_join, unique_documents
 from riskloom.llm.hashing import minimizers, window_hashes
 from riskloom.llm.linking import Similarity, link_near_duplicates
 from riskloom.llm.minhash import SKETCH, Banding, min_signatures, sketches
@@ -97,7 +97,7 @@ def _shared_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """Per document, the word ranges that it has in common with another place: both the later ones and their source."""
     schema = "landmark long, doc_id long, start int"
     landmarks = materialize(map_portions(texts.select("text", "doc_id"), _landmarks, schema))
-    seen = balanced_join(landmarks, _first_sightings(landmarks), on=["landmark"], how="inner", spread_by=["doc_id"])
+    seen = bulk_join(landmarks, _first_sightings(landmarks), on=["landmark"], spread_by=["doc_id"])
     start, end, shift = F.col("start"), F.col("end"), F.col("shift")
     echoes = seen.withColumns({"shift": F.col("origin") - start, "end": start + LANDMARK_WORDS})
     echoes = echoes.where((F.col("doc_id") != F.col("source")) | (shift != 0))
@@ -118,7 +118,7 @@ def _sketched_paragraphs(texts: DataFrame, similarity: Similarity, min_words: in
         signatures = min_signatures(sets, banding.bands * banding.rows)
         return ids.take(owner[first]), starts[first], ends[end - 1], *sketches(sets, signatures, banding, _BITMAP_WORDS)
 
-    planned = attach(texts, _shared_stretches(texts, min_words)).select("text", "doc_id", "spans")
+    planned = texts.join(_shared_stretches(texts, min_words), "doc_id", "left").select("text", "doc_id", "spans")
     paragraphs = map_portions(planned, sketch, f"doc_id long, start int, end int, {SKETCH}")
     return paragraphs.withColumn("id", F.monotonically_increasing_id())
 
@@ -144,7 +144,7 @@ def _paragraph_texts(texts: DataFrame, places: DataFrame, ids: DataFrame) -> Dat
         content = data[ranges(np.repeat(offsets(lengths)[:-1], per_text) + starts, ends - starts)]
         return ids, as_binaries(content, ends - starts).view(pa.string())
 
-    wanted = attach(places, ids, "id", "left_semi")
+    wanted = places.join(ids, "id", "left_semi")
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "start", "end")).alias("places"))
-    planned = attach(texts, materialize(by_document), how="inner")
+    planned = texts.join(by_document, "doc_id")
     return map_portions(planned.select("text", "places"), cut, "id long, text string")

@@ -23,18 +23,19 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, offsets, owners, ranges, run_starts, sums
 from riskloom.llm.batches import arrow_schema, as_batch, map_portions
-from riskloom.llm.corpus import attach, unique_documents
+from riskloom.llm.corpus import bulk_join, unique_documents
 from riskloom.llm.hashing import minimizers, window_hashes
 from riskloom.llm.spans import merge_spans, spans_by_document, with_removed_spans, without_spans
 from riskloom.llm.suffix_array import maximal_repeats
-from riskloom.operators.joins import balanced_join
+from riskloom.operators.columns import union_all
 from riskloom.workspace import materialize, materialized
 
 MIN_BYTES = 100
 SHARD_SUFFIXES = 200_000
 
 _HASHING_PORTION_BYTES = 1 << 17
-_FOUND = "key long, segment_id long, offset int, length int, first_doc_id long, first_start int, n_occurrences long"
+_GROUP = "first_doc_id long, first_start int, length int, n_occurrences long"
+_FOUND = f"{_GROUP}, doc_id long, start int, key long, segment_id long, offset int, fills_copies boolean"
 
 
 class _Layout(NamedTuple):
@@ -90,7 +91,9 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_suffixes: i
     It is maximal within the segments that hold it, so a long one comes as a chain of overlapping
     repeats, each under twice ``min_bytes``. Odd rows are treated as in :func:`mark_repeats`.
     """
-    return _occurrences(unique_documents(docs), _Layout(min_bytes, shard_suffixes))
+    layout = _Layout(min_bytes, shard_suffixes)
+    segments = _segments(unique_documents(docs), layout)
+    return _in_all_copies(_repeats_in_shards(segments, layout), segments)
 
 
 def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_suffixes: int = SHARD_SUFFIXES) -> DataFrame:
@@ -116,17 +119,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_suffixes:
 
 @materialized
 def _later_occurrences(docs: DataFrame, layout: _Layout) -> DataFrame:
-    is_first = (F.col("doc_id") == F.col("first_doc_id")) & (F.col("start") == F.col("first_start"))
-    later = _occurrences(docs, layout).where(~is_first)
+    segments = _segments(docs, layout)
+    found = _repeats_in_shards(segments, layout)
+    # The later copies of a segment go whole, so the repeats nested inside it matter for its first copy only.
+    occurrences = union_all([found.where("NOT fills_copies"), _in_all_copies(found.where("fills_copies"), segments)])
+    later = occurrences.where("doc_id != first_doc_id OR start != first_start")
     spans = later.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
     return spans_by_document(merge_spans(spans, "doc_id"))
 
 
-def _occurrences(docs: DataFrame, layout: _Layout) -> DataFrame:
-    segments = _segments(docs, layout)
-    found = _repeats_in_shards(_distinct_segments(segments), layout)
+def _in_all_copies(found: DataFrame, segments: DataFrame) -> DataFrame:
+    """Carry occurrences over from the first copy of their segment to all its copies."""
     places = segments.select("key", F.xxhash64("segment").alias("segment_id"), "doc_id", "start")
-    placed = balanced_join(places, found, on=["key", "segment_id"], how="inner", spread_by=["doc_id", "start"])
+    placed = bulk_join(places, found.drop("doc_id", "start"), on=["key", "segment_id"], spread_by=["doc_id", "start"])
     start = (F.col("start") + F.col("offset")).alias("start")
     return placed.select("first_doc_id", "first_start", "length", "n_occurrences", "doc_id", start)
 
@@ -136,7 +141,7 @@ def _repeated_anchors(docs: DataFrame, layout: _Layout) -> DataFrame:
     """Per document, the anchors that occur more than once in the corpus."""
     schema = "anchor long, doc_id long, at int, least int, most int"
     anchors = materialize(map_portions(docs.select("text", "doc_id"), layout.anchors, schema, _HASHING_PORTION_BYTES))
-    repeated = balanced_join(anchors, _frequencies(anchors), on=["anchor"], how="inner", spread_by=["doc_id", "at"])
+    repeated = bulk_join(anchors, _frequencies(anchors), on=["anchor"], spread_by=["doc_id", "at"])
     return repeated.groupBy("doc_id").agg(F.collect_list(F.struct("at", "least", "most", "count")).alias("anchors"))
 
 
@@ -147,7 +152,7 @@ def _frequencies(anchors: DataFrame) -> DataFrame:
 
 @materialized
 def _segments(docs: DataFrame, layout: _Layout) -> DataFrame:
-    planned = attach(docs.select("doc_id", "text"), _repeated_anchors(docs, layout), how="inner")
+    planned = docs.select("doc_id", "text").join(_repeated_anchors(docs, layout), "doc_id")
     schema = "doc_id long, start int, segment binary, core_offset int, core_length int"
     cut = map_portions(planned.select("text", "doc_id", "anchors"), layout.segments, schema, _HASHING_PORTION_BYTES)
     core = F.substring("segment", F.col("core_offset") + 1, F.col("core_length"))
@@ -161,21 +166,26 @@ def _distinct_segments(segments: DataFrame) -> DataFrame:
 
 
 @materialized
-def _repeats_in_shards(distinct: DataFrame, layout: _Layout) -> DataFrame:
-    """One row for each place in a distinct segment at which a maximal repeat occurs."""
-    schema = arrow_schema(_FOUND)
+def _repeats_in_shards(segments: DataFrame, layout: _Layout) -> DataFrame:
+    """One row per occurrence of a maximal repeat in the first copy of a segment.
+
+    ``fills_copies`` marks an occurrence that is the whole of a segment with further copies.
+    """
+    distinct, schema = _distinct_segments(segments), arrow_schema(_FOUND)
 
     def scan(shard: pa.Table) -> pa.Table:
         keys, ids, doc_ids, starts, copies = (
             shard[name].to_numpy() for name in ("key", "segment_id", "doc_id", "start", "copies")
         )
-        repeats = maximal_repeats(*from_binaries(shard["segment"].combine_chunks()), copies, layout.window)
+        data, sizes = from_binaries(shard["segment"].combine_chunks())
+        repeats = maximal_repeats(data, sizes, copies, layout.window)
         holder, group = repeats.strings, owners(repeats.sizes)
         doc_ids, starts = doc_ids[holder], starts[holder] + repeats.offsets
         first = np.lexsort((starts, doc_ids, group))[offsets(repeats.sizes)[group]]
-        total = sums(copies[holder], repeats.sizes)[group]
-        columns = keys[holder], ids[holder], repeats.offsets, repeats.lengths[group], doc_ids[first], starts[first]
-        return pa.table(as_batch((*columns, total), schema))
+        lengths, total = repeats.lengths[group], sums(copies[holder], repeats.sizes)[group]
+        fills_copies = (lengths == sizes[holder]) & (copies[holder] > 1)
+        occurrence = doc_ids, starts, keys[holder], ids[holder], repeats.offsets, fills_copies
+        return pa.table(as_batch((doc_ids[first], starts[first], lengths, total, *occurrence), schema))
 
     (suffixes,) = distinct.agg(F.sum(F.length("segment") - (layout.window - 1))).first()
     shard = F.pmod("key", F.lit(math.ceil((suffixes or 1) / layout.shard_suffixes)))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, offsets, ranges, sums
 from riskloom.llm.batches import computed_column
-from riskloom.llm.corpus import attach
 
 REMOVED_SPANS = "removed_spans"
 
@@ -34,7 +33,7 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
 def with_removed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Append a written result of :func:`spans_by_document` as ``removed_spans``, empty where it has no row."""
     docs = docs.drop(REMOVED_SPANS)
-    marked = attach(docs, spans.toDF("doc_id", REMOVED_SPANS))
+    marked = docs.join(spans.toDF("doc_id", REMOVED_SPANS), "doc_id", "left")
     return marked.select(docs["*"], F.coalesce(REMOVED_SPANS, F.array()).alias(REMOVED_SPANS))
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, as_lists, offsets, portions
 from riskloom.llm.batches import Arrays, arrow_schema, as_batch
-from riskloom.llm.corpus import attach, unique_documents
+from riskloom.llm.corpus import unique_documents
 from riskloom.llm.token_ids import TokenEncoder
 from riskloom.llm.wavelet_matrix import BitPlane, WaveletMatrix
+from riskloom.operators.joins import balanced_join
 from riskloom.operators.ordering import running_totals
 from riskloom.session import spark_settings
 from riskloom.workspace import PROMPT_SHUFFLE_CLEANUP
@@ -139,4 +140,5 @@ class TokenStore(NamedTuple):
                 doc_ids, doc_tokens = (row[name].values.to_numpy() for name in ("doc_ids", "doc_tokens"))
                 yield as_batch(answer(_Shard(row["start"].as_py(), doc_ids, offsets(doc_tokens), matrix)), declared)
 
-        return attach(files, self.manifest().drop("n_tokens"), "first_doc_id", "inner").mapInArrow(run, schema)
+        placed = balanced_join(files, self.manifest().drop("n_tokens"), on=["first_doc_id"], how="inner")
+        return placed.mapInArrow(run, schema)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import computed_column
-from riskloom.llm.corpus import attach
 from riskloom.llm.window_classifier import Design, WindowClassifier
 from riskloom.operators.columns import small_frame
 from riskloom.settings import SEED
@@ -41,9 +40,9 @@ def train_toxicity_model(
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     key = F.xxhash64(F.lit(seed), "text").alias("key")
     texts = docs.select("doc_id", "text").dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    labelled = texts.select("doc_id", key, F.octet_length("text").alias("size")).join(verdicts, "doc_id")
     with scratch_scope():
-        verdicts = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-        labelled = attach(texts.select("doc_id", key, F.octet_length("text").alias("size")), verdicts, how="inner")
         distinct = materialize(labelled.groupBy("key", "size").agg(F.max("toxic").alias("toxic")))
         drawn = [
             (key, label)

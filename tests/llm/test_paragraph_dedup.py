@@ -35,7 +35,7 @@ def test_removed_lines_are_those_that_comparing_all_lines_finds(spark):
 
 def test_near_copies_and_pasted_passages_go_and_clean_text_stays(spark, as_if_large):
     paragraph, passage, short = prose("paragraph", 200), " ".join(f"p{number}" for number in range(51)), prose("s", 19)
-    hosts = {100 + seed: (prose(seed, 90), prose(-seed, 70 * seed)) for seed in range(1, 31)}
+    hosts = {100 + seed: (prose(seed, 90), prose(1000 + seed, 70 * seed)) for seed in range(1, 31)}
     texts = dict(enumerate(ODD_TEXTS[:-1])) | {key: f"{a} {passage} {b}" for key, (a, b) in hosts.items()}
     texts |= {
         50: f"{short}\nfirst\n{paragraph}\nagain\n{paragraph}",
