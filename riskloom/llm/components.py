@@ -2,33 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import balanced_join
+from riskloom.operators.joins import balanced_join, estimated_bytes
 from riskloom.workspace import materialize, materialized
 
+TASK_BYTES = 8 << 20
+
+_EDGES_AT_ONCE = 1_000_000
+
 
 @materialized
-def connected_components(links: DataFrame) -> DataFrame:
-    """Map ``id`` to ``component``, the smallest id it can reach, given links as two columns of ids.
+def connected_components(links: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Map ``id`` to ``component``, the smallest id it can reach, given a written table of two columns of ids.
 
-    The smallest id of a component gets no row. The number of steps grows with the logarithm of the
-    longest path, and no step gathers the neighbours of a node, so a component may be of any size.
+    The smallest id of a component gets no row. Two steps alternate: each task flattens what it sees in
+    ``task_bytes`` of the edges, and joins then move all edges towards their roots. The number of steps
+    grows with the logarithm of the longest path. None gathers the neighbours of a node, so a component
+    may be of any size.
     """
-    one, other = map(F.col, links.columns)
-    edges = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = links.toDF("high", "low")
     while True:
-        edges = _move_towards_roots(edges)
+        shares = edges.select("high", "low").coalesce(estimated_bytes(edges) // task_bytes + 1)
+        edges = _move_towards_roots(shares.mapInArrow(_flatten, "high long, low long"))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
 
 
+def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        if held.shape[1] >= _EDGES_AT_ONCE:
+            yield _stars(held)
+            held = held[:, :0]
+        held = np.hstack([held, batch.columns])
+    yield _stars(held)
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Replace edges by one from each node to the smallest that these edges lead it to."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    linked = roots != np.arange(len(nodes))
+    return pa.record_batch([nodes[linked], nodes[roots[linked]]], ["high", "low"])
+
+
 @materialized
 def _move_towards_roots(edges: DataFrame) -> DataFrame:
     """Make every node's smallest neighbour its parent, link it to its grandparent, and pass its other edges up."""
+    edges = materialize(edges)
     parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-    both = balanced_join(edges.select("high", "low"), parents, on=["high"], how="inner", spread_by=["low"])
+    both = balanced_join(edges, parents, on=["high"], how="inner", spread_by=["low"])
     both = balanced_join(both, parents.toDF("low", "parent_of_low"), on=["low"], spread_by=["high"])
     to_parent = F.col("low") == F.col("parent")
     one, other = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("parent_of_low", "low")

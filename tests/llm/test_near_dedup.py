@@ -53,12 +53,14 @@ def test_bitmaps_never_overstate_and_barely_understate_a_difference():
     assert differing.max() <= 100 and differing.mean() > 93
 
 
-def test_components_of_a_long_path_a_star_and_a_tangle(spark):
+@pytest.mark.parametrize("task_bytes", [1, 10**6])
+def test_components_of_a_long_path_a_star_and_a_tangle(spark, task_bytes):
     rng = random.Random(1)
     path = rng.sample(range(-30, 30), 60)
     tangle = [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(50)]
     links = [*pairwise(path), *((199, leaf) for leaf in range(100, 199)), *tangle, *tangle]
-    found = connected_components(small_frame(spark, links, "a long, b long")).collect()
+    rng.shuffle(links)
+    found = connected_components(small_frame(spark, links, "a long, b long"), task_bytes).collect()
     expected = components({node for link in links for node in link}, links)
     assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
