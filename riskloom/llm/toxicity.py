@@ -44,6 +44,7 @@ def train_toxicity_model(
     labelled = texts.select("doc_id", key, F.octet_length("text").alias("size")).join(verdicts, "doc_id")
     with scratch_scope():
         distinct = materialize(labelled.groupBy("key", "size").agg(F.max("toxic").alias("toxic")))
+        sizes = dict(distinct.groupBy("toxic").count().collect())
         drawn = [
             (key, label)
             for label in (0, 1)
@@ -51,8 +52,8 @@ def train_toxicity_model(
         ]
     wanted = F.broadcast(small_frame(docs.sparkSession, drawn, "key long, toxic int"))
     sample = texts.select(key, "text").join(wanted, "key").distinct().toArrow().sort_by("key")
-    is_toxic = np.asarray(sample["toxic"]) == 1
-    return WindowClassifier.fit(sample["text"].cast(pa.string()).combine_chunks(), is_toxic, design, seed)
+    is_toxic, odds = np.asarray(sample["toxic"]) == 1, (sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 1)
+    return WindowClassifier.fit(sample["text"].cast(pa.string()).combine_chunks(), is_toxic, odds, design, seed)
 
 
 def _draw(candidates: DataFrame, max_texts: int, max_bytes: int) -> list[int]:

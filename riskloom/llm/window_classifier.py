@@ -6,7 +6,8 @@ n-grams, which also covers inflected, misspelled and unseen words.
 Labels are known for whole texts only, and a positive text is mostly harmless words. So training is
 multiple-instance learning: a positive text is represented by its highest window, a negative one by its
 highest and by random ones. To find those windows at the outset, one coordinate of every vector starts
-from a noisy-OR estimate of how likely that word or n-gram is to make a text positive.
+from a noisy-OR estimate of how likely that word or n-gram is to make a text positive. In training, each
+text sees an estimate made without it, so that the network learns how far to trust it on new texts.
 """
 
 from __future__ import annotations
@@ -24,29 +25,31 @@ from riskloom.llm.words import Words, bare_words
 
 NGRAM_SIZES = (4, 5, 6)
 
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 384
 _WORDS_AT_ONCE = 20_000
 _MIN_OCCURRENCES = 3
+_EVIDENCE_FOLDS = 5
 _EVIDENCE_PASSES = 40
 _EVIDENCE_PRIOR_TEXTS = 3
 _EVIDENCE_SCALE = 4
 _UNEXPLAINED_SHARE = 0.02
-_LABEL_SMOOTHING = 0.01
+_NEGLIGIBLE_CHANCE = 1e-6
+_LABEL_SMOOTHING = 0.002
 
 
 class Design(NamedTuple):
     """The shape of the model and the length of its training."""
 
-    window_words: int = 32
-    stride_words: int = 24
+    window_words: int = 96
+    stride_words: int = 80
     max_features: int = 50_000
     embedding_size: int = 6
     hidden_size: int = 8
     epochs: int = 2
-    steps_per_epoch: int = 150
-    batch_windows: int = 64
-    learning_rate: float = 0.01
-    embedding_rate: float = 0.05
+    steps_per_epoch: int = 100
+    batch_windows: int = 48
+    learning_rate: float = 0.015
+    embedding_rate: float = 0.002
 
 
 class Features(NamedTuple):
@@ -148,42 +151,59 @@ class WindowClassifier(NamedTuple):
         return scores
 
     @classmethod
-    def fit(cls, texts: pa.Array, positive: np.ndarray, design: Design, seed: int) -> WindowClassifier:
-        """Train on labelled texts. Unless both classes have a text with words, the model learns only their shares."""
+    def fit(cls, texts: pa.Array, positive: np.ndarray, odds: float, design: Design, seed: int) -> WindowClassifier:
+        """Train on labelled texts from a population with ``odds`` positive texts per negative one.
+
+        Training shows both classes equally often, and the odds are put back into the intercept afterwards.
+        Unless both classes have a text with words, they are all that the model knows.
+        """
         rng, words = np.random.default_rng(seed), bare_words(texts)
         positive, words = positive[words.counts > 0], words._replace(counts=words.counts[words.counts > 0])
         network = Network.random(2 * design.embedding_size, design.hidden_size, rng)
         if positive.all() or not positive.any():
-            network.readout[:], network.intercept[:] = 0, np.log((positive.sum() + 0.5) / ((~positive).sum() + 1))
+            network.readout[:], network.intercept[:] = 0, np.log(odds)
             return cls(design, np.empty(0, np.uint64), np.empty((0, design.embedding_size), np.float32), network)
 
         candidates = _frequent_features(words, positive)
-        evidence = _noisy_or(words, positive, Features.among(words.vocabulary, candidates), len(candidates))
-        strongest = np.argsort(-evidence, kind="stable")[: design.max_features]
+        holdings = _Holdings.of(words, positive, Features.among(words.vocabulary, candidates), len(candidates))
+        evidence = _EVIDENCE_SCALE * np.float32([holdings.noisy_or(fold) for fold in range(-1, _EVIDENCE_FOLDS)])
+        strongest = np.lexsort((-holdings.holders.sum(axis=0), -evidence.max(axis=0)))[: design.max_features]
         embeddings = rng.normal(0, 0.003, (len(strongest), design.embedding_size)).astype(np.float32)
-        embeddings[:, 0] = _EVIDENCE_SCALE * evidence[strongest]
         model = cls(design, candidates[strongest], embeddings, network)
-        model._train(words, positive, rng)
+        model._train(words, positive, evidence[1:, strongest], rng)
+        embeddings[:, 0] += evidence[0, strongest]
+        network.intercept[:] += np.log(odds)
         return model
 
-    def _train(self, words: Words, positive: np.ndarray, rng: np.random.Generator) -> None:
+    def _train(self, words: Words, positive: np.ndarray, evidence: np.ndarray, rng: np.random.Generator) -> None:
+        """``evidence`` has a row per fold, which is added to the first coordinate for the texts of that fold."""
         design, features = self.design, Features.among(words.vocabulary, self.features)
         windows, feature_bounds = Windows.over(words, design), offsets(features.counts)
+        # From here on, a code stands for a word within a fold.
+        in_folds, codes = np.unique(_EVIDENCE_FOLDS * words.codes + _folds(words.counts), return_inverse=True)
+        words, (word_of, fold_of) = words._replace(codes=codes), np.divmod(in_folds, _EVIDENCE_FOLDS)
+        head_start = features.vectors(evidence.T).reshape(-1, 2, _EVIDENCE_FOLDS)[word_of, :, fold_of]
+
+        def started(vectors: np.ndarray, codes: np.ndarray | slice) -> np.ndarray:
+            vectors[..., :: design.embedding_size] += head_start[codes]
+            return vectors
+
         harmless = np.flatnonzero(np.repeat(~positive, windows.counts))
         optimizer, quarter = Adam(self.network, design.learning_rate), design.batch_windows // 4
         targets = np.repeat(np.float32([1 - _LABEL_SMOOTHING, _LABEL_SMOOTHING]), 2 * quarter)
         for epoch in range(design.epochs):
-            vectors = features.vectors(self.embeddings)
             if epoch:
+                vectors = started(features.vectors(self.embeddings)[word_of], slice(None))
                 highest = windows.highest(_logits(self.network, vectors, words, windows))
             else:
-                running = np.concatenate([[0], np.cumsum(vectors[words.codes, 0], dtype=np.float64)])
+                running = np.concatenate([[0], np.cumsum(head_start.sum(axis=1)[words.codes], dtype=np.float64)])
                 highest = windows.highest(running[windows.starts + windows.lengths] - running[windows.starts])
             pools = highest[positive], highest[positive], highest[~positive], harmless
             for _ in range(design.steps_per_epoch):
                 codes, present = windows.codes(words, np.concatenate([rng.choice(pool, quarter) for pool in pools]))
-                used = features.of_words(codes.ravel(), feature_bounds)
-                logits, trace = self.network.forward(used.vectors(self.embeddings).reshape(*codes.shape, -1), present)
+                used = features.of_words(word_of[codes.ravel()], feature_bounds)
+                vectors = started(used.vectors(self.embeddings).reshape(*codes.shape, -1), codes)
+                logits, trace = self.network.forward(vectors, present)
                 gradients, d_vectors = self.network.backward(trace, (sigmoid(logits) - targets) / len(targets))
                 optimizer.step(gradients)
                 d_used = d_vectors.reshape(-1, design.embedding_size)[2 * owners(used.counts) + used.is_ngram]
@@ -200,27 +220,42 @@ def _frequent_features(words: Words, positive: np.ndarray) -> np.ndarray:
     return distinct[counts >= _MIN_OCCURRENCES]
 
 
-def _noisy_or(words: Words, positive: np.ndarray, features: Features, size: int) -> np.ndarray:
-    """By expectation maximization, each feature's chance of making a text that has it positive.
-
-    Features compete to explain a positive text, so one that merely accompanies a better one fades.
-    """
-    feature_bounds, word_bounds = offsets(features.counts), offsets(words.counts)
-    holders, held, per_text = np.zeros(size), [], []
-    for first, end in portions(words.counts, _WORDS_AT_ONCE):
-        used = features.of_words(words.codes[word_bounds[first] : word_bounds[end]], feature_bounds)
-        pairs = np.sort(np.repeat(owners(words.counts[first:end]), used.counts) << 32 | used.values)
-        text, feature = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-        holders += np.bincount(feature, minlength=size)
-        held.append(feature[positive[first + text]].astype(np.int32))
-        per_text.append(np.bincount(text, minlength=end - first)[positive[first:end]])
-    parts = list(zip(held, per_text, strict=True))
-
-    chance = np.full(size, positive.sum() / (positive.sum() + sum(map(len, held))))
-    for _ in range(_EVIDENCE_PASSES):
-        credit, log_miss = np.zeros(size), np.log1p(-chance)
-        for feature, counts in parts:
-            explained = 1 - (1 - _UNEXPLAINED_SHARE) * np.exp(sums(log_miss.take(feature), counts))
-            np.add.at(credit, feature, np.repeat(1 / explained, counts))
-        chance *= credit / (holders + _EVIDENCE_PRIOR_TEXTS)
-    return chance
+def _folds(lengths: np.ndarray) -> np.ndarray:
+    """The fold of every element. The texts take turns."""
+    return np.repeat(np.arange(len(lengths), dtype=np.int32) % _EVIDENCE_FOLDS, lengths)
+
+
+class _Holdings(NamedTuple):
+    """How many texts of each fold have each feature, and the distinct features of every positive text."""
+
+    holders: np.ndarray
+    features: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, positive: np.ndarray, features: Features, size: int) -> _Holdings:
+        feature_bounds, word_bounds = offsets(features.counts), offsets(words.counts)
+        holders, held, counts = np.zeros((_EVIDENCE_FOLDS, size)), [], np.zeros(len(positive), np.int64)
+        for first, end in portions(words.counts, _WORDS_AT_ONCE):
+            used = features.of_words(words.codes[word_bounds[first] : word_bounds[end]], feature_bounds)
+            pairs = np.sort(np.repeat(first + owners(words.counts[first:end]), used.counts) << 32 | used.values)
+            text, feature = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+            np.add.at(holders.reshape(-1), text % _EVIDENCE_FOLDS * size + feature, 1.0)
+            np.add.at(counts, text[positive[text]], 1)
+            held.append(feature[positive[text]].astype(np.int32))
+        return cls(holders, np.concatenate(held), counts)
+
+    def noisy_or(self, left_out: int) -> np.ndarray:
+        """Each feature's chance of making a text positive, by expectation maximization over all other folds.
+
+        Features compete to explain a positive text, so one that merely accompanies a better one fades.
+        """
+        holders = self.holders[np.arange(_EVIDENCE_FOLDS) != left_out].sum(axis=0) + _EVIDENCE_PRIOR_TEXTS
+        features, counts, live = self.features, self.counts, _folds(self.counts) != left_out
+        chance = np.full(len(holders), 0.5 / (1 + counts.mean()))
+        for _ in range(_EVIDENCE_PASSES):
+            features, counts = features[live], sums(live, counts)
+            explained = 1 - (1 - _UNEXPLAINED_SHARE) * np.exp(sums(np.log1p(-chance).take(features), counts))
+            chance *= np.bincount(features, np.repeat(1 / explained, counts), len(chance)) / holders
+            live = (chance > _NEGLIGIBLE_CHANCE).take(features)
+        return chance

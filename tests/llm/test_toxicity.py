@@ -64,7 +64,7 @@ def test_held_out_texts_are_told_apart(model):
 
 def test_an_unseen_spelling_is_found_anywhere_in_a_long_text(model):
     words = prose("long", 5000).split()
-    places = (0, 23, 24, 31, 32, 2500, 5000)
+    places = (0, 79, 80, 95, 96, 2500, 5000)
     texts = [" ".join([*words[:place], "GROBNIKKEN!", "Quaxwitted", *words[place:]]) for place in places]
     assert (model.score(pa.array([*texts, " ".join(words)])) >= 0.5).tolist() == [True] * len(places) + [False]
 
