@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Iterator
-from itertools import batched, chain
+import string
+from collections.abc import Callable
+from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from riskloom.llm.arrays import offsets, ranges, sums
 from riskloom.llm.words import split_words
@@ -22,85 +22,99 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
-_SEPARATOR = "~"
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# A plain word is a run of these letters, then a run of these marks. Such a tokenizer only lowers and parts it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&)*,.:;?'
 _WORDS_PER_CALL = 128
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
 
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.equal(pc.ascii_rtrim(pc.utf8_ltrim(words, _LETTERS), _MARKS), "")
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower plain words and part them from their marks, as the tokenizer would, so that more of them are equal."""
+    letters, marks = pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), pc.utf8_ltrim(words, _LETTERS)
+    return pc.if_else(_is_plain(words), pc.binary_join_element_wise(letters, marks, pa.scalar(" ", words.type)), words)
+
+
 def _works_word_by_word(description: dict) -> bool:
-    splits = (description["pre_tokenizer"] or {}).get("pretokenizers", [])
+    added = [token["content"] for token in description["added_tokens"]]
     return (
         (description["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and splits[:1] == [_WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and not any(re.search(rf"\s|{_PLAIN_WORD}", token["content"]) for token in description["added_tokens"])
+        and (description["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITS
+        and description["model"].get("end_of_word_suffix") == "</w>"
+        and all(token.split() == [token] and token.strip(_LETTERS + _MARKS) for token in added)
     )
 
 
+def _pick(encoded: Encoded, chosen: np.ndarray) -> Encoded:
+    ids, counts = encoded
+    return ids[ranges(offsets(counts)[chosen], counts[chosen])], counts[chosen]
+
+
 def _through_words(texts: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
     """Encode each distinct word once, and put the texts together from them."""
     words = split_words(texts)
-    ids, per_word = encode(words.vocabulary)
-    used = per_word[words.codes]
-    return ids[ranges(offsets(per_word)[words.codes], used)], sums(used, words.counts)
+    ids, per_word = _pick(encode(words.vocabulary), words.codes)
+    return ids, sums(per_word, words.counts)
 
 
-def _simplified(words: pa.Array) -> pa.Array:
-    """Lower plain words and part them from a full stop or comma, as the tokenizer would, so that more are equal."""
-    parted = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
-    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    id_lists = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+    return np.concatenate([np.empty(0, np.uint32), *id_lists]), np.fromiter(map(len, id_lists), np.int64)
 
 
 class TokenEncoder:
     """Gives the ids that the library gives without added special tokens, truncation or padding.
 
-    A tokenizer that lowers case and drops white space is asked about each distinct word only once, which
-    is many times faster. ``remembered`` keeps a bounded number of its answers, and may outlive the encoder.
+    A tokenizer that lowers case, drops white space and marks word ends is asked about each distinct word
+    only once, which is many times faster. A bounded number of its answers is kept for later batches.
     """
 
-    def __init__(self, description: str, remembered: dict[str, bytes] | None = None):
+    def __init__(self, description: str):
         self._tokenizer = Tokenizer.from_str(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _works_word_by_word(json.loads(description))
-        self._separator = self._ids(_SEPARATOR)
-        self._remembered = {} if remembered is None else remembered
+        self._for_plain_words = Tokenizer(self._tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._for_plain_words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        vocabulary = self._tokenizer.get_vocab()
+        self._word_ends = np.array([vocabulary[token] for token in vocabulary if token.endswith("</w>")])
+        self._slots: dict[str, int] = {}
+        self._remembered = _encode_each(self._tokenizer, [])
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, end to end, and how many each has; a null text has none."""
-        if self._by_word:
-            return _through_words(texts, lambda words: _through_words(_simplified(words), self._encode_words))
-        encoded = [self._ids(text or "") for text in texts.to_pylist()]
-        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        if not self._by_word:
+            return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
+        return _through_words(texts, lambda words: _through_words(_simplified(words), self._encode_words))
 
     def _encode_words(self, vocabulary: pa.Array) -> Encoded:
         words = vocabulary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._remembered.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(packed, None))
-        calls = map(self._encode_together, batched(words[new], _WORDS_PER_CALL))
-        packed[new] = np.fromiter(chain.from_iterable(calls), object, len(new))
+        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(slots < 0)
+        is_plain = _is_plain(vocabulary.take(new)).to_numpy(zero_copy_only=False) & (words[new] != "")
+        plain, others = new[is_plain], new[~is_plain]
+        slots[np.concatenate([plain, others])] = len(self._slots) + np.arange(len(new))
+        parts = self._remembered, self._encode_plain(words[plain]), _encode_each(self._tokenizer, words[others])
+        known = tuple(map(np.concatenate, zip(*parts, strict=True)))
         # Frequent words turn up early, so the first ones are those worth keeping.
-        if len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered.update(zip(words[new], packed[new], strict=True))
-        return np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64) // 4
-
-    def _encode_together(self, words: tuple[str, ...]) -> Iterator[bytes]:
-        """Encode words in one call, with a separator after each; or singly, if its id also turns up elsewhere."""
-        ids = self._ids(f" {_SEPARATOR} ".join((*words, "")))
-        ends = (4 * np.flatnonzero(ids == self._separator[0])).tolist() if len(self._separator) == 1 else []
-        if len(ends) != len(words):
-            return (self._ids(word).tobytes() for word in words)
-        packed = ids.tobytes()
-        return (packed[before + 4 : end] for before, end in zip([-4, *ends], ends))
+        if len(self._slots) < _REMEMBERED_WORDS:
+            self._slots.update(zip(words[new], slots[new].tolist(), strict=True))
+            self._remembered = known
+        return _pick(known, slots)
+
+    def _encode_plain(self, words: np.ndarray) -> Encoded:
+        ids, _ = _encode_each(self._for_plain_words, [" ".join(some) for some in batched(words, _WORDS_PER_CALL)])
+        return ids, np.diff(np.flatnonzero(np.isin(ids, self._word_ends)), prepend=-1)

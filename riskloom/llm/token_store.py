@@ -58,11 +58,12 @@ class TokenStore(NamedTuple):
         gives an empty store.
         """
         description, schema = Path(tokenizer_file).read_text(encoding="utf-8"), arrow_schema(_SHARD)
-        # Each worker process gets its own copy of the empty dict and fills it over all its tasks.
-        tokenizer = docs.sparkSession.sparkContext.broadcast((description, {}))
+        # A worker process keeps its copy of a broadcast over all its tasks, and with it what its encoder has learned.
+        per_worker = docs.sparkSession.sparkContext.broadcast({"description": description})
 
         def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = TokenEncoder(*tokenizer.value)
+            kept = per_worker.value
+            encoder = kept["encoder"] = kept.get("encoder") or TokenEncoder(kept["description"])
             for doc_ids, texts in (batch.columns for batch in batches):
                 for first, end in portions(pc.binary_length(texts).fill_null(0).to_numpy(), shard_text_bytes):
                     ids, counts = encoder.encode(texts[first:end])
