@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_POSITIONS_AT_ONCE = 1 << 16
+
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
@@ -52,6 +54,12 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The values in every range, end to end, without holding all their positions at once."""
+    parts = (values.take(ranges(starts[a:b], lengths[a:b])) for a, b in portions(lengths, _POSITIONS_AT_ONCE))
+    return np.concatenate([values[:0], *parts])
+
+
 def index_in(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The position of each value among ``keys``, or -1."""
     return pc.index_in(pa.array(values), value_set=pa.array(keys)).fill_null(-1).to_numpy()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, offsets, owners, ranges, run_starts
+from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, gather, offsets, owners, ranges, run_starts
 from riskloom.llm.batches import map_portions
 from riskloom.llm.corpus import bulk_join, unique_documents
 from riskloom.llm.hashing import minimizers, window_hashes
@@ -113,7 +113,7 @@ def _sketched_paragraphs(texts: DataFrame, similarity: Similarity, min_words: in
         owner = owners(words.counts)
         first, end = _paragraph_bounds(texts, words, starts, stretch_lists)
         first, end = first[end - first >= min_words], end[end - first >= min_words]
-        paragraphs = Words(words.vocabulary, words.codes[ranges(first, end - first)], end - first)
+        paragraphs = Words(words.vocabulary, gather(words.codes, first, end - first), end - first)
         sets = shingle_sets(paragraphs, similarity.shingle_words)
         signatures = min_signatures(sets, banding.bands * banding.rows)
         return ids.take(owner[first]), starts[first], ends[end - 1], *sketches(sets, signatures, banding, _BITMAP_WORDS)
@@ -141,7 +141,7 @@ def _paragraph_texts(texts: DataFrame, places: DataFrame, ids: DataFrame) -> Dat
         data, lengths = from_binaries(texts)
         wanted, per_text = from_lists(place_lists)
         ids, starts, ends = (field.to_numpy() for field in wanted.flatten())
-        content = data[ranges(np.repeat(offsets(lengths)[:-1], per_text) + starts, ends - starts)]
+        content = gather(data, np.repeat(offsets(lengths)[:-1], per_text) + starts, ends - starts)
         return ids, as_binaries(content, ends - starts).view(pa.string())
 
     wanted = places.join(ids, "id", "left_semi")

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, offsets, ranges, sums
+from riskloom.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, gather, offsets, sums
 from riskloom.llm.batches import computed_column
 from riskloom.llm.piece_lattice import NO_OTHER_PATH, Lattice, PieceTrie
 
@@ -123,7 +123,7 @@ def _split_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarra
 def _segmentations(trie: PieceTrie, n_best: int, texts: pa.Array) -> pa.ListArray:
     words, per_text = _split_before_spaces(texts)
     lattice, codes = Lattice(trie, *from_binaries(words.dictionary)), words.indices.to_numpy()
-    best_ids = lattice.ids[ranges(offsets(lattice.counts)[codes], lattice.counts[codes])]
+    best_ids = gather(lattice.ids, offsets(lattice.counts)[codes], lattice.counts[codes])
     id_bounds, word_bounds, margins = offsets(lattice.counts[codes]), offsets(per_text), lattice.margins[codes]
     best_paths = cache(lambda code: lattice.best_paths(code, n_best))
 
@@ -156,5 +156,5 @@ def _texts(spellings: np.ndarray, lengths: np.ndarray, id_lists: pa.ListArray) -
     ids = ids.fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(lengths)), ids, len(lengths))
     sizes = np.append(lengths, 0)[ids]
-    texts = as_binaries(spellings[ranges(offsets(lengths)[ids], sizes)], sums(sizes, per_text))
+    texts = as_binaries(gather(spellings, offsets(lengths)[ids], sizes), sums(sizes, per_text))
     return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts.to_pylist()], pa.string())

@@ -55,7 +55,7 @@ def _repeated_words(words: Column) -> Column:
 
     def spelled(key: Column) -> Column:
         at = key.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(F.slice(words, at + 1, 3).alias("words"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
     keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
     suspects = _twins(keys, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)

@@ -21,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, offsets, owners, ranges, run_starts, sums
+from riskloom.llm.arrays import (
+    as_binaries,
+    from_binaries,
+    from_lists,
+    gather,
+    offsets,
+    owners,
+    ranges,
+    run_starts,
+    sums,
+)
 from riskloom.llm.batches import arrow_schema, as_batch, map_portions
 from riskloom.llm.corpus import bulk_join, unique_documents
 from riskloom.llm.hashing import minimizers, window_hashes
@@ -80,7 +90,7 @@ class _Layout(NamedTuple):
         class_most = np.minimum(class_least + step[source], self.leads) - 1
         least, most = np.maximum(least[source], class_least), np.minimum(most[source], class_most)
         owner, starts, sizes = owners(per_text)[source], at[source] - most, self.window + most - least
-        segments = as_binaries(data[ranges(offsets(lengths)[owner] + starts, sizes)], sizes)
+        segments = as_binaries(gather(data, offsets(lengths)[owner] + starts, sizes), sizes)
         return ids.take(owner), starts, segments, most - class_least, self.window - (class_most - class_least)
 
 

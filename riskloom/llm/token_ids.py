@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from riskloom.llm.arrays import offsets, ranges, sums
+from riskloom.llm.arrays import gather, offsets, sums
 from riskloom.llm.words import split_words
 
 # The steps after which the ids of a text are sure to be those of its words: normalizers that stay within
@@ -58,7 +58,7 @@ def _works_word_by_word(description: dict) -> bool:
 
 def _pick(encoded: Encoded, chosen: np.ndarray) -> Encoded:
     ids, counts = encoded
-    return ids[ranges(offsets(counts)[chosen], counts[chosen])], counts[chosen]
+    return gather(ids, offsets(counts)[chosen], counts[chosen]), counts[chosen]
 
 
 def _through_words(texts: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
