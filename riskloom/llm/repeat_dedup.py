@@ -7,6 +7,7 @@
 3. Segments are dealt to shards by a key that equal windows share, and equal segments are entered once.
    The segments of a frequent anchor are split further, so that no key outgrows a task.
 4. Each shard sorts its suffixes and reports its maximal repeats with all their occurrences.
+5. A long repeat is found piece by piece in several shards, and the pieces are joined up again.
 
 Hashes only route the work; whether two windows are equal is decided on their bytes.
 """
@@ -94,16 +95,25 @@ class _Layout(NamedTuple):
         return ids.take(owner), starts, segments, most - class_least, self.window - (class_most - class_least)
 
 
+@materialized
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_suffixes: int = SHARD_SUFFIXES) -> DataFrame:
     """One row per occurrence (``doc_id``, ``start``) of every maximal repeat of at least ``min_bytes`` UTF-8 bytes.
 
     A repeat is named by ``first_doc_id``, ``first_start`` and ``length``, and has ``n_occurrences`` rows.
-    It is maximal within the segments that hold it, so a long one comes as a chain of overlapping
-    repeats, each under twice ``min_bytes``. Odd rows are treated as in :func:`mark_repeats`.
+    If a part of it also occurs elsewhere, that part is a repeat of its own, and the longer one may come as
+    the pieces on either side of it. Odd rows are treated as in :func:`mark_repeats`.
     """
     layout = _Layout(min_bytes, shard_suffixes)
     segments = _segments(unique_documents(docs), layout)
-    return _in_all_copies(_repeats_in_shards(segments, layout), segments)
+    start, shift, piece = F.col("start"), F.col("shift"), ["first_doc_id", "first_start", "length"]
+    found = _in_all_copies(_repeats_in_shards(segments, layout), segments)
+    found = materialize(found.withColumns({"shift": start - F.col("first_start"), "end": start + F.col("length")}))
+    # Pieces belong together if they overlap and their occurrences lie in the same places relative to the first.
+    patterns = materialize(found.groupBy(*piece).agg(F.bit_xor(F.xxhash64("doc_id", "shift")).alias("pattern")))
+    pieces = bulk_join(found, patterns, on=piece, spread_by=["doc_id", "start"])
+    whole = merge_spans(pieces, "doc_id", "first_doc_id", "shift", "pattern", "n_occurrences")
+    first_start, length = (start - shift).alias("first_start"), (F.col("end") - start).alias("length")
+    return whole.select("first_doc_id", first_start, length, "n_occurrences", "doc_id", "start")
 
 
 def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_suffixes: int = SHARD_SUFFIXES) -> DataFrame:

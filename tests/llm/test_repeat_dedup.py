@@ -79,11 +79,11 @@ def test_dense_overlapping_repeats_with_hot_anchors(spark, as_if_large):
     assert_same_as_slow_search(spark, texts, 13, 400)
 
 
-def test_a_group_lists_all_its_occurrences(spark):
-    text = "".join(random.Random(0).choices("abcdefgh", k=100))
+def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
+    text = "".join(random.Random(0).choices("abcdefgh", k=1000))
     groups = repeat_groups(corpus(spark, [f"1{text}2", text, text, f"33{text}4{text}5"]))
-    places = [(0, 1), (1, 0), (2, 0), (3, 2), (3, 103)]
-    assert sorted(rows_of(groups)) == [(0, 1, 100, 5, *place) for place in places]
+    places = [(0, 1), (1, 0), (2, 0), (3, 2), (3, 1003)]
+    assert sorted(rows_of(groups)) == [(0, 1, 1000, 5, *place) for place in places]
 
 
 def test_removal_keeps_the_columns_and_drops_emptied_documents(spark):
