@@ -55,9 +55,14 @@ STAGES = [
 ]
 
 
+@materialized
+def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """The written output of so many stages. Each stage's input is removed once its output is complete."""
+    docs = _after(spark, sf_dir, stages - 1) if stages > 1 else read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[stages - 1]
+    return stage(spark, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a data folder through all stages and return the encoded corpus."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage)(spark, docs, sf_dir)
-    return docs
+    return _after(spark, sf_dir, len(STAGES))
