@@ -75,7 +75,7 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
     assert_same_table(streamed, batch)
 
 
-def test_a_small_batch_reads_only_its_buckets_and_leaves_no_scratch_tables(spark, tmp_path, as_if_large):
+def test_a_small_batch_reads_only_its_buckets_and_leaves_no_scratch_tables(spark, tmp_path):
     tables = awkward_data.awkward_tables()
     (busiest, _), *_ = Counter(credit["applicant_id"] for credit in tables["credit_history"]).most_common()
     for number, request in enumerate(tables.pop("scoring_requests")[:2]):
@@ -87,7 +87,7 @@ def test_a_small_batch_reads_only_its_buckets_and_leaves_no_scratch_tables(spark
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     scratch_before = set(shared.glob("*scratch*"))
 
-    with spark_settings(spark, SMALL_BATCHES_AND_BUCKETS):
+    with spark_settings(spark, SMALL_BATCHES_AND_BUCKETS | {settings.HOT_KEY_ROWS.key: "20"}):
         with mock.patch.object(jobs, "request_features", wraps=jobs.request_features) as described:
             assert jobs.stream_score_requests(spark, str(tmp_path), f"{tmp_path}/out").count() == 2
     (_, credits, accounts, _, busy), (*_, busy_again) = (call.args for call in described.call_args_list)
