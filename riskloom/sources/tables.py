@@ -9,7 +9,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators.columns import null_non_finite
 from riskloom.operators.ordering import number_rows
