@@ -1,4 +1,4 @@
-"""Corpus tables: reading them, joining the large tables derived from them, and making their ids unique.
+"""Corpus tables: reading them, joining what is derived from them, and making their ids unique.
 
 A corpus has a whole-number ``doc_id`` and a ``text``, and may have any other columns.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import balanced_join
+from riskloom.operators.joins import balanced_join, is_small
 from riskloom.workspace import materialize
 
 
@@ -17,6 +17,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def attach(docs: DataFrame, verdicts: DataFrame, on: str = "doc_id", how: str = "left") -> DataFrame:
+    """Join documents with a written table of a few numbers per document. If its size allows, no text moves."""
+    return docs.join(F.broadcast(verdicts) if is_small(verdicts) else verdicts, on, how)
+
+
 def bulk_join(left: DataFrame, right: DataFrame, on: list[str], spread_by: list[str]) -> DataFrame:
     """Inner join of two tables that both grow with the corpus, with the hot keys of ``left`` salted.
 

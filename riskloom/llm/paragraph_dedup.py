@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, gather, offsets, owners, ranges, run_starts
 from riskloom.llm.batches import map_portions
-from riskloom.llm.corpus import bulk_join, unique_documents
+from riskloom.llm.corpus import attach, bulk_join, unique_documents
 from riskloom.llm.hashing import minimizers, window_hashes
 from riskloom.llm.linking import Similarity, link_near_duplicates
 from riskloom.llm.minhash import SKETCH, Banding, min_signatures, sketches
@@ -118,7 +118,7 @@ def _sketched_paragraphs(texts: DataFrame, similarity: Similarity, min_words: in
         signatures = min_signatures(sets, banding.bands * banding.rows)
         return ids.take(owner[first]), starts[first], ends[end - 1], *sketches(sets, signatures, banding, _BITMAP_WORDS)
 
-    planned = texts.join(_shared_stretches(texts, min_words), "doc_id", "left").select("text", "doc_id", "spans")
+    planned = attach(texts, _shared_stretches(texts, min_words)).select("text", "doc_id", "spans")
     paragraphs = map_portions(planned, sketch, f"doc_id long, start int, end int, {SKETCH}")
     return paragraphs.withColumn("id", F.monotonically_increasing_id())
 
@@ -146,5 +146,5 @@ def _paragraph_texts(texts: DataFrame, places: DataFrame, ids: DataFrame) -> Dat
 
     wanted = places.join(ids, "id", "left_semi")
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "start", "end")).alias("places"))
-    planned = texts.join(by_document, "doc_id")
+    planned = attach(texts, materialize(by_document), how="inner")
     return map_portions(planned.select("text", "places"), cut, "id long, text string")
