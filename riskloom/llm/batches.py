@@ -36,6 +36,8 @@ def _in_portions(columns: Sequence[pa.Array], limit: int) -> Iterator[list[pa.Ar
     measure = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
     for start, end in portions(measure(columns[0]).fill_null(0).to_numpy(), limit):
         yield [column[start:end] for column in columns]
+    # Arrow would otherwise hold on to its peak for as long as the worker process lives.
+    pa.default_memory_pool().release_unused()
 
 
 def map_portions(

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE = ord(" ")
 _SCORE_UNIT = 1e-6
 _SEGMENTATIONS = "array<struct<score: double, ids: array<int>>>"
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 3 << 19
 _PORTION_IDS = 1 << 19
 
 
@@ -81,8 +82,6 @@ class PieceModel(NamedTuple):
         A text with fewer has all of them, and a null or empty one a single one without ids. Ties are
         settled by the text alone, so equal texts get equal lists. Each decodes to exactly the text.
         """
-        if n_best < 1:
-            raise ValueError("At least one segmentation has to be asked for.")
         kernel = partial(_segmentations, self.trie, n_best)
         return computed_column([F.make_valid_utf8(text)], kernel, _SEGMENTATIONS, _PORTION_BYTES)
 
@@ -96,7 +95,16 @@ class PieceModel(NamedTuple):
         ``alternatives`` are the next best segmentations, and ``restored`` says that decoding the ids gives
         the text back. Every row is encoded on its own, whatever its id; other columns are ignored.
         """
-        encoded = docs.select("doc_id", "text", self.encode("text", n_best).alias("ranked"))
+
+        # Encoding and decoding in one step takes one Python worker per task instead of two.
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ranked = _segmentations(self.trie, n_best, texts)
+            decoded = _texts(self.spellings, self.lengths, ranked.values.field("ids").take(ranked.offsets[:-1]))
+            return pa.StructArray.from_arrays([ranked, pc.equal(decoded, texts.fill_null(""))], ["ranked", "restored"])
+
+        both = f"struct<ranked: {_SEGMENTATIONS}, restored: boolean>"
+        result = computed_column([F.make_valid_utf8("text")], there_and_back, both, _PORTION_BYTES)
+        encoded = docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
         best = encoded.withColumn("ids", F.col("ranked")[0].ids)
         return best.select(
             "doc_id",
@@ -104,7 +112,7 @@ class PieceModel(NamedTuple):
             F.size("ids").cast("long").alias("n_tokens"),
             F.col("ranked")[0].score.alias("score"),
             F.slice("ranked", 2, n_best).alias("alternatives"),
-            (self.decode("ids") == F.coalesce("text", F.lit(""))).alias("restored"),
+            "restored",
         )
 
 
@@ -121,6 +129,8 @@ def _split_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarra
 
 
 def _segmentations(trie: PieceTrie, n_best: int, texts: pa.Array) -> pa.ListArray:
+    if n_best < 1:
+        raise ValueError("At least one segmentation has to be asked for.")
     words, per_text = _split_before_spaces(texts)
     lattice, codes = Lattice(trie, *from_binaries(words.dictionary)), words.indices.to_numpy()
     best_ids = gather(lattice.ids, offsets(lattice.counts)[codes], lattice.counts[codes])

@@ -17,8 +17,6 @@ THRESHOLD = 0.5
 MAX_TEXTS_PER_CLASS = 3_000
 MAX_BYTES_PER_CLASS = 6 << 20
 
-_PORTION_BYTES = 4 << 20
-
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -70,7 +68,7 @@ def toxicity(model: WindowClassifier, text: Column | str = "text") -> Column:
 
     Nothing but the text enters. A null text, or one without letters or digits, scores 0.
     """
-    return computed_column([text], model.score, "double", _PORTION_BYTES)
+    return computed_column([text], model.score, "double")
 
 
 def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float = THRESHOLD) -> DataFrame:

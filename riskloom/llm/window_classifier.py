@@ -27,6 +27,7 @@ NGRAM_SIZES = (4, 5, 6)
 
 _WINDOWS_AT_ONCE = 384
 _WORDS_AT_ONCE = 20_000
+_FEATURES_AT_ONCE = 500_000
 _MIN_OCCURRENCES = 3
 _EVIDENCE_FOLDS = 5
 _EVIDENCE_PASSES = 40
@@ -159,6 +160,7 @@ class WindowClassifier(NamedTuple):
         """
         rng, words = np.random.default_rng(seed), bare_words(texts)
         positive, words = positive[words.counts > 0], words._replace(counts=words.counts[words.counts > 0])
+        pa.default_memory_pool().release_unused()
         network = Network.random(2 * design.embedding_size, design.hidden_size, rng)
         if positive.all() or not positive.any():
             network.readout[:], network.intercept[:] = 0, np.log(odds)
@@ -214,9 +216,13 @@ def _frequent_features(words: Words, positive: np.ndarray) -> np.ndarray:
     """The hashes of the features that occur often enough in the positive texts to be judged."""
     uses = np.bincount(words.codes[np.repeat(positive, words.counts)])
     used = np.flatnonzero(uses)
-    features = Features.hashed(words.vocabulary.take(used))
-    hashes = np.repeat(features.values, np.repeat(np.minimum(uses[used], _MIN_OCCURRENCES), features.counts))
-    distinct, counts = np.unique(hashes, return_counts=True)
+    seen = []
+    for some in np.array_split(used, len(used) // _WORDS_AT_ONCE + 1):
+        features = Features.hashed(words.vocabulary.take(some))
+        distinct, inverse = np.unique(features.values, return_inverse=True)
+        counts = np.bincount(inverse, np.repeat(uses[some], features.counts))
+        seen.append(np.repeat(distinct, np.minimum(counts, _MIN_OCCURRENCES).astype(int)))
+    distinct, counts = np.unique(np.concatenate(seen), return_counts=True)
     return distinct[counts >= _MIN_OCCURRENCES]
 
 
@@ -251,11 +257,17 @@ class _Holdings(NamedTuple):
         Features compete to explain a positive text, so one that merely accompanies a better one fades.
         """
         holders = self.holders[np.arange(_EVIDENCE_FOLDS) != left_out].sum(axis=0) + _EVIDENCE_PRIOR_TEXTS
-        features, counts, live = self.features, self.counts, _folds(self.counts) != left_out
-        chance = np.full(len(holders), 0.5 / (1 + counts.mean()))
+        bounds, parts = offsets(self.counts), []
+        for first, end in portions(self.counts, _FEATURES_AT_ONCE):
+            live = np.repeat(np.arange(first, end) % _EVIDENCE_FOLDS != left_out, self.counts[first:end])
+            parts.append((self.features[bounds[first] : bounds[end]][live], sums(live, self.counts[first:end])))
+        chance = np.full(len(holders), 0.5 / (1 + self.counts.mean()))
         for _ in range(_EVIDENCE_PASSES):
-            features, counts = features[live], sums(live, counts)
-            explained = 1 - (1 - _UNEXPLAINED_SHARE) * np.exp(sums(np.log1p(-chance).take(features), counts))
-            chance *= np.bincount(features, np.repeat(1 / explained, counts), len(chance)) / holders
-            live = (chance > _NEGLIGIBLE_CHANCE).take(features)
+            credit, log_miss, matters = np.zeros(len(chance)), np.log1p(-chance), chance > _NEGLIGIBLE_CHANCE
+            for number, (features, counts) in enumerate(parts):
+                live = matters.take(features)
+                features, counts = parts[number] = features[live], sums(live, counts)
+                explained = 1 - (1 - _UNEXPLAINED_SHARE) * np.exp(sums(log_miss.take(features), counts))
+                np.add.at(credit, features, np.repeat(1 / explained, counts))
+            chance *= credit / holders
         return chance
