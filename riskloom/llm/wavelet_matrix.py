@@ -7,6 +7,7 @@ counting equal bits before it, so every operation takes one step per bit of an i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ import numpy as np
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _SELECTS_AT_ONCE = 1 << 16
+# The positions of this many ids stay in the processor's cache while the ids are moved.
+_MOVED_AT_ONCE = 1 << 16
 
 
 class BitPlane:
@@ -65,6 +68,13 @@ def _find(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return passed.sum(axis=1), ranks - (counts * passed).sum(axis=1, dtype=np.int64)
 
 
+def _zeros_then_ones(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of the zeros and then of the ones, in portions: each as a start and the distances from it."""
+    for side in (~bits, bits):
+        for start in range(0, len(bits) + 1, _MOVED_AT_ONCE):
+            yield start, np.flatnonzero(side[start : start + _MOVED_AT_ONCE])
+
+
 class WaveletMatrix(NamedTuple):
     """``length`` ids of as many bits as there are planes."""
 
@@ -79,18 +89,20 @@ class WaveletMatrix(NamedTuple):
         for shift in reversed(range(greatest.bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            if shift:
+                rest = ids.astype(np.min_scalar_type((1 << shift) - 1), copy=False)
+                ids = np.concatenate([rest[start:].take(at, mode="clip") for start, at in _zeros_then_ones(bits)])
         return cls(tuple(planes), len(ids))
 
     def ids(self) -> np.ndarray:
         """The whole sequence, by undoing the reorderings."""
-        kind = np.min_scalar_type(2 ** len(self.planes) - 1)
-        ids = np.zeros(self.length, kind)
+        ids = np.zeros(self.length, np.uint8)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, restored = plane.bits(), np.empty_like(ids)
-            restored[np.flatnonzero(~bits)] = ids[: plane.zeros]
-            restored[np.flatnonzero(bits)] = ids[plane.zeros :] | kind.type(1 << shift)
-            ids = restored
+            waiting = ids.astype(np.min_scalar_type(1 << shift), copy=False)
+            waiting[plane.zeros :] |= 1 << shift
+            ids = np.empty_like(waiting)
+            for start, at in _zeros_then_ones(plane.bits()):
+                ids[start:][at], waiting = waiting[: len(at)], waiting[len(at) :]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:

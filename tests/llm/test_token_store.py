@@ -30,6 +30,14 @@ def test_access_rank_and_select_agree_with_the_plain_sequence(length, ids_below)
         assert matrix.positions(token).tolist() == np.flatnonzero(ids == token).tolist()
 
 
+@pytest.mark.parametrize("bits", [8, 9, 16, 17, 32])
+def test_a_long_sequence_comes_back_whatever_the_width_of_its_ids(bits):
+    ids = np.random.default_rng(bits).integers(2**bits, size=2**17 + bits % 2)
+    matrix, some = WaveletMatrix.of(ids), np.arange(0, len(ids), 97)
+    assert np.array_equal(matrix.ids(), ids)
+    assert np.array_equal(matrix.access(some), ids[some])
+
+
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])
 def encoders(request):
     description = Path(tokenizer_path(request.param)).read_text(encoding="utf-8")
