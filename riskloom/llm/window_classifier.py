@@ -94,9 +94,13 @@ class Features(NamedTuple):
 
     def vectors(self, embeddings: np.ndarray) -> np.ndarray:
         """Per word: its own embedding, followed by the sum of its n-grams' embeddings."""
-        halves, size = 2 * owners(self.counts) + self.is_ngram, 2 * len(self.counts)
-        columns = [np.bincount(halves, column.take(self.values), size) for column in embeddings.T]
-        return np.stack(columns, axis=1, dtype=np.float32).reshape(len(self.counts), 2 * embeddings.shape[1])
+        bounds, vectors = offsets(self.counts), np.empty((2 * len(self.counts), embeddings.shape[1]), np.float32)
+        for first, end in portions(self.counts, _FEATURES_AT_ONCE):
+            some, filled = slice(bounds[first], bounds[end]), vectors[2 * first : 2 * end]
+            halves = 2 * owners(self.counts[first:end]) + self.is_ngram[some]
+            for number, column in enumerate(embeddings.T):
+                filled[:, number] = np.bincount(halves, column.take(self.values[some]), len(filled))
+        return vectors.reshape(len(self.counts), 2 * embeddings.shape[1])
 
 
 class Windows(NamedTuple):
@@ -120,6 +124,12 @@ class Windows(NamedTuple):
         steps = np.arange(self.lengths[chosen].max())[:, None]
         return words.codes.take(self.starts[chosen] + steps, mode="clip"), steps < self.lengths[chosen]
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each window of a value per word."""
+        running = np.zeros(len(values) + 1)
+        np.cumsum(values, dtype=np.float64, out=running[1:])
+        return running[self.starts + self.lengths] - running[self.starts]
+
     def highest(self, values: np.ndarray) -> np.ndarray:
         """The window with the highest value of every text that has words."""
         return np.lexsort((-values, owners(self.counts)))[offsets(self.counts)[:-1][self.counts > 0]]
@@ -130,7 +140,7 @@ def _logits(network: Network, vectors: np.ndarray, words: Words, windows: Window
     for start in range(0, len(logits), _WINDOWS_AT_ONCE):
         chosen = slice(start, start + _WINDOWS_AT_ONCE)
         codes, present = windows.codes(words, chosen)
-        logits[chosen], _ = network.forward(vectors.take(codes, axis=0), present)
+        logits[chosen] = network.forward(vectors.take(codes, axis=0), present)[0]
     return logits
 
 
@@ -166,14 +176,11 @@ class WindowClassifier(NamedTuple):
             network.readout[:], network.intercept[:] = 0, np.log(odds)
             return cls(design, np.empty(0, np.uint64), np.empty((0, design.embedding_size), np.float32), network)
 
-        candidates = _frequent_features(words, positive)
-        holdings = _Holdings.of(words, positive, Features.among(words.vocabulary, candidates), len(candidates))
-        evidence = _EVIDENCE_SCALE * np.float32([holdings.noisy_or(fold) for fold in range(-1, _EVIDENCE_FOLDS)])
-        strongest = np.lexsort((-holdings.holders.sum(axis=0), -evidence.max(axis=0)))[: design.max_features]
-        embeddings = rng.normal(0, 0.003, (len(strongest), design.embedding_size)).astype(np.float32)
-        model = cls(design, candidates[strongest], embeddings, network)
-        model._train(words, positive, evidence[1:, strongest], rng)
-        embeddings[:, 0] += evidence[0, strongest]
+        features, evidence = _strongest_features(words, positive, design.max_features)
+        embeddings = rng.normal(0, 0.003, (len(features), design.embedding_size)).astype(np.float32)
+        model = cls(design, features, embeddings, network)
+        model._train(words, positive, evidence[1:], rng)
+        embeddings[:, 0] += evidence[0]
         network.intercept[:] += np.log(odds)
         return model
 
@@ -181,9 +188,8 @@ class WindowClassifier(NamedTuple):
         """``evidence`` has a row per fold, which is added to the first coordinate for the texts of that fold."""
         design, features = self.design, Features.among(words.vocabulary, self.features)
         windows, feature_bounds = Windows.over(words, design), offsets(features.counts)
-        # From here on, a code stands for a word within a fold.
-        in_folds, codes = np.unique(_EVIDENCE_FOLDS * words.codes + _folds(words.counts), return_inverse=True)
-        words, (word_of, fold_of) = words._replace(codes=codes), np.divmod(in_folds, _EVIDENCE_FOLDS)
+        pa.default_memory_pool().release_unused()
+        words, word_of, fold_of = _coded_by_fold(words)
         head_start = features.vectors(evidence.T).reshape(-1, 2, _EVIDENCE_FOLDS)[word_of, :, fold_of]
 
         def started(vectors: np.ndarray, codes: np.ndarray | slice) -> np.ndarray:
@@ -198,8 +204,7 @@ class WindowClassifier(NamedTuple):
                 vectors = started(features.vectors(self.embeddings)[word_of], slice(None))
                 highest = windows.highest(_logits(self.network, vectors, words, windows))
             else:
-                running = np.concatenate([[0], np.cumsum(head_start.sum(axis=1)[words.codes], dtype=np.float64)])
-                highest = windows.highest(running[windows.starts + windows.lengths] - running[windows.starts])
+                highest = windows.highest(windows.totals(head_start.sum(axis=1)[words.codes]))
             pools = highest[positive], highest[positive], highest[~positive], harmless
             for _ in range(design.steps_per_epoch):
                 codes, present = windows.codes(words, np.concatenate([rng.choice(pool, quarter) for pool in pools]))
@@ -226,9 +231,23 @@ def _frequent_features(words: Words, positive: np.ndarray) -> np.ndarray:
     return distinct[counts >= _MIN_OCCURRENCES]
 
 
-def _folds(lengths: np.ndarray) -> np.ndarray:
-    """The fold of every element. The texts take turns."""
-    return np.repeat(np.arange(len(lengths), dtype=np.int32) % _EVIDENCE_FOLDS, lengths)
+def _strongest_features(words: Words, positive: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of so many features, and their evidence: a row from all texts, then one without each fold."""
+    candidates = _frequent_features(words, positive)
+    holdings = _Holdings.of(words, positive, Features.among(words.vocabulary, candidates), len(candidates))
+    pa.default_memory_pool().release_unused()
+    evidence = _EVIDENCE_SCALE * np.float32([holdings.noisy_or(fold) for fold in range(-1, _EVIDENCE_FOLDS)])
+    strongest = np.lexsort((-holdings.holders.sum(axis=0), -evidence.max(axis=0)))[:count]
+    return candidates[strongest], evidence[:, strongest]
+
+
+def _coded_by_fold(words: Words) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Give a word another code in each fold, and tell the word and the fold of each. The texts take turns."""
+    folds = np.repeat(np.arange(len(words.counts), dtype=np.int32) % _EVIDENCE_FOLDS, words.counts)
+    pairs, occurs = _EVIDENCE_FOLDS * words.codes + folds, np.zeros(_EVIDENCE_FOLDS * len(words.vocabulary), bool)
+    occurs[pairs] = True
+    numbers = np.cumsum(occurs, dtype=np.int32) - 1
+    return words._replace(codes=numbers[pairs]), *np.divmod(np.flatnonzero(occurs), _EVIDENCE_FOLDS)
 
 
 class _Holdings(NamedTuple):
