@@ -4,8 +4,8 @@ Paragraphs are banded by MinHash, colliding ones are verified by exact Jaccard s
 connected group only the earliest stays.
 
 A paragraph is a line. But web text often has a shared passage pasted into the middle of a line, where
-it would be diluted by its surroundings. So a first pass looks for stretches that two places have in
-common, and these enter the comparison as paragraphs of their own.
+it would be diluted by its surroundings. So a first pass looks for passages that two places have in
+common. The later place goes, and both enter the comparison as paragraphs of their own.
 """
 
 from __future__ import annotations
@@ -17,23 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, gather, offsets, owners, ranges, run_starts
+from riskloom.llm.arrays import as_binaries, from_binaries, from_lists, gather, offsets, owners
 from riskloom.llm.batches import map_portions
-from riskloom.llm.corpus import attach, bulk_join, unique_documents
-from riskloom.llm.hashing import minimizers, window_hashes
+from riskloom.llm.corpus import attach, unique_documents
 from riskloom.llm.linking import Similarity, link_near_duplicates
 from riskloom.llm.minhash import SKETCH, Banding, min_signatures, sketches
+from riskloom.llm.passages import shared_passages
 from riskloom.llm.spans import merge_spans, spans_by_document, with_removed_spans
-from riskloom.llm.words import Words, lower_words, shingle_sets, word_spans
+from riskloom.llm.words import Words, line_bounds, lower_words, shingle_sets, word_spans
 from riskloom.operators.joins import balanced_join
 from riskloom.workspace import materialize, materialized
 
 MIN_WORDS = 20
 RECALL = 0.99
 PERMUTATIONS = 64
-# Of every so many consecutive runs of so many words, one is a landmark. A shared passage is thus found
-# but for at most 15 words at either end, and always if it has ``MIN_WORDS`` + 30 words.
-LANDMARK_WORDS = 16
+MIN_PASSAGE_WORDS = 16
 
 _BITMAP_WORDS = 8
 
@@ -44,6 +42,7 @@ def mark_repeated_paragraphs(
     min_words: int = MIN_WORDS,
     recall: float = RECALL,
     permutations: int = PERMUTATIONS,
+    min_passage_words: int = MIN_PASSAGE_WORDS,
 ) -> DataFrame:
     """Add ``removed_spans``: the bytes of every paragraph that is linked, directly or not, to an earlier one.
 
@@ -52,18 +51,24 @@ def mark_repeated_paragraphs(
     of ``recall``; equal paragraphs are always found, and no link is false.
     :func:`~riskloom.llm.spans.remaining_text` gives what is left.
 
+    A passage that is not a line needs both ``min_words`` and ``min_passage_words``. It reaches from its first
+    shared shingle to its last, across edits that are shorter than that and hold no whole line.
+
     A null, empty or short text has no spans, and a long one is searched whole. Null and repeated ids are
     treated as :func:`~riskloom.llm.corpus.unique_documents` says. Other columns are kept, except one
     named like the added one, and an empty table gives no rows.
     """
     docs = unique_documents(docs)
     banding = Banding.tuned(similarity.threshold, recall, permutations)
-    return with_removed_spans(docs, _later_paragraphs(docs.select("doc_id", "text"), similarity, min_words, banding))
+    texts, passage_words = docs.select("doc_id", "text"), max(min_words, min_passage_words)
+    return with_removed_spans(docs, _later_paragraphs(texts, similarity, min_words, passage_words, banding))
 
 
 @materialized
-def _later_paragraphs(texts: DataFrame, similarity: Similarity, min_words: int, banding: Banding) -> DataFrame:
-    paragraphs = _sketched_paragraphs(texts, similarity, min_words, banding)
+def _later_paragraphs(
+    texts: DataFrame, similarity: Similarity, min_words: int, passage_words: int, banding: Banding
+) -> DataFrame:
+    paragraphs = _sketched_paragraphs(texts, similarity, min_words, passage_words, banding)
     places = paragraphs.select("id", "doc_id", "start", "end")
     groups = link_near_duplicates(paragraphs, partial(_paragraph_texts, texts, places), similarity)
     founders = groups.select(F.col("component").alias("id"), "component").distinct()
@@ -72,68 +77,40 @@ def _later_paragraphs(texts: DataFrame, similarity: Similarity, min_words: int,
     judged = balanced_join(members, earliest, on=["component"], how="inner", spread_by=["id"])
     # A line and a stretch may cover the same words, and what overlaps the kept one is no repeat of it.
     later = judged.where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.end")))
-    return spans_by_document(merge_spans(later.select("doc_id", "start", "end"), "doc_id"))
-
-
-def _landmarks(texts: pa.Array, ids: pa.Array):
-    words = lower_words(texts)
-    bounds, hashes = offsets(words.counts), window_hashes(words.hashes(), LANDMARK_WORDS)
-    windows = ranges(bounds[:-1], np.maximum(words.counts - 2 * (LANDMARK_WORDS - 1), 0))
-    picked = minimizers(hashes, LANDMARK_WORDS)[windows]
-    at = picked[run_starts(picked)]
-    owner = np.searchsorted(bounds, at, "right") - 1
-    return hashes[at].view(np.int64), ids.take(owner), at - bounds[owner]
+    removed = later.select("doc_id", "start", "end").union(paragraphs.where("repeat").select("doc_id", "start", "end"))
+    return spans_by_document(merge_spans(removed, "doc_id"))
 
 
 @materialized
-def _first_sightings(landmarks: DataFrame) -> DataFrame:
-    seen = landmarks.groupBy("landmark").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    first = F.col("first")
-    return seen.where(F.col("n") > 1).select("landmark", first.doc_id.alias("source"), first.start.alias("origin"))
-
-
-@materialized
-def _shared_stretches(texts: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the word ranges that it has in common with another place: both the later ones and their source."""
-    schema = "landmark long, doc_id long, start int"
-    landmarks = materialize(map_portions(texts.select("text", "doc_id"), _landmarks, schema))
-    seen = bulk_join(landmarks, _first_sightings(landmarks), on=["landmark"], spread_by=["doc_id"])
-    start, end, shift = F.col("start"), F.col("end"), F.col("shift")
-    echoes = seen.withColumns({"shift": F.col("origin") - start, "end": start + LANDMARK_WORDS})
-    echoes = echoes.where((F.col("doc_id") != F.col("source")) | (shift != 0))
-    stretches = merge_spans(echoes, "doc_id", "source", "shift").where(end - start >= min_words)
-    source = F.struct(F.col("source").alias("doc_id"), (start + shift).alias("start"), (end + shift).alias("end"))
-    return spans_by_document(stretches.select(F.inline(F.array(F.struct("doc_id", start, end), source))).distinct())
-
-
-@materialized
-def _sketched_paragraphs(texts: DataFrame, similarity: Similarity, min_words: int, banding: Banding) -> DataFrame:
-    def sketch(texts: pa.Array, ids: pa.Array, stretch_lists: pa.ListArray):
+def _sketched_paragraphs(
+    texts: DataFrame, similarity: Similarity, min_words: int, passage_words: int, banding: Banding
+) -> DataFrame:
+    def sketch(texts: pa.Array, ids: pa.Array, passage_lists: pa.ListArray):
         words, (starts, ends) = lower_words(texts), word_spans(texts)
         owner = owners(words.counts)
-        first, end = _paragraph_bounds(texts, words, starts, stretch_lists)
-        first, end = first[end - first >= min_words], end[end - first >= min_words]
+        first, end, repeat = _paragraph_bounds(texts, words, starts, passage_lists)
+        long = end - first >= min_words
+        first, end, repeat = first[long], end[long], repeat[long]
         paragraphs = Words(words.vocabulary, gather(words.codes, first, end - first), end - first)
         sets = shingle_sets(paragraphs, similarity.shingle_words)
-        signatures = min_signatures(sets, banding.bands * banding.rows)
-        return ids.take(owner[first]), starts[first], ends[end - 1], *sketches(sets, signatures, banding, _BITMAP_WORDS)
+        sketched = sketches(sets, min_signatures(sets, banding.bands * banding.rows), banding, _BITMAP_WORDS)
+        return ids.take(owner[first]), starts[first], ends[end - 1], repeat, *sketched
 
-    planned = attach(texts, _shared_stretches(texts, min_words)).select("text", "doc_id", "spans")
-    paragraphs = map_portions(planned, sketch, f"doc_id long, start int, end int, {SKETCH}")
+    planned = attach(texts, shared_passages(texts, similarity, passage_words)).select("text", "doc_id", "spans")
+    paragraphs = map_portions(planned, sketch, f"doc_id long, start int, end int, repeat boolean, {SKETCH}")
     return paragraphs.withColumn("id", F.monotonically_increasing_id())
 
 
 def _paragraph_bounds(
-    texts: pa.Array, words: Words, word_starts: np.ndarray, stretch_lists: pa.ListArray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of every line and shared stretch and the word after it, counted through all texts."""
-    data, lengths = from_binaries(texts)
-    text_starts, first_words = offsets(lengths)[:-1], offsets(words.counts)
-    after_break = np.searchsorted(word_starts + np.repeat(text_starts, words.counts), np.flatnonzero(data == ord("\n")))
-    lines = np.union1d(after_break, first_words)
-    stretches, per_text = from_lists(stretch_lists)
-    first, end = (field.to_numpy() + np.repeat(first_words[:-1], per_text) for field in stretches.flatten())
-    return np.divmod(np.union1d(lines[:-1] << 32 | lines[1:], first << 32 | end), 1 << 32)
+    texts: pa.Array, words: Words, word_starts: np.ndarray, passage_lists: pa.ListArray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every line's and passage's first word and the one after it, through all texts, and if it is a known repeat."""
+    lines, (passages, per_text) = line_bounds(texts, words, word_starts), from_lists(passage_lists)
+    first, end, repeat = (field.to_numpy(zero_copy_only=False) for field in passages.flatten())
+    before = np.repeat(offsets(words.counts)[:-1], per_text)
+    passages = (before + first) << 32 | (before + end)
+    paragraphs = np.union1d(lines[:-1] << 32 | lines[1:], passages)
+    return *np.divmod(paragraphs, 1 << 32), np.isin(paragraphs, passages[repeat])
 
 
 def _paragraph_texts(texts: DataFrame, places: DataFrame, ids: DataFrame) -> DataFrame:

@@ -74,6 +74,13 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return starts - text_starts, ends - text_starts
 
 
+def line_bounds(texts: pa.Array, words: Words, word_starts: np.ndarray) -> np.ndarray:
+    """The first word of every line, counted through all texts, followed by the number of words."""
+    data, lengths = from_binaries(texts)
+    starts = word_starts + np.repeat(offsets(lengths)[:-1], words.counts)
+    return np.union1d(np.searchsorted(starts, np.flatnonzero(data == ord("\n"))), offsets(words.counts))
+
+
 def shingle_sets(words: Words, width: int = SHINGLE_WORDS) -> ShingleSets:
     """Every text's set of ``width``-word shingles. A shorter text is one shingle, a text without words none."""
     padded_bounds = offsets(words.counts + width - 1)

@@ -2,7 +2,7 @@
 
 import random
 
-from riskloom.llm.paragraph_dedup import LANDMARK_WORDS, mark_repeated_paragraphs
+from riskloom.llm.paragraph_dedup import mark_repeated_paragraphs
 from riskloom.llm.spans import remaining_text
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -48,10 +48,36 @@ def test_near_copies_and_pasted_passages_go_and_clean_text_stays(spark, as_if_la
     for doc_id, (before, after) in list(hosts.items())[1:]:
         text = found.pop(doc_id)
         assert text.startswith(before) and text.endswith(after)
-        assert len(set(text.split()) & set(passage.split())) <= 2 * (LANDMARK_WORDS - 1)
+        assert not set(text.split()) & set(passage.split())
     assert found == {doc_id: texts[doc_id] for doc_id in found}
 
 
+def numbered(name, count):
+    return [f"{name}_{number}" for number in range(count)]
+
+
+def pasted(doc_id, words):
+    return " ".join([*numbered(f"before{doc_id}", 150), " ".join(words), *numbered(f"after{doc_id}", 150)])
+
+
+def test_short_and_edited_passages_go_whole_and_dissimilar_ones_stay(spark):
+    # The length of a passage, how many words its copy loses and gains in the middle, and whether the copy goes.
+    cases = [(size, 0, 0, size >= 20) for size in (19, 20, 25, 30, 40)]
+    cases += [(51, 1, 1, True), (60, 1, 1, True), (39, 1, 1, True), (35, 0, 1, True), (60, 3, 0, True)]
+    cases += [(38, 1, 1, False), (34, 0, 1, False)]
+    texts, expected = {}, {}
+    for number, (size, lost, gained, goes) in enumerate(cases * 5):
+        words = numbered(f"passage{number}", size)
+        copy = [*words[: size // 2], *numbered("new", gained), *words[size // 2 + lost :]]
+        texts |= {number: pasted(number, words), 1000 + number: pasted(1000 + number, copy)}
+        expected |= {number: texts[number], 1000 + number: pasted(1000 + number, [] if goes else copy)}
+    one, other = numbered("one", 200), numbered("other", 200)
+    texts[2000] = expected[2000] = pasted(2000, [*one, *other])
+    for doc_id, own in {2001: numbered("own", 20), 2002: ["\nheading\n"]}.items():
+        texts[doc_id], expected[doc_id] = pasted(doc_id, [*one, *own, *other]), pasted(doc_id, ["", *own, ""])
+    assert remaining(corpus(spark, texts)) == expected
+
+
 def test_odd_ids_clashing_columns_and_an_empty_table(spark):
     text = prose(1, 40)
     assert remaining(corpus_with_odd_ids(spark, text)) == {-7: text, 2: "", 2**40: ""}
