@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -43,11 +43,13 @@ class Alignment(NamedTuple):
     similarity: Similarity
     min_words: int
 
-    def passages(self, hits: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    def passages(self, hits: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
         """The word ranges, later and in the source, of the similar passages around the ascending hits."""
-        tail, reached, cut_from, cut_to = self.similarity.shingle_words - 1, {}, 0, 0
-        for start, origin in hits:
-            well_inside = cut_from + self.min_words <= start <= cut_to - self.min_words
+        tail, reached = self.similarity.shingle_words - 1, {}
+        cut = bytearray(len(self.later) + tail)
+        # A few hits go first, so that periodic text is covered in strides and not by one passage per word.
+        for start, origin in [*hits[:: math.ceil(self.min_words / 2)], *hits]:
+            well_inside = 0 not in cut[max(start - self.min_words, 0) : start + self.min_words]
             if well_inside or start in reached.get(origin - start, ()):
                 continue
             chain = self._chain(self._run(start, origin))
@@ -57,9 +59,12 @@ class Alignment(NamedTuple):
             for part in sorted([*self._similar_parts(chain), *runs], key=lambda part: (part.start, -part.end)):
                 first, end, source, source_end = part.start, part.end + tail, part.origin, part.origin_end + tail
                 if self._overlaps(part, part):
-                    continue
-                if min(end - first, source_end - source) >= self.min_words and (first < cut_from or end > cut_to):
-                    cut_from, cut_to = first, end
+                    # The text is periodic, and as many periods as make a passage are the source of the rest.
+                    period = first + self.lead - source
+                    source_end = source + math.ceil(self.min_words / period) * period
+                    first = source_end - self.lead
+                if min(end - first, source_end - source) >= self.min_words and 0 in cut[first:end]:
+                    cut[first:end] = b"\1" * (end - first)
                     yield first, end, source, source_end
 
     def _run(self, start: int, origin: int) -> _Run:

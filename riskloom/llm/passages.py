@@ -2,6 +2,9 @@
 
 Landmarks, short runs of words chosen by their content alone, pair each place with an earlier one. Only
 the words around such hits travel, and their alignment gives the passages.
+
+A landmark with more than two places may have its first outside the passage that the others share. Around
+it, every run as long as the shortest passage is therefore a landmark too, so every exact repeat has a hit.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from riskloom.llm.batches import map_portions
 from riskloom.llm.corpus import attach, bulk_join
 from riskloom.llm.hashing import minimizers, window_hashes
 from riskloom.llm.linking import Similarity
-from riskloom.llm.spans import spans_by_document
+from riskloom.llm.spans import merge_spans, spans_by_document
 from riskloom.llm.words import Words, line_bounds, lower_words, word_spans
 from riskloom.operators.joins import balanced_join
 from riskloom.workspace import materialize, materialized
@@ -68,6 +71,22 @@ def _landmarks(width: int, spacing: int, texts: pa.Array, ids: pa.Array):
     return hashes[at].view(np.int64), ids.take(owner), at - bounds[owner]
 
 
+def _all_runs(width: int, texts: pa.Array, ids: pa.Array, span_lists: pa.ListArray):
+    """Every run of ``width`` words that starts in one of the spans."""
+    words = lower_words(texts)
+    owner, first, counts = _clipped(words, span_lists, width)
+    owner, at = np.repeat(owner, counts), ranges(first, counts)
+    return window_hashes(words.hashes(), width)[at].view(np.int64), ids.take(owner), at - offsets(words.counts)[owner]
+
+
+@materialized
+def _crowded_spans(seen: DataFrame, spacing: int) -> DataFrame:
+    """Per document, where a passage can start whose first landmark has more than two places."""
+    start = F.col("start")
+    spans = seen.where("n > 2").select("doc_id", (start - spacing + 1).alias("start"), (start + 1).alias("end"))
+    return spans_by_document(merge_spans(spans.withColumn("start", F.greatest(start, F.lit(0))), "doc_id"))
+
+
 @materialized
 def _first_sightings(landmarks: DataFrame) -> DataFrame:
     seen = landmarks.groupBy("landmark").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
@@ -89,6 +108,8 @@ def _pairs(texts: DataFrame, similarity: Similarity, min_words: int) -> DataFram
     width = max(min(LANDMARK_WORDS, run), similarity.shingle_words)
     spacing = max(run - width + 1, 1)
     seen = _sightings(map_portions(texts.select("text", "doc_id"), partial(_landmarks, width, spacing), schema))
+    crowded = attach(texts, _crowded_spans(seen, spacing), how="inner").select("text", "doc_id", "spans")
+    seen = seen.unionByName(_sightings(map_portions(crowded, partial(_all_runs, min_words), schema)))
     echoes = seen.where((F.col("doc_id") != F.col("source")) | (F.col("start") != F.col("origin")))
     hits = F.sort_array(F.collect_list(F.struct("start", "origin")))
     pairs = echoes.groupBy("doc_id", "source").agg(hits.alias("hits"))

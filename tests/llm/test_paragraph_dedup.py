@@ -78,6 +78,17 @@ def test_short_and_edited_passages_go_whole_and_dissimilar_ones_stay(spark):
     assert remaining(corpus(spark, texts)) == expected
 
 
+def test_exact_repeats_go_when_they_are_periodic_or_their_parts_occur_earlier(spark):
+    passage, refrain = numbered("passage", 55), numbered("refrain", 30)
+    parts = [passage[start : start + 19] for start in range(37)]
+    stay = [*parts, passage, ["la"] * 17, ["la"] * 30, ["ho", "hum", "ha"] * 10]
+    cut = [(passage, []), (passage[9:29], []), (["la"] * 296, []), (["ho", "hum", "ha"] * 40, [])]
+    cut += [(refrain * 4, [*refrain, ""]), (["na"] * 100, [*["na"] * 20, ""])]
+    cases = list(enumerate([*zip(stay, stay), *cut]))
+    found = remaining(corpus(spark, [pasted(doc_id, words) for doc_id, (words, _) in cases]))
+    assert found == {doc_id: pasted(doc_id, left) for doc_id, (_, left) in cases}
+
+
 def test_odd_ids_clashing_columns_and_an_empty_table(spark):
     text = prose(1, 40)
     assert remaining(corpus_with_odd_ids(spark, text)) == {-7: text, 2: "", 2**40: ""}
