@@ -102,7 +102,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     model = train_language_model(docs.where(~_held_out(10)))
     held_out, train_tokens = _held_out(10).alias("held_out"), F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
+    scores = score_documents(docs, model, in_training=~_held_out(10))
     return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -2,11 +2,11 @@
 
 Tokens are the words with A to Z in lower case, then an end mark; they are identified by 64-bit hashes.
 
-Every count is discounted by one (escape method B of Cleary and Witten, 1984). So a training text does
-not vouch for itself when it is scored, and the n-grams seen once take no room. With ``c`` the
-discounted count, ``N`` tokens and ``V`` distinct ones, a token alone has the probability
-``(c + V / (V + 1)) / N``. After a context ``h`` with ``c(h) > 0`` it has ``w * c(h, token) / c(h)`` plus
-``1 - w`` times its probability after the next shorter context.
+Every n-gram is stored, also one seen once. With ``c`` the count, ``N`` tokens and ``V`` distinct ones, a
+token alone has the probability ``(c + V / (V + 1)) / (N + V)``. After a context ``h`` with ``c(h) > 0`` it
+has ``w * c(h, token) / c(h)`` plus ``1 - w`` times its probability after the next shorter context (Jelinek
+and Mercer, 1980). No count is discounted, so no probability is lost. Only when a training text is scored,
+the occurrence at hand is taken off each count, so that it does not vouch for itself.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, index_in, offsets, ranges, sums
@@ -148,7 +148,7 @@ def _filter_blocks(dealt: DataFrame, n: int) -> DataFrame:
         keys, counts = np.unique(_words_of(rows["keys"]), return_counts=True)
         repeated, repeats = _words_of(rows["repeats"]).reshape(-1, 2).T
         np.add.at(counts, np.searchsorted(keys, repeated), repeats.astype(np.int64) - 1)
-        return pa.table({"n": [n], "block": rows["block"][:1], "words": [build_block(keys, counts - 1).tobytes()]})
+        return pa.table({"n": [n], "block": rows["block"][:1], "words": [build_block(keys, counts).tobytes()]})
 
     return dealt.groupBy("block").applyInArrow(build, "n long, block long, words binary")
 
@@ -160,11 +160,13 @@ def score_documents(
     context_weight: float = CONTEXT_WEIGHT,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    in_training: Column | bool = False,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is a yardstick for it:
     the log10 probability under exact unigram counts, each raised by ``BASE_SMOOTHING``.
+    ``in_training`` says which documents the model was trained on; it affects only ``score``.
 
     The filters are broadcast if they fit ``max_broadcast_bytes``; otherwise the n-grams travel to the
     filter blocks. At most ``max_broadcast_words`` exact counts are broadcast, and the rarer tokens are
@@ -173,15 +175,16 @@ def score_documents(
     A null or empty text is one token. Null and repeated ids are treated as
     :func:`~riskloom.llm.corpus.unique_documents` says, other columns are ignored, and an empty table gives no rows.
     """
-    texts, context = unique_documents(docs).select("text", "doc_id"), docs.sparkSession.sparkContext
+    own = F.zeroifnull(F.lit(in_training).cast("int")).alias("own")
+    texts, context = unique_documents(docs).select("text", "doc_id", own), docs.sparkSession.sparkContext
     # No more than k tokens can each make up a k-th of all.
     frequent = model.vocabulary.where(F.col("count") >= math.ceil(model.tokens / max_broadcast_words)).toArrow()
     frequent = context.broadcast((frequent["token"].to_numpy(), frequent["count"].to_numpy()))
     smoothing = _Smoothing(model.order, model.tokens, model.distinct_tokens, context_weight)
 
-    def score(texts: pa.Array, ids: pa.Array, levels_of: LevelSource):
+    def score(texts: pa.Array, ids: pa.Array, own: pa.Array, levels_of: LevelSource):
         tokens, (known, counts) = _Tokens.of(texts), frequent.value
-        scores = sums(np.log10(smoothing.probabilities(tokens, levels_of)), tokens.counts)
+        scores = sums(np.log10(smoothing.probabilities(tokens, levels_of, own.to_numpy())), tokens.counts)
         hashes = tokens.hashes[tokens.places > 0].view(np.int64)
         slots = index_in(hashes, known)
         logs = np.append(np.log10(counts + BASE_SMOOTHING), 0.0)[slots]
@@ -199,18 +202,20 @@ class _Smoothing(NamedTuple):
     distinct_tokens: int
     context_weight: float
 
-    def probabilities(self, tokens: _Tokens, levels_of: LevelSource) -> np.ndarray:
-        """The probability of every token after those before it."""
-        ngrams = tokens.ngrams()
+    def probabilities(self, tokens: _Tokens, levels_of: LevelSource, own: np.ndarray) -> np.ndarray:
+        """The probability of every token after those before it. ``own`` is 1 for each text that was trained on."""
+        ngrams, own = tokens.ngrams(), np.repeat(own, tokens.counts + 1)
         levels = _distinct_levels(levels_of, 1, next(ngrams), np.full(len(tokens.hashes), MAX_LEVEL))
         escape = self.distinct_tokens / (self.distinct_tokens + 1)
-        chances = (typical_counts(levels) + escape) / self.tokens if self.tokens else np.ones(len(levels))
+        counts = np.maximum(typical_counts(levels) - own, 0)
+        chances = (counts + escape) / (self.tokens + self.distinct_tokens) if self.tokens else np.ones(len(levels))
         for n in range(2, self.order + 1):
             context = np.where(tokens.places >= n - 1, np.roll(levels, 1), 0)
             # An n-gram is no more frequent than either of its parts, which rules out most false hits unprobed.
             levels = _distinct_levels(levels_of, n, next(ngrams), np.minimum(context, levels))
-            share = typical_counts(levels) / np.maximum(typical_counts(context), 1)
-            chances += self.context_weight * (context > 0) * (share - chances)
+            counts, context_counts = (np.maximum(typical_counts(found) - own, 0) for found in (levels, context))
+            share = counts / np.maximum(context_counts, 1)
+            chances += self.context_weight * (context_counts > 0) * (share - chances)
         return chances[tokens.places > 0]
 
 
@@ -252,22 +257,22 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
         levels = FrequencyFilter(words, np.array([len(words)])).levels(keys, np.full(len(keys), MAX_LEVEL))
         return questions.select(["n", "key"]).append_column("level", [levels]).filter(levels > 0)
 
-    def score_answered(texts: pa.Array, ids: pa.Array, answer_lists: pa.ListArray):
+    def score_answered(texts: pa.Array, ids: pa.Array, own: pa.Array, answer_lists: pa.ListArray):
         lengths, known, levels = (field.to_numpy() for field in from_lists(answer_lists)[0].flatten())
 
         def look_up(n: int, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
             slots = index_in(keys.view(np.int64), known[lengths == n])
             return np.minimum(np.append(levels[lengths == n], 0)[slots], ceilings)
 
-        return score(texts, ids, look_up)
+        return score(texts, ids, own, look_up)
 
-    asked = materialize(map_portions(texts, ask, "doc_id long, n long, block long, key long"))
+    asked = materialize(map_portions(texts.drop("own"), ask, "doc_id long, n long, block long, key long"))
     met = asked.drop("doc_id").distinct().groupBy("n", "block").cogroup(model.filters.groupBy("n", "block"))
     answers = materialize(met.applyInArrow(answer, "n long, key long, level long"))
     answered = bulk_join(asked, answers, on=["n", "key"], spread_by=["doc_id"])
     per_text = answered.groupBy("doc_id").agg(F.collect_list(F.struct("n", "key", "level")).alias("answers"))
     informed = texts.join(per_text, "doc_id", "left")
-    return map_portions(informed.select("text", "doc_id", "answers"), score_answered, _SCORES)
+    return map_portions(informed.select("text", "doc_id", "own", "answers"), score_answered, _SCORES)
 
 
 def _with_base_scores(scored: DataFrame, model: LanguageModel) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm.frequency_filter import MAX_LEVEL, FrequencyFilter, build_block, quantise, typical_counts
 from riskloom.llm.language_model import CONTEXT_WEIGHT, score_documents, train_language_model
@@ -26,6 +27,10 @@ FLUENT = chained("held out", 200)
 SCORED = [FLUENT, " ".join(random.Random(0).sample(FLUENT.split(), 201)), "never seen", prose(1, 100), *TRAINING]
 
 
+def trained_on():
+    return F.col("doc_id") >= len(SCORED) - len(TRAINING)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_language_model(corpus(spark, TRAINING))
@@ -33,7 +38,7 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def scores(spark, model):
-    return score_documents(corpus(spark, SCORED), model)
+    return score_documents(corpus(spark, SCORED), model, in_training=trained_on())
 
 
 def test_levels_are_never_too_low_and_rarely_too_high():
@@ -66,12 +71,13 @@ def test_scores_are_close_to_those_from_a_dictionary_of_counts(scores):
         return [[tokens[end - n : end] for n in (1, 2, 3) if n <= end] for end in range(2, len(tokens) + 1)]
 
     counts = Counter(ngram for text in TRAINING for ending in ngrams(text) for ngram in ending)
-    stored = Counter({ngram: typical_counts(quantise(count - 1)) for ngram, count in counts.items()})
+    whole = Counter({ngram: typical_counts(quantise(count)) for ngram, count in counts.items()})
+    of_others = whole - Counter(whole.keys())
     unigrams = [count for ngram, count in counts.items() if len(ngram) == 1]
     for doc_id, row in by_id(scores).items():
-        total = 0
+        total, stored = 0, of_others if SCORED[doc_id] in TRAINING else whole
         for unigram, *longer in ngrams(SCORED[doc_id]):
-            chance = (stored[unigram] + len(unigrams) / (len(unigrams) + 1)) / sum(unigrams)
+            chance = (stored[unigram] + len(unigrams) / (len(unigrams) + 1)) / (sum(unigrams) + len(unigrams))
             for ngram in longer:
                 if stored[ngram[:-1]]:
                     chance += CONTEXT_WEIGHT * (stored[ngram] / stored[ngram[:-1]] - chance)
@@ -85,8 +91,18 @@ def test_held_out_text_scores_above_its_shuffle_and_the_yardstick(scores):
     assert fluent["score"] > 0.5 * shuffled["score"]
 
 
+def test_words_and_word_orders_seen_once_score_above_unseen_ones(spark, model):
+    counts = Counter(word for text in TRAINING for word in words_of(text))
+    words = words_of(prose(0, 500))
+    once = next(run for run in zip(words, words[1:], words[2:]) if all(counts[word] == 1 for word in run))
+    found = by_id(score_documents(corpus(spark, [" ".join(once), " ".join(once[::-1]), "not ever seen"]), model))
+    in_order, backwards, unseen = (found[doc_id]["score"] for doc_id in range(3))
+    assert in_order > backwards + 3 and backwards > unseen
+
+
 def test_scores_are_the_same_when_nothing_may_be_broadcast(spark, model, scores, as_if_large):
-    shuffled = score_documents(corpus(spark, SCORED), model, max_broadcast_bytes=0, max_broadcast_words=1)
+    docs = corpus(spark, SCORED)
+    shuffled = score_documents(docs, model, max_broadcast_bytes=0, max_broadcast_words=1, in_training=trained_on())
     assert_same_table(shuffled, scores)
 
 
