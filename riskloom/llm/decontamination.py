@@ -124,6 +124,15 @@ def _blocks(items: DataFrame, block_bytes: int, seed: int = 0) -> Iterator[pa.Ta
         yield from _blocks(items.where(in_part), block_bytes, seed + 1)
 
 
+def _indexes(block: pa.Table, containment: Similarity, recall: float) -> Iterator[ContainmentIndex]:
+    """One index per shingle length in the block; an item with fewer words than a shingle sets its own."""
+    item_ids, texts = (column.combine_chunks() for column in block.columns)
+    widths = np.minimum(bare_words(texts).counts, containment.shingle_words)
+    for width in np.unique(widths[widths > 0]).tolist():
+        chosen, of_width = widths == width, containment._replace(shingle_words=width)
+        yield ContainmentIndex(item_ids.filter(chosen), texts.filter(chosen), of_width, recall)
+
+
 def _with_matches(
     docs: DataFrame, benchmark: DataFrame, containment: Similarity, recall: float, block_bytes: int
 ) -> DataFrame:
@@ -131,11 +140,11 @@ def _with_matches(
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
     searched = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
     for number, block in enumerate(_blocks(items, block_bytes)):
-        # Writing between two blocks keeps all but one index out of memory.
+        # Writing between two blocks keeps all but one block's indexes out of memory.
         searched = materialize(searched) if number else searched
-        index = ContainmentIndex(*(column.combine_chunks() for column in block.columns), containment, recall)
-        found = computed_column(["row.text"], index.search, _MATCHES)
-        searched = searched.withColumn("matches", F.sort_array(F.concat("matches", found)))
+        indexes = _indexes(block, containment, recall)
+        found = (computed_column(["row.text"], index.search, _MATCHES) for index in indexes)
+        searched = searched.withColumn("matches", F.sort_array(F.concat("matches", *found)))
     return searched
 
 
@@ -154,8 +163,8 @@ def mark_contaminated(
     indexed in blocks of ``block_bytes`` of text, with one pass over the documents and no shuffle for each.
 
     A text without words, or a null one, matches nothing, be it an item or a document. An item shorter
-    than a shingle matches only a document of the same words. Repeated items count once. Every document
-    row is judged on its own and whole; columns named like the added ones are replaced.
+    than a shingle matches the documents that have all its words in a row. Repeated items count once. Every
+    document row is judged on its own and whole; columns named like the added ones are replaced.
     """
     searched = _with_matches(docs.drop("matches", "contaminated"), benchmark, containment, recall, block_bytes)
     return searched.select("row.*", "matches", (F.size("matches") > 0).alias("contaminated"))

@@ -15,8 +15,8 @@ ITEMS = [(size, prose(f"item {size}", size)) for size in (3, 5, 8, 14, 24, 60, 3
 BENCHMARK = "item_id long, text string"
 
 
-def bare_shingles(text):
-    return shingles([bare for word in words_of(text) if (bare := re.sub(r"\W", "", word.lower()))])
+def bare_shingles(text, width=5):
+    return shingles([bare for word in words_of(text) if (bare := re.sub(r"\W", "", word.lower()))], width)
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 2500])
@@ -32,13 +32,25 @@ def test_matches_equal_those_of_comparing_every_item_with_every_document(spark,
     benchmark = small_frame(spark, [*ITEMS, ITEMS[3], (1, None), (2, " ")], BENCHMARK)
     found = by_id(mark_contaminated(corpus(spark, texts), benchmark, block_bytes=block_bytes))
     items = {item_id: bare_shingles(text) for item_id, text in ITEMS}
-    for doc_id, own in enumerate(map(bare_shingles, texts)):
-        shares = {item_id: len(item & own) / len(item) for item_id, item in items.items()}
+    for doc_id, text in enumerate(texts):
+        own = {width: bare_shingles(text, width) for width in (3, 5)}
+        shares = {size: len(item & own[min(size, 5)]) / len(item) for size, item in items.items()}
         expected = [{"item_id": item_id, "containment": share} for item_id, share in shares.items() if share >= 0.75]
         assert (found[doc_id]["matches"], found[doc_id]["contaminated"]) == (expected, bool(expected))
     assert found[len(texts) - 1]["contaminated"]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    # Made-up test answers of one to four words.
+    items = {1: "Quorx", 2: "blue wug", 3: "three green blickets", 4: "the dax is tall"}
+    benchmark = small_frame(spark, items.items(), BENCHMARK)
+    texts = {size: f"{prose(size, 3000)} {item.upper()}, {prose(9, 30 * (size - 1))}" for size, item in items.items()}
+    docs = corpus(spark, texts | {5: "quorxes wug blue three green", 6: "blickets the dax is not tall"})
+    found = {doc_id: row["matches"] for doc_id, row in by_id(mark_contaminated(docs, benchmark)).items()}
+    assert found == {size: [{"item_id": size, "containment": 1.0}] for size in items} | {5: [], 6: []}
+    assert set(by_id(drop_contaminated(docs, benchmark))) == {5, 6}
+
+
 def test_dropping_keeps_clean_rows_as_they_are_without_a_shuffle(spark):
     docs = corpus_with_odd_ids(spark, ITEMS[3][1]).withColumnRenamed("size", "matches")
     clean = drop_contaminated(docs, small_frame(spark, [(None, ITEMS[3][1])], BENCHMARK))
