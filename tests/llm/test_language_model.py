@@ -5,9 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import workspace
+from riskloom.llm import language_model
 from riskloom.llm.frequency_filter import MAX_LEVEL, FrequencyFilter, build_block, quantise, typical_counts
 from riskloom.llm.language_model import CONTEXT_WEIGHT, score_documents, train_language_model
 from tests.helpers import assert_same_table
@@ -106,6 +109,23 @@ def test_scores_are_the_same_when_nothing_may_be_broadcast(spark, model, scores,
     assert_same_table(shuffled, scores)
 
 
+def test_a_model_too_large_to_broadcast_is_asked_without_a_row_per_ngram(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TOKENS_PER_BLOCK", 5_000)
+    docs, model = corpus(spark, SCORED), train_language_model(corpus(spark, TRAINING))
+    expected = score_documents(docs, model, in_training=trained_on())
+    write, written_rows = workspace._write_scratch, []
+
+    def write_and_count(*arguments):
+        path = write(*arguments)
+        written_rows.append(pq.read_table(path).num_rows)
+        return path
+
+    monkeypatch.setattr(language_model, "PORTION_BYTES", 10_000)
+    monkeypatch.setattr(workspace, "_write_scratch", write_and_count)
+    assert_same_table(score_documents(docs, model, max_broadcast_bytes=0, in_training=trained_on()), expected)
+    assert model.blocks > 1 and max(written_rows) < model.tokens / 100
+
+
 def test_odd_ids_and_empty_tables(spark, model):
     untrained = score_documents(corpus_with_odd_ids(spark, "a b"), train_language_model(corpus(spark, [])))
     assert sorted(map(tuple, untrained.collect())) == [(doc_id, 3, 0, 0.0, 0.0) for doc_id in (-7, 2, 2**40)]
