@@ -55,3 +55,8 @@ def test_sums_of_many_partitions_add_up(spark):
 
 def test_cross_validation_stores_no_vectors(spark, awkward_dir):
     assert as_pandas(training.cross_validate_model(spark, awkward_dir)).roc_auc.between(0, 1).sum() == 5
+
+
+def test_the_stand_in_model_is_evaluated_without_storing_vectors(spark, awkward_dir, tmp_path):
+    (total,) = evaluate_saved_model(spark, awkward_dir, str(tmp_path)).where("breakdown = 'total'").collect()
+    assert total.model == "logistic_regression" and 0 <= total.roc_auc <= 1
