@@ -60,3 +60,7 @@ def test_cross_validation_stores_no_vectors(spark, awkward_dir):
 def test_the_stand_in_model_is_evaluated_without_storing_vectors(spark, awkward_dir, tmp_path):
     (total,) = evaluate_saved_model(spark, awkward_dir, str(tmp_path)).where("breakdown = 'total'").collect()
     assert total.model == "logistic_regression" and 0 <= total.roc_auc <= 1
+
+
+def test_the_learning_curve_stores_no_vectors(spark, awkward_dir):
+    assert (as_pandas(training.learning_curve(spark, awkward_dir)).train_auc > 0.5).sum() == 5
