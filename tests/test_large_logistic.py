@@ -64,3 +64,10 @@ def test_the_stand_in_model_is_evaluated_without_storing_vectors(spark, awkward_
 
 def test_the_learning_curve_stores_no_vectors(spark, awkward_dir):
     assert (as_pandas(training.learning_curve(spark, awkward_dir)).train_auc > 0.5).sum() == 5
+
+
+def test_comparing_gap_strategies_stores_no_vectors_that_are_fitted(spark, awkward_dir):
+    models._laid_out.side_effect = None
+    table = as_pandas(training.compare_missing_value_handling(spark, awkward_dir)).set_index("strategy")
+    assert table.roc_auc[["median", "zero"]].between(0, 1).all()
+    assert not any(all(call.args[1]) for call in models._laid_out.call_args_list)
