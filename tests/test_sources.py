@@ -43,6 +43,13 @@ class TestCsvFiles:
         formats.write_csv(table, str(tmp_path))
         assert_same_rows(rows_of(formats.read_csv(spark, str(tmp_path), table.schema)), rows, tolerance=0)
 
+    def test_files_are_compressed_and_other_tools_read_them(self, spark, tmp_path):
+        table = spark.range(0, 5_000, 1, 1).withColumn("sector", F.lit("Commerce et services"))
+        formats.write_csv(table, str(tmp_path))
+        (part,) = tmp_path.glob("part-*")
+        assert part.stat().st_size < 5_000 * 8
+        assert_same_table(duckdb.read_csv(str(part)).to_arrow_table(), table)
+
     def test_types_are_inferred_if_none_are_declared(self, spark, tmp_path):
         (tmp_path / "t.csv").write_text("a,b,c\n1,2.5,x\n,,\n")
         table = formats.read_foreign_csv(spark, str(tmp_path / "t.csv"))
