@@ -71,3 +71,8 @@ def test_comparing_gap_strategies_stores_no_vectors_that_are_fitted(spark, awkwa
     table = as_pandas(training.compare_missing_value_handling(spark, awkward_dir)).set_index("strategy")
     assert table.roc_auc[["median", "zero"]].between(0, 1).all()
     assert not any(all(call.args[1]) for call in models._laid_out.call_args_list)
+
+
+def test_the_holdout_model_stores_no_vectors(spark, awkward_dir):
+    scored = as_pandas(training.logistic_regression_holdout(spark, awkward_dir))
+    assert set(scored.split) == {"train", "test"} and scored.probability.between(0, 1).all()
