@@ -76,3 +76,8 @@ def test_comparing_gap_strategies_stores_no_vectors_that_are_fitted(spark, awkwa
 def test_the_holdout_model_stores_no_vectors(spark, awkward_dir):
     scored = as_pandas(training.logistic_regression_holdout(spark, awkward_dir))
     assert set(scored.split) == {"train", "test"} and scored.probability.between(0, 1).all()
+
+
+def test_the_stream_scores_like_the_batch_job_without_storing_vectors(spark, awkward_dir, tmp_path):
+    streamed = stream_score_requests(spark, awkward_dir, str(tmp_path))
+    assert_same_table(streamed, batch_score_requests(spark, awkward_dir, str(tmp_path)))
