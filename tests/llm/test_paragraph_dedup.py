@@ -1,7 +1,9 @@
 """Removing paragraphs and pasted passages that repeat earlier ones."""
 
 import random
+from unittest import mock
 
+from riskloom.llm import passages
 from riskloom.llm.paragraph_dedup import mark_repeated_paragraphs
 from riskloom.llm.spans import remaining_text
 from tests.llm.samples import (
@@ -93,3 +95,23 @@ def test_odd_ids_clashing_columns_and_an_empty_table(spark):
     text = prose(1, 40)
     assert remaining(corpus_with_odd_ids(spark, text)) == {-7: text, 2: "", 2**40: ""}
     assert remaining(corpus(spark, [])) == {}
+
+
+def test_a_large_corpus_is_aligned_a_share_at_a_time(spark):
+    texts = {no: f"{prose(no, 30)} {prose(f'shared {no % 15}', 60)} {prose(100 + no, 30)}" for no in range(45)}
+    docs, join, joined = corpus(spark, texts), passages.bulk_join, []
+
+    def found():
+        shared = passages.shared_passages(docs, passages.Similarity(), 20)
+        return {row.doc_id: sorted(row.spans) for row in shared.collect()}
+
+    def counting_join(pairs, *others, **settings):
+        joined.append(pairs.count())
+        return join(pairs, *others, **settings)
+
+    with mock.patch.object(passages, "bulk_join", counting_join):
+        at_once = found()
+        with mock.patch.object(passages, "_WAVE_BYTES", 1):
+            assert found() == at_once and len(at_once) == 45
+    everything, *waves = joined
+    assert sum(waves) == everything and max(waves) < 0.6 * everything
