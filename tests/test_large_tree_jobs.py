@@ -23,3 +23,10 @@ def test_importances_rank_the_planted_signals_high(spark, sample_dir):
     ranking = helpers.as_pandas(training.cv_feature_importance(spark, sample_dir, forest))
     assert {"ratio_endettement", "historique_credit"} <= set(ranking.slot_name[:5])
     assert len(ranking) == 15 and 0 < ranking.mean_importance.sum() <= 1
+
+
+def test_features_are_selected_by_bounded_forests(spark, awkward_dir):
+    forest = replace(experiments.IMPORTANCE_FOREST, trees=3, max_fit_rows=50)
+    selected = helpers.as_pandas(training.select_features(spark, awkward_dir, forest))
+    (names,) = set(map(tuple, selected.slot_names))
+    assert len(set(names)) == 15 and set(selected.slot_values.map(len)) == {15}
