@@ -30,3 +30,9 @@ def test_features_are_selected_by_bounded_forests(spark, awkward_dir):
     selected = helpers.as_pandas(training.select_features(spark, awkward_dir, forest))
     (names,) = set(map(tuple, selected.slot_names))
     assert len(set(names)) == 15 and set(selected.slot_values.map(len)) == {15}
+
+
+def test_the_quick_start_generalizes(spark, sample_dir):
+    boosting = replace(training.QUICK_START, rounds=10, max_depth=3, learning_rate=0.3)
+    scored = helpers.as_pandas(training.quick_start_model(spark, sample_dir, boosting))
+    assert scored.probability.between(0, 1).all() and helpers.rank_sum_auc(scored[scored.split == "test"]) >= 0.80
