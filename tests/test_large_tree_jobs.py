@@ -36,3 +36,9 @@ def test_the_quick_start_generalizes(spark, sample_dir):
     boosting = replace(training.QUICK_START, rounds=10, max_depth=3, learning_rate=0.3)
     scored = helpers.as_pandas(training.quick_start_model(spark, sample_dir, boosting))
     assert scored.probability.between(0, 1).all() and helpers.rank_sum_auc(scored[scored.split == "test"]) >= 0.80
+
+
+def test_the_training_stage_compares_all_three_models(spark, tiny_dir, tmp_path):
+    small = classifiers.Logistic(), classifiers.Forest(trees=20), classifiers.Boosting(rounds=3, max_depth=3)
+    comparison = helpers.as_pandas(stages.train_and_compare_models(spark, tiny_dir, str(tmp_path), small))
+    assert len(comparison) == 3 and comparison.is_best.sum() == 1 and comparison.test_auc.min() > 0.6
