@@ -42,3 +42,10 @@ def test_the_training_stage_compares_all_three_models(spark, tiny_dir, tmp_path)
     small = classifiers.Logistic(), classifiers.Forest(trees=20), classifiers.Boosting(rounds=3, max_depth=3)
     comparison = helpers.as_pandas(stages.train_and_compare_models(spark, tiny_dir, str(tmp_path), small))
     assert len(comparison) == 3 and comparison.is_best.sum() == 1 and comparison.test_auc.min() > 0.6
+
+
+def test_a_repeated_training_stage_saves_trees_that_score_the_same(spark, awkward_dir, tmp_path):
+    arguments = spark, awkward_dir, str(tmp_path), [classifiers.Boosting(rounds=2, max_depth=3)]
+    first = stages.run_all_stages(*arguments).toArrow()
+    stages.StagedRun(*arguments).run("train")
+    helpers.assert_same_table(stages.run_all_stages(*arguments), first, tolerance=0)
