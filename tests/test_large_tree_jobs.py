@@ -49,3 +49,10 @@ def test_a_repeated_training_stage_saves_trees_that_score_the_same(spark, awkwar
     first = stages.run_all_stages(*arguments).toArrow()
     stages.StagedRun(*arguments).run("train")
     helpers.assert_same_table(stages.run_all_stages(*arguments), first, tolerance=0)
+
+
+def test_the_leaderboard_tunes_and_ranks_four_models(spark, tiny_dir, tmp_path):
+    boosting = classifiers.Boosting(rounds=2, max_depth=2)
+    small = classifiers.Ridge(), classifiers.Forest(trees=10, max_depth=5), boosting
+    board = helpers.as_pandas(training.model_leaderboard(spark, tiny_dir, str(tmp_path), small, [boosting]))
+    assert sorted(board.model_rank) == [1, 2, 3, 4] and board.mean_auc.min() > 0.6
