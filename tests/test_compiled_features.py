@@ -5,7 +5,10 @@ import re
 import pytest
 
 from riskloom.credit.features import feature_table
-from riskloom.plans.inputs import describe_requests, distinct_requests
+from riskloom.ml.models import TrainingSet, class_sizes, full_preprocessor
+from riskloom.ml.preprocessing import FEATURES
+from riskloom.ml.splits import side, with_folds, with_split
+from riskloom.plans.inputs import describe_requests, distinct_requests, labelled_features
 from riskloom.session import spark_settings
 from riskloom.sources.tables import read_sources
 
@@ -22,3 +25,12 @@ def test_no_step_of_the_features_is_left_to_the_interpreter(spark, awkward_dir,
             describe_requests(distinct_requests(spark, awkward_dir), awkward_dir).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert max(sizes) <= LONGEST_COMPILED_METHOD, str(sizes)
+
+
+def test_no_step_of_a_folds_entries_is_left_to_the_interpreter(spark, awkward_dir, capsys):
+    rows = with_folds(side(with_split(labelled_features(spark, awkward_dir)), "train")).where("fold != 0")
+    training = TrainingSet.unstored(rows, full_preprocessor(rows).fit(rows), class_sizes(rows)).at_most(50)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        training.vectors.drop(FEATURES).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes) <= LONGEST_COMPILED_METHOD, str(sizes)

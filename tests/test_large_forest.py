@@ -1,5 +1,6 @@
 """Forests that are grown from binned blocks."""
 
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -7,10 +8,10 @@ import pytest
 
 from riskloom.ml import forest
 from riskloom.ml.classifiers import ClassSizes, Forest
-from riskloom.ml.forest_growth import Growth, Rules, grow_branch
+from riskloom.ml.forest_growth import Growth, Rules, deal, grow_branch, grow_group
 from riskloom.ml.models import DefaultModel, TrainingSet
 from riskloom.ml.trees import LEAF, Bins, Nodes
-from tests.helpers import rank_sum_auc
+from tests.helpers import assert_same_table, rank_sum_auc
 from tests.tree_samples import applicants, both_forms, scores
 
 
@@ -57,3 +58,26 @@ def test_a_large_forest_agrees_with_mllib_in_any_row_order_and_survives_saving(s
 
     TrainingSet.unstored(rows.repartition(3), stored.preprocessing, stored.sizes).fit(settings).save(spark, tmp_path)
     assert scores(DefaultModel.load(spark, tmp_path), unseen).equals(found)
+
+
+def test_a_group_gets_each_row_once_and_grows_the_same_branches():
+    random, rules, bins = np.random.default_rng(0), Rules(12, 5, 1, (1.0, 1.0), 42), Bins(4, [0], [range(19)], [(1, 3)])
+    block = 0, random.integers(0, [[20], [4]], (2, 400)).astype(np.uint8), random.integers(0, 2, 400).astype(np.int8)
+    crown, roots = Growth(rules, 12, 0, ()), np.arange(12)
+
+    def grown(groups):
+        shares = [share for _, share in deal(bins, rules, crown.nodes, roots, roots, groups, block)]
+        branches = (branch for share in shares for branch in grow_group(bins, rules, roots, crown.depth, [share]))
+        return sum(len(examples) for examples, _ in shares), sorted(branches)
+
+    (rows_apart, apart), (rows_together, together) = grown(12), grown(2)
+    assert rows_together <= 2 * 400 < rows_apart / 3 and len(together) == 12
+    np.testing.assert_equal(together, apart)
+
+
+def test_a_subset_is_chosen_without_preprocessing_the_rows(spark):
+    stored, entries = both_forms(applicants(spark, 500, 0))
+    unreadable = replace(entries, vectors=entries.vectors.where("raise_error(applicant_id) IS NULL"))
+    expected = stored.at_most(100)
+    assert unreadable.at_most(100).sizes == expected.sizes
+    assert_same_table(entries.at_most(100).vectors.select("applicant_id"), expected.vectors.select("applicant_id"))
