@@ -1,10 +1,14 @@
 """Boosted trees that are fitted from binned blocks."""
 
 from dataclasses import replace
+from itertools import combinations
+from unittest import mock
 
+import numpy as np
 import pytest
 
 from riskloom.ml import boosting
+from riskloom.ml.boosting_sums import Draw, Routes, Tally, residual_sums
 from riskloom.ml.classifiers import Boosting, ClassSizes
 from riskloom.ml.models import TrainingSet
 from tests.tree_samples import applicants, both_forms, scores
@@ -26,3 +30,31 @@ def test_the_draws_depend_on_the_seed_and_not_on_the_order_of_the_rows(spark):
     found = scores(entries.fit(settings), rows)
     assert scores(shuffled.fit(settings), rows).equals(found)
     assert not scores(entries.fit(replace(settings, seed=1)), rows).equals(found)
+
+
+def test_few_fields_take_four_passes_for_six_levels_and_give_the_same_trees(spark, monkeypatch):
+    _, entries = both_forms(applicants(spark, 3_000, 0))
+    settings, passes = Boosting(rounds=2), mock.Mock(wraps=boosting._sums)
+    monkeypatch.setattr(boosting, "_sums", passes)
+    (paired,) = entries.fit(settings).members
+    assert passes.call_count == 2 * 4
+
+    monkeypatch.setattr(boosting, "_MAX_PAIRED_NODES", 0)
+    (level_by_level,) = entries.fit(settings).members
+    assert passes.call_count == 2 * 4 + 2 * 6 and paired.importances == level_by_level.importances
+    np.testing.assert_equal(paired.nodes, level_by_level.nodes)
+
+
+@pytest.mark.parametrize("order", [1, 2])
+@pytest.mark.parametrize("widths", [[2, 3], [32, 1, 8, 300, 2, 2], [1] * 70 + [16, 16]])
+def test_bundled_fields_have_the_sums_of_plain_ones(widths, order):
+    random, tally = np.random.default_rng(0), Tally.bundled(widths, 256, order)
+    codes, labels = random.integers(0, widths, (500, len(widths))).T.astype(np.uint16), random.integers(0, 2, 500)
+    stump = Routes(np.zeros(1, np.intp), np.zeros((1, max(widths)), np.intp), 0)
+    state = [((0, codes, labels), np.zeros(500))]
+    (found,) = residual_sums(Draw((0,), 1.0, (1.0, 3.0), 1.0), tally, stump, np.zeros(1, int), state)
+    expected = []
+    for fields in combinations(range(len(widths)), order):
+        cells = np.ravel_multi_index(codes[list(fields)], np.take(widths, fields))
+        expected.append([np.bincount(cells, terms, tally.size(fields)) for terms in (1 + 2 * labels, 8 * labels - 2)])
+    np.testing.assert_equal(found[:, 0], np.concatenate(expected, axis=1))
